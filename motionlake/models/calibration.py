@@ -1,0 +1,147 @@
+"""Per-device sensor calibration. Devices are fitted side by side, from sums over their readings."""
+
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from motionlake.functions.columns import add_up, all_of, floor_div
+from motionlake.functions.geometry import (
+    Vector,
+    determinant,
+    dot,
+    length,
+    minus,
+    symmetric_matrix,
+    vector,
+)
+from motionlake.operators.frames import join_salted, to_long_form
+from motionlake.operators.ranks import float_block
+from motionlake.operators.readings import each_reading_once, has, is_sensor
+from motionlake.schemas import AXES, AXIS_CHANNELS, GYROSCOPE, MAGNETOMETER
+from motionlake.sources.workspace import materialize
+
+OFFSETS = tuple(f"offset_{axis}" for axis in AXIS_CHANNELS)
+# Readings are loaded in order, so a range of ids usually holds few devices' readings.
+IDS_PER_PART = 2**16
+# A value this close to the clipping limit is kept, whatever the rounding of the sums.
+CLIP_SLACK = 1e-9
+
+
+def calibrate_magnetometer(
+    readings: DataFrame, max_value: float = 1000.0, min_points: int = 20, min_variance: float = 1.0
+) -> DataFrame:
+    """Fit a sphere to each device's magnetometer readings.
+
+    Its centre is the offset from the phone's own iron and its radius the strength of the field.
+    The fit is null for a device with few points, or with less than ``min_variance`` in some
+    direction, as it then has not been turned enough to show a sphere.
+    """
+    points = _points_within(readings, MAGNETOMETER, max_value)
+    point = vector(AXES)
+    moments = points.groupBy("device_id").agg(
+        F.count("*").alias("n_points"),
+        F.array(*map(F.avg, point)).alias("mean"),
+        symmetric_matrix(point, F.covar_pop).alias("covariance"),
+        F.array(*[F.covar_pop(axis, dot(point, point)) / 2 for axis in point]).alias("target"),
+    )
+    mean, target = ([F.col(name)[i] for i in range(3)] for name in ("mean", "target"))
+    covariance = [[F.col("covariance")[3 * i + j] for j in range(3)] for i in range(3)]
+    can_fit = (F.col("n_points") >= min_points) & _eigenvalues_reach(covariance, min_variance)
+    # The least-squares centre solves covariance * centre = target, here by Cramer's rule.
+    centre = [
+        determinant([*covariance[:i], target, *covariance[i + 1 :]]) / determinant(covariance)
+        for i in range(3)
+    ]
+    off_centre = minus(mean, vector(OFFSETS))
+    radius = F.sqrt(add_up(covariance[i][i] for i in range(3)) + dot(off_centre, off_centre))
+    spheres = moments.withColumns({name: F.when(can_fit, c) for name, c in zip(OFFSETS, centre)})
+    spheres = spheres.select("device_id", "n_points", *OFFSETS, radius.alias("field_strength"))
+
+    residual = length(minus(point, vector(OFFSETS))) - F.col("field_strength")
+    return (
+        join_salted(points, spheres, ["device_id"], floor_div("reading_id", IDS_PER_PART))
+        .groupBy("device_id")
+        .agg(
+            *[F.first(name).alias(name) for name in spheres.columns[1:]],
+            F.sqrt(F.avg(residual * residual)).alias("rms_residual"),
+        )
+    )
+
+
+def remove_magnetic_offsets(readings: DataFrame, calibration: DataFrame) -> DataFrame:
+    """The magnetometer's readings less their device's offset, if ``is_calibrated``."""
+    fitted = calibration.where(has(*OFFSETS)).select("device_id", *OFFSETS)
+    part = floor_div("reading_id", IDS_PER_PART)
+    joined = join_salted(readings.where(is_sensor(MAGNETOMETER)), fitted, ["device_id"], part, "left")
+    corrected = {
+        axis: (F.col(axis) - F.coalesce(offset, F.lit(0.0))).cast("float")
+        for axis, offset in zip(AXES, OFFSETS)
+    }
+    return joined.withColumns(corrected | {"is_calibrated": has(*OFFSETS)}).drop(*OFFSETS)
+
+
+def gyroscope_bias(
+    readings: DataFrame, near_rest: float = 0.125, deviations: float = 3.0, max_rounds: int = 10
+) -> DataFrame:
+    """Each device's gyroscope ``bias`` and ``spread`` per axis, by repeated sigma clipping.
+
+    What clipping keeps is always an interval of values. So the values are counted once, and each
+    pass only narrows one interval per device and axis and sums up the counts inside it.
+    """
+    keys = ["device_id", "axis"]
+    points = _points_within(readings, GYROSCOPE, near_rest)
+    counts = (
+        to_long_form(points, ["device_id"], "axis", AXIS_CHANNELS)
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("n"))
+        .withColumn("block", float_block())
+    )
+    counts = materialize(counts, "gyroscope-counts")
+    value, n, bias = F.col("value").cast("double"), F.col("n"), F.col("bias")
+    estimates = counts.groupBy(*keys).agg(
+        F.collect_set("block").alias("blocks"),
+        F.sum(n).alias("n_values"),
+        F.sum(n).alias("n_kept"),
+        F.lit(0).alias("n_rounds"),
+        (F.sum(value * n) / F.sum(n)).alias("bias"),
+        F.lit(float("inf")).alias("spread"),
+        F.lit(-near_rest).alias("low"),
+        F.lit(near_rest).alias("high"),
+    )
+    reach = F.col("spread") * deviations + CLIP_SLACK
+    limits = {"low": F.greatest("low", bias - reach), "high": F.least("high", bias + reach)}
+    # Moments about the last mean lose no digits when the spread is tiny.
+    shift, square = (F.sum((value - bias) ** power * n) / F.sum(n) for power in (1, 2))
+    has_dropped = (F.sum(n) < F.first("n_kept")).cast("int")
+    # The spread starts out infinite, so the first pass clips nothing and only measures it.
+    for _ in range(1 + max_rounds):
+        estimates = (
+            estimates.withColumns(limits | {"block": F.explode("blocks")})
+            .join(counts, [*keys, "block"])
+            .where(value.between(F.col("low"), F.col("high")))
+            .groupBy(*keys)
+            .agg(
+                F.collect_set("block").alias("blocks"),
+                F.sum(n).alias("n_kept"),
+                (F.first("n_rounds") + has_dropped).alias("n_rounds"),
+                (F.first(bias) + shift).alias("bias"),
+                F.sqrt(F.greatest(square - shift * shift, F.lit(0.0))).alias("spread"),
+                *[F.first(name).alias(name) for name in ("n_values", "low", "high")],
+            )
+        )
+    return estimates.select(*keys, "n_values", "n_kept", "n_rounds", "bias", "spread")
+
+
+def _points_within(readings: DataFrame, sensor: str, limit: float) -> DataFrame:
+    in_range = all_of(F.col(axis).between(-limit, limit) for axis in AXES)
+    usable = readings.where(is_sensor(sensor) & has("device_id") & in_range)
+    return each_reading_once(usable, "device_id", *AXES)
+
+
+def _eigenvalues_reach(matrix: list[Vector], least: float) -> Column:
+    """Whether no eigenvalue of a symmetric matrix is below ``least``, by Sylvester's criterion."""
+    m = [[cell - least * (i == j) for j, cell in enumerate(row)] for i, row in enumerate(matrix)]
+    minors = [m[i][i] for i in range(3)]
+    minors += [m[i][i] * m[j][j] - m[i][j] * m[j][i] for i, j in combinations(range(3), 2)]
+    return all_of(minor >= 0 for minor in [*minors, determinant(m)])

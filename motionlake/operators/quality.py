@@ -1,0 +1,237 @@
+"""How complete and punctual the archive is, and which sensors misbehave."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from motionlake.functions.clock import MICROS_PER_SECOND, SECOND, event_micros, parse_arrival
+from motionlake.functions.columns import floor_div, is_finite
+from motionlake.functions.geometry import dot, length, quaternion_from_angles, vector
+from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_pairs
+from motionlake.operators.frames import compute_once, join_salted
+from motionlake.operators.ranks import integer_block, rank_values, value_at_percent
+from motionlake.operators.readings import (
+    each_reading_once,
+    has,
+    is_sensor,
+    one_per_instant,
+    three_axis_samples,
+)
+from motionlake.operators.runs import Runs, as_spans, may_continue
+from motionlake.schemas import ANGLES, AXES, MAGNETOMETER, ORIENTATION, PLOTTED_SENSORS, QUATERNION
+
+MESSAGE_NUMBER = r"\A[0-9]{1,18}\z"
+MESSAGES_PER_BLOCK = 2**16
+ARRIVAL_BLOCK_MICROS = 600 * MICROS_PER_SECOND
+
+
+def session_summary(readings: DataFrame) -> DataFrame:
+    """One row per session: its device, extent, volume and the plotted sensors that it lacks.
+
+    ``n_rows`` counts everything, ``n_readings`` leaves out retried loads, and ``n_original`` also
+    leaves out re-sent messages. The counts are rolled up from ever coarser groups, so a long
+    session never meets in one task and no row is expanded for the distinct counts.
+    """
+    part = ("session_id", "message_id", "sensor_name")
+    in_sessions = readings.where(has("session_id"))
+    counts = ("n_rows", "n_readings", "n_original")
+    parts = (
+        in_sessions.groupBy(*part, "sensor_time")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("reading_id").alias("n_readings"))
+        .withColumn("n_original", F.lit(1))
+        .groupBy(*part)
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.min("sensor_time").alias("first_time"),
+            F.max("sensor_time").alias("last_time"),
+        )
+    )
+    missing = [F.when(F.count_if(is_sensor(name)) == 0, name) for name in sorted(PLOTTED_SENSORS)]
+    sessions = parts.groupBy("session_id").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.count_distinct("message_id").alias("n_messages"),
+        F.count_distinct("sensor_name").alias("n_sensors"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.concat_ws(",", *missing).alias("missing_sensors"),
+    )
+    devices = in_sessions.select("session_id", "device_id").distinct()
+    lowest_device = devices.groupBy("session_id").agg(F.min("device_id").alias("device_id"))
+    return lowest_device.join(sessions, "session_id")
+
+
+def lost_message_ranges(readings: DataFrame) -> DataFrame:
+    """The runs of message numbers that a session skipped. Sessions count from 0."""
+    numbered = readings.where(has("session_id")).select("session_id", "message_id").distinct()
+    numbered = numbered.where(F.col("message_id").rlike(MESSAGE_NUMBER))
+    received = Runs(["session_id"], MESSAGES_PER_BLOCK, max_gap=1).find(
+        as_spans(numbered, F.col("message_id").try_cast("long"))
+    )
+    first_missing = F.coalesce(F.col("previous_last") + 1, F.lit(0))
+    return received.where(F.col("first") > 0).select(
+        "session_id",
+        first_missing.alias("first_missing"),
+        (F.col("first") - 1).alias("last_missing"),
+        (F.col("first") - first_missing).alias("n_missing"),
+    )
+
+
+def arrival_delay_profile(readings: DataFrame, late_after_seconds: int = 60) -> DataFrame:
+    """Per device, how long messages take to arrive and how many are overtaken on the way.
+
+    A delivery is one arrival of one message. Its delay runs from its newest reading, and it is out
+    of order if a delivery with a newer reading arrived before it.
+    """
+    # Grouping by the arrival's text first means that it is parsed per message, not per reading.
+    message = ("device_id", "session_id", "message_id")
+    deliveries = (
+        readings.where(has("device_id", "sensor_time"))
+        .groupBy(*message, "recording_timestamp")
+        .agg(F.max("sensor_time").alias("sensor_time"))
+        .transform(compute_once, arrival=F.unix_micros(parse_arrival()))
+        .where(has("arrival"))
+        .groupBy(*message, "arrival")
+        .agg(F.max(event_micros()).alias("time"))
+        .select("device_id", "arrival", "time", (F.col("arrival") - F.col("time")).alias("value"))
+    )
+    is_late = F.col("value") > late_after_seconds * MICROS_PER_SECOND
+    delays = (
+        rank_values(deliveries, ["device_id"], integer_block())
+        .groupBy("device_id")
+        .agg(
+            F.sum("n").alias("n_deliveries"),
+            value_at_percent(50).alias("p50_delay_us"),
+            value_at_percent(95).alias("p95_delay_us"),
+            F.max("value").alias("max_delay_us"),
+            _count_ranked(is_late).alias("n_late"),
+        )
+    )
+    # Simultaneous arrivals are ordered by time, so none of them overtakes another.
+    block = floor_div("arrival", ARRIVAL_BLOCK_MICROS)
+    disorder = (
+        accumulate(deliveries, ["device_id"], ["arrival", "time"], block, F.max, time=F.col("time"))
+        .groupBy("device_id")
+        .agg(F.count_if(F.col("time_before") > F.col("time")).alias("n_out_of_order"))
+    )
+    return delays.join(disorder, "device_id")
+
+
+def sampling_rate_profile(readings: DataFrame, stall_factor: float = 2.5) -> DataFrame:
+    """Per device and sensor, the time between samples and how often it is far above the median."""
+    sensor = ("device_id", "sensor_name")
+    timed = readings.where(has(*sensor, "session_id", "sensor_time"))
+    intervals = consecutive_pairs(timed, [*sensor, "session_id"], "sensor_time", TIME_BLOCK)
+    intervals = intervals.withColumn("value", F.col("later") - F.col("earlier"))
+    ranked = rank_values(intervals, sensor, integer_block())
+    typical = ranked.groupBy(*sensor).agg(
+        F.sum("n").alias("n_intervals"),
+        value_at_percent(50).alias("median_interval_ns"),
+        value_at_percent(95).alias("p95_interval_ns"),
+    )
+    counts = intervals.groupBy(*sensor, "value").agg(F.count("*").alias("n"))
+    median = F.col("median_interval_ns")
+    return (
+        join_salted(counts, typical, sensor, integer_block())
+        .groupBy(*typical.columns)
+        .agg(
+            (SECOND / median).alias("rate_hz"),
+            _count_ranked(F.col("value") > median * stall_factor).alias("n_stalls"),
+        )
+    )
+
+
+def clock_offsets(
+    readings: DataFrame, min_delays: int = 200, off_by_seconds: int = 60, spread_seconds: int = 2
+) -> DataFrame:
+    """The sessions whose phone clock is far off, with the ``offset_us`` that corrects it.
+
+    The quickest tenth of a session's readings arrive almost at once, so their delay is the clock's
+    error. A phone that merely buffered its uploads is told apart by a median far above that.
+    """
+    delays = (
+        readings.where(has("session_id", "sensor_time"))
+        .transform(compute_once, value=F.unix_micros(parse_arrival()) - event_micros())
+        .where(has("value"))
+        .transform(each_reading_once, "session_id", "value")
+    )
+    offset = F.col("offset_us")
+    return (
+        rank_values(delays, ["session_id"], integer_block())
+        .groupBy("session_id")
+        .agg(
+            F.sum("n").alias("n_delays"),
+            value_at_percent(10).alias("offset_us"),
+            value_at_percent(50).alias("median_us"),
+        )
+        .where(F.col("n_delays") >= min_delays)
+        .where(F.abs(offset) > off_by_seconds * MICROS_PER_SECOND)
+        .where(F.col("median_us") - offset <= spread_seconds * MICROS_PER_SECOND)
+        .select("session_id", "offset_us")
+    )
+
+
+def correct_clocks(readings: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The timed readings of the sessions in ``offsets``, with their corrected timestamps."""
+    timed = readings.where(has("session_id", "sensor_time"))
+    timed = each_reading_once(timed, "session_id", "sensor_time")
+    corrected = F.timestamp_micros(event_micros() + F.col("offset_us"))
+    return join_salted(timed, offsets, ["session_id"], floor_div("sensor_time", TIME_BLOCK)).select(
+        *timed.columns, "offset_us", corrected.alias("corrected_timestamp")
+    )
+
+
+def stuck_sensor_runs(readings: DataFrame, min_samples: int = 5) -> DataFrame:
+    """The stretches in which a three-axis sensor repeats one value at least ``min_samples`` times."""
+    frozen = Runs(["session_id", "sensor_name"], TIME_BLOCK, equal=AXES, totals=["n_samples"])
+    samples = as_spans(three_axis_samples(readings), "sensor_time").withColumn("n_samples", F.lit(1))
+    is_long = F.col("n_samples") >= min_samples
+    runs = frozen.stitch(frozen.within_blocks(samples).where(is_long | may_continue()))
+    return runs.where(is_long).select(
+        *frozen.keys,
+        F.col("first").alias("first_time"),
+        F.col("last").alias("last_time"),
+        "n_samples",
+        *AXES,
+    )
+
+
+def accuracy_spans(readings: DataFrame) -> DataFrame:
+    """The periods over which the magnetometer's accuracy stays the same; the last one is open."""
+    rated = readings.where(is_sensor(MAGNETOMETER) & is_finite("sensor_accuracy"))
+    samples = one_per_instant(rated, ["session_id"], ["sensor_accuracy"])
+    steady = Runs(["session_id"], TIME_BLOCK, equal=["sensor_accuracy"], totals=["n_samples"])
+    return steady.find(as_spans(samples, "sensor_time").withColumn("n_samples", F.lit(1))).select(
+        "session_id",
+        F.col("first").alias("valid_from"),
+        F.col("next_first").alias("valid_to"),
+        "sensor_accuracy",
+        "n_samples",
+    )
+
+
+def orientation_consistency(
+    readings: DataFrame, length_tolerance: float = 0.01, angle_tolerance: float = 0.05
+) -> DataFrame:
+    """Per device, how many orientation readings are incomplete, not of unit length or at odds."""
+    quaternion = vector(QUATERNION)
+    # The scalar product of two unit quaternions is the cosine of half the angle between them.
+    alignment = F.abs(dot(quaternion, quaternion_from_angles(*vector(ANGLES))))
+    finding = (
+        F.when(~is_finite(*ANGLES, *QUATERNION).eqNullSafe(True), "incomplete")
+        .when(F.abs(length(quaternion) - 1) > length_tolerance, "not_unit")
+        .when(alignment < F.cos(F.lit(angle_tolerance / 2)) * length(quaternion), "mismatched")
+        .otherwise("consistent")
+    )
+    findings = each_reading_once(
+        readings.where(is_sensor(ORIENTATION)), "device_id", finding.alias("finding")
+    )
+    return findings.groupBy("device_id").agg(
+        F.count("*").alias("n_readings"),
+        *[
+            F.count_if(F.col("finding") == name).alias(f"n_{name}")
+            for name in ("incomplete", "not_unit", "mismatched", "consistent")
+        ],
+    )
+
+
+def _count_ranked(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))

@@ -1,0 +1,76 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(self._path).toString()
+
+    def __str__(self) -> str:
+        return self.uri
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with ``prefix``; none if it is missing."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this file. An existing one is an error."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def rename(self, target: "Location") -> None:
+        """Give this folder a name that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"cannot publish {target.uri}: is another job writing there?")
+
+
+class OwnFolder(Location):
+    """A folder that this process made, the only kind that the library ever removes."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+@contextmanager
+def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[Location]:
+    """Yield a hidden folder to fill, which then becomes ``parent/name`` in one rename.
+
+    Readers see all of it or nothing. Like a streaming checkpoint, this needs a file system with
+    atomic renames.
+    """
+    attempt = OwnFolder(spark, f"{parent}/_attempt-{uuid.uuid4().hex}")
+    try:
+        yield attempt
+        attempt.rename(Location(spark, f"{parent}/{name}"))
+    finally:
+        attempt.remove()

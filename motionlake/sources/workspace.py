@@ -1,0 +1,32 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path below the shared folder that the session names in ``spark.checkpoint.dir``."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = _single_machine_folder()
+    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into a shared Parquet table and read that, which cuts their lineage."""
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="motionlake-")

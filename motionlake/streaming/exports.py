@@ -1,0 +1,143 @@
+"""Load files of exported raw messages into a typed table.
+
+A file whose name ends in ``.jsonl`` holds one message per line. Any other holds one message or
+one array of messages.
+"""
+
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
+
+from motionlake.functions import json_tokens as J
+from motionlake.operators.frames import cached, compute_once
+from motionlake.operators.readings import has
+from motionlake.operators.uploads import raw_message_type, typed_message_columns
+from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.files import Location
+from motionlake.streaming.runner import start_batches
+
+LINES_SUFFIX = ".jsonl"
+
+
+def landed_name() -> Column:
+    """A safe and unique name for a row of ``upload_files``, which keeps its layout's suffix."""
+    suffix = F.when(F.col("file_name").endswith(LINES_SUFFIX), LINES_SUFFIX).otherwise(".json")
+    return F.concat(F.lit("export-"), "file_id", suffix)
+
+
+def land_files(files: DataFrame, folder: str) -> None:
+    """Have the executors write each ``file_text`` into ``folder`` as a file of its own."""
+    target = Location(files.sparkSession, folder)
+    target.make_folder()
+    uri = target.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
+        for batch in batches:
+            for name, text in zip(batch["name"].to_pylist(), batch["file_text"]):
+                # Hidden until it is whole, so that a repeated task merely replaces it.
+                attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
+                with store.open_output_stream(attempt) as stream:
+                    stream.write(text.as_buffer())
+                store.move(attempt, f"{root}/{name}")
+            yield batch.select(["name"])
+
+    named = files.select(landed_name().alias("name"), "file_text")
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def start_loading(
+    spark: SparkSession,
+    folder: str,
+    messages_path: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append the messages of new files to a table, and their corrupt lines or texts to another.
+
+    The checkpoint remembers the files, so running again loads none of them twice.
+    """
+    messages, corrupt = BatchLog(spark, messages_path), BatchLog(spark, quarantine)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_items(batch)) as items:
+            corrupt.append(items.where(has("corrupt_text")).drop("messages"), batch_id)
+            messages.append(messages_of(items), batch_id)
+
+    items = read_items(spark, folder, as_stream=True)
+    return start_batches(items, write, [messages, corrupt], checkpoint, every)
+
+
+def read_items(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+    """The ``text`` of each line of the JSON-lines files and of each other file as a whole."""
+
+    def read(**options) -> DataFrame:
+        texts = (spark.readStream if as_stream else spark.read).text(folder, **options)
+        name = F.col("_metadata.file_name").alias("source_file")
+        return texts.select(name, F.col("value").alias("text"))
+
+    has_lines = F.col("source_file").endswith(LINES_SUFFIX)
+    return read(lineSep="\n").where(has_lines).unionByName(read(wholetext=True).where(~has_lines))
+
+
+def parse_items(items: DataFrame) -> DataFrame:
+    """For each non-blank line or whole file, either its typed ``messages`` or its ``corrupt_text``."""
+    document, parsed = F.col("document"), F.col("parsed")
+    may_be_array = ~F.col("source_file").endswith(LINES_SUFFIX)
+    fits = (J.kind(document) == "object") | (may_be_array & (J.kind(document) == "array"))
+    # Read as an array, a lone object becomes its only element.
+    messages = J.parse(F.when(fits, document), ArrayType(raw_message_type()))
+    typed = F.transform(J.only_objects(parsed), lambda one: F.struct(*typed_message_columns(one)))
+    return (
+        items.where(~J.is_blank(F.col("text")))
+        .transform(compute_once, document=J.document(F.col("text")))
+        .transform(compute_once, parsed=messages)
+        .select(
+            "source_file",
+            typed.alias("messages"),
+            F.when(J.only_objects(parsed).isNull(), F.col("text")).alias("corrupt_text"),
+        )
+    )
+
+
+def messages_of(items: DataFrame) -> DataFrame:
+    """One row per message of parsed items, with the file that it came from."""
+    messages = items.select("source_file", F.explode_outer("messages").alias("message"))
+    return messages.where(has("message")).select("source_file", "message.*")
+
+
+def account_for_files(files: DataFrame, messages_path: str, quarantine: str) -> DataFrame:
+    """Each row of ``files`` with what was loaded from its ``source_file``; zeros if nothing was."""
+    spark = files.sparkSession
+    messages = BatchLog(spark, messages_path).read(
+        "source_file STRING, payload ARRAY<STRUCT<time: BIGINT>>"
+    )
+    corrupt = BatchLog(spark, quarantine).read("source_file STRING")
+    times = F.array_compact("payload.time")
+    counts = ("n_messages", "n_corrupt", "n_readings", "n_timed")
+    of_messages = messages.select(
+        "source_file",
+        F.lit(1).alias("n_messages"),
+        F.array_size("payload.time").alias("n_readings"),
+        F.array_size(times).alias("n_timed"),
+        F.array_min(times).alias("first_time"),
+        F.array_max(times).alias("last_time"),
+    )
+    of_corrupt = corrupt.select("source_file", F.lit(1).alias("n_corrupt"))
+    loaded = (
+        of_messages.unionByName(of_corrupt, allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+        )
+    )
+    return files.join(loaded, "source_file", "left").fillna(0, list(counts))
