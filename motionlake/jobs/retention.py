@@ -1,10 +1,6 @@
-"""Retention for stored metrics: old 10-second windows are folded into hours.
+"""Retention for stored metrics: old 10-second windows are folded into hours, a date at a time."""
 
-Beside each mean the table stores how many windows stand behind it, so that a window that turns up
-after its hour was folded still gets its right weight.
-"""
-
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,44 +13,47 @@ from motionlake.schemas import MEANS, WINDOW_COLUMNS, WINDOW_KEY
 from motionlake.sources.versioned_table import VersionedTable
 
 TIERED_COLUMNS = (*WINDOW_COLUMNS, "tier", "n_windows", *MEANS)
-WEIGHTS = {mean: f"weight_of_{mean}" for mean in MEANS}
+KEEP_DAYS = 2
 
 
 def add_windows(changelog: DataFrame, path: str) -> VersionedTable:
-    """Store the changelog's newest revisions in the 'recent' tier of the table at ``path``."""
-    weights = [finite_or_null(m).isNotNull().cast("long").alias(w) for m, w in WEIGHTS.items()]
-    recent = (
-        newest_revisions(changelog)
-        .withColumns({"tier": F.lit("recent"), "n_windows": F.lit(1).cast("long")})
-        .select(*TIERED_COLUMNS, *weights)
-    )
+    """Copy the changelog's newest revisions into the 'recent' tier of the table at ``path``.
+
+    A date that has been folded is closed: its hours no longer tell which windows they hold, so
+    adding to it could count a window twice.
+    """
     table = metrics_table(changelog, path)
-    table.upsert(with_metric_date(recent), [*WINDOW_KEY, "tier"])
+    closed = _dates_in_tier(table, "hourly") if table.exists() else []
+    still_open = with_metric_date(changelog).where(~F.col(METRIC_DATE).isin(closed))
+    recent = newest_revisions(still_open).withColumns(
+        {"tier": F.lit("recent"), "n_windows": F.lit(1).cast("long")}
+    )
+    table.upsert(recent.select(*TIERED_COLUMNS, METRIC_DATE), WINDOW_KEY)
     return table
 
 
-def expire(table: VersionedTable, keep_days: int = 2) -> None:
-    """Fold the windows more than ``keep_days`` before the newest date into the 'hourly' tier.
+def expire(table: VersionedTable, keep_days: int = KEEP_DAYS) -> None:
+    """Fold the dates more than ``keep_days`` before the newest into the 'hourly' tier.
 
-    The hours take the place of their windows in one step, and dates without any are not touched.
+    The hours are written first and then take the place of their windows in one step.
     """
-    with_windows = table.read().where(F.col("tier") == "recent").select(METRIC_DATE).distinct()
-    dates = [row[METRIC_DATE] for row in with_windows.collect()]
-    expired = [day for day in dates if day < max(dates) - timedelta(keep_days)]
+    dates = _dates_in_tier(table, "recent")
+    expired = [day for day in dates if day < dates[-1] - timedelta(keep_days)]
     if expired:
         table.replace(with_metric_date(fold_into_hours(table.read(expired))), partitions=expired)
 
 
-def fold_into_hours(rows: DataFrame) -> DataFrame:
+def fold_into_hours(windows: DataFrame) -> DataFrame:
     """One row per hour and sensor, in which every window with a finite mean weighs the same."""
     hour = SECONDS_PER["hour"]
-    means = [
-        F.try_divide(F.sum(finite_or_null(mean) * F.col(weight)), F.sum(weight)).alias(mean)
-        for mean, weight in WEIGHTS.items()
-    ]
     return (
-        rows.groupBy(floor_time("startdate", hour).alias("startdate"), "sensor_name")
-        .agg(*means, *[F.sum(name).alias(name) for name in ("n_windows", *WEIGHTS.values())])
+        windows.groupBy(floor_time("startdate", hour).alias("startdate"), "sensor_name")
+        .agg(F.count("*").alias("n_windows"), *[F.avg(finite_or_null(m)).alias(m) for m in MEANS])
         .withColumns({"enddate": add_seconds("startdate", hour), "tier": F.lit("hourly")})
-        .select(*TIERED_COLUMNS, *WEIGHTS.values())
+        .select(*TIERED_COLUMNS)
     )
+
+
+def _dates_in_tier(table: VersionedTable, tier: str) -> list[date]:
+    dates = table.read().where(F.col("tier") == tier).select(METRIC_DATE).distinct()
+    return sorted(row[METRIC_DATE] for row in dates.collect())

@@ -72,7 +72,9 @@ class CellTree:
 
 def similar_windows(profiles: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` windows of other sessions whose ``profile`` is nearest to each window's."""
-    windows = materialize(profiles.withColumn("owner", F.xxhash64("session_id")), "profiles")
+    # NumPy gets plain numbers for the session and the time.
+    numbers = {"owner": F.xxhash64("session_id"), "startdate": F.unix_micros("startdate")}
+    windows = materialize(profiles.withColumns(numbers), "profiles")
     sample, depth = _draw_sample(windows)
     tree = CellTree.grow(_matrix(sample["profile"]), depth) if depth else None
     windows = windows.withColumn("cell", _own_cell(tree) if depth else F.lit(0).cast("long"))
@@ -92,6 +94,7 @@ def similar_windows(profiles: DataFrame, k: int = 3) -> DataFrame:
         found.select(*MOTION_WINDOW, F.inline("neighbours"))
         .withColumn("position", F.row_number().over(nearest_first))
         .where(F.col("position") <= k)
+        .withColumns({name: F.timestamp_micros(name) for name in ("startdate", NEIGHBOUR[1])})
         .select(*MOTION_WINDOW, "position", *NEIGHBOUR, "distance")
     )
 
@@ -174,7 +177,7 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
     visitors = visits.join(parts, "cell").select(*visits.columns, own_part.alias("part"))
     residents = candidates.join(parts, "cell").withColumn("part", every_part)
-    neighbour = f"struct<{NEIGHBOUR[0]} string, {NEIGHBOUR[1]} timestamp, distance double>"
+    neighbour = f"struct<{NEIGHBOUR[0]} string, {NEIGHBOUR[1]} long, distance double>"
     return (
         visitors.groupBy("cell", "part")
         .cogroup(residents.groupBy("cell", "part"))

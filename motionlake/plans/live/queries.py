@@ -47,7 +47,7 @@ def stream_metrics_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows and channels that late readings corrected, and by how much."""
     changelog, checkpoint = _new_changelog(spark, "late-revisions")
-    wait_for(metrics.start_late_revisions(_records(spark, data_dir), changelog, checkpoint))
+    wait_for(metrics.start_late_revisions(_records(spark, data_dir), changelog.path, checkpoint))
     return newest_revisions(changelog.read(), metrics.CHANNEL_WINDOW_KEY).drop("batch_id")
 
 

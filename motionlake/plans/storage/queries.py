@@ -1,7 +1,5 @@
 """Queries that build or maintain a stored table and return it as read back."""
 
-import os
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from motionlake.jobs import application_metrics, metrics_table, retention, rollup
 from motionlake.operators.metrics import METRIC_DATE, archive_means
 from motionlake.schemas import MEANS, WINDOW_COLUMNS
-from motionlake.sources.database import MetricsDatabase
+from motionlake.sources.database import MetricsDatabase, in_memory_url
 from motionlake.sources.tables import read_table
 from motionlake.sources.workspace import new_folder
 
@@ -60,7 +58,7 @@ def append_metrics_to_database(
     Without a ``database`` one is made in the memory of this process. Executors in other processes
     cannot see that, so on a cluster pass one that they can reach.
     """
-    database = database or MetricsDatabase(spark, _in_memory_database(spark))
+    database = database or MetricsDatabase(spark, in_memory_url(spark))
     changelog = read_table(spark, data_dir, "sensor_metrics")
     is_second = F.col("startdate") >= F.lit(SECOND_LOAD_FROM)
     for load in (~is_second, is_second, is_second):
@@ -72,10 +70,3 @@ def rebuild_application_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """The ``application_metrics`` table, dropped, declared anew and filled from the request log."""
     requests = read_table(spark, data_dir, "request_log")
     return application_metrics.rebuild(requests, new_folder(spark, "application-metrics"))
-
-
-def _in_memory_database(spark: SparkSession) -> str:
-    """The URL of a new database in the Derby engine that ships with Spark."""
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:metrics{uuid.uuid4().hex};create=true"

@@ -1,5 +1,7 @@
 """The metrics changelog as a table of a relational database, over JDBC."""
 
+import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -89,3 +91,11 @@ class MetricsDatabase:
     def _quote(self, column: str) -> str:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{mark}{column}{mark}"
+
+
+def in_memory_url(spark: SparkSession) -> str:
+    """The URL of a new database in Spark's embedded Derby, which only this process can see."""
+    # Derby would otherwise leave a log file in the working directory.
+    if not spark._jvm.System.getProperty("derby.stream.error.file"):
+        spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return f"jdbc:derby:memory:metrics{uuid.uuid4().hex};create=true"

@@ -45,6 +45,8 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file. An existing one is an error."""
+        if self.exists():
+            raise FileExistsError(self.uri)
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
 

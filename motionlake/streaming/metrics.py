@@ -77,12 +77,13 @@ def start_device_metrics(
 
 def start_late_revisions(
     records: DataFrame,
-    changelog: BatchLog,
+    path: str,
     checkpoint: str,
     every: str | None = None,
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamingQuery:
     """Log each window and channel that late values reached, with its mean without and with them."""
+    changelog = BatchLog(records.sparkSession, path)
     readings = flat_readings(records).where(has("sensor_time"))
     readings = readings.withColumn("startdate", event_period(WINDOW_SECONDS))
     readings = readings.withColumn("is_late", _is_late(lateness_seconds))

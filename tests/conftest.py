@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,3 +37,14 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """Runs a test on the sample tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
