@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.jobs import application_metrics as application_metrics_job
 from motionlake.jobs import dashboard as dashboard_job
-from motionlake.jobs import metrics_table, retention
+from motionlake.jobs import exports, metrics_table, retention
 from motionlake.jobs import rollup as rollup_job
 from motionlake.models import activity
 from motionlake.models.store import save_model
@@ -26,7 +26,7 @@ from motionlake.sources.tables import read_path, stream_path
 from motionlake.sources.topics import open_topic
 from motionlake.sources.versioned_table import VersionedTable
 from motionlake.sources.workspace import materialize
-from motionlake.streaming import alerts, exports, fleet, messages
+from motionlake.streaming import alerts, fleet, messages
 from motionlake.streaming import ingest as ingest_jobs
 from motionlake.streaming import metrics as metric_jobs
 from motionlake.streaming.activity import start_activity_scoring
@@ -53,17 +53,9 @@ def ingest(
     wait_for(start(arriving, open_topic(spark, topic), quarantine, checkpoint, every))
 
 
-def load_exports(
-    spark: SparkSession,
-    *,
-    folder: str,
-    table: str,
-    quarantine: str,
-    checkpoint: str,
-    every: str | None = None,
-) -> None:
+def load_exports(spark: SparkSession, *, folder: str, output: str) -> None:
     """Load new JSON-lines and JSON-array files of raw messages into a typed table."""
-    wait_for(exports.start_loading(spark, folder, table, quarantine, checkpoint, every))
+    exports.load_folder(spark, folder, output)
 
 
 def metrics(

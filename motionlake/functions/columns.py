@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one condition holds."""
+    return reduce(or_, conditions)
+
+
 def is_finite(*values: ColumnOrName) -> Column:
     """True where no value is NaN or infinite; never true where one is null."""
     # Spark orders NaN above infinity, so one comparison rules out both.

@@ -40,7 +40,7 @@ def object_type(**members: DataType) -> StructType:
 
 def is_blank(text: Column) -> Column:
     """True for text that holds nothing but JSON white space."""
-    return F.btrim(text, F.lit(_WHITE_SPACE)) == ""
+    return text.rlike(rf"\A[{_WHITE_SPACE}]*\z")
 
 
 def document(text: Column) -> Column:
@@ -63,12 +63,10 @@ def document(text: Column) -> Column:
             lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(pair[0], F.lit("null"))),
         )
 
-    trimmed = _hide_escaped_quotes(F.btrim(text, F.lit(_WHITE_SPACE)))
+    trimmed = F.when(is_object(text), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
     return bind(
-        _swap(trimmed, '"', '"' + _TAG),
-        lambda tagged: F.when(tagged.startswith("{"), whole_object(tagged)).otherwise(
-            whole_value(tagged)
-        ),
+        _swap(_hide_escaped_quotes(trimmed), '"', '"' + _TAG),
+        lambda t: F.when(is_object(t), whole_object(t)).otherwise(whole_value(t)),
     )
 
 
@@ -77,13 +75,23 @@ def parse(token: Column, schema: ArrayType | MapType | StructType | str) -> Colu
     return F.from_json(token, schema, _STRICT)
 
 
+def is_object(token: Column) -> Column:
+    """True for the token of an object."""
+    return token.startswith("{")
+
+
+def is_array(token: Column) -> Column:
+    """True for the token of an array."""
+    return token.startswith("[")
+
+
 def kind(token: Column) -> Column:
     """One of 'null', 'string', 'object', 'array', 'boolean' and 'number'."""
     return (
         F.when(token.isNull() | (token == "null"), "null")
         .when(token.startswith(_TAG), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
+        .when(is_object(token), "object")
+        .when(is_array(token), "array")
         .when(token.isin("true", "false"), "boolean")
         .otherwise("number")
     )

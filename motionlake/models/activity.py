@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.clock import SECONDS_PER, event_period, floor_time
 from motionlake.functions.columns import add_up, is_finite
 from motionlake.functions.geometry import dot, symmetric_matrix, vector
-from motionlake.operators.frames import join_salted
+from motionlake.operators.joins import Summary
 from motionlake.operators.motion import MIN_WINDOW_SAMPLES, MOTION_WINDOW
 from motionlake.operators.readings import has, is_sensor, magnitude, sensor_samples
 from motionlake.schemas import ACCELEROMETER, AXES, WINDOW_SECONDS
@@ -80,7 +80,7 @@ def window_features(readings: DataFrame) -> DataFrame:
 def labelled_windows(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """The features of the windows of tagged sessions, each with its session's label."""
     hour = floor_time("startdate", SECONDS_PER["hour"])
-    return join_salted(window_features(readings), labels, ["session_id"], hour)
+    return Summary(labels, ["session_id"]).join_to(window_features(readings), hour)
 
 
 def train(examples: DataFrame) -> ActivityModel:

@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND
 from motionlake.functions.columns import floor_div
+from motionlake.sources.workspace import materialize
 
 TIME_BLOCK = 240 * SECOND
 
 
+def time_block(nanos: str = "sensor_time") -> Column:
+    """The usual block of a time in nanoseconds."""
+    return floor_div(nanos, TIME_BLOCK)
+
+
 def within_block(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     """The window over the rows of one key and block."""
     return Window.partitionBy(*keys, "block").orderBy(*order)
@@ -68,45 +74,43 @@ def accumulate(
 ) -> DataFrame:
     """Running aggregates over a whole key, computed block by block.
 
-    For each term this adds ``<name>_before``, over the key's earlier rows and null for its first,
-    and ``<name>_overall``. ``combine`` is an aggregate that can be applied to its own results, such
-    as ``F.sum`` or ``F.max``, and ``block`` must never fall as ``order`` rises.
+    For each term this adds ``<name>_before``, its aggregate over the key's earlier rows, which is
+    null for the first. ``combine`` must be an aggregate that can be applied to its own results,
+    such as ``F.sum`` or ``F.max``, and ``block`` must never fall as ``order`` rises.
     """
-    blocked = rows.withColumns({"block": block} | {f"{n}_term": term for n, term in terms.items()})
-    of_key = Window.partitionBy(*keys)
-    summaries = blocked.groupBy(*keys, "block").agg(*[combine(f"{n}_term").alias(n) for n in terms])
+    names = [f"{name}_before" for name in terms]
+    blocked = rows.withColumns({"block": block} | dict(zip(names, terms.values())))
+    earlier_blocks = earlier_rows(Window.partitionBy(*keys).orderBy("block"))
     # An opening row, sorted before a block's own, hands it all that happened in earlier blocks.
-    openings = summaries.select(
-        *keys,
-        "block",
-        F.lit(False).alias("is_own"),
-        *[combine(n).over(earlier_rows(of_key.orderBy("block"))).alias(f"{n}_term") for n in terms],
-        *[combine(n).over(of_key).alias(f"{n}_overall") for n in terms],
+    openings = (
+        blocked.groupBy(*keys, "block")
+        .agg(*[combine(name).alias(name) for name in names])
+        .withColumns({name: combine(name).over(earlier_blocks) for name in names})
     )
-    earlier = earlier_rows(within_block(keys, "is_own", *order))
+    earlier = earlier_rows(within_block(keys, F.asc_nulls_first("is_own"), *order))
     return (
         blocked.withColumn("is_own", F.lit(True))
         .unionByName(openings, allowMissingColumns=True)
-        .select(
-            *rows.columns,
-            "is_own",
-            *[combine(f"{n}_term").over(earlier).alias(f"{n}_before") for n in terms],
-            *[F.max(f"{n}_overall").over(earlier).alias(f"{n}_overall") for n in terms],
-        )
+        .withColumns({name: combine(name).over(earlier) for name in names})
         .where("is_own")
-        .drop("is_own")
+        .select(*rows.columns, *names)
     )
 
 
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
-    """Each two neighbours among a key's distinct whole-number values: ``earlier`` and ``later``."""
-    values = rows.select(*keys, F.col(value).alias("later")).distinct()
-    values = values.withColumn("block", floor_div("later", width))
-    inside = values.withColumn("earlier", F.lag("later").over(within_block(keys, "later")))
-    across = (
-        values.groupBy(*keys, "block")
-        .agg(F.min("later").alias("later"), F.max("later").alias("greatest"))
-        .withColumn("earlier", F.lag("greatest").over(Window.partitionBy(*keys).orderBy("block")))
+    """Each two neighbours among a key's distinct whole-number values: ``earlier`` and ``later``.
+
+    A block's values are shuffled and stored as one sorted array, so the result is cheap to re-read.
+    """
+    blocks = rows.groupBy(*keys, floor_div(value, width).alias("block")).agg(
+        F.sort_array(F.collect_set(value)).alias("values"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
     )
-    pairs = inside.unionByName(across.drop("greatest")).where(F.col("earlier").isNotNull())
-    return pairs.select(*keys, "earlier", "later")
+    blocks = materialize(blocks, "sorted-blocks")
+    n_pairs = F.size("values") - 1
+    pairs = F.arrays_zip(F.slice("values", 1, n_pairs), F.slice("values", 2, n_pairs))
+    inside = blocks.select(*keys, "block", F.inline(pairs).alias("earlier", "later"))
+    before = F.lag("greatest").over(Window.partitionBy(*keys).orderBy("block"))
+    across = blocks.select(*keys, "block", before.alias("earlier"), F.col("least").alias("later"))
+    return inside.unionByName(across.where(F.col("earlier").isNotNull()))

@@ -1,4 +1,9 @@
-"""Split the chart series into stretches of steady level, by binary segmentation."""
+"""Split the chart series into stretches of steady level, by binary segmentation.
+
+A place in a series is given by the number and the sum of the points before it. What a cut saves
+follows from those two at the cut and at the ends of its segment. So they are computed once for all
+points, after which one aggregation per level finds the best cut of every segment.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +13,11 @@ from motionlake.operators.blocks import accumulate
 from motionlake.operators.series import SERIES_KEY
 from motionlake.sources.workspace import materialize
 
+SEGMENT = ("start_n", "start_sum", "end_n", "end_sum")
 # A cut must save this much on top of its share, so that rounding never splits a constant stretch.
 MIN_SAVING = 1e-9
+# A cut at the end of a segment counts this much less than one at its start, which settles ties.
+LATENESS_PENALTY = 1e-10
 
 
 def steady_segments(
@@ -17,66 +25,54 @@ def steady_segments(
 ) -> DataFrame:
     """Cut every segment where that lowers its squared deviations most, up to ``max_depth`` times.
 
-    Each point is given the count and sum of the points before it once. What a cut at that point
-    saves then follows from those and the same two numbers at the ends of its segment, so one
-    aggregation per level finds the best cut of every segment and no series is sorted in one task.
+    A cut must leave ``min_points`` on either side and save more than ``min_share`` of the cost.
     """
     hour = floor_time("startdate", SECONDS_PER["hour"])
-    summed = accumulate(points, SERIES_KEY, ["startdate"], hour, F.sum, n=F.lit(1), sum=F.col("value"))
-    summed = materialize(summed.fillna(0, ["n_before", "sum_before"]), "series-sums")
-    here, start, end = _mark(F.col("n_before"), F.col("sum_before")), F.col("start"), F.col("end")
-
-    def with_segment(segments: DataFrame) -> DataFrame:
-        # There are at most 2 ** max_depth segments for each of the 19 series.
-        joined = summed.join(F.broadcast(segments), list(SERIES_KEY))
-        return joined.where((here["n"] >= start["n"]) & (here["n"] < end["n"]))
-
-    segments = summed.where(here["n"] == 0).select(
-        *SERIES_KEY, here.alias("start"), _mark(F.col("n_overall"), F.col("sum_overall")).alias("end")
-    )
-    is_allowed = F.least(here["n"] - start["n"], end["n"] - here["n"]) >= min_points
-    saving = F.when(is_allowed, _saving(start, here, end))
-    best = F.col("best")
-    is_worthwhile = best["saving"] > F.col("cost") * min_share + MIN_SAVING
-    halves = F.array(_segment(start, best["cut"]), _segment(best["cut"], end))
-    parts = F.when(is_worthwhile, halves).otherwise(F.array(_segment(start, end)))
+    placed = accumulate(points, SERIES_KEY, ["startdate"], hour, F.sum, n=F.lit(1), sum=F.col("value"))
+    placed = materialize(placed.fillna(0, ["n_before", "sum_before"]), "series-sums")
+    whole = _segment(F.min("n_before"), F.lit(0.0), F.count("*"), F.sum("value"))
+    segments = placed.groupBy(*SERIES_KEY).agg(whole.alias("whole")).select(*SERIES_KEY, "whole.*")
     for _ in range(max_depth):
-        segments = (
-            with_segment(segments)
-            .groupBy(*SERIES_KEY, "start", "end")
-            .agg(
-                (F.var_pop("value") * F.count("*")).alias("cost"),
-                F.max(F.struct(saving.alias("saving"), -here["n"], here.alias("cut"))).alias("best"),
-            )
-            .select(*SERIES_KEY, F.inline(parts))
-        )
+        cut = _cut_once(_in_segments(placed, segments), min_points, min_share)
+        segments = points.sparkSession.createDataFrame(cut.toArrow())
     return (
-        with_segment(segments)
-        .groupBy(*SERIES_KEY, "start")
+        _in_segments(placed, segments)
+        .groupBy(*SERIES_KEY, "start_n")
         .agg(
             F.min("startdate").alias("first_startdate"),
             F.max("startdate").alias("last_startdate"),
             F.count("*").alias("n_points"),
             F.avg("value").alias("mean_value"),
         )
-        .drop("start")
+        .drop("start_n")
     )
 
 
-def _mark(n: Column, total: Column) -> Column:
-    """A place in a series: the number and the sum of the points before it."""
-    return F.struct(n.alias("n"), total.alias("sum"))
+def _in_segments(placed: DataFrame, segments: DataFrame) -> DataFrame:
+    # There are at most 2 ** max_depth segments for each of the 19 series.
+    joined = placed.join(F.broadcast(segments), list(SERIES_KEY))
+    return joined.where("n_before >= start_n AND n_before < end_n")
 
 
-def _segment(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
+def _cut_once(points: DataFrame, min_points: int, min_share: float) -> DataFrame:
+    """The segments of the next level: two for each that is worth cutting, else itself."""
+    start_n, start_sum, end_n, end_sum = map(F.col, SEGMENT)
+    cut_n, cut_sum = F.col("n_before"), F.col("sum_before")
+    left, right = cut_n - start_n, end_n - cut_n
+    step = (cut_sum - start_sum) / left - (end_sum - cut_sum) / right
+    saving = F.when(F.least(left, right) >= min_points, step * step * left * right / (left + right))
+    merit = saving * (1 - LATENESS_PENALTY * left / (left + right))
+    best = points.groupBy(*SERIES_KEY, *SEGMENT).agg(
+        (F.max(saving) > F.var_pop("value") * F.count("*") * min_share + MIN_SAVING).alias("pays"),
+        F.max_by(cut_n, merit).alias("n_before"),
+        F.max_by(cut_sum, merit).alias("sum_before"),
+    )
+    halves = F.array(
+        _segment(start_n, start_sum, cut_n, cut_sum), _segment(cut_n, cut_sum, end_n, end_sum)
+    )
+    parts = F.when(F.col("pays"), halves).otherwise(F.array(F.struct(*SEGMENT)))
+    return best.select(*SERIES_KEY, F.inline(parts))
 
 
-def _saving(start: Column, cut: Column, end: Column) -> Column:
-    """By how much a cut lowers the sum of squared deviations."""
-    left, right = (cut["n"] - start["n"]).cast("double"), (end["n"] - cut["n"]).cast("double")
-    step = (cut["sum"] - start["sum"]) / left - (end["sum"] - cut["sum"]) / right
-    saving = step * step * left * right / (left + right)
-    # Veltkamp's splitting drops the last 13 bits, so that equally good cuts really tie.
-    scaled = saving * (2**13 + 1)
-    return scaled - (scaled - saving)
+def _segment(*ends: Column) -> Column:
+    return F.struct(*[end.alias(name) for end, name in zip(ends, SEGMENT, strict=True)])

@@ -6,7 +6,7 @@ input, so the same functions serve batches and streams.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, LongType, MapType, StringType
+from pyspark.sql.types import ArrayType, FloatType, LongType, MapType, StringType, StructType
 
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import SECONDS_PER, event_time, floor_time
@@ -17,18 +17,11 @@ from motionlake.schemas import CHANNELS
 IDENTIFIERS = {"messageId": "message_id", "sessionId": "session_id", "deviceId": "device_id"}
 HEADER = (*IDENTIFIERS.values(), "recording_timestamp")
 
-ENVELOPE = J.object_type(
-    **dict.fromkeys(IDENTIFIERS, J.TOKEN),
-    timestamp=J.TOKEN,
-    sensors=ArrayType(
-        J.object_type(
-            name=J.TOKEN,
-            time=LongType(),
-            values=MapType(StringType(), FloatType()),
-            accuracy=FloatType(),
-        )
-    ),
+READING = J.object_type(
+    name=J.TOKEN, time=LongType(), values=MapType(StringType(), FloatType()), accuracy=FloatType()
 )
+# Readings that are only counted need not have their numbers parsed.
+COUNTED_READING = J.object_type(name=J.TOKEN)
 
 
 def identifier_columns(message: Column) -> list[Column]:
@@ -42,19 +35,21 @@ def decode(records: DataFrame) -> DataFrame:
     return records.withColumn("record_text", text).drop("record_value")
 
 
-def parse(records: DataFrame) -> DataFrame:
+def parse(records: DataFrame, reading: StructType = READING) -> DataFrame:
     """One row per record with the envelope's header, ``sensors`` and ``n_readings``.
 
     ``readable`` says whether the record is one complete JSON object, and ``document`` is then its
     token. ``sensors`` is null unless the object has an array of objects there.
     """
     document, envelope = F.col("document"), F.col("envelope")
-    readable = J.kind(document) == "object"
+    header = dict.fromkeys([*IDENTIFIERS, "timestamp"], J.TOKEN)
+    schema = J.object_type(**header, sensors=ArrayType(reading))
+    readable = J.is_object(document).eqNullSafe(True)
     sensors = J.only_objects(envelope[J.key("sensors")])
     return (
         decode(records)
         .transform(compute_once, document=J.document(F.col("record_text")))
-        .transform(compute_once, envelope=F.when(readable, J.parse(document, ENVELOPE)))
+        .transform(compute_once, envelope=F.when(readable, J.parse(document, schema)))
         .select(
             "record_offset",
             "appended_at",
@@ -69,6 +64,11 @@ def parse(records: DataFrame) -> DataFrame:
     )
 
 
+def parse_headers(records: DataFrame) -> DataFrame:
+    """Like ``parse``, but quicker and without ``sensors``."""
+    return parse(records, COUNTED_READING).drop("sensors")
+
+
 def explode_readings(envelopes: DataFrame) -> DataFrame:
     """One row per ``reading`` with its ``position``; an envelope without readings gives none."""
     readings = F.posexplode("sensors").alias("position", "reading")
@@ -120,7 +120,7 @@ def loss_audit(records: DataFrame) -> DataFrame:
     record_fate = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("n_readings") > 0, "with_readings")
-        .when(J.kind(payload) == "array", "forwarded")
+        .when(J.is_array(payload), "forwarded")
         .otherwise("empty")
     )
 

@@ -6,10 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.columns import ColumnOrName, all_of, as_column
-
-# The most tasks that share the rows of one key in a salted join.
-MAX_SALTS = 4_096
+from motionlake.functions.columns import ColumnOrName, as_column
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -39,25 +36,3 @@ def to_long_form(
     cells = [part for name, column in columns.items() for part in (F.lit(name), as_column(column))]
     stacked = F.stack(F.lit(len(columns)), *cells).alias(label, "value")
     return rows.select(*keep, stacked).where(F.col("value").isNotNull())
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equal ``keys``, where null equals null."""
-    renamed = {key: f"right_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def join_salted(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], part: Column, how: str = "inner"
-) -> DataFrame:
-    """Put each key's one ``summary`` row beside its ``rows`` without gathering the key in a task.
-
-    ``part`` splits a key's rows, for example by time. The summary is copied only to the parts that
-    exist, so a small key costs one copy and a hot key spreads over up to ``MAX_SALTS`` tasks.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(part), F.lit(MAX_SALTS)))
-    copies = salted.select(*keys, "salt").distinct().join(summary, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")

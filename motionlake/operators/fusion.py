@@ -133,8 +133,8 @@ def _filter_block(block: pa.Table) -> pa.Table:
         sightings = read(prefix)
         directions = np.nan_to_num(sightings / np.linalg.norm(sightings, axis=0))
         growth = np.exp(time / fade)
-        faded = np.cumsum(np.einsum("nij,jn->in", attitude, directions) * growth, axis=1) / growth
-        present = np.einsum("nji,jn->in", attitude, faded)
+        faded = np.cumsum(np.einsum("ijn,jn->in", attitude, directions) * growth, axis=1) / growth
+        present = np.einsum("jin,jn->in", attitude, faded)
         size = np.linalg.norm(present, axis=0)
         size[np.isnan(newest(sightings, MAX_SIGHTING_AGE)[0]) | (size == 0)] = np.nan
         for name, values in zip(_names(prefix), present / size):
@@ -145,13 +145,22 @@ def _filter_block(block: pa.Table) -> pa.Table:
 
 def _integrate(time: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """For each time, the matrix that turns the phone's axes into those that it had at the first."""
-    turns = (rates + np.roll(rates, 1, axis=1)) / 2 * np.diff(time, prepend=time[0])
-    angle = np.linalg.norm(turns, axis=0)[:, None, None]
-    skew = np.cross(np.eye(3), turns.T[:, None, :])
-    # Rodrigues' formula, then a running product in logarithmically many passes.
-    steps = np.eye(3) + np.sinc(angle / np.pi) * skew
-    steps += np.sinc(angle / (2 * np.pi)) ** 2 / 2 * (skew @ skew)
-    for level in range((len(steps) - 1).bit_length()):
-        stride = 1 << level
-        steps[stride:] = steps[:-stride] @ steps[stride:]
-    return steps
+    half_turns = (rates + np.roll(rates, 1, axis=1)) / 4 * np.diff(time, prepend=time[0])
+    half_angle = np.linalg.norm(half_turns, axis=0)
+    x, y, z = half_turns * np.sinc(half_angle / np.pi)
+    # A quaternion as two complex numbers, a + bj; their running product takes log(n) passes.
+    a, b = np.cos(half_angle) + 1j * x, y + 1j * z
+    for level in range((len(time) - 1).bit_length()):
+        early, late = slice(None, -(1 << level)), slice(1 << level, None)
+        a[late], b[late] = (
+            a[early] * a[late] - b[early] * b[late].conj(),
+            a[early] * b[late] + b[early] * a[late].conj(),
+        )
+    w, x, y, z = a.real, a.imag, b.real, b.imag
+    return 2 * np.array(
+        [
+            [w * w + x * x - 0.5, x * y - w * z, x * z + w * y],
+            [x * y + w * z, w * w + y * y - 0.5, y * z - w * x],
+            [x * z - w * y, y * z + w * x, w * w + z * z - 0.5],
+        ]
+    )

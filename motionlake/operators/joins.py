@@ -1,0 +1,58 @@
+"""Joins that bear null keys and hot keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from motionlake.functions.columns import all_of
+from motionlake.sources.workspace import materialize
+
+# Summaries are a few short columns per key, so this many of them fit any executor.
+MAX_BROADCAST_ROWS = 250_000
+# The most tasks that share the rows of one key in a salted join.
+MAX_SALTS = 4_096
+# A group with no more rows than this may be gathered in one array.
+MAX_SMALL_GROUP = 100_000
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal ``keys``, where null equals null."""
+    renamed = {key: f"right_{key}" for key in keys}
+    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+class Summary:
+    """One row per key, computed once and counted, to be put beside the many rows of that key."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.rows = materialize(rows, "summary")
+        self.size = self.rows.count()
+
+    def join_to(self, rows: DataFrame, part: Column, how: str = "inner") -> DataFrame:
+        """Join ``rows`` with the summary without gathering any key in one task.
+
+        A small summary is broadcast. A large one is joined on the key and a salt made from
+        ``part``, which splits a key's rows, for example by time. A summary row is copied only to
+        the salts that occur, so a small key costs one copy and a hot one spreads widely.
+        """
+        if self.size <= MAX_BROADCAST_ROWS:
+            return join_null_safe(rows, F.broadcast(self.rows), self.keys, how)
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(part), F.lit(MAX_SALTS)))
+        copies = join_null_safe(salted.select(*self.keys, "salt").distinct(), self.rows, self.keys)
+        return join_null_safe(salted, copies, [*self.keys, "salt"], how).drop("salt")
+
+
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], part: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """Count the groups, and return the rows of the small ones and those of the large, if any."""
+    sizes = rows.groupBy(*keys).count()
+    large = Summary(sizes.where(F.col("count") > MAX_SMALL_GROUP).drop("count"), keys)
+    if not large.size:
+        return rows, None
+    return large.join_to(rows, part, "anti"), large.join_to(rows, part, "semi")

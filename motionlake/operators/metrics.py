@@ -9,7 +9,7 @@ from motionlake.functions.clock import MICROS_PER_SECOND, SECONDS_PER, utc_date
 from motionlake.functions.columns import floor_div
 from motionlake.operators.blocks import consecutive_pairs
 from motionlake.operators.envelopes import with_event_time
-from motionlake.operators.frames import join_null_safe
+from motionlake.operators.joins import join_null_safe
 from motionlake.operators.readings import each_reading_once, has
 from motionlake.schemas import CHANNELS, MEANS, WINDOW_COLUMNS, WINDOW_KEY, WINDOW_SECONDS
 
@@ -109,7 +109,9 @@ def coverage_gaps(changelog: DataFrame) -> DataFrame:
         .where(F.col("later") > F.col("gap_start"))
     )
     # The sensor itself has no window inside its gap, so any window there is another sensor's.
-    latest_before = consecutive_pairs(starts, [], "start", day).toDF("latest_start", "later")
+    latest_before = consecutive_pairs(starts, [], "start", day).select(
+        F.col("earlier").alias("latest_start"), "later"
+    )
     return gaps.join(latest_before, "later").select(
         "sensor_name",
         F.timestamp_micros("gap_start").alias("gap_start"),

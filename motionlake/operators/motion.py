@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND, SECONDS_PER, event_period
-from motionlake.functions.columns import add_up, ceil_div, floor_div, is_finite
+from motionlake.functions.columns import ceil_div, floor_div, is_finite
 from motionlake.functions.geometry import dot, vector
 from motionlake.operators.readings import (
     IMPACT_MAGNITUDE,
@@ -23,7 +23,8 @@ from motionlake.schemas import ACCELEROMETER, AXES, WINDOW_SECONDS
 MOTION_WINDOW = ("session_id", "startdate")
 MIN_WINDOW_SAMPLES = 20
 # The spectrum has the multiples of one cycle per window, 0.1 Hz, up to 4.9 Hz.
-HARMONICS = 49
+HARMONICS = range(1, 50)
+HARMONICS_PER_BAND = 7
 # A spectrum with less power than this has no peak, and powers this close count as equal.
 SILENT_POWER = 1e-12
 POWER_TIE = 1e-9
@@ -59,13 +60,21 @@ def dominant_frequency(samples: DataFrame) -> DataFrame:
         (F.pmod("sensor_time", F.lit(length)) * (2 * math.pi / length)).alias("phase"),
         *[(F.col(axis) - F.avg(axis).over(of_window)).alias(axis) for axis in AXES],
     )
-    angle = F.col("phase") * F.col("harmonic")
-    parts = [F.sum(F.col(axis) * F.col(wave)) for axis in AXES for wave in ("cos", "sin")]
+    # Each copy of a sample serves a band of harmonics, which saves most of the hash lookups.
+    angles = [F.col("phase") * (F.col("band") + n) for n in range(HARMONICS_PER_BAND)]
+    waves = {f"{f.__name__}_{n}": f(angle) for n, angle in enumerate(angles) for f in (F.cos, F.sin)}
+
+    def power(n: int) -> Column:
+        parts = [F.expr(f"sum({axis} * {wave}_{n})") for axis in AXES for wave in ("cos", "sin")]
+        return dot(parts, parts) / F.col("n_samples") ** 2
+
     spectra = (
-        centred.withColumn("harmonic", F.explode(F.sequence(F.lit(1), F.lit(HARMONICS))))
-        .withColumns({"cos": F.cos(angle), "sin": F.sin(angle)})
-        .groupBy(*MOTION_WINDOW, "n_samples", "harmonic")
-        .agg((add_up(part * part for part in parts) / F.col("n_samples") ** 2).alias("power"))
+        centred.withColumn("band", F.explode(F.lit(list(HARMONICS[::HARMONICS_PER_BAND]))))
+        .withColumns(waves)
+        .groupBy(*MOTION_WINDOW, "n_samples", "band")
+        .agg(F.array(*map(power, range(HARMONICS_PER_BAND))).alias("powers"))
+        .select("*", F.posexplode("powers").alias("place", "power"))
+        .withColumn("harmonic", F.col("band") + F.col("place"))
         .withColumn("peak", F.max("power").over(of_window))
     )
     peak = F.col("peak")

@@ -1,15 +1,17 @@
 """How complete and punctual the archive is, and which sensors misbehave."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.clock import MICROS_PER_SECOND, SECOND, event_micros, parse_arrival
 from motionlake.functions.columns import floor_div, is_finite
 from motionlake.functions.geometry import dot, length, quaternion_from_angles, vector
-from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_pairs
-from motionlake.operators.frames import compute_once, join_salted
-from motionlake.operators.ranks import integer_block, rank_values, value_at_percent
+from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_pairs, time_block
+from motionlake.operators.frames import compute_once
+from motionlake.operators.joins import Summary
+from motionlake.operators.ranks import integer_bin, percentile, values_at_ranks
 from motionlake.operators.readings import (
+    count_readings,
     each_reading_once,
     has,
     is_sensor,
@@ -18,6 +20,7 @@ from motionlake.operators.readings import (
 )
 from motionlake.operators.runs import Runs, as_spans, may_continue
 from motionlake.schemas import ANGLES, AXES, MAGNETOMETER, ORIENTATION, PLOTTED_SENSORS, QUATERNION
+from motionlake.sources.workspace import materialize
 
 MESSAGE_NUMBER = r"\A[0-9]{1,18}\z"
 MESSAGES_PER_BLOCK = 2**16
@@ -29,34 +32,40 @@ def session_summary(readings: DataFrame) -> DataFrame:
 
     ``n_rows`` counts everything, ``n_readings`` leaves out retried loads, and ``n_original`` also
     leaves out re-sent messages. The counts are rolled up from ever coarser groups, so a long
-    session never meets in one task and no row is expanded for the distinct counts.
+    session never meets in one task.
     """
-    part = ("session_id", "message_id", "sensor_name")
     in_sessions = readings.where(has("session_id"))
-    counts = ("n_rows", "n_readings", "n_original")
-    parts = (
-        in_sessions.groupBy(*part, "sensor_time")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("reading_id").alias("n_readings"))
-        .withColumn("n_original", F.lit(1))
+    volumes = (
+        count_readings(in_sessions, ["session_id", "device_id"], n_readings=F.lit(True))
+        .groupBy("session_id")
+        .agg(
+            F.min("device_id").alias("device_id"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_readings").alias("n_readings"),
+        )
+    )
+    missing = [F.when(F.count_if(is_sensor(name)) == 0, name) for name in sorted(PLOTTED_SENSORS)]
+    part = ("session_id", "message_id", "sensor_name")
+    contents = (
+        in_sessions.select(*part, "sensor_time")
+        .distinct()
         .groupBy(*part)
         .agg(
-            *[F.sum(name).alias(name) for name in counts],
+            F.count("*").alias("n"),
             F.min("sensor_time").alias("first_time"),
             F.max("sensor_time").alias("last_time"),
         )
+        .groupBy("session_id")
+        .agg(
+            F.sum("n").alias("n_original"),
+            F.count_distinct("message_id").alias("n_messages"),
+            F.count_distinct("sensor_name").alias("n_sensors"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.concat_ws(",", *missing).alias("missing_sensors"),
+        )
     )
-    missing = [F.when(F.count_if(is_sensor(name)) == 0, name) for name in sorted(PLOTTED_SENSORS)]
-    sessions = parts.groupBy("session_id").agg(
-        *[F.sum(name).alias(name) for name in counts],
-        F.count_distinct("message_id").alias("n_messages"),
-        F.count_distinct("sensor_name").alias("n_sensors"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.concat_ws(",", *missing).alias("missing_sensors"),
-    )
-    devices = in_sessions.select("session_id", "device_id").distinct()
-    lowest_device = devices.groupBy("session_id").agg(F.min("device_id").alias("device_id"))
-    return lowest_device.join(sessions, "session_id")
+    return volumes.join(contents, "session_id")
 
 
 def lost_message_ranges(readings: DataFrame) -> DataFrame:
@@ -93,89 +102,72 @@ def arrival_delay_profile(readings: DataFrame, late_after_seconds: int = 60) ->
         .agg(F.max(event_micros()).alias("time"))
         .select("device_id", "arrival", "time", (F.col("arrival") - F.col("time")).alias("value"))
     )
-    is_late = F.col("value") > late_after_seconds * MICROS_PER_SECOND
-    delays = (
-        rank_values(deliveries, ["device_id"], integer_block())
-        .groupBy("device_id")
-        .agg(
-            F.sum("n").alias("n_deliveries"),
-            value_at_percent(50).alias("p50_delay_us"),
-            value_at_percent(95).alias("p95_delay_us"),
-            F.max("value").alias("max_delay_us"),
-            _count_ranked(is_late).alias("n_late"),
-        )
-    )
+    deliveries = materialize(deliveries, "deliveries")
+    ranks = {"p50_delay_us": percentile(50), "p95_delay_us": percentile(95)}
+    delays = values_at_ranks(deliveries, ["device_id"], ranks, integer_bin())
     # Simultaneous arrivals are ordered by time, so none of them overtakes another.
     block = floor_div("arrival", ARRIVAL_BLOCK_MICROS)
     disorder = (
         accumulate(deliveries, ["device_id"], ["arrival", "time"], block, F.max, time=F.col("time"))
         .groupBy("device_id")
-        .agg(F.count_if(F.col("time_before") > F.col("time")).alias("n_out_of_order"))
+        .agg(
+            F.max("value").alias("max_delay_us"),
+            F.count_if(F.col("value") > late_after_seconds * MICROS_PER_SECOND).alias("n_late"),
+            F.count_if(F.col("time_before") > F.col("time")).alias("n_out_of_order"),
+        )
     )
-    return delays.join(disorder, "device_id")
+    return delays.withColumnRenamed("n_values", "n_deliveries").join(disorder, "device_id")
 
 
 def sampling_rate_profile(readings: DataFrame, stall_factor: float = 2.5) -> DataFrame:
     """Per device and sensor, the time between samples and how often it is far above the median."""
     sensor = ("device_id", "sensor_name")
     timed = readings.where(has(*sensor, "session_id", "sensor_time"))
-    intervals = consecutive_pairs(timed, [*sensor, "session_id"], "sensor_time", TIME_BLOCK)
-    intervals = intervals.withColumn("value", F.col("later") - F.col("earlier"))
-    ranked = rank_values(intervals, sensor, integer_block())
-    typical = ranked.groupBy(*sensor).agg(
-        F.sum("n").alias("n_intervals"),
-        value_at_percent(50).alias("median_interval_ns"),
-        value_at_percent(95).alias("p95_interval_ns"),
-    )
-    counts = intervals.groupBy(*sensor, "value").agg(F.count("*").alias("n"))
+    pairs = consecutive_pairs(timed, [*sensor, "session_id"], "sensor_time", TIME_BLOCK)
+    intervals = pairs.withColumn("value", F.col("later") - F.col("earlier"))
+    ranks = {"median_interval_ns": percentile(50), "p95_interval_ns": percentile(95)}
+    typical = values_at_ranks(intervals, sensor, ranks, integer_bin())
     median = F.col("median_interval_ns")
     return (
-        join_salted(counts, typical, sensor, integer_block())
+        Summary(typical, sensor)
+        .join_to(intervals, F.col("block"))
         .groupBy(*typical.columns)
         .agg(
             (SECOND / median).alias("rate_hz"),
-            _count_ranked(F.col("value") > median * stall_factor).alias("n_stalls"),
+            F.count_if(F.col("value") > median * stall_factor).alias("n_stalls"),
         )
+        .withColumnRenamed("n_values", "n_intervals")
     )
 
 
-def clock_offsets(
+def correct_clocks(
     readings: DataFrame, min_delays: int = 200, off_by_seconds: int = 60, spread_seconds: int = 2
 ) -> DataFrame:
-    """The sessions whose phone clock is far off, with the ``offset_us`` that corrects it.
+    """The timed readings of sessions whose phone clock is far off, with corrected timestamps.
 
-    The quickest tenth of a session's readings arrive almost at once, so their delay is the clock's
-    error. A phone that merely buffered its uploads is told apart by a median far above that.
+    The quickest tenth of a session's readings arrive almost at once, so their delay, ``offset_us``,
+    is the clock's error. A phone that merely buffered its uploads has a median far above that.
     """
-    delays = (
-        readings.where(has("session_id", "sensor_time"))
-        .transform(compute_once, value=F.unix_micros(parse_arrival()) - event_micros())
-        .where(has("value"))
-        .transform(each_reading_once, "session_id", "value")
+    delay, limit = F.col("value"), off_by_seconds * MICROS_PER_SECOND
+    timed = readings.where(has("session_id", "sensor_time"))
+    timed = timed.withColumn("value", F.unix_micros(parse_arrival()) - event_micros())
+    ranks = {"offset_us": percentile(10), "median_us": percentile(50)}
+    # Counting tells whether the offset is beyond the limit, so only those sessions are shuffled.
+    rank = ranks["offset_us"](F.col("n"))
+    far_off = (
+        count_readings(timed, ["session_id"], n=has("value"), below=delay < -limit, above=delay > limit)
+        .where(F.col("n") >= min_delays)
+        .where((F.col("below") >= rank) | (F.col("n") - F.col("above") < rank))
+    )
+    suspects = Summary(far_off.select("session_id"), ["session_id"]).join_to(timed, time_block(), "semi")
+    delays = materialize(each_reading_once(suspects, "session_id", "sensor_time", "value"), "delays")
+    offsets = values_at_ranks(delays, ["session_id"], ranks, integer_bin()).where(
+        F.col("median_us") - F.col("offset_us") <= spread_seconds * MICROS_PER_SECOND
     )
-    offset = F.col("offset_us")
     return (
-        rank_values(delays, ["session_id"], integer_block())
-        .groupBy("session_id")
-        .agg(
-            F.sum("n").alias("n_delays"),
-            value_at_percent(10).alias("offset_us"),
-            value_at_percent(50).alias("median_us"),
-        )
-        .where(F.col("n_delays") >= min_delays)
-        .where(F.abs(offset) > off_by_seconds * MICROS_PER_SECOND)
-        .where(F.col("median_us") - offset <= spread_seconds * MICROS_PER_SECOND)
-        .select("session_id", "offset_us")
-    )
-
-
-def correct_clocks(readings: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The timed readings of the sessions in ``offsets``, with their corrected timestamps."""
-    timed = readings.where(has("session_id", "sensor_time"))
-    timed = each_reading_once(timed, "session_id", "sensor_time")
-    corrected = F.timestamp_micros(event_micros() + F.col("offset_us"))
-    return join_salted(timed, offsets, ["session_id"], floor_div("sensor_time", TIME_BLOCK)).select(
-        *timed.columns, "offset_us", corrected.alias("corrected_timestamp")
+        Summary(offsets.select("session_id", "offset_us"), ["session_id"])
+        .join_to(delays.drop("value"), time_block())
+        .withColumn("corrected_timestamp", F.timestamp_micros(event_micros() + F.col("offset_us")))
     )
 
 
@@ -221,17 +213,9 @@ def orientation_consistency(
         .when(alignment < F.cos(F.lit(angle_tolerance / 2)) * length(quaternion), "mismatched")
         .otherwise("consistent")
     )
-    findings = each_reading_once(
-        readings.where(is_sensor(ORIENTATION)), "device_id", finding.alias("finding")
-    )
-    return findings.groupBy("device_id").agg(
-        F.count("*").alias("n_readings"),
-        *[
-            F.count_if(F.col("finding") == name).alias(f"n_{name}")
-            for name in ("incomplete", "not_unit", "mismatched", "consistent")
-        ],
-    )
-
-
-def _count_ranked(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+    findings = readings.where(is_sensor(ORIENTATION)).withColumn("finding", finding)
+    classes = {
+        f"n_{name}": F.col("finding") == name
+        for name in ("incomplete", "not_unit", "mismatched", "consistent")
+    }
+    return count_readings(findings, ["device_id"], n_readings=F.lit(True), **classes).drop("n_rows")

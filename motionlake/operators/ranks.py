@@ -1,47 +1,92 @@
-"""Exact ranks and quantiles of groups of any size.
+"""Exact medians and percentiles of groups of any size.
 
-Spark's exact ``percentile`` keeps a whole group in memory. Here equal values are counted first,
-and the counts are ranked in blocks of neighbouring values, each of a bounded size.
+Spark's exact ``percentile`` keeps a whole group in memory. Here that is done only for groups that
+were counted and found small. For a large group a histogram shows in which narrow *bin* of values
+each wanted rank lies, and only those bins are sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionlake.functions.columns import ceil_div, floor_div
-from motionlake.operators.blocks import accumulate
+from motionlake.functions.columns import any_of, ceil_div, floor_div
+from motionlake.operators.blocks import so_far
+from motionlake.operators.joins import Summary, split_by_size
 
-VALUES_PER_BLOCK = 2**22
+# From the number of values in a group to a rank in it, counted from 1 in ascending order.
+Rank = Callable[[Column], Column]
 
+INTEGERS_PER_BIN = 2**16
+BINS_PER_OCTAVE = 128
 
-def integer_block() -> Column:
-    """The block of a whole-number ``value``."""
-    return floor_div("value", VALUES_PER_BLOCK)
 
-
-def float_block() -> Column:
-    """The block of a finite 32-bit ``value``: half an octave, of about ``VALUES_PER_BLOCK``."""
-    value = F.col("value")
-    # The least positive float is 2 ** -149, so the offset keeps positive values in positive blocks.
-    half_octave = F.floor(F.log2(F.abs(value)) * 2) + 300
-    return F.when(value > 0, half_octave).when(value < 0, -half_octave).when(value == 0, 0)
+def percentile(percent: int) -> Rank:
+    """The nearest-rank percentile, which is always one of the values."""
+    return lambda n: ceil_div(n * percent, 100)
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], block: Column, **sums: Column) -> DataFrame:
-    """One row per key and distinct ``value``, with its count ``n``, ``n_before`` and ``n_overall``.
+def integer_bin() -> Column:
+    """The bin of a whole-number ``value``."""
+    return floor_div("value", INTEGERS_PER_BIN)
 
-    Further ``sums`` over ``value`` and ``n`` are accumulated in the same way.
-    """
-    counts = rows.groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    return accumulate(counts, keys, ["value"], block, F.sum, n=F.col("n"), **sums)
 
+def float_bin() -> Column:
+    """The bin of a finite 32-bit ``value``. None holds more than 100,000 different ones."""
+    value = F.col("value")
+    # The least positive float is 2 ** -149, so the offset keeps positive values in positive bins.
+    step = F.floor((F.log2(F.abs(value)) + 150) * BINS_PER_OCTAVE)
+    return F.when(value > 0, step).when(value < 0, -step).when(value == 0, 0)
 
-def value_at_rank(rank: Column) -> Column:
-    """Aggregates ranked values to the one at ``rank``, counted from 1 in ascending order."""
-    return F.max(F.when(F.coalesce("n_before", F.lit(0)) < rank, F.col("value")))
 
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], value_bin: Column
+) -> DataFrame:
+    """Per key with a non-null ``value``, ``n_values`` and the value at each of the ranks.
 
-def value_at_percent(percent: int) -> Column:
-    """Aggregates ranked values to their nearest-rank percentile."""
-    return value_at_rank(ceil_div(F.col("n_overall") * percent, 100))
+    The rows are read several times, so they should be cheap to get.
+    """
+    values = rows.where(F.col("value").isNotNull())
+    small, large = split_by_size(values, keys, value_bin)
+    in_order = small.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
+    picked = in_order.select(*keys, F.size("sorted").cast("long").alias("n_values"), *pick(ranks))
+    if large is None:
+        return picked
+    return picked.unionByName(ranks_by_histogram(large, keys, ranks, value_bin))
+
+
+def pick(ranks: Mapping[str, Rank], values: str = "sorted") -> list[Column]:
+    """The elements of a sorted array at the ranks."""
+    n = F.size(values).cast("long")
+    return [F.get(values, rank(n).cast("int") - 1).alias(name) for name, rank in ranks.items()]
+
+
+def ranks_by_histogram(
+    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], value_bin: Column
+) -> DataFrame:
+    """Like ``values_at_ranks``, in two passes in which no task sees more than a bin of a group."""
+    n, before, total = F.col("count"), F.col("n_before"), F.col("n_total")
+    of_group = Window.partitionBy(*keys)
+    of_bin = Window.partitionBy(*keys, "bin")
+    values = rows.where(F.col("value").isNotNull()).select(*keys, "value", value_bin.alias("bin"))
+    wanted_bins = (
+        values.groupBy(*keys, "bin")
+        .count()
+        .withColumn("n_before", F.sum(n).over(so_far(of_group.orderBy("bin"))) - n)
+        .withColumn("n_total", F.sum(n).over(of_group))
+        .where(any_of(rank(total).between(before + 1, before + n) for rank in ranks.values()))
+        .drop("count")
+    )
+    picked = [
+        F.max(F.when(before < rank(total), F.col("value"))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    return (
+        Summary(wanted_bins, [*keys, "bin"])
+        .join_to(values, F.col("value"))
+        .groupBy(*keys, "bin", "n_before", "n_total", "value")
+        .count()
+        .withColumn("n_before", before + F.sum(n).over(so_far(of_bin.orderBy("value"))) - n)
+        .groupBy(*keys)
+        .agg(F.max(total).alias("n_values"), *picked)
+    )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.columns import ColumnOrName, all_of, is_finite
+from motionlake.functions.columns import ColumnOrName, all_of, floor_div, is_finite
 from motionlake.functions.geometry import length, vector
 from motionlake.schemas import ACCELEROMETER, AXES, ORIENTATION, QUATERNION
 
@@ -18,6 +18,7 @@ from motionlake.schemas import ACCELEROMETER, AXES, ORIENTATION, QUATERNION
 MIN_QUATERNION_LENGTH = 0.5
 # An acceleration above this, in m/s2, is a hard knock.
 IMPACT_MAGNITUDE = 20.0
+IDS_PER_RANGE = 2**16
 
 
 def has(*columns: str) -> Column:
@@ -41,11 +42,42 @@ def magnitude() -> Column:
     return length(vector(AXES))
 
 
+def id_range() -> Column:
+    """Splits any group of readings into parts of a bounded size; a small group has few of them."""
+    return floor_div("reading_id", IDS_PER_RANGE)
+
+
 def each_reading_once(readings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``reading_id`` and the given columns, without the rows that a retried load repeated."""
     return readings.select("reading_id", *columns).distinct()
 
 
+def device_readings_within(readings: DataFrame, sensor: str, limit: float) -> DataFrame:
+    """A sensor's readings, each once, that have a device and no axis beyond ``limit`` either way."""
+    in_range = all_of(F.col(axis).between(-limit, limit) for axis in AXES)
+    usable = readings.where(is_sensor(sensor) & has("device_id") & in_range)
+    return each_reading_once(usable, "device_id", *AXES)
+
+
+def count_readings(readings: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per key its ``n_rows``, and for each condition the exact number of readings that meet it.
+
+    Each id is one bit of a 64-bit word. A repeated row sets the same bit again, and as a load
+    numbers its readings consecutively, far fewer words are shuffled than there are readings.
+    """
+    own_bit = F.expr("shiftleft(1L, int(reading_id & 63))")
+    counts = [
+        F.bit_count(F.bit_or(F.when(condition, own_bit).otherwise(0))).alias(name)
+        for name, condition in conditions.items()
+    ]
+    return (
+        readings.groupBy(*keys, F.shiftright("reading_id", 6))
+        .agg(F.count("*").alias("n_rows"), *counts)
+        .groupBy(*keys)
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", *conditions)])
+    )
+
+
 def one_per_instant(readings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The ``values`` of the lowest ``reading_id`` per ``keys`` and ``sensor_time``, none null."""
     return (

@@ -1,30 +1,29 @@
 """Exact statistics beyond the plain mean: spread, medians, mean angles and main directions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.clock import event_period
-from motionlake.functions.columns import all_of, floor_div, is_finite
-from motionlake.functions.geometry import (
-    leading_eigenpair,
-    length,
-    symmetric_matrix,
-    vector,
-)
-from motionlake.operators.frames import join_null_safe, to_long_form
-from motionlake.operators.ranks import float_block, rank_values, value_at_rank
-from motionlake.operators.readings import each_reading_once, has, is_pose, is_sensor
+from motionlake.functions.columns import all_of, finite_or_null, floor_div, is_finite
+from motionlake.functions.geometry import leading_eigenpair, length, symmetric_matrix, vector
+from motionlake.operators.frames import to_long_form
+from motionlake.operators.joins import join_null_safe, split_by_size
+from motionlake.operators.ranks import float_bin, percentile, pick, ranks_by_histogram
+from motionlake.operators.readings import each_reading_once, has, id_range, is_pose, is_sensor
 from motionlake.schemas import (
     ANGLES,
     AXES,
     AXIS_CHANNELS,
+    CHANNEL_WINDOW_KEY,
     CHANNELS,
     ORIENTATION,
     QUATERNION,
     WINDOW_KEY,
     WINDOW_SECONDS,
 )
+from motionlake.sources.workspace import materialize
 
+MIDDLES = {"lower_middle": percentile(50), "upper_middle": lambda n: floor_div(n, 2) + 1}
 # Angles that cancel out to a shorter resultant than this have no mean direction.
 MIN_RESULTANT = 1e-6
 # Below this variance a phone does not move at all.
@@ -35,28 +34,19 @@ MIN_AXIS_LEAD = 0.01
 
 def window_channel_statistics(readings: DataFrame) -> DataFrame:
     """Count, range, mean, exact median, deviation and RMS per window, sensor and channel."""
-    keys = (*WINDOW_KEY, "channel")
     windowed = readings.where(has("sensor_time")).withColumn("startdate", _window_start())
-    once = each_reading_once(windowed, *WINDOW_KEY, *CHANNELS.values())
-    values = to_long_form(once, WINDOW_KEY, "channel", CHANNELS)
-    finite = F.when(is_finite("value"), F.col("value").cast("double"))
-    moments = values.groupBy(*keys).agg(
-        F.count(finite).alias("n_values"),
-        F.count_if(finite.isNull()).alias("n_not_finite"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
-        F.avg(finite).alias("mean_value"),
-        F.stddev_pop(finite).alias("stddev_value"),
-        F.sqrt(F.avg(finite * finite)).alias("rms_value"),
-    )
-    lower, upper = (value_at_rank(floor_div(F.col("n_overall") + k, 2)) for k in (1, 2))
-    medians = (
-        rank_values(values.where(is_finite("value")), keys, float_block())
-        .groupBy(*keys)
-        .agg(((lower.cast("double") + upper) / 2).alias("median_value"))
-    )
-    return join_null_safe(moments, medians, keys, "left").select(
-        *moments.columns[:-2], "median_value", "stddev_value", "rms_value"
+    small, large = split_by_size(windowed, WINDOW_KEY, id_range())
+    columns = (*WINDOW_KEY, *CHANNELS.values())
+    described = _describe_small_windows(each_reading_once(small, *columns))
+    if large is not None:
+        once = materialize(each_reading_once(large, *columns), "large-windows")
+        described = described.unionByName(_describe_large_windows(once))
+    return described.select(
+        *CHANNEL_WINDOW_KEY,
+        *("n_values", "n_not_finite", "min_value", "max_value", "mean_value"),
+        ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_value"),
+        "stddev_value",
+        F.hypot("mean_value", "stddev_value").alias("rms_value"),
     )
 
 
@@ -138,5 +128,40 @@ def principal_motion_axis(
     )
 
 
-def _window_start():
+def _moments(column: str) -> list[Column]:
+    finite = finite_or_null(column)
+    return [
+        F.count(finite).alias("n_values"),
+        (F.count(column) - F.count(finite)).alias("n_not_finite"),
+        F.min(finite).alias("min_value"),
+        F.max(finite).alias("max_value"),
+        F.avg(finite).alias("mean_value"),
+        F.stddev_pop(finite).alias("stddev_value"),
+    ]
+
+
+def _describe_small_windows(readings: DataFrame) -> DataFrame:
+    def description(column: str) -> Column:
+        in_order = F.sort_array(F.collect_list(finite_or_null(column))).alias("sorted")
+        return F.struct(*_moments(column), in_order).alias(column)
+
+    windows = readings.groupBy(*WINDOW_KEY).agg(*map(description, CHANNELS.values()))
+    return (
+        to_long_form(windows, WINDOW_KEY, "channel", CHANNELS)
+        .select(*CHANNEL_WINDOW_KEY, "value.*")
+        .where(F.col("n_values") + F.col("n_not_finite") > 0)
+        .select("*", *pick(MIDDLES))
+        .drop("sorted")
+    )
+
+
+def _describe_large_windows(readings: DataFrame) -> DataFrame:
+    values = to_long_form(readings, WINDOW_KEY, "channel", CHANNELS)
+    finite = values.withColumn("value", finite_or_null("value"))
+    middles = ranks_by_histogram(finite, CHANNEL_WINDOW_KEY, MIDDLES, float_bin()).drop("n_values")
+    moments = values.groupBy(*CHANNEL_WINDOW_KEY).agg(*_moments("value"))
+    return join_null_safe(moments, middles, CHANNEL_WINDOW_KEY, "left")
+
+
+def _window_start() -> Column:
     return event_period(WINDOW_SECONDS)

@@ -93,7 +93,7 @@ def describe_forwarded(records: DataFrame) -> DataFrame:
     return compute_once(records, document=J.document(text)).select(
         F.col("record_offset").alias("upload_id"),
         J.kind(document).alias("json_kind"),
-        F.when(J.kind(document) == "object", F.array_size(payload)).alias("n_payload"),
+        F.when(J.is_object(document), F.array_size(payload)).alias("n_payload"),
         text.alias("message"),
     )
 
@@ -185,13 +185,13 @@ def _accepted_messages(uploads: DataFrame) -> DataFrame:
 def _with_verdict(uploads: DataFrame, schema: StructType) -> DataFrame:
     """Parse each body into ``message`` and judge it. Only doubtful ones are parsed once more."""
     document = F.col("document")
-    message = F.when(J.kind(document) == "object", J.parse(document, schema))
+    message = F.when(J.is_object(document), J.parse(document, schema))
     readings = J.only_objects(F.col("message")[J.key("payload")])
     verdict = (
         F.when(readings.isNotNull(), ACCEPTED)
         .when(document.isNull(), "malformed")
         .when(J.is_falsy(document), "empty")
-        .when(J.kind(document) != "object", "not_object")
+        .when(~J.is_object(document), "not_object")
         .otherwise(bind(J.parse(document, J.MEMBERS), _verdict_without_readings))
     )
     n_readings = F.when(F.col("verdict") == ACCEPTED, F.coalesce(F.array_size(readings), F.lit(0)))
@@ -210,7 +210,7 @@ def _verdict_without_readings(members: Column) -> Column:
     is_absent = ~F.map_contains_key(members, J.key("payload"))
     return (
         F.when(is_absent | payload.isin("{}", J.EMPTY_STRING), ACCEPTED)
-        .when(J.kind(payload) == "array", "bad_reading")
+        .when(J.is_array(payload), "bad_reading")
         .otherwise("bad_payload")
     )
 

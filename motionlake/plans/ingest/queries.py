@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.jobs import exports
 from motionlake.operators import envelopes, uploads
-from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.topics import FolderTopic
 from motionlake.sources.workspace import materialize, new_folder
-from motionlake.streaming import exports, ingest
+from motionlake.streaming import ingest
 from motionlake.streaming.runner import wait_for
 
 
@@ -18,7 +18,7 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/topic")
     arriving = stream_table(spark, data_dir, "device_uploads")
     wait_for(ingest.start_ingest(arriving, topic, f"{folder}/quarantine", f"{folder}/checkpoint"))
-    return envelopes.parse(topic.read()).select(
+    return envelopes.parse_headers(topic.read()).select(
         F.col("record_offset").alias("upload_id"),
         *envelopes.HEADER,
         "n_readings",
@@ -58,17 +58,17 @@ def discover_sensor_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported files, load them into a message table and say what each one held."""
     folder = new_folder(spark, "exports")
-    landed, messages, corrupt = (f"{folder}/{name}" for name in ("landed", "messages", "corrupt"))
     files = read_table(spark, data_dir, "upload_files")
-    exports.land_files(files, landed)
-    wait_for(exports.start_loading(spark, landed, messages, corrupt, f"{folder}/checkpoint"))
+    exports.land_files(files, f"{folder}/landed")
+    exports.load_folder(spark, f"{folder}/landed", f"{folder}/loaded")
+    ledger = exports.read_loaded(spark, f"{folder}/loaded", "files")
     names = files.select("file_id", exports.landed_name().alias("source_file"))
-    return exports.account_for_files(names, messages, corrupt).drop("source_file")
+    return names.join(ledger, "source_file").drop("source_file")
 
 
 def parse_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log record with its envelope's header; unreadable records stay visible."""
-    parsed = envelopes.parse(read_table(spark, data_dir, "topic_records"))
+    parsed = envelopes.parse_headers(read_table(spark, data_dir, "topic_records"))
     return parsed.select("record_offset", "readable", *envelopes.HEADER, "n_readings")
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.models import activity, anomaly, calibration, forecast, intensity
+from motionlake.models import activity, anomaly, forecast, gyroscope, intensity, magnetometer
 from motionlake.models.store import save_model
 from motionlake.operators import motifs, neighbours, series
 from motionlake.operators.metrics import newest_revisions
@@ -97,13 +97,13 @@ def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_magnetometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's magnetic offset and field strength, as stored for correcting its compass."""
-    fitted = calibration.calibrate_magnetometer(read_readings(spark, data_dir))
+    fitted = magnetometer.calibrate_magnetometer(read_readings(spark, data_dir))
     return materialize(fitted, "magnetometer-calibration")
 
 
 def gyroscope_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's gyroscope offset and noise per axis, from its readings near rest."""
-    return calibration.gyroscope_bias(read_readings(spark, data_dir))
+    return gyroscope.estimate_bias(read_readings(spark, data_dir))
 
 
 def similar_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +113,7 @@ def similar_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_motion_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short movements that recur across sessions and devices, and everywhere they occur."""
-    samples = acceleration_samples(read_readings(spark, data_dir), extras=["device_id"])
-    return motifs.discover_motifs(samples)
+    return motifs.discover_motifs(read_readings(spark, data_dir))
 
 
 def _acceleration(spark: SparkSession, data_dir: str) -> DataFrame:

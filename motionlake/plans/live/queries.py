@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.operators.metrics import newest_revisions
-from motionlake.schemas import MEANS, WINDOW_COLUMNS
+from motionlake.schemas import CHANNEL_WINDOW_KEY, MEANS, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.versioned_table import VersionedTable
@@ -35,11 +35,11 @@ def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_metrics_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision of every window, when the job is started once for each day of the log."""
+    """Every revision of every window, when each day of the log is one micro-batch."""
     changelog, checkpoint = _new_changelog(spark, "daily-metrics")
     run_day_by_day(
         read_table(spark, data_dir, "topic_records"),
-        lambda records: metrics.start_dated_metrics(records, changelog, checkpoint),
+        lambda records: metrics.start_dated_metrics(records, changelog, checkpoint, "0 seconds"),
     )
     return metrics.number_revisions(changelog.read())
 
@@ -48,7 +48,7 @@ def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows and channels that late readings corrected, and by how much."""
     changelog, checkpoint = _new_changelog(spark, "late-revisions")
     wait_for(metrics.start_late_revisions(_records(spark, data_dir), changelog.path, checkpoint))
-    return newest_revisions(changelog.read(), metrics.CHANNEL_WINDOW_KEY).drop("batch_id")
+    return newest_revisions(changelog.read(), CHANNEL_WINDOW_KEY).drop("batch_id")
 
 
 def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,7 @@ def sampling_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correct_session_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected times for the readings of sessions whose phone clock is far off."""
-    readings = read_readings(spark, data_dir)
-    return quality.correct_clocks(readings, quality.clock_offsets(readings))
+    return quality.correct_clocks(read_readings(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

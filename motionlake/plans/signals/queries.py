@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.models.calibration import calibrate_magnetometer, remove_magnetic_offsets
+from motionlake.models.magnetometer import magnetic_spheres, remove_magnetic_offsets
 from motionlake.operators import fusion, motion, signals, steps
 from motionlake.operators.readings import acceleration_samples
 from motionlake.sources.tables import read_readings
@@ -36,7 +36,7 @@ def integrate_gyroscope(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuse_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's orientation from its other sensors, to stand in for missing or faulty ones."""
     readings = read_readings(spark, data_dir)
-    magnetic = remove_magnetic_offsets(readings, calibrate_magnetometer(readings))
+    magnetic = remove_magnetic_offsets(readings, magnetic_spheres(readings))
     return fusion.fuse_orientation(readings, magnetic)
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import format_arrival
+from motionlake.jobs import exports
 from motionlake.operators import envelopes, metrics, uploads
 from motionlake.schemas import ANGLES, AXES, CHANNELS, QUATERNION, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, table_path
 from motionlake.sources.topics import open_topic, to_kafka
 from motionlake.sources.workspace import new_folder
-from motionlake.streaming import exports
 from motionlake.streaming.runner import start_batches, wait_for
 
 READING_KEY = ("record_offset", "position")

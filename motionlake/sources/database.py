@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.frames import cached, join_null_safe
+from motionlake.operators.frames import cached
+from motionlake.operators.joins import join_null_safe
 from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS, WINDOW_KEY
 
 REVISION_KEY = ("batch_id", *WINDOW_KEY)

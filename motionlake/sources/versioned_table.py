@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionlake.operators.frames import cached, join_null_safe
+from motionlake.operators.frames import cached
+from motionlake.operators.joins import join_null_safe
 from motionlake.sources.files import Location, OwnFolder, publishing
 
 # How many versions stay readable for queries that are still running.

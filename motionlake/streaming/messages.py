@@ -27,7 +27,7 @@ def start_deduplication(
     table = VersionedTable(records.sparkSession, path, "append_date")
     key = (*IDENTITY, "lone_offset")
     kept = (
-        envelopes.parse(records)
+        envelopes.parse_headers(records)
         .where(has("n_readings"))
         .withColumn("lone_offset", F.when(~has(*IDENTITY), F.col("record_offset")))
         .groupBy(*key)

@@ -19,7 +19,14 @@ from motionlake.operators.metrics import (
     with_metric_date,
 )
 from motionlake.operators.readings import has
-from motionlake.schemas import CHANNELS, MEANS, WINDOW_COLUMNS, WINDOW_KEY, WINDOW_SECONDS
+from motionlake.schemas import (
+    CHANNEL_WINDOW_KEY,
+    CHANNELS,
+    MEANS,
+    WINDOW_COLUMNS,
+    WINDOW_KEY,
+    WINDOW_SECONDS,
+)
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.database import MetricsDatabase
 from motionlake.sources.versioned_table import VersionedTable
@@ -28,7 +35,6 @@ from motionlake.streaming.runner import start_batches, start_files, wait_for
 Changelog = BatchLog | MetricsDatabase
 
 DEVICE_WINDOW_KEY = ("device_id", *WINDOW_KEY)
-CHANNEL_WINDOW_KEY = (*WINDOW_KEY, "channel")
 LATENESS_SECONDS = 60
 
 

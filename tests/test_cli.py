@@ -77,8 +77,8 @@ def test_a_backfill_of_a_date_range(run, stored, expected):
 def test_loading_exports(run, stored, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "one.json").write_text(upload(0)["body"])
-    run("load-exports --folder OUT/exports --table OUT/t --quarantine OUT/q --checkpoint OUT/c")
-    assert stored("t").first().source_file == "one.json"
+    run("load-exports --folder OUT/exports --output OUT/t")
+    assert stored("t/load-0/messages").first().source_file == "one.json"
 
 
 def test_training_and_scoring(run, stored):

@@ -9,6 +9,7 @@ from motionlake.operators.motion import MOTION_WINDOW
 from motionlake.operators.uploads import describe_forwarded
 from motionlake.plans.catalogue import all_queries
 from motionlake.plans.sql import expected_sql
+from motionlake.schemas import CHANNEL_WINDOW_KEY
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_readings, read_table
 from motionlake.sources.topics import FolderTopic
@@ -106,7 +107,7 @@ def test_sliding_metrics(spark, run_job, in_one_pass):
 
 def test_late_revisions(spark, run_job, in_one_pass):
     changelog = BatchLog(spark, run_job("topic_records", metrics.start_late_revisions)).read()
-    current = newest_revisions(changelog, metrics.CHANNEL_WINDOW_KEY)
+    current = newest_revisions(changelog, CHANNEL_WINDOW_KEY)
     assert_same_rows(current.drop("batch_id"), in_one_pass("stream_late_revisions"))
 
 

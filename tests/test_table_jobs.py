@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionlake.jobs import application_metrics, dashboard, metrics_table, retention, rollup
+from motionlake.jobs import (
+    application_metrics,
+    dashboard,
+    exports,
+    metrics_table,
+    retention,
+    rollup,
+)
 from motionlake.operators import metrics
 from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS
-from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import exports
-from motionlake.streaming.runner import wait_for
 from tests.builders import frame, numbered, read_rows, reading, revision, sent, upload
 from tests.compare import assert_same_rows
 
@@ -136,19 +140,21 @@ def test_landed_files_hold_their_text_exactly(spark, odd_dir, tmp_path):
     assert landed == sorted(row["file_text"] for row in read_rows(odd_dir, "upload_files"))
 
 
-def test_loading_again_adds_only_new_files(spark, tmp_path):
+def test_loading_again_adds_only_new_files(spark, tmp_path, path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    places = [str(tmp_path / name) for name in ("messages", "corrupt", "checkpoint")]
 
-    def load():
-        wait_for(exports.start_loading(spark, str(folder), *places))
-        messages = BatchLog(spark, places[0]).read()
-        return sorted(messages.select("source_file", F.col("payload")[0]["values"]["x"]).collect())
+    def loaded(table, column):
+        exports.load_folder(spark, str(folder), path)
+        return sorted(exports.read_loaded(spark, path, table).select("source_file", column).collect())
 
-    (folder / "a.jsonl").write_text(upload(0, sent(0, x=0.1))["body"] + "\nnot json\n")
-    assert load() == load() == [("a.jsonl", 0.1)]
+    x = F.col("payload")[0]["values"]["x"]
+    odd_name = "a+ü 50%.jsonl"
+    # The second line is corrupt on purpose.
+    (folder / odd_name).write_text(upload(0, sent(0, x=0.1))["body"] + "\nnot json\n")
+    assert loaded("messages", x) == loaded("messages", x) == [(odd_name, 0.1)]
     (folder / "b.json").write_text(f"[\n{upload(0, sent(0, x=0.2))['body']}\n]")
-    assert load() == [("a.jsonl", 0.1), ("b.json", 0.2)]
-    corrupt = BatchLog(spark, places[1]).read()
-    assert corrupt.select("source_file", "corrupt_text").collect() == [("a.jsonl", "not json")]
+    (folder / "empty.json").touch()
+    assert loaded("messages", x) == [(odd_name, 0.1), ("b.json", 0.2)]
+    assert loaded("corrupt", "corrupt_text") == [(odd_name, "not json")]
+    assert loaded("files", "n_messages") == [(odd_name, 1), ("b.json", 1), ("empty.json", 0)]
