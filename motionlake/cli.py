@@ -38,7 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(command).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                subparser.add_argument(flag, help=OPTION_HELP.get(parameter.name), **_kind(parameter))
+                explanation = OPTION_HELP.get(parameter.name)
+                subparser.add_argument(flag, help=explanation, **_kind(parameter))
     return parser
 
 
@@ -47,7 +48,8 @@ def _kind(parameter: inspect.Parameter) -> dict:
     annotation = parameter.annotation
     if annotation is bool:
         return {"action": "store_true"}
-    presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+    is_required = parameter.default is parameter.empty
+    presence = {"required": True} if is_required else {"default": parameter.default}
     if get_origin(annotation) is Literal:
         return presence | {"choices": get_args(annotation)}
     value_type = (get_args(annotation) or [annotation])[0]

@@ -12,9 +12,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.jobs import application_metrics as application_metrics_job
-from motionlake.jobs import dashboard as dashboard_job
 from motionlake.jobs import exports, metrics_table, retention
 from motionlake.jobs import rollup as rollup_job
+from motionlake.jobs.dashboard import Feed
 from motionlake.models import activity
 from motionlake.models.store import save_model
 from motionlake.operators.metrics import METRIC_DATE, archive_means
@@ -88,7 +88,8 @@ def bounded_metrics(
     """Compute the window means with state that expires, and set untimely readings aside."""
     records, sink = open_topic(spark, topic).stream(), _open_changelog(spark, changelog)
     start = metric_jobs.start_bounded_metrics
-    wait_for(*start(records, sink, set_aside, checkpoint, every, lateness_seconds, disorder_seconds))
+    limits = {"lateness_seconds": lateness_seconds, "disorder_seconds": disorder_seconds}
+    wait_for(*start(records, sink, set_aside, checkpoint, every, **limits))
 
 
 def replay(spark: SparkSession, *, topic: str, table: str, checkpoint: str, report: str) -> None:
@@ -105,8 +106,8 @@ def dashboard(
     distinct_windows: bool = False,
 ) -> None:
     """Refresh the dashboard's feed once, or with --follow every 10 seconds."""
-    read, target = _open_changelog(spark, changelog).read, VersionedTable(spark, feed)
-    dashboard_job.keep_refreshing(read, target, distinct_windows, times=None if follow else 1)
+    read = _open_changelog(spark, changelog).read
+    Feed(spark, feed, distinct_windows).follow(read, times=None if follow else 1)
 
 
 def chain(
@@ -196,7 +197,8 @@ def score_activity(
     every: str | None = None,
 ) -> None:
     """Name the activity of each window with a saved model, as readings arrive."""
-    wait_for(start_activity_scoring(_new_readings(spark, readings), model, table, checkpoint, every))
+    arriving = _new_readings(spark, readings)
+    wait_for(start_activity_scoring(arriving, model, table, checkpoint, every))
 
 
 def backfill(

@@ -4,29 +4,55 @@ import time
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from motionlake.functions.columns import all_of
 from motionlake.operators import series
+from motionlake.operators.readings import is_sensor
 from motionlake.sources.versioned_table import VersionedTable
 
 REFRESH_SECONDS = 10
 
 
-def refresh_feed(changelog: DataFrame, feed: VersionedTable, distinct_windows: bool = False) -> None:
-    """Replace the feed by the newest points of the changelog, in one step."""
-    feed.replace(series.feed(changelog, distinct_windows))
-
-
-def keep_refreshing(
-    read_changelog: Callable[[], DataFrame],
-    feed: VersionedTable,
-    distinct_windows: bool = False,
-    seconds: float = REFRESH_SECONDS,
-    times: int | None = None,
-) -> None:
-    """Read the changelog anew and refresh the feed every ``seconds``: ``times`` times, or for good."""
-    due = time.monotonic()
-    for _ in count() if times is None else range(times):
-        time.sleep(max(0.0, due - time.monotonic()))
-        due = time.monotonic() + seconds
-        refresh_feed(read_changelog(), feed, distinct_windows)
+class Feed:
+    """The table of the newest points of the 19 series, which each refresh replaces in one step.
+
+    A changelog only grows, so a row that has dropped out of a full panel never returns. After its
+    first refresh a feed therefore asks only for newer rows, and the scan skips the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, distinct_windows: bool = False):
+        self.table = VersionedTable(spark, path)
+        self.distinct_windows = distinct_windows
+        self._has_refreshed = False
+
+    def refresh(self, changelog: DataFrame) -> None:
+        """Publish the newest points of the changelog."""
+        if self._has_refreshed:
+            changelog = self._without_history(changelog)
+        self.table.replace(series.feed(changelog, self.distinct_windows))
+        self._has_refreshed = True
+
+    def follow(
+        self,
+        read_changelog: Callable[[], DataFrame],
+        seconds: float = REFRESH_SECONDS,
+        times: int | None = None,
+    ) -> None:
+        """Read the changelog anew and refresh every ``seconds``: ``times`` times, or for good."""
+        due = time.monotonic()
+        for _ in count() if times is None else range(times):
+            time.sleep(max(0.0, due - time.monotonic()))
+            due = time.monotonic() + seconds
+            self.refresh(read_changelog())
+
+    def _without_history(self, changelog: DataFrame) -> DataFrame:
+        oldest_shown = self.table.read().where(F.col("position") == series.PANEL_ROWS)
+        starts = dict(oldest_shown.select("sensor_name", F.unix_micros("startdate")).collect())
+        return changelog.where(
+            all_of(
+                ~is_sensor(sensor) | (F.col("enddate") >= F.timestamp_micros(F.lit(start)))
+                for sensor, start in starts.items()
+            )
+        )

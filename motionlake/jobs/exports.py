@@ -31,7 +31,7 @@ def landed_name() -> Column:
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each ``file_text`` into ``folder`` as a file of its own."""
+    """Have the executors write each ``file_text`` into ``folder`` as a file of its own, once."""
     target = Location(files.sparkSession, folder)
     target.make_folder()
     uri = target.uri
@@ -40,6 +40,8 @@ def land_files(files: DataFrame, folder: str) -> None:
         store, root = _open_folder(uri)
         for batch in batches:
             for name, text in zip(batch["name"].to_pylist(), batch["file_text"]):
+                if store.get_file_info(f"{root}/{name}").is_file:
+                    continue
                 # Hidden until it is whole, so that a lost executor leaves no half of a file.
                 attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
                 with store.open_output_stream(attempt) as stream:
@@ -64,7 +66,7 @@ def load_folder(spark: SparkSession, folder: str, path: str) -> None:
     new_files = Summary(names, ["source_file"])
     if n_loads and not new_files.size:
         return
-    # Spark gives a task only a few dozen small files, so they are pooled before anything is written.
+    # A task gets only a few dozen small files, so their texts are pooled before they are written.
     texts = new_files.join_to(read_items(spark, folder), F.col("text"), "semi").hint("rebalance")
     with cached(parse_items(texts)) as items, publishing(spark, path, f"load-{n_loads}") as load:
         messages_of(items).write.parquet(f"{load}/messages")

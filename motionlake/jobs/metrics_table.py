@@ -41,7 +41,7 @@ def backfill(
 
 
 def compact(changelog: DataFrame, path: str) -> VersionedTable:
-    """Publish the changelog's newest revisions, once the written files are found free of repeats."""
+    """Publish the changelog's newest revisions, after checking the written files for repeats."""
     table = metrics_table(changelog, path)
     table.replace(with_metric_date(metrics.compact(changelog)), check=require_unique_windows)
     return table

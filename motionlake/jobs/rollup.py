@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECONDS_PER, event_period, floor_time, utc_date
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.frames import to_long_form
+from motionlake.operators.frames import gathered_by, to_long_form
 from motionlake.operators.readings import each_reading_once, has
 from motionlake.schemas import CHANNELS
 from motionlake.sources.files import Location
@@ -25,14 +25,15 @@ def load_by_arrival_date(readings: DataFrame, path: str) -> VersionedTable:
     """Merge each arrival date of the readings into the rollup, skipping those already applied.
 
     A date is applied once, so it must be complete. Rows without a readable date form the increment
-    'undated'. A single pass over the readings sums up all increments by the minute.
+    'undated'. A single pass over the readings sums up all new increments by the minute.
     """
     spark = readings.sparkSession
     table = VersionedTable(spark, path, PERIOD_DATE)
     arrival_date = F.substring_index("recording_timestamp", "T", 1).try_cast("date")
-    minutes = minute_totals(readings, F.coalesce(arrival_date.cast("string"), F.lit("undated")))
+    increment = F.coalesce(arrival_date.cast("string"), F.lit("undated"))
+    minutes = minute_totals(readings.where(~increment.isin(list(table.applied()))), increment)
     staged = Location(spark, new_folder(spark, "increments"))
-    minutes.write.parquet(staged.uri, partitionBy="increment")
+    gathered_by(minutes, "increment").write.parquet(staged.uri, partitionBy="increment")
     reader = spark.read.schema(minutes.drop("increment").schema)
     for name in staged.names("increment="):
         apply_increment(table, reader.parquet((staged / name).uri), name.removeprefix("increment="))
@@ -42,7 +43,7 @@ def load_by_arrival_date(readings: DataFrame, path: str) -> VersionedTable:
 
 
 def minute_totals(readings: DataFrame, increment: Column) -> DataFrame:
-    """Count, sum and extremes of the finite values per ``increment``, minute, sensor and channel."""
+    """Count, sum and extremes of finite values per ``increment``, minute, sensor and channel."""
 
     def totals(column: str) -> Column:
         value = finite_or_null(column)

@@ -13,7 +13,11 @@ from motionlake.operators.blocks import accumulate
 from motionlake.operators.series import SERIES_KEY
 from motionlake.sources.workspace import materialize
 
+# Places are counted from an origin, which at first is the start of the series.
+STRETCH = (*SERIES_KEY, "origin")
 SEGMENT = ("start_n", "start_sum", "end_n", "end_sum")
+# A greater sum, as after a wild value, drowns the points that follow, so segments become origins.
+MAX_SAFE_SUM = 1e8
 # A cut must save this much on top of its share, so that rounding never splits a constant stretch.
 MIN_SAVING = 1e-9
 # A cut at the end of a segment counts this much less than one at its start, which settles ties.
@@ -27,30 +31,44 @@ def steady_segments(
 
     A cut must leave ``min_points`` on either side and save more than ``min_share`` of the cost.
     """
-    hour = floor_time("startdate", SECONDS_PER["hour"])
-    placed = accumulate(points, SERIES_KEY, ["startdate"], hour, F.sum, n=F.lit(1), sum=F.col("value"))
-    placed = materialize(placed.fillna(0, ["n_before", "sum_before"]), "series-sums")
-    whole = _segment(F.min("n_before"), F.lit(0.0), F.count("*"), F.sum("value"))
-    segments = placed.groupBy(*SERIES_KEY).agg(whole.alias("whole")).select(*SERIES_KEY, "whole.*")
+    placed, segments = _start_sums(points.withColumn("origin", F.lit(0).cast("long")))
     for _ in range(max_depth):
-        cut = _cut_once(_in_segments(placed, segments), min_points, min_share)
-        segments = points.sparkSession.createDataFrame(cut.toArrow())
+        # There are at most 2 ** max_depth segments for each of the 19 series.
+        found = _cut_once(_in_segments(placed, segments), min_points, min_share).toArrow()
+        segments = points.sparkSession.createDataFrame(found)
+        if any(abs(total) > MAX_SAFE_SUM for total in found["start_sum"].to_pylist()):
+            origin = F.col("origin") + F.col("start_n")
+            moved = _in_segments(placed, segments).withColumn("origin", origin)
+            placed, segments = _start_sums(moved)
     return (
         _in_segments(placed, segments)
-        .groupBy(*SERIES_KEY, "start_n")
+        .groupBy(*STRETCH, "start_n")
         .agg(
             F.min("startdate").alias("first_startdate"),
             F.max("startdate").alias("last_startdate"),
             F.count("*").alias("n_points"),
             F.avg("value").alias("mean_value"),
         )
-        .drop("start_n")
+        .drop("origin", "start_n")
+    )
+
+
+def _start_sums(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points with their place after their ``origin``, and one segment for each origin."""
+    hour = floor_time("startdate", SECONDS_PER["hour"])
+    terms = {"n": F.lit(1), "sum": F.col("value")}
+    placed = (
+        points.select(*STRETCH, "startdate", "value")
+        .transform(accumulate, STRETCH, ["startdate"], hour, F.sum, **terms)
+        .fillna(0, ["n_before", "sum_before"])
+        .transform(materialize, "series-sums")
     )
+    whole = _segment(F.min("n_before"), F.lit(0.0), F.count("*"), F.sum("value")).alias("whole")
+    return placed, placed.groupBy(*STRETCH).agg(whole).select(*STRETCH, "whole.*")
 
 
 def _in_segments(placed: DataFrame, segments: DataFrame) -> DataFrame:
-    # There are at most 2 ** max_depth segments for each of the 19 series.
-    joined = placed.join(F.broadcast(segments), list(SERIES_KEY))
+    joined = placed.join(F.broadcast(segments), list(STRETCH))
     return joined.where("n_before >= start_n AND n_before < end_n")
 
 
@@ -62,7 +80,7 @@ def _cut_once(points: DataFrame, min_points: int, min_share: float) -> DataFrame
     step = (cut_sum - start_sum) / left - (end_sum - cut_sum) / right
     saving = F.when(F.least(left, right) >= min_points, step * step * left * right / (left + right))
     merit = saving * (1 - LATENESS_PENALTY * left / (left + right))
-    best = points.groupBy(*SERIES_KEY, *SEGMENT).agg(
+    best = points.groupBy(*STRETCH, *SEGMENT).agg(
         (F.max(saving) > F.var_pop("value") * F.count("*") * min_share + MIN_SAVING).alias("pays"),
         F.max_by(cut_n, merit).alias("n_before"),
         F.max_by(cut_sum, merit).alias("sum_before"),
@@ -71,7 +89,7 @@ def _cut_once(points: DataFrame, min_points: int, min_share: float) -> DataFrame
         _segment(start_n, start_sum, cut_n, cut_sum), _segment(cut_n, cut_sum, end_n, end_sum)
     )
     parts = F.when(F.col("pays"), halves).otherwise(F.array(F.struct(*SEGMENT)))
-    return best.select(*SERIES_KEY, F.inline(parts))
+    return best.select(*STRETCH, F.inline(parts))
 
 
 def _segment(*ends: Column) -> Column:

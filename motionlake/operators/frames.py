@@ -3,12 +3,18 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motionlake.functions.columns import ColumnOrName, as_column
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that it costs no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in such a way that a later filter does not compute them again.
 
@@ -29,6 +35,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together, so that a partitioned write makes few and large files.
+
+    Only adaptive execution splits a hot value again. Where it is off, as it is in stateful streams,
+    the rows stay where they are.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", column) if is_adaptive else rows
+
+
 def to_long_form(
     rows: DataFrame, keep: Sequence[ColumnOrName], label: str, columns: Mapping[str, ColumnOrName]
 ) -> DataFrame:

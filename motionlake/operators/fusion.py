@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.clock import SECOND
 from motionlake.functions.geometry import cross, dot, length, quaternion_from_angles, vector
 from motionlake.operators.blocks import with_margins
+from motionlake.operators.faults import LENGTH_TOLERANCE
 from motionlake.operators.readings import has, is_sensor, magnitude
 from motionlake.schemas import (
     ANGLES,
@@ -36,7 +37,6 @@ FADE = {"down": 0.5, "field": 1.0}
 MAX_SIGHTING_AGE = 5.0
 MAX_RATE_AGE = 1.0
 WARM_UP = 30 * SECOND
-UNIT_TOLERANCE = 0.01
 
 
 def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     others = readings.where(is_sensor(GYROSCOPE, GRAVITY, ORIENTATION))
     instants = _instants(others.unionByName(magnetic, allowMissingColumns=True))
     in_blocks = with_margins(instants, before=WARM_UP)
-    filtered = in_blocks.groupBy("session_id", "block").applyInArrow(_filter_block, in_blocks.schema)
+    blocks = in_blocks.groupBy("session_id", "block")
+    filtered = blocks.applyInArrow(_filter_block, in_blocks.schema)
 
     up = [-component for component in vector(_names("down"))]
     east = cross(vector(_names("field")), up)
@@ -67,7 +68,7 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
         .otherwise("uncalibrated")
     )
     own = vector(f"recorded_{name}" for name in QUATERNION)
-    is_usable = F.abs(length(own) - 1) <= UNIT_TOLERANCE
+    is_usable = F.abs(length(own) - 1) <= LENGTH_TOLERANCE
     recorded = F.when(is_usable, "usable").when(F.col("is_recorded"), "faulty").otherwise("missing")
     alignment = F.least(F.abs(dot(own, vector(QUATERNION))) / length(own), F.lit(1.0))
     return (

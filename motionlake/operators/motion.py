@@ -62,7 +62,8 @@ def dominant_frequency(samples: DataFrame) -> DataFrame:
     )
     # Each copy of a sample serves a band of harmonics, which saves most of the hash lookups.
     angles = [F.col("phase") * (F.col("band") + n) for n in range(HARMONICS_PER_BAND)]
-    waves = {f"{f.__name__}_{n}": f(angle) for n, angle in enumerate(angles) for f in (F.cos, F.sin)}
+    waves = {f"cos_{n}": F.cos(angle) for n, angle in enumerate(angles)}
+    waves |= {f"sin_{n}": F.sin(angle) for n, angle in enumerate(angles)}
 
     def power(n: int) -> Column:
         parts = [F.expr(f"sum({axis} * {wave}_{n})") for axis in AXES for wave in ("cos", "sin")]
@@ -156,10 +157,10 @@ def rolling_spikes(
 
 def motion_bouts(samples: DataFrame, moving_energy: float = 0.1) -> DataFrame:
     """Runs of successive seconds in which a session is 'moving' or 'resting'."""
-    energy = F.col("energy") / F.col("n_samples")
+    values, energy = vector(AXES), F.col("energy") / F.col("n_samples")
     seconds = (
         samples.groupBy("session_id", floor_div("sensor_time", SECOND).alias("second"))
-        .agg(F.count("*").alias("n_samples"), F.sum(dot(vector(AXES), vector(AXES))).alias("energy"))
+        .agg(F.count("*").alias("n_samples"), F.sum(dot(values, values)).alias("energy"))
         .withColumn("state", F.when(energy > moving_energy, "moving").otherwise("resting"))
     )
     bouts = Runs(["session_id"], SECONDS_PER["hour"], 1, ["state"], ["n_samples", "energy"])

@@ -166,7 +166,8 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         )
         is_near = distances < visitors["radius"].to_numpy()[:, None]
         picked = [residents[name].take(index[is_near]).combine_chunks() for name in MOTION_WINDOW]
-        matches = pa.StructArray.from_arrays([*picked, distances[is_near]], [*NEIGHBOUR, "distance"])
+        fields = [*picked, distances[is_near]]
+        matches = pa.StructArray.from_arrays(fields, [*NEIGHBOUR, "distance"])
         neighbours = _group(is_near.nonzero()[0], len(visitors), matches)
         return visitors.drop_columns("part").append_column("neighbours", neighbours)
 
@@ -188,7 +189,7 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 def _nearest(
     points: np.ndarray, owners: np.ndarray, others: np.ndarray, other_owners: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and ascending distances of the ``k`` nearest with another owner; infinity pads them."""
+    """Indexes and rising distances of the ``k`` nearest of other owners, padded with infinity."""
     index, distances = np.zeros((len(points), k), np.int64), np.full((len(points), k), np.inf)
     if not len(points) or not len(others):
         return index, distances

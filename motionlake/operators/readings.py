@@ -53,7 +53,7 @@ def each_reading_once(readings: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def device_readings_within(readings: DataFrame, sensor: str, limit: float) -> DataFrame:
-    """A sensor's readings, each once, that have a device and no axis beyond ``limit`` either way."""
+    """A sensor's readings, each once, that have a device and all axes within ``limit`` of 0."""
     in_range = all_of(F.col(axis).between(-limit, limit) for axis in AXES)
     usable = readings.where(is_sensor(sensor) & has("device_id") & in_range)
     return each_reading_once(usable, "device_id", *AXES)

@@ -1,10 +1,15 @@
 """Health metrics of the platform's own services, from their request log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.clock import add_seconds, floor_time
+from motionlake.functions.clock import SECONDS_PER, add_seconds, floor_time
+from motionlake.operators.ranks import integer_bin, percentile, values_at_ranks
+from motionlake.operators.runs import Runs, as_spans
 from motionlake.schemas import WINDOW_SECONDS
+from motionlake.sources.workspace import materialize
 
 COUNTED_METHODS = ("GET", "POST", "PUT", "DELETE")
 FIRST_ERROR_STATUS = 400
@@ -15,26 +20,75 @@ def application_metrics(requests: DataFrame) -> DataFrame:
 
     A request that was shipped twice counts once. A negative latency stands for an unknown one.
     """
-    errors = F.count_if(F.col("status_code") >= FIRST_ERROR_STATUS)
     latency = F.when(F.col("latency_ms") >= 0, F.col("latency_ms"))
     by_method = [
         F.count_if(F.col("http_method") == method).cast("int").alias(f"{method.lower()}_requests")
         for method in COUNTED_METHODS
     ]
     return (
-        requests.where(F.col("requested_at").isNotNull())
-        .distinct()
-        .withColumn("startdate", floor_time("requested_at", WINDOW_SECONDS))
+        _in_periods(requests, WINDOW_SECONDS)
         .groupBy("application_id", "startdate")
         .agg(
             add_seconds("startdate", WINDOW_SECONDS).alias("enddate"),
-            _quotient(errors * 100, F.count("status_code"), digits=5).alias("error_rate"),
+            _quotient(_n_errors() * 100, F.count("status_code"), digits=5).alias("error_rate"),
             _quotient(F.sum(latency), F.count(latency), digits=10).alias("average_latency"),
             *by_method,
         )
     )
 
 
+def latency_percentiles(requests: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Per application and hour, exact percentiles of the known latencies, which a mean hides."""
+    known = _in_periods(requests.where(F.col("latency_ms") >= 0), SECONDS_PER["hour"])
+    latencies = known.select(
+        "application_id", F.col("startdate").alias("hour_start"), F.col("latency_ms").alias("value")
+    )
+    ranks = {f"p{percent}_ms": percentile(percent) for percent in percents}
+    return (
+        materialize(latencies, "latencies")
+        .transform(values_at_ranks, ["application_id", "hour_start"], ranks, integer_bin())
+        .withColumnRenamed("n_values", "n_requests")
+    )
+
+
+def error_bursts(
+    requests: DataFrame, min_share: float = 0.5, max_pause_seconds: int = 60, min_errors: int = 3
+) -> DataFrame:
+    """Incidents: runs of windows in which at least ``min_share`` of a service's answers failed."""
+    failing = (
+        _in_periods(requests, WINDOW_SECONDS)
+        .groupBy("application_id", "startdate")
+        .agg(F.count("status_code").alias("n_answers"), _n_errors().alias("n_errors"))
+        .where(F.try_divide("n_errors", "n_answers") >= min_share)
+    )
+    incidents = Runs(
+        keys=["application_id"],
+        block_width=SECONDS_PER["day"],
+        max_gap=WINDOW_SECONDS + max_pause_seconds,
+        totals=["n_answers", "n_errors"],
+    )
+    return (
+        incidents.find(as_spans(failing, F.unix_seconds("startdate")))
+        .where(F.col("n_errors") >= min_errors)
+        .select(
+            "application_id",
+            F.timestamp_seconds("first").alias("burst_start"),
+            F.timestamp_seconds(F.col("last") + WINDOW_SECONDS).alias("burst_end"),
+            *incidents.totals,
+        )
+    )
+
+
+def _in_periods(requests: DataFrame, seconds: int) -> DataFrame:
+    """Each timed request once, with the ``startdate`` of its period."""
+    timed = requests.where(F.col("requested_at").isNotNull()).distinct()
+    return timed.withColumn("startdate", floor_time("requested_at", seconds))
+
+
+def _n_errors() -> Column:
+    return F.count_if(F.col("status_code") >= FIRST_ERROR_STATUS)
+
+
 def _quotient(total: Column, count: Column, digits: int) -> Column:
     """``total / count`` rounded half up to two decimals, once; null if undefined or too large."""
     doubled = total.cast("decimal(20, 0)") * 200 + count

@@ -127,8 +127,9 @@ def smooth(samples: DataFrame, time_constant: int = 500 * MILLISECOND) -> DataFr
     width = FILTER_BLOCK * time_constant
     in_order = within_block(["session_id"], "sensor_time")
     time = F.col("sensor_time")
+    elapsed = time - F.lag(time).over(in_order)
     weights = {
-        "share": F.coalesce(-F.expm1((F.lag(time).over(in_order) - time) / time_constant), F.lit(1)),
+        "share": F.coalesce(-F.expm1(-elapsed / time_constant), F.lit(1)),
         "growth": F.exp((time - F.min(time).over(so_far(in_order))) / time_constant),
     }
     share, growth = F.col("share"), F.col("growth")

@@ -20,7 +20,7 @@ BLOCKS_PER_STRETCH = 4_096
 def step_counts(
     samples: DataFrame, min_magnitude: float = 1.5, min_interval: int = 350 * MILLISECOND
 ) -> DataFrame:
-    """Per session, its peaks, and its steps: peaks at least ``min_interval`` after the last step."""
+    """Per session, its peaks and its steps: peaks ``min_interval`` or more after the last step."""
     time = F.col("sensor_time")
     one_step = F.struct(time.alias("entry"), F.lit(1).cast("long").alias("n"), time.alias("last"))
     stretches = _mark_peaks(samples, min_magnitude).select(
@@ -52,7 +52,7 @@ def step_counts(
 
 
 def _mark_peaks(samples: DataFrame, min_magnitude: float) -> DataFrame:
-    """The peaks and the samples at the ends of blocks; a block's last one holds its ``n_samples``."""
+    """The peaks and the samples at the ends of blocks. A block's last holds its ``n_samples``."""
     value, before, after = F.col("magnitude"), F.col("before"), F.col("after")
     is_peak = ((value > min_magnitude) & (value > before) & (value >= after)).eqNullSafe(True)
     at_edge = before.isNull() | after.isNull()

@@ -1,4 +1,4 @@
-"""Raw phone uploads: judge them, turn them into envelopes and look inside them.
+"""Raw phone uploads: validate them, turn them into envelopes and look inside them.
 
 An upload's ``body`` should be a JSON object with ``messageId``, ``sessionId``, ``deviceId`` and a
 ``payload`` of readings. Apart from the channel census nothing here shuffles, so the same functions
@@ -183,7 +183,7 @@ def _accepted_messages(uploads: DataFrame) -> DataFrame:
 
 
 def _with_verdict(uploads: DataFrame, schema: StructType) -> DataFrame:
-    """Parse each body into ``message`` and judge it. Only doubtful ones are parsed once more."""
+    """Parse each body into ``message`` and add its verdict. Doubtful ones are parsed twice."""
     document = F.col("document")
     message = F.when(J.is_object(document), J.parse(document, schema))
     readings = J.only_objects(F.col("message")[J.key("payload")])
@@ -205,7 +205,7 @@ def _with_verdict(uploads: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _verdict_without_readings(members: Column) -> Column:
-    """Judge an object whose payload is no array of objects. Having nothing to read is no fault."""
+    """The verdict on an object whose payload is no array of objects; an empty one is no fault."""
     payload = F.map_from_entries(J.last_members(members))[J.key("payload")]
     is_absent = ~F.map_contains_key(members, J.key("payload"))
     return (

@@ -14,6 +14,7 @@ SUBJECTS = (
     "live",
     "storage",
     "dashboard",
+    "services",
     "monitoring",
     "quality",
     "signals",

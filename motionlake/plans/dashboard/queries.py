@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.jobs.dashboard import refresh_feed
+from motionlake.jobs.dashboard import Feed
 from motionlake.operators import metrics, series
 from motionlake.operators.change_points import steady_segments
 from motionlake.operators.readings import is_sensor
 from motionlake.schemas import ACCELEROMETER, ORIENTATION, THREE_AXIS_SENSORS
 from motionlake.sources.tables import read_table
-from motionlake.sources.versioned_table import VersionedTable
 from motionlake.sources.workspace import new_folder
 
 
@@ -41,9 +40,9 @@ def latest_windows_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard's feed once and return the points of its 19 series."""
-    feed = VersionedTable(spark, new_folder(spark, "feed"))
-    refresh_feed(stored_metrics(spark, data_dir), feed)
-    return feed.read()
+    feed = Feed(spark, new_folder(spark, "feed"))
+    feed.refresh(stored_metrics(spark, data_dir))
+    return feed.table.read()
 
 
 def chart_series_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,5 +9,5 @@ SELECT upload_id,
     END AS json_kind,
     CASE WHEN json_type(doc, '$.payload') = 'ARRAY' THEN len(readings)::INTEGER END AS n_payload,
     body AS message
-FROM {{judged_uploads}}
+FROM {{validated_uploads}}
 WHERE doc IS NOT NULL

@@ -36,7 +36,7 @@ def forward_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every upload its verdict and status code, and store the rejected ones with their body."""
+    """Give every upload its verdict and status code, and store the rejected ones whole."""
     validated = uploads.validate(read_table(spark, data_dir, "device_uploads"))
     body_if_rejected = F.when(F.col("verdict") != uploads.ACCEPTED, F.col("body"))
     verdicts = materialize(validated.withColumn("body", body_if_rejected), "verdicts")
@@ -78,7 +78,7 @@ def archive_flat_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stream_table(spark, data_dir, "topic_records")
     wait_for(ingest.start_archive(records, f"{folder}/readings", f"{folder}/checkpoint"))
     archive = spark.read.schema(ingest.archive_rows(records).schema).parquet(f"{folder}/readings")
-    return archive.drop(ingest.EVENT_DATE)
+    return archive.drop("reading_id", ingest.EVENT_DATE)
 
 
 def topic_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def stream_activity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window of motion with its level of intensity, from 0 for the calmest to 4."""
-    features = materialize(intensity.intensity_features(_acceleration(spark, data_dir)), "intensity")
+    samples = _acceleration(spark, data_dir)
+    features = materialize(intensity.intensity_features(samples), "intensities")
     levels = intensity.fit_levels(features)
     save_model(spark, f"{new_folder(spark, 'intensity-levels')}/model.json", levels)
     return features.withColumn("cluster", levels.nearest())

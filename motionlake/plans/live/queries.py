@@ -30,7 +30,8 @@ def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoother curves: the means over one minute, advancing every 10 seconds."""
     changelog, checkpoint = _new_changelog(spark, "sliding-metrics")
     records = _records(spark, data_dir)
-    wait_for(metrics.start_sensor_metrics(records, changelog, checkpoint, seconds=60, slide_seconds=10))
+    window = {"seconds": 60, "slide_seconds": 10}
+    wait_for(metrics.start_sensor_metrics(records, changelog, checkpoint, **window))
     return newest_revisions(changelog.read()).drop("batch_id")
 
 

@@ -1,5 +1,7 @@
 WITH readings AS (SELECT *, appended_utc::DATE AS appended_on FROM {{windowed_log}}),
-touched AS (SELECT DISTINCT appended_on AS batch_date, startdate, enddate, sensor_name FROM readings)
+touched AS (
+    SELECT DISTINCT appended_on AS batch_date, startdate, enddate, sensor_name FROM readings
+)
 SELECT t.*,
     count(DISTINCT appended_on)::INTEGER AS revision,
     count(*) AS n_readings,

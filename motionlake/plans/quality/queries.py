@@ -2,45 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.operators import quality
+from motionlake.operators import faults, sessions, timing
 from motionlake.sources.tables import read_readings
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of the recording sessions: device, extent, volume and missing sensors."""
-    return quality.session_summary(read_readings(spark, data_dir))
+    return sessions.session_summary(read_readings(spark, data_dir))
 
 
 def lost_message_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that never arrived, from the holes in each session's numbering."""
-    return quality.lost_message_ranges(read_readings(spark, data_dir))
+    return sessions.lost_message_ranges(read_readings(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each device's messages come, to choose a lateness limit."""
-    return quality.arrival_delay_profile(read_readings(spark, data_dir))
+    return timing.arrival_delay_profile(read_readings(spark, data_dir))
 
 
 def sampling_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real sampling rate of each sensor of each device, and how steady it is."""
-    return quality.sampling_rate_profile(read_readings(spark, data_dir))
+    return timing.sampling_rate_profile(read_readings(spark, data_dir))
 
 
 def correct_session_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected times for the readings of sessions whose phone clock is far off."""
-    return quality.correct_clocks(read_readings(spark, data_dir))
+    return timing.correct_clocks(read_readings(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a three-axis sensor froze on one value."""
-    return quality.stuck_sensor_runs(read_readings(spark, data_dir))
+    return faults.stuck_sensor_runs(read_readings(spark, data_dir))
 
 
 def orientation_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, whether its quaternions have unit length and agree with its angles."""
-    return quality.orientation_consistency(read_readings(spark, data_dir))
+    return faults.orientation_consistency(read_readings(spark, data_dir))
 
 
 def magnetometer_accuracy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The magnetometer's accuracy as periods, to tell when its readings can be trusted."""
-    return quality.accuracy_spans(read_readings(spark, data_dir))
+    return faults.accuracy_spans(read_readings(spark, data_dir))
+
+
+def session_angle_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each session sends radians or degrees, which would distort the pooled means."""
+    return faults.angle_units(read_readings(spark, data_dir))
+
+
+def device_session_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each device's sessions overlap, which exposes ids that several phones share."""
+    return sessions.session_overlaps(read_readings(spark, data_dir))

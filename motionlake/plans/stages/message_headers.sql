@@ -1,4 +1,4 @@
 SELECT upload_id, doc ->> '$.messageId' AS message_id, doc ->> '$.sessionId' AS session_id,
     doc ->> '$.deviceId' AS device_id, len(readings)::INTEGER AS n_readings
-FROM {{judged_uploads}}
+FROM {{validated_uploads}}
 WHERE verdict = 'accepted'

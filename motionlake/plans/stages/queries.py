@@ -58,7 +58,8 @@ def envelope_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyless records that the Kafka sink is handed, with header and value as text."""
-    records = uploads.accepted_records(uploads.make_envelopes(_uploads(spark, data_dir)), "envelope")
+    enveloped = uploads.make_envelopes(_uploads(spark, data_dir))
+    records = uploads.accepted_records(enveloped, "envelope")
     return to_kafka(records).select(
         F.col("headers")[0]["value"].cast("string").alias("source_id"),
         F.col("value").cast("string").alias("envelope"),
@@ -106,7 +107,7 @@ def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window to which each timed reading belongs."""
-    windowed = _readings(spark, data_dir).select(*READING_KEY, "sensor_time", metrics.event_window())
+    windowed = _readings(spark, data_dir).withColumn("window", metrics.event_window())
     return windowed.select(*READING_KEY, "sensor_time", *metrics.window_bounds())
 
 

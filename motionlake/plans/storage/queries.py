@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.jobs import application_metrics, metrics_table, retention, rollup
+from motionlake.jobs import metrics_table, retention, rollup
 from motionlake.operators.metrics import METRIC_DATE, archive_means
 from motionlake.schemas import MEANS, WINDOW_COLUMNS
 from motionlake.sources.database import MetricsDatabase, in_memory_url
@@ -64,9 +64,3 @@ def append_metrics_to_database(
     for load in (~is_second, is_second, is_second):
         database.load(changelog.where(load))
     return database.read()
-
-
-def rebuild_application_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``application_metrics`` table, dropped, declared anew and filled from the request log."""
-    requests = read_table(spark, data_dir, "request_log")
-    return application_metrics.rebuild(requests, new_folder(spark, "application-metrics"))

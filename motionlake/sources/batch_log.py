@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.operators.frames import no_rows
 from motionlake.sources.files import Location, publishing
 
 
@@ -17,7 +18,8 @@ class BatchLog:
         return self.path
 
     def exists(self) -> bool:
-        return bool(Location(self.spark, self.path).names("batch_id="))
+        """Whether anything has been published; Spark hides names like those of attempts."""
+        return any(name[0] not in "._" for name in Location(self.spark, self.path).names())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch, creating the table if need be. A retried batch adds nothing."""
@@ -32,6 +34,6 @@ class BatchLog:
     def read(self, schema: str | None = None) -> DataFrame:
         """Every stored row with its ``batch_id``. Given a ``schema``, a missing table is empty."""
         if schema and not self.exists():
-            return self.spark.createDataFrame([], f"{schema}, batch_id BIGINT")
+            return no_rows(self.spark, schema).withColumn("batch_id", F.lit(0).cast("long"))
         rows = self.spark.read.load(self.path, "parquet", schema)
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))

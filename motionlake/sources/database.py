@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.frames import cached
+from motionlake.operators.frames import cached, no_rows
 from motionlake.operators.joins import join_null_safe
 from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS, WINDOW_KEY
 
@@ -58,10 +58,11 @@ class MetricsDatabase:
 
     def read(self) -> DataFrame:
         """Every stored revision, once even if a lost executor made Spark repeat an insert."""
+        self._create_if_missing()
         return self._scan(*(self._batch_range() or (0, 0))).distinct()
 
     def _create_if_missing(self) -> None:
-        self._write(self.spark.createDataFrame([], TABLES["sensor_metrics"]).limit(0), "ignore")
+        self._write(no_rows(self.spark, TABLES["sensor_metrics"]), "ignore")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"numPartitions": self.connections, "batchsize": ROWS_PER_INSERT, **self.options}
@@ -85,8 +86,9 @@ class MetricsDatabase:
         return None if first is None else (int(first), int(last))
 
     def _select(self, query: str, **options) -> DataFrame:
-        # Databases pad or fold text when they compare it, so Spark matches the names itself.
-        options = {"pushDownPredicate": False, **self.options, **options}
+        # Most databases pad or fold text when they compare it; there Spark matches names itself.
+        compares_exactly = self.url.startswith("jdbc:postgresql")
+        options = {"pushDownPredicate": compares_exactly, **self.options, **options}
         return self.spark.read.load(format="jdbc", url=self.url, dbtable=f"({query}) q", **options)
 
     def _quote(self, column: str) -> str:

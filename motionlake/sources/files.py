@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -46,9 +46,11 @@ def stream_path(
     reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source accepts a single file only as a pattern, so the name becomes one.
-    parent, _, name = Location(spark, path).uri.rpartition("/")
-    return _spread(reader.parquet(f"{parent}/{{{name}}}"), path, table)
+    location = Location(spark, path)
+    parent, _, name = location.uri.rpartition("/")
+    # The file source accepts a single file only as a pattern, so its name becomes one.
+    pattern = f"{parent}/{{{name}}}" if location.is_file() else location.uri
+    return _spread(reader.parquet(pattern), path, table)
 
 
 def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionlake.operators.frames import cached
+from motionlake.operators.frames import cached, gathered_by, no_rows
 from motionlake.operators.joins import join_null_safe
 from motionlake.sources.files import Location, OwnFolder, publishing
 
@@ -53,8 +53,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._newest().number > 0
 
-    def has_applied(self, increment: Increment) -> bool:
-        return self._newest().applied.get(increment.source, -1) >= increment.number
+    def applied(self) -> dict[str, int]:
+        """For each source of increments, the last number that is in the table."""
+        return self._newest().applied
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes don't affect the result."""
@@ -69,7 +70,7 @@ class VersionedTable:
             if folder in wanted
         ]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
@@ -95,7 +96,8 @@ class VersionedTable:
             applied[increment.source] = increment.number
 
         with publishing(self.spark, self.path, f"version={number}") as folder:
-            rows.write.parquet(folder.uri, partitionBy=self.partition_by)
+            arranged = gathered_by(rows, self.partition_by) if self.partition_by else rows
+            arranged.write.parquet(folder.uri, partitionBy=self.partition_by)
             if check:
                 check(self.spark.read.schema(rows.schema).parquet(folder.uri))
             written = folder.names(f"{self.partition_by}=") if self.partition_by else [""]
@@ -117,7 +119,7 @@ class VersionedTable:
         A missing table starts empty, with the columns of ``changes``. ``affected`` is an array of
         the partitions that a change concerns, for rows that can move from one to another.
         """
-        if increment and self.has_applied(increment):
+        if increment and self.applied().get(increment.source, -1) >= increment.number:
             return
         if not self.exists():
             self.replace(combine(changes.limit(0), changes), increment=increment)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from motionlake.jobs.dashboard import refresh_feed
+from motionlake.jobs.dashboard import Feed
 from motionlake.operators.envelopes import flat_readings
 from motionlake.operators.metrics import window_means
 from motionlake.sources.batch_log import BatchLog
@@ -24,11 +24,11 @@ def run_chain(
     spark = uploads.sparkSession
     topic = topic or FolderTopic(spark, f"{folder}/envelopes")
     changelog = BatchLog(spark, f"{folder}/metrics")
-    feed = VersionedTable(spark, f"{folder}/feed")
+    feed = Feed(spark, f"{folder}/feed", distinct_windows=True)
 
     def store_and_serve(changed: DataFrame, batch_id: int) -> None:
         changelog.append(changed, batch_id)
-        refresh_feed(changelog.read(), feed, distinct_windows=True)
+        feed.refresh(changelog.read())
 
     def start_metrics() -> StreamingQuery:
         means = window_means(flat_readings(topic.stream()))
@@ -40,4 +40,4 @@ def run_chain(
     if every is None:
         wait_for(ingest)
     wait_for(ingest, start_metrics())
-    return feed
+    return feed.table

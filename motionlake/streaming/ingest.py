@@ -15,6 +15,7 @@ from motionlake.sources.topics import Topic
 from motionlake.streaming.runner import start_batches, start_files
 
 EVENT_DATE = "event_date"
+IDS_PER_RECORD = 2**16
 
 
 def start_ingest(
@@ -48,9 +49,15 @@ def start_archive(
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
-    """The readings of the records as the archive holds them."""
-    readings = flat_readings(records).drop("appended_at")
-    return readings.withColumn(EVENT_DATE, utc_date("sensor_timestamp"))
+    """The readings of the records as the archive holds them.
+
+    With a ``reading_id`` made of offset and position, the archive can stand in wherever a table of
+    ``sensor_readings`` is read. The id is null if it would not be unique or not fit 64 bits.
+    """
+    position = F.when(F.col("position") < IDS_PER_RECORD, F.col("position"))
+    reading_id = F.try_add(F.try_multiply("record_offset", F.lit(IDS_PER_RECORD)), position)
+    added = {"reading_id": reading_id, EVENT_DATE: utc_date("sensor_timestamp")}
+    return flat_readings(records).drop("appended_at").withColumns(added)
 
 
 def _start_publishing(

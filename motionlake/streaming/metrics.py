@@ -126,16 +126,17 @@ def start_bounded_metrics(
     run back in ``appended_at`` between micro-batches, as a topic of several partitions does.
     """
     earliest = add_seconds(event_period(WINDOW_SECONDS), -lateness_seconds)
-    reason = F.when(_is_late(lateness_seconds), "late").when(F.col("appended_at") < earliest, "future")
+    is_future = F.col("appended_at") < earliest
+    reason = F.when(_is_late(lateness_seconds), "late").when(is_future, "future")
     readings = flat_readings(records).where(has("sensor_time")).withColumn("reason", reason)
     # Admitted times run ahead of the broker by up to the lateness and a window, and admitted
     # windows end up to the lateness behind it. This delay so never drops an admitted reading.
     delay = 2 * lateness_seconds + WINDOW_SECONDS + disorder_seconds
     admitted = readings.where(~has("reason")).withWatermark("sensor_timestamp", f"{delay} seconds")
-    means = window_means(admitted)
+    means, refused = window_means(admitted), readings.where(has("reason"))
     return [
         start_batches(means, changelog.append, [changelog], f"{checkpoint}/means", every),
-        start_files(readings.where(has("reason")), set_aside, "reason", f"{checkpoint}/aside", every),
+        start_files(refused, set_aside, "reason", f"{checkpoint}/set-aside", every),
     ]
 
 

@@ -15,6 +15,7 @@ from tests.builders import T0, at, numbered, record, revision, sent, upload
 
 DAY = 86_400
 ODD_NAMES = ("Accelerometer", "gyroscope ", "température", "", "n" * 300, None)
+ODD_MESSAGE_IDS = ("m-1", "1\n", "9" * 19)
 ODD_NUMBERS = (math.nan, math.inf, -math.inf, -9999.0, -0.0, 0.0, None)
 
 ODD_READINGS = (
@@ -46,7 +47,7 @@ ODD_TEXTS = (
     *("{}", " { } ", "[]", "null", "false", "true", "0", "0.0", "42", '""', '" "', '"{}"', "[{}]"),
     '{"ping": true}',
 )
-ODD_LISTS = (None, [], {}, "", "[]", "[{}]", "{}", 0, True, {"name": "gravity"}, [1, {}], [{}, None])
+ODD_LISTS = (None, [], {}, "", "[]", "[{}]", "{}", 0, True, {"name": "light"}, [1, {}], [{}, None])
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -129,7 +130,8 @@ def _records(rng: random.Random) -> list[dict]:
         seconds = rng.randrange(-60, 60, 5) + rng.choice([-DAY, 0])
         delay = rng.choice([-70, -65, -60, 1, 1, 1, 65, 70, 70.000001, 75, DAY])
         number = rng.randrange(25)
-        header = {"messageId": rng.choice([number, str(number)]), "deviceId": rng.choice(["a", None])}
+        message_id, device_id = rng.choice([number, str(number)]), rng.choice(["a", None])
+        header = {"messageId": message_id, "deviceId": device_id}
         rows.append(record(seconds + delay, *_payload(rng, seconds), **header))
     rng.shuffle(rows)
     return numbered(rows, "record_offset")
@@ -150,13 +152,14 @@ def _session(rng: random.Random, session: str, device: str, start: int, n_ticks:
         arrival = datetime.fromtimestamp((time + clock_error) // SECOND + 1, UTC)
         arrival += timedelta(microseconds=message % 3 * 250_000, seconds=90 * (message % 13 == 0))
         shared = {
-            "message_id": rng.choice([str(message)] * 30 + [f"00{message}", "m-1", "1\n", "9" * 19]),
+            "message_id": rng.choice([str(message)] * 30 + [f"00{message}", *ODD_MESSAGE_IDS]),
             "session_id": session,
             "device_id": device,
             "recording_timestamp": arrival.replace(tzinfo=None).isoformat(),
             "sensor_time": time,
         }
-        scales = {"accelerometer": 40 if is_knocked else strength, "gyroscope": 0.1 * rng.random() ** 6}
+        turning = 0.1 * rng.random() ** 6
+        scales = {"accelerometer": 40 if is_knocked else strength, "gyroscope": turning}
         for sensor in ("accelerometer", *rng.sample(PLOTTED_SENSORS[1:] + ODD_NAMES[:2], 3)):
             if sensor == "orientation":
                 values = _pose(rng)
@@ -208,6 +211,7 @@ def _metrics(rng: random.Random) -> list[dict]:
                     if rng.random() < 0.1:
                         means[rng.choice(MEANS)] = rng.choice(ODD_NUMBERS)
                     rows.append(revision(batch_id, start + 10 * step, sensor, **means))
+    rows.append(revision(99, -3 * DAY - 200, "gyroscope", avg_y_value=3e38))
     return rows + rng.sample(rows, 100)
 
 
@@ -233,6 +237,7 @@ def _requests(rng: random.Random) -> list[dict]:
         for _ in range(600)
     ]
     rows.append({"application_id": "hung", "requested_at": at(0), "latency_ms": 2**31 - 1})
-    rows += [{"application_id": "tie", "requested_at": at(0), "latency_ms": n // 7} for n in range(8)]
+    half_a_cent = [0] * 7 + [1]
+    rows += [{"application_id": "tie", "requested_at": at(0), "latency_ms": n} for n in half_a_cent]
     rows = numbered(rows, "request_id")
     return rows + rows[:40]

@@ -11,6 +11,11 @@ from motionlake.sources.versioned_table import VersionedTable
 from tests.builders import upload
 from tests.compare import assert_same_rows, run_sql
 
+UPLOADS = "--uploads IN/device_uploads.parquet"
+TOPIC = "--topic IN/topic_records.parquet --checkpoint OUT/c"
+READINGS = "--readings IN/sensor_readings.parquet"
+CHANGELOG = "--changelog IN/sensor_metrics.parquet"
+
 
 @pytest.fixture
 def small_dir(data_root):
@@ -22,7 +27,8 @@ def run(spark, small_dir, tmp_path):
     """Runs a command line, in which IN stands for the tables and OUT for a new folder."""
 
     def run_line(line):
-        main([w.replace("IN/", f"{small_dir}/").replace("OUT/", f"{tmp_path}/") for w in line.split()])
+        words = [word.replace("IN/", f"{small_dir}/") for word in line.split()]
+        main([word.replace("OUT/", f"{tmp_path}/") for word in words])
 
     return run_line
 
@@ -50,7 +56,7 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_three_jobs_joined_by_a_folder_and_a_database(spark, run, stored, expected):
     database = f"{in_memory_url(spark)}#live_metrics"
-    run("ingest --uploads IN/device_uploads.parquet --topic OUT/t --quarantine OUT/q --checkpoint OUT/a")
+    run(f"ingest {UPLOADS} --topic OUT/t --quarantine OUT/q --checkpoint OUT/a")
     run(f"metrics --topic OUT/t --changelog {database} --checkpoint OUT/b")
     run(f"dashboard --changelog {database} --feed OUT/feed")
     assert_same_rows(stored("feed"), expected("uploads_to_dashboard"))
@@ -74,6 +80,14 @@ def test_a_backfill_of_a_date_range(run, stored, expected):
     assert_same_rows(stored("t"), [row for row in whole if row["metric_date"] == day])
 
 
+def test_the_archive_feeds_the_jobs_on_flat_readings(run, stored, expected):
+    run(f"follow-log --job archive {TOPIC} --table OUT/a")
+    run("backfill --readings OUT/a --table OUT/means")
+    assert_same_rows(stored("means").drop("metric_date"), expected("log_means"))
+    run("follow-readings --job latest-state --readings OUT/a --table OUT/state --checkpoint OUT/d")
+    assert stored("state").count() > 0
+
+
 def test_loading_exports(run, stored, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "one.json").write_text(upload(0)["body"])
@@ -93,16 +107,11 @@ def test_application_metrics(spark, run, expected):
     assert_same_rows(spark.table("health"), expected("rebuild_application_metrics"))
 
 
-TOPIC = "--topic IN/topic_records.parquet --checkpoint OUT/c"
-READINGS = "--readings IN/sensor_readings.parquet"
-CHANGELOG = "--changelog IN/sensor_metrics.parquet"
-
-
 @pytest.mark.parametrize(
     "line",
     [
         *[f"follow-log --job {job} {TOPIC} --table" for job in LOG_JOBS],
-        *[f"follow-readings --job {job} {READINGS} --checkpoint OUT/c --table" for job in READING_JOBS],
+        *[f"follow-readings --job {j} {READINGS} --checkpoint OUT/c --table" for j in READING_JOBS],
         f"range-alerts {READINGS} --channels IN/sensor_channels.parquet --checkpoint OUT/c --table",
         f"bounded-metrics {TOPIC} --set-aside OUT/aside --lateness-seconds 5 --changelog",
         f"replay {TOPIC} --table OUT/current --report",

@@ -57,7 +57,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, any_dir):
         assert [row["percentile"] for row in rows] == [1, 5, 25, 50, 75, 95, 99]
         assert [row["estimate"] for row in rows] == sorted(row["estimate"] for row in rows)
         for row in rows:
-            lowest, highest = bisect_left(ordered, row["estimate"]), bisect_right(ordered, row["estimate"])
+            lowest = bisect_left(ordered, row["estimate"])
+            highest = bisect_right(ordered, row["estimate"])
             assert row["n_values"] == n and lowest < highest
             assert lowest - 0.001 * n <= n * row["percentile"] / 100 <= highest + 0.001 * n + 1
 

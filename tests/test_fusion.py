@@ -15,7 +15,8 @@ DOWN, FIELD, OWN_IRON = np.array([0, 0, -9.8]), np.array([0, 20, -45]), np.array
 
 
 def true_angles(seconds):
-    return math.remainder(0.7 * seconds, math.tau), math.sin(0.9 * seconds), 2 * math.sin(seconds / 2)
+    yaw = math.remainder(0.7 * seconds, math.tau)
+    return yaw, math.sin(0.9 * seconds), 2 * math.sin(seconds / 2)
 
 
 def true_matrix(seconds):

@@ -85,7 +85,8 @@ def test_bounded_state_expires_but_never_before_the_last_admissible_reading(spar
 
     def deliver(*records):
         log.land(numbered(records, "record_offset"))
-        return log.run(lambda rs: metrics.start_bounded_metrics(rs, changelog, aside, log.checkpoint))
+        start = metrics.start_bounded_metrics
+        return log.run(lambda stream: start(stream, changelog, aside, log.checkpoint))
 
     # One clock is as fast as can be admitted and another a day fast; then comes the slowest.
     deliver(record(70, sent(139.999, x=1), sent(140, x=1), sent(DAY, x=1)))
@@ -99,8 +100,8 @@ def test_bounded_state_expires_but_never_before_the_last_admissible_reading(spar
 
 
 def test_an_earlier_copy_from_another_day_replaces_the_kept_message(spark, log):
-    for offset, appended in ((9, 2 * DAY), (3, 0)):
-        log.land([record(appended, messageId=8 if offset == 9 else "8") | {"record_offset": offset}])
+    for offset, appended, number in ((9, 2 * DAY, 8), (3, 0, "8")):
+        log.land([record(appended, messageId=number) | {"record_offset": offset}])
         log.run(lambda records: messages.start_deduplication(records, log.output, log.checkpoint))
     stored = VersionedTable(spark, log.output).read()
     assert stored.select("record_offset", "n_copies").collect() == [(3, 2)]

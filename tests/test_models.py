@@ -22,7 +22,8 @@ def large_dir(data_root):
 
 
 def test_sessions_are_classified_well_on_held_out_labels(spark, large_dir):
-    report = {row.label: row for row in learning.activity_model_accuracy(spark, large_dir).collect()}
+    rows = learning.activity_model_accuracy(spark, large_dir).collect()
+    report = {row.label: row for row in rows}
     assert report[None].n_held_out >= 100
     assert report[None].accuracy >= 0.9
     assert len(report) == 6 and all(row.accuracy >= 0.75 for row in report.values())
@@ -30,13 +31,15 @@ def test_sessions_are_classified_well_on_held_out_labels(spark, large_dir):
 
 def test_every_session_with_acceleration_gets_a_training_label(spark, any_dir):
     found = learning.classify_session_activity(spark, any_dir).collect()
-    sessions = {row["session_id"] for row in plain.acceleration(read_rows(any_dir, "sensor_readings"))}
+    samples = plain.acceleration(read_rows(any_dir, "sensor_readings"))
+    sessions = {row["session_id"] for row in samples}
     tags = sorted(read_rows(any_dir, "session_labels"), key=lambda tag: tag["label_id"])
     labels = {tag["session_id"]: tag["activity"] for tag in tags if tag["activity"]}
     assert sorted(row.session_id for row in found) == sorted(sessions)
     for row in found:
-        assert (row.label, row.held_out) == (labels.get(row.session_id), row.session_id[-1] in "0123")
-        assert row.predicted in {other.label for other in found if other.label and not other.held_out}
+        assert row.label == labels.get(row.session_id)
+        assert row.held_out == (row.session_id[-1] in "0123")
+        assert row.predicted in {other.label for other in found if not other.held_out} - {None}
 
 
 def test_held_out_labels_and_repeated_rows_do_not_sway_predictions(spark, data_dir, tmp_path):
@@ -86,7 +89,8 @@ def test_intensity_levels_are_tight_and_ordered(spark, data_dir):
 
 def test_intensity_levels_do_not_depend_on_partitioning(spark, data_dir):
     features = learning.cluster_motion_windows(spark, data_dir).drop("cluster")
-    assert intensity.fit_levels(features.repartition(7)) == intensity.fit_levels(features.coalesce(1))
+    spread_out, in_one = features.repartition(7), features.coalesce(1)
+    assert intensity.fit_levels(spread_out) == intensity.fit_levels(in_one)
 
 
 def test_windows_that_are_all_alike_cannot_be_scored(spark):
@@ -96,11 +100,11 @@ def test_windows_that_are_all_alike_cannot_be_scored(spark):
 
 
 def test_forecasts_cover_exactly_the_later_cases(spark, data_dir):
-    step = timedelta(seconds=10)
+    changelog, step = read_rows(data_dir, "sensor_metrics"), timedelta(seconds=10)
     expected = [
         {"sensor_name": sensor, "series": series, "startdate": time}
         | {"actual": value, "previous": points[time - step]}
-        for (sensor, series), points in plain.chart_points(read_rows(data_dir, "sensor_metrics")).items()
+        for (sensor, series), points in plain.chart_points(changelog).items()
         for time, value in points.items()
         if time >= learning.FORECAST_TEST_FROM and all(time - n * step in points for n in (1, 2, 3))
     ]
@@ -118,7 +122,7 @@ def test_a_forecast_depends_only_on_earlier_points(spark, data_dir, tmp_path):
     original = learning.forecast_sensor_series(spark, data_dir)
     times = sorted(original.toArrow()["startdate"].to_pylist())
     cut = times[len(times) // 2]
-    altered = [row | {"avg_x_value": 500.0} if row["startdate"] >= cut else row for row in changelog]
+    altered = [r | {"avg_x_value": 500.0} if r["startdate"] >= cut else r for r in changelog]
     other = learning.forecast_sensor_series(spark, write_tables(tmp_path, sensor_metrics=altered))
     up_to_cut = [rows.where(F.col("startdate") <= cut).drop("actual") for rows in (other, original)]
     assert_same_rows(*up_to_cut)

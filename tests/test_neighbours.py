@@ -9,7 +9,7 @@ from tests.builders import at
 
 def search(spark, sessions, points):
     rows = [(s, at(10 * n), p) for n, (s, p) in enumerate(zip(sessions, points.tolist()))]
-    profiles = spark.createDataFrame(rows, "session_id string, startdate timestamp, profile array<double>")
+    profiles = spark.createDataFrame(rows, ["session_id", "startdate", "profile"])
     found = neighbours.similar_windows(profiles).orderBy("startdate", "position").collect()
     assert all(row.neighbour_session_id != row.session_id for row in found)
     assert len({(row.startdate, row.neighbour_startdate) for row in found}) == len(found)

@@ -71,7 +71,8 @@ def test_ingest_uploads(spark, any_dir, envelopes):
     for row in published:
         expected = envelopes[row["upload_id"]]
         assert json.dumps(json.loads(row["envelope"])) == json.dumps(expected)
-        assert row["message_id"] == (str(expected["messageId"]) if "messageId" in expected else None)
+        number = expected.get("messageId")
+        assert row["message_id"] == (None if number is None else str(number))
         assert row["session_id"] == expected.get("sessionId")
         assert row["device_id"] == expected.get("deviceId")
         assert row["recording_timestamp"] == expected["timestamp"]
@@ -226,7 +227,8 @@ def test_anomalous_motion_windows(spark, any_dir, readings):
 
 
 def test_similar_motion_windows(spark, any_dir, readings):
-    profiles = {key: plain.profile(values) for key, values in plain.motion_windows(readings).items()}
+    windows = plain.motion_windows(readings)
+    profiles = {key: plain.profile(values) for key, values in windows.items()}
     found = as_dicts(learning.similar_motion_windows(spark, any_dir))
     by_window = plain.grouped(found, lambda row: (row["session_id"], row["startdate"]))
     assert by_window.keys() == profiles.keys()
@@ -253,11 +255,12 @@ def test_series_change_points(spark, any_dir):
         best = next(cut for cut in cuts if costs[cut] <= min(costs.values()) * (1 + 1e-13))
         return segments(points[:best], depth - 1) + segments(points[best:], depth - 1)
 
+    changelog = read_rows(any_dir, "sensor_metrics")
     expected = [
         {"sensor_name": sensor, "series": series, "n_points": len(segment)}
         | {"first_startdate": segment[0][0], "last_startdate": segment[-1][0]}
         | {"mean_value": math.fsum(value for _, value in segment) / len(segment)}
-        for (sensor, series), own in plain.chart_points(read_rows(any_dir, "sensor_metrics")).items()
+        for (sensor, series), own in plain.chart_points(changelog).items()
         for segment in segments(list(own.items()), 6)
     ]
     assert_same_rows(dashboard.series_change_points(spark, any_dir), expected)

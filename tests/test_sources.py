@@ -131,7 +131,8 @@ def test_the_metrics_job_writes_to_a_database_exactly_once(spark, tmp_path, data
 
 def test_a_database_keeps_its_login_out_of_logs(spark):
     # The password is made up for the test.
-    database = MetricsDatabase(spark, "jdbc:x://h?password=made-up", options={"password": "made-up"})
+    login = {"password": "made-up"}
+    database = MetricsDatabase(spark, "jdbc:x://h?password=made-up", options=login)
     assert "made-up" not in f"{database} {database!r}"
 
 

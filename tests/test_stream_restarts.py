@@ -83,7 +83,9 @@ def test_whole_chain(spark, run_job, in_one_pass):
 
 def test_archive(spark, run_job, in_one_pass):
     archive = spark.read.parquet(run_job("topic_records", ingest.start_archive))
-    assert_same_rows(archive.drop(ingest.EVENT_DATE), in_one_pass("archive_flat_readings"))
+    assert archive.select("reading_id").distinct().count() == archive.count()
+    readings = archive.drop("reading_id", ingest.EVENT_DATE)
+    assert_same_rows(readings, in_one_pass("archive_flat_readings"))
     dates = {str(row[0]) for row in archive.select(ingest.EVENT_DATE).distinct().collect()}
     assert dates == {"None", "1969-12-31", "2025-03-04", "2025-03-05", "2025-03-06", "2026-04-10"}
 
@@ -99,7 +101,8 @@ def test_sensor_metrics(spark, run_job, in_one_pass):
 
 def test_sliding_metrics(spark, run_job, in_one_pass):
     def start(records, path, checkpoint):
-        return metrics.start_sensor_metrics(records, BatchLog(spark, path), checkpoint, None, 60, 10)
+        window = {"seconds": 60, "slide_seconds": 10}
+        return metrics.start_sensor_metrics(records, BatchLog(spark, path), checkpoint, **window)
 
     current = newest_revisions(BatchLog(spark, run_job("topic_records", start)).read())
     assert_same_rows(current.drop("batch_id"), in_one_pass("stream_sliding_metrics"))

@@ -15,10 +15,9 @@ from motionlake.jobs import (
     retention,
     rollup,
 )
-from motionlake.operators import metrics
+from motionlake.operators import metrics, series
 from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS
 from motionlake.sources.tables import read_table
-from motionlake.sources.versioned_table import VersionedTable
 from tests.builders import frame, numbered, read_rows, reading, revision, sent, upload
 from tests.compare import assert_same_rows
 
@@ -107,12 +106,13 @@ def test_retention_changes_nothing_the_second_time(spark, odd_dir, path):
 
 
 def test_retention_moves_on_with_the_newest_date(changelog, path):
-    old = [revision(1, seconds, avg_x_value=x) for seconds, x in ((0, 1.0), (10, 2.0), (20, math.nan))]
+    old = [revision(1, 10 * n, avg_x_value=x) for n, x in enumerate([1.0, 2.0, math.nan])]
     table = retention.add_windows(changelog(*old, revision(2, 2 * DAY)), path)
     retention.expire(table)
     assert table.read().count() == 4
     retention.expire(retention.add_windows(changelog(revision(3, 3 * DAY)), path))
-    assert table.read().orderBy("startdate").select("tier", "n_windows", "avg_x_value").collect() == [
+    stored = table.read().orderBy("startdate")
+    assert stored.select("tier", "n_windows", "avg_x_value").collect() == [
         ("hourly", 3, 1.5),
         ("recent", 1, None),
         ("recent", 1, None),
@@ -129,9 +129,19 @@ def test_rebuilding_application_metrics_twice_leaves_the_same_declared_table(spa
 
 def test_every_refresh_reads_the_changelog_anew_and_replaces_the_feed(spark, changelog, path):
     states = iter([changelog(revision(1, 0, "orientation")), changelog(revision(2, 10, "gravity"))])
-    feed = VersionedTable(spark, path)
-    dashboard.keep_refreshing(lambda: next(states), feed, seconds=0.1, times=2)
-    assert sorted(row.series for row in feed.read().collect()) == ["X", "Y", "Z"]
+    feed = dashboard.Feed(spark, path)
+    feed.follow(lambda: next(states), seconds=0.1, times=2)
+    assert sorted(row.series for row in feed.table.read().collect()) == ["X", "Y", "Z"]
+
+
+@pytest.mark.parametrize("distinct_windows", [False, True])
+def test_later_refreshes_miss_nothing_by_skipping_history(spark, odd_dir, path, distinct_windows):
+    stored = read_table(spark, odd_dir, "sensor_metrics")
+    feed = dashboard.Feed(spark, path, distinct_windows)
+    for newest_batch in (0, 20, 49):
+        so_far = stored.where(F.col("batch_id") <= newest_batch)
+        feed.refresh(so_far)
+        assert_same_rows(feed.table.read(), series.feed(so_far, distinct_windows))
 
 
 def test_landed_files_hold_their_text_exactly(spark, odd_dir, tmp_path):
@@ -146,7 +156,8 @@ def test_loading_again_adds_only_new_files(spark, tmp_path, path):
 
     def loaded(table, column):
         exports.load_folder(spark, str(folder), path)
-        return sorted(exports.read_loaded(spark, path, table).select("source_file", column).collect())
+        rows = exports.read_loaded(spark, path, table)
+        return sorted(rows.select("source_file", column).collect())
 
     x = F.col("payload")[0]["values"]["x"]
     odd_name = "a+ü 50%.jsonl"
