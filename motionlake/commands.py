@@ -11,6 +11,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.common.workspace import materialize
 from motionlake.jobs import application_metrics as application_metrics_job
 from motionlake.jobs import exports, metrics_table, retention
 from motionlake.jobs import rollup as rollup_job
@@ -25,7 +26,6 @@ from motionlake.sources.database import MetricsDatabase
 from motionlake.sources.tables import read_path, stream_path
 from motionlake.sources.topics import open_topic
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.sources.workspace import materialize
 from motionlake.streaming import alerts, fleet, messages
 from motionlake.streaming import ingest as ingest_jobs
 from motionlake.streaming import metrics as metric_jobs

@@ -28,9 +28,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this location, and their bytes."""
+        content = self._fs.getContentSummary(self._path)
+        return content.getFileCount(), content.getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""

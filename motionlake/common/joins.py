@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize
 from motionlake.functions.columns import all_of
-from motionlake.sources.workspace import materialize
 
 # Summaries are a few short columns per key, so this many of them fit any executor.
 MAX_BROADCAST_ROWS = 250_000
@@ -25,6 +25,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcasting if a count shows that it is small."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 class Summary:
     """One row per key, computed once and counted, to be put beside the many rows of that key."""
 

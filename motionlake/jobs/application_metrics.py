@@ -5,9 +5,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from motionlake.common.files import Location
 from motionlake.operators.requests import application_metrics
 from motionlake.schemas import TABLES
-from motionlake.sources.files import Location
 
 
 def rebuild(requests: DataFrame, folder: str, table: str = "application_metrics") -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from motionlake.common.files import Location, publishing
+from motionlake.common.frames import cached, compute_once
+from motionlake.common.joins import Summary
 from motionlake.functions import json_tokens as J
-from motionlake.operators.frames import cached, compute_once
-from motionlake.operators.joins import Summary
 from motionlake.operators.readings import has
 from motionlake.operators.uploads import raw_message_type, typed_message_columns
-from motionlake.sources.files import Location, publishing
 
 LINES_SUFFIX = ".jsonl"
 COUNTS = ("n_messages", "n_corrupt", "n_readings", "n_timed")

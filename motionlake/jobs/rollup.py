@@ -7,14 +7,14 @@ that it touches and earlier loads are never read again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.files import Location
+from motionlake.common.frames import gathered_by, to_long_form
+from motionlake.common.workspace import new_folder
 from motionlake.functions.clock import SECONDS_PER, event_period, floor_time, utc_date
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.frames import gathered_by, to_long_form
 from motionlake.operators.readings import each_reading_once, has
 from motionlake.schemas import CHANNELS
-from motionlake.sources.files import Location
 from motionlake.sources.versioned_table import Increment, VersionedTable
-from motionlake.sources.workspace import new_folder
 
 GRAINS = ("minute", "hour", "day")
 PERIOD_KEY = ("grain", "period_start", "sensor_name", "channel")

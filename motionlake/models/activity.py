@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import Summary
 from motionlake.functions.clock import SECONDS_PER, event_period, floor_time
 from motionlake.functions.columns import add_up, is_finite
 from motionlake.functions.geometry import dot, symmetric_matrix, vector
-from motionlake.operators.joins import Summary
 from motionlake.operators.motion import MIN_WINDOW_SAMPLES, MOTION_WINDOW
 from motionlake.operators.readings import has, is_sensor, magnitude, sensor_samples
 from motionlake.schemas import ACCELEROMETER, AXES, WINDOW_SECONDS

@@ -11,12 +11,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.operators.frames import to_long_form
-from motionlake.operators.joins import Summary, split_by_size
+from motionlake.common.frames import to_long_form
+from motionlake.common.joins import Summary, split_by_size
+from motionlake.common.workspace import materialize
 from motionlake.operators.ranks import float_bin
 from motionlake.operators.readings import device_readings_within
 from motionlake.schemas import AXIS_CHANNELS, GYROSCOPE
-from motionlake.sources.workspace import materialize
 
 KEYS = ("device_id", "axis")
 # A phone turning slower than this about every axis, in rad/s, counts as at rest.

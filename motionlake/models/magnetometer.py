@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import Summary
 from motionlake.functions.columns import add_up, all_of
 from motionlake.functions.geometry import (
     Vector,
@@ -15,7 +16,6 @@ from motionlake.functions.geometry import (
     symmetric_matrix,
     vector,
 )
-from motionlake.operators.joins import Summary
 from motionlake.operators.readings import device_readings_within, has, id_range, is_sensor
 from motionlake.schemas import AXES, AXIS_CHANNELS, MAGNETOMETER
 

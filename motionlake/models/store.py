@@ -6,7 +6,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
-from motionlake.sources.files import Location
+from motionlake.common.files import Location
 
 Model = TypeVar("Model")
 

@@ -14,9 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import SECOND
 from motionlake.functions.columns import floor_div
-from motionlake.sources.workspace import materialize
 
 TIME_BLOCK = 240 * SECOND
 

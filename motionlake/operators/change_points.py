@@ -8,10 +8,10 @@ points, after which one aggregation per level finds the best cut of every segmen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import SECONDS_PER, floor_time
 from motionlake.operators.blocks import accumulate
 from motionlake.operators.series import SERIES_KEY
-from motionlake.sources.workspace import materialize
 
 # Places are counted from an origin, which at first is the start of the series.
 STRETCH = (*SERIES_KEY, "origin")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType, MapType, StringType, StructType
 
+from motionlake.common.frames import compute_once
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import SECONDS_PER, event_time, floor_time
-from motionlake.operators.frames import compute_once
 from motionlake.schemas import CHANNELS
 
 # A message's identifiers: field on the wire -> column.

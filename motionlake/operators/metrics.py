@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import join_null_safe
 from motionlake.functions.clock import MICROS_PER_SECOND, SECONDS_PER, utc_date
 from motionlake.functions.columns import floor_div
 from motionlake.operators.blocks import consecutive_pairs
 from motionlake.operators.envelopes import with_event_time
-from motionlake.operators.joins import join_null_safe
 from motionlake.operators.readings import each_reading_once, has
 from motionlake.schemas import CHANNELS, MEANS, WINDOW_COLUMNS, WINDOW_KEY, WINDOW_SECONDS
 

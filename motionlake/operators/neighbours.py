@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize
 from motionlake.operators.motion import MOTION_WINDOW
-from motionlake.sources.workspace import materialize
 
 WINDOWS_PER_CELL = 1_024
 MIN_WINDOWS_PER_CELL = 128

@@ -10,9 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import Summary, split_by_size
 from motionlake.functions.columns import any_of, ceil_div, floor_div
 from motionlake.operators.blocks import so_far
-from motionlake.operators.joins import Summary, split_by_size
 
 # From the number of values in a group to a rank in it, counted from 1 in ascending order.
 Rank = Callable[[Column], Column]

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import SECONDS_PER, add_seconds, floor_time
 from motionlake.operators.ranks import integer_bin, percentile, values_at_ranks
 from motionlake.operators.runs import Runs, as_spans
 from motionlake.schemas import WINDOW_SECONDS
-from motionlake.sources.workspace import materialize
 
 COUNTED_METHODS = ("GET", "POST", "PUT", "DELETE")
 FIRST_ERROR_STATUS = 400

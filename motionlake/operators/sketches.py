@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.frames import to_long_form
 from motionlake.functions.clock import SECONDS_PER, event_period, floor_time
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.frames import to_long_form
 from motionlake.operators.readings import has
 from motionlake.schemas import CHANNELS
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.frames import to_long_form
+from motionlake.common.joins import join_null_safe, split_by_size
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import event_period
 from motionlake.functions.columns import all_of, finite_or_null, floor_div, is_finite
 from motionlake.functions.geometry import leading_eigenpair, length, symmetric_matrix, vector
-from motionlake.operators.frames import to_long_form
-from motionlake.operators.joins import join_null_safe, split_by_size
 from motionlake.operators.ranks import float_bin, percentile, pick, ranks_by_histogram
 from motionlake.operators.readings import each_reading_once, has, id_range, is_pose, is_sensor
 from motionlake.schemas import (
@@ -21,7 +22,6 @@ from motionlake.schemas import (
     WINDOW_KEY,
     WINDOW_SECONDS,
 )
-from motionlake.sources.workspace import materialize
 
 MIDDLES = {"lower_middle": percentile(50), "upper_middle": lambda n: floor_div(n, 2) + 1}
 # Angles that cancel out to a shorter resultant than this have no mean direction.

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.frames import compute_once
+from motionlake.common.joins import Summary
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import MICROS_PER_SECOND, SECOND, event_micros, parse_arrival
 from motionlake.functions.columns import floor_div
 from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_pairs, time_block
-from motionlake.operators.frames import compute_once
-from motionlake.operators.joins import Summary
 from motionlake.operators.ranks import integer_bin, percentile, values_at_ranks
 from motionlake.operators.readings import count_readings, each_reading_once, has
-from motionlake.sources.workspace import materialize
 
 ARRIVAL_BLOCK_MICROS = 600 * MICROS_PER_SECOND
 # Stands in for an interval of more than 292 years, which 64 bits cannot hold.

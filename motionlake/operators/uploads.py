@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from motionlake.common.frames import compute_once
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import format_arrival
 from motionlake.functions.columns import ColumnOrName, as_column, bind
 from motionlake.operators.envelopes import IDENTIFIERS, identifier_columns
-from motionlake.operators.frames import compute_once
 
 ACCEPTED = "accepted"
 # The HTTP status with which the gateway answers each verdict.

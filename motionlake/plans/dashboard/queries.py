@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.common.workspace import new_folder
 from motionlake.jobs.dashboard import Feed
 from motionlake.operators import metrics, series
 from motionlake.operators.change_points import steady_segments
 from motionlake.operators.readings import is_sensor
 from motionlake.schemas import ACCELEROMETER, ORIENTATION, THREE_AXIS_SENSORS
 from motionlake.sources.tables import read_table
-from motionlake.sources.workspace import new_folder
 
 
 def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

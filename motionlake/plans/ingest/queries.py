@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize, new_folder
 from motionlake.jobs import exports
 from motionlake.operators import envelopes, uploads
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.topics import FolderTopic
-from motionlake.sources.workspace import materialize, new_folder
 from motionlake.streaming import ingest
 from motionlake.streaming.runner import wait_for
 

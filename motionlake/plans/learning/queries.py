@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize, new_folder
 from motionlake.models import activity, anomaly, forecast, gyroscope, intensity, magnetometer
 from motionlake.models.store import save_model
 from motionlake.operators import motifs, neighbours, series
@@ -13,7 +14,6 @@ from motionlake.operators.motion import MOTION_WINDOW, magnitude_profiles
 from motionlake.operators.readings import acceleration_samples
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_readings, read_table, stream_table
-from motionlake.sources.workspace import materialize, new_folder
 from motionlake.streaming.activity import start_activity_scoring
 from motionlake.streaming.runner import wait_for
 

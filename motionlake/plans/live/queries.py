@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import new_folder
 from motionlake.operators.metrics import newest_revisions
 from motionlake.schemas import CHANNEL_WINDOW_KEY, MEANS, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.sources.workspace import new_folder
 from motionlake.streaming import messages, metrics
 from motionlake.streaming.chain import run_chain
 from motionlake.streaming.daily import run_day_by_day

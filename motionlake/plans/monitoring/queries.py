@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.common.workspace import new_folder
 from motionlake.operators.sketches import heavy_devices
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.sources.workspace import new_folder
 from motionlake.streaming import alerts, fleet
 from motionlake.streaming.runner import wait_for
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.common.workspace import new_folder
 from motionlake.jobs import application_metrics
 from motionlake.operators import requests
 from motionlake.sources.tables import read_table
-from motionlake.sources.workspace import new_folder
 
 
 def rebuild_application_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

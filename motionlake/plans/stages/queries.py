@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import new_folder
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import format_arrival
 from motionlake.jobs import exports
@@ -13,7 +14,6 @@ from motionlake.schemas import ANGLES, AXES, CHANNELS, QUATERNION, WINDOW_COLUMN
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, table_path
 from motionlake.sources.topics import open_topic, to_kafka
-from motionlake.sources.workspace import new_folder
 from motionlake.streaming.runner import start_batches, wait_for
 
 READING_KEY = ("record_offset", "position")

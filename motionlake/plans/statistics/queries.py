@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.common.workspace import materialize
 from motionlake.operators import sketches, statistics
 from motionlake.operators.readings import acceleration_samples
 from motionlake.sources.tables import read_readings
-from motionlake.sources.workspace import materialize
 
 
 def window_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import new_folder
 from motionlake.jobs import metrics_table, retention, rollup
 from motionlake.operators.metrics import METRIC_DATE, archive_means
 from motionlake.schemas import MEANS, WINDOW_COLUMNS
 from motionlake.sources.database import MetricsDatabase, in_memory_url
 from motionlake.sources.tables import read_table
-from motionlake.sources.workspace import new_folder
 
 SECOND_LOAD_FROM = datetime(2025, 3, 6, tzinfo=UTC)
 

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet tables, topics, databases and scratch folders."""
+"""Where rows come from and go to: Parquet tables, topics and databases."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.operators.frames import no_rows
-from motionlake.sources.files import Location, publishing
+from motionlake.common.files import Location, publishing
+from motionlake.common.frames import no_rows
 
 
 class BatchLog:

@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.common.frames import cached, no_rows
+from motionlake.common.joins import join_null_safe
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.frames import cached, no_rows
-from motionlake.operators.joins import join_null_safe
 from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS, WINDOW_KEY
 
 REVISION_KEY = ("batch_id", *WINDOW_KEY)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.common.files import Location
 from motionlake.schemas import TABLES
-from motionlake.sources.files import Location
 
 # Tables of JSON text cost far more to parse than to scan, and compress so well that a modest one
-# is a single split. Below this size per core they are dealt out to all cores first.
+# is a single split. A few files below this size per core are dealt out to all cores first.
 JSON_TABLES = ("device_uploads", "upload_files", "topic_records")
 SPREAD_BELOW_BYTES_PER_CORE = 64 * 1024 * 1024
 
@@ -54,8 +54,9 @@ def stream_path(
 
 
 def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if table in JSON_TABLES and Location(spark, path).size() < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    if table not in JSON_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = Location(rows.sparkSession, path).usage()
+    leaves_cores_idle = 0 < n_files < cores and n_bytes < cores * SPREAD_BELOW_BYTES_PER_CORE
+    return rows.repartition(cores, rows.columns[0]) if leaves_cores_idle else rows

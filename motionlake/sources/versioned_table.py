@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionlake.operators.frames import cached, gathered_by, no_rows
-from motionlake.operators.joins import join_null_safe
-from motionlake.sources.files import Location, OwnFolder, publishing
+from motionlake.common.files import Location, OwnFolder, publishing
+from motionlake.common.frames import cached, gathered_by, no_rows
+from motionlake.common.joins import join_null_safe
 
 # How many versions stay readable for queries that are still running.
 KEPT_VERSIONS = 20

@@ -4,15 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.common.frames import cached, to_long_form
+from motionlake.common.joins import broadcast_if_small
 from motionlake.functions.clock import MILLISECOND, SECOND, SECONDS_PER
 from motionlake.functions.columns import floor_div, is_finite
-from motionlake.operators.frames import cached, to_long_form
-from motionlake.operators.readings import (
-    IMPACT_MAGNITUDE,
-    has,
-    is_sensor,
-    magnitude,
-)
+from motionlake.operators.readings import IMPACT_MAGNITUDE, has, is_sensor, magnitude
 from motionlake.schemas import ACCELEROMETER, AXES, CHANNELS, GYROSCOPE
 from motionlake.sources.batch_log import BatchLog
 from motionlake.streaming.runner import start_batches
@@ -32,7 +28,7 @@ def range_violations(readings: DataFrame, channels: DataFrame) -> DataFrame:
     )
     return (
         to_long_form(readings, ["reading_id", *described], "channel", CHANNELS)
-        .join(channels, ["sensor_name", "channel"])
+        .join(broadcast_if_small(channels), ["sensor_name", "channel"])
         .withColumns({"value": value, "violation": violation})
         .where(has("violation"))
         .select("reading_id", "channel", *described, "value", "violation")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.common.frames import cached
 from motionlake.functions.clock import utc_date
 from motionlake.operators import uploads as upload_ops
 from motionlake.operators.envelopes import flat_readings
-from motionlake.operators.frames import cached
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.topics import Topic
 from motionlake.streaming.runner import start_batches, start_files

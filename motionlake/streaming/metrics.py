@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.common.frames import to_long_form
 from motionlake.functions.clock import add_seconds, event_period, utc_date
 from motionlake.operators.envelopes import flat_readings
-from motionlake.operators.frames import to_long_form
 from motionlake.operators.metrics import (
     METRIC_DATE,
     compare_replay,

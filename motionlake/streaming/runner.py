@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from motionlake.sources.files import Location
+from motionlake.common.files import Location
 
 POLL_SECONDS = 1
 

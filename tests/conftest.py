@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+# The tests run many tiny queries, so their time goes to starting up rather than to rows.
+QUICK_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from motionlake.operators import joins
+from motionlake.common import joins
 from motionlake.plans.catalogue import all_queries
 from tests.compare import assert_same_rows
 

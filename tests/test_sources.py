@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from motionlake.sources import versioned_table, workspace
+from motionlake.common import workspace
+from motionlake.sources import versioned_table
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.database import MetricsDatabase, in_memory_url
 from motionlake.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
