@@ -10,6 +10,7 @@ from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motionlake.common.workspace import materialize
 from motionlake.jobs import application_metrics as application_metrics_job
@@ -26,7 +27,7 @@ from motionlake.sources.database import MetricsDatabase
 from motionlake.sources.tables import read_path, stream_path
 from motionlake.sources.topics import open_topic
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import alerts, fleet, messages
+from motionlake.streaming import alerts, fleet, impacts, messages
 from motionlake.streaming import ingest as ingest_jobs
 from motionlake.streaming import metrics as metric_jobs
 from motionlake.streaming.activity import start_activity_scoring
@@ -132,7 +133,7 @@ LOG_JOBS = {
 READING_JOBS = {
     "bursts": fleet.start_bursts,
     "heavy-devices": fleet.start_heavy_devices,
-    "impacts": alerts.start_impact_rotations,
+    "impacts": impacts.start_impact_rotations,
     "latest-state": fleet.start_latest_state,
     "silences": fleet.start_silences,
 }
@@ -225,9 +226,12 @@ def merge(spark: SparkSession, *, readings: str, table: str, changelog: str | No
     metrics_table.merge_windows(archive_means(_readings(spark, readings)), table)
 
 
-def rollup(spark: SparkSession, *, readings: str, table: str) -> None:
-    """Add the arrival dates that are not yet in the table of minute, hour and day statistics."""
-    rollup_job.load_by_arrival_date(_readings(spark, readings), table)
+def rollup(spark: SparkSession, *, readings: str, table: str, increment: str | None = None) -> None:
+    """Add each new arrival date, or one named increment, to the minute, hour and day statistics."""
+    if increment:
+        rollup_job.load(_readings(spark, readings), table, F.lit(increment))
+    else:
+        rollup_job.load_by_arrival_date(_readings(spark, readings), table)
 
 
 def expire(

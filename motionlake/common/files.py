@@ -40,6 +40,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def partition_values(self, column: str) -> list[str]:
+        """The values in the names of this folder's ``column=value`` subfolders."""
+        return [name.partition("=")[2] for name in self.names(f"{column}=")]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -37,6 +37,7 @@ class Summary:
         self.keys = list(keys)
         self.rows = materialize(rows, "summary")
         self.size = self.rows.count()
+        self.is_small = self.size <= MAX_BROADCAST_ROWS
 
     def join_to(self, rows: DataFrame, part: Column, how: str = "inner") -> DataFrame:
         """Join ``rows`` with the summary without gathering any key in one task.
@@ -45,7 +46,7 @@ class Summary:
         ``part``, which splits a key's rows, for example by time. A summary row is copied only to
         the salts that occur, so a small key costs one copy and a hot one spreads widely.
         """
-        if self.size <= MAX_BROADCAST_ROWS:
+        if self.is_small:
             return join_null_safe(rows, F.broadcast(self.rows), self.keys, how)
         salted = rows.withColumn("salt", F.pmod(F.xxhash64(part), F.lit(MAX_SALTS)))
         copies = join_null_safe(salted.select(*self.keys, "salt").distinct(), self.rows, self.keys)

@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder that the session names in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_one_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

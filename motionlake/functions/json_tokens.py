@@ -10,12 +10,22 @@ gives its JSON kind::
     JSON     "8"     8      true     {"a": 1}     [1]     NaN
     token    ' 8'    '8'    'true'   '{" a":1}'   '[1]'   '"NaN"'
 
-A member that is absent or null is a null token.
+A member that is absent or null is a null token. To prove that a text is one complete value, it is
+parsed as the first element of an array whose second is an untagged end mark, which no tagged text
+can contain.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from motionlake.functions.columns import bind
 
@@ -44,30 +54,38 @@ def is_blank(text: Column) -> Column:
 
 
 def document(text: Column) -> Column:
-    """The token of a text that is exactly one complete JSON value, else null.
+    """The token of a text that is exactly one complete JSON value, else null."""
+    return bind(_tag(text), lambda t: F.when(is_object(t), _whole_object(t)).otherwise(_whole(t)))
 
-    The text is parsed as the first element of an array whose second element is an untagged end
-    mark, which no tagged text can contain. Objects, the usual case, are only skimmed.
+
+def parse_object(text: Column, schema: StructType) -> Column:
+    """Read a text that is one complete JSON object with an ``object_type``; else null.
+
+    A wrongly typed member does no harm, but takes a second pass to tell from broken JSON.
     """
 
-    def followed_by(tagged: Column, end_mark: str, schema: str) -> Column:
-        return parse(F.concat(F.lit("["), tagged, F.lit(f",{end_mark}]")), schema)
+    def read(tagged: Column) -> Column:
+        return F.coalesce(parse_flawless(tagged, schema), parse(_whole_object(tagged), schema))
 
-    def whole_object(tagged: Column) -> Column:
-        marks = followed_by(tagged, '{"end":true}', "array<struct<end:boolean>>")["end"]
-        return F.when(marks == F.array(F.lit(None), F.lit(True)), tagged)
+    return bind(_tag(text), lambda tagged: F.when(is_object(tagged), read(tagged)))
 
-    def whole_value(tagged: Column) -> Column:
-        return bind(
-            followed_by(tagged, '"end"', "array<string>"),
-            lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(pair[0], F.lit("null"))),
-        )
 
-    trimmed = F.when(is_object(text), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
-    return bind(
-        _swap(_hide_escaped_quotes(trimmed), '"', '"' + _TAG),
-        lambda t: F.when(is_object(t), whole_object(t)).otherwise(whole_value(t)),
-    )
+def parse_flawless(text: Column, schema: StructType) -> Column:
+    """Read, in one pass, an object that is complete, fits the schema and has no NaN; else null.
+
+    The text need not be tagged: its end mark is its own hash, which it cannot contain either.
+    """
+    marked = StructType([*schema.fields, StructField("end", LongType())])
+    outcome = StructType().add("pair", ArrayType(marked)).add("error", StringType())
+    options = _STRICT | {"columnNameOfCorruptRecord": "error", "allowNonNumericNumbers": "false"}
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"end":'), mark, F.lit("}]}"))
+
+    def first_if_flawless(found: Column) -> Column:
+        is_flawless = found["error"].isNull() & (F.get(found["pair"], 1)["end"] == mark)
+        return F.when(is_flawless, found["pair"][0].dropFields("end"))
+
+    return bind(F.from_json(wrapped, outcome, options), first_if_flawless)
 
 
 def parse(token: Column, schema: ArrayType | MapType | StructType | str) -> Column:
@@ -166,6 +184,25 @@ def render(token: Column) -> Column:
     return _swap(text, '"' + _TAG, '"')
 
 
+def _tag(text: Column) -> Column:
+    trimmed = F.when(is_object(text), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
+    return _swap(_hide_escaped_quotes(trimmed), '"', '"' + _TAG)
+
+
+def _whole_object(tagged: Column) -> Column:
+    """The tagged text itself if it is one complete object, whose members are only skimmed."""
+    pair = F.concat(F.lit("["), tagged, F.lit(',{"end":true}]'))
+    return F.when(F.get(parse(pair, "array<struct<end:boolean>>"), 1)["end"], tagged)
+
+
+def _whole(tagged: Column) -> Column:
+    """The token of a tagged text that is one complete value of any kind."""
+    return bind(
+        parse(F.concat(F.lit("["), tagged, F.lit(',"end"]')), "array<string>"),
+        lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(pair[0], F.lit("null"))),
+    )
+
+
 def _literal(token: Column) -> Column:
     """A token as it is written inside a tagged document."""
     escaped = F.btrim(F.to_json(F.array(token)), F.lit("[]"))

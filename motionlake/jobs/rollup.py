@@ -4,6 +4,8 @@ The table holds counts, sums and extremes rather than means, so a load is merged
 that it touches and earlier loads are never read again.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,69 +21,42 @@ from motionlake.sources.versioned_table import Increment, VersionedTable
 GRAINS = ("minute", "hour", "day")
 PERIOD_KEY = ("grain", "period_start", "sensor_name", "channel")
 PERIOD_DATE = "period_date"
+# What is stored of a period, and how two parts of the same period combine.
+TOTALS = {"n_values": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max}
 
 
 def load_by_arrival_date(readings: DataFrame, path: str) -> VersionedTable:
-    """Merge each arrival date of the readings into the rollup, skipping those already applied.
+    """Merge each arrival date of the readings into the rollup, skipping those already in it.
 
     A date is applied once, so it must be complete. Rows without a readable date form the increment
-    'undated'. A single pass over the readings sums up all new increments by the minute.
+    'undated'.
     """
-    spark = readings.sparkSession
-    table = VersionedTable(spark, path, PERIOD_DATE)
     arrival_date = F.substring_index("recording_timestamp", "T", 1).try_cast("date")
-    increment = F.coalesce(arrival_date.cast("string"), F.lit("undated"))
-    minutes = minute_totals(readings.where(~increment.isin(list(table.applied()))), increment)
-    staged = Location(spark, new_folder(spark, "increments"))
-    gathered_by(minutes, "increment").write.parquet(staged.uri, partitionBy="increment")
-    reader = spark.read.schema(minutes.drop("increment").schema)
-    for name in staged.names("increment="):
-        apply_increment(table, reader.parquet((staged / name).uri), name.removeprefix("increment="))
-    if not table.exists():
-        table.replace(_in_all_grains(minutes).limit(0))
-    return table
-
-
-def minute_totals(readings: DataFrame, increment: Column) -> DataFrame:
-    """Count, sum and extremes of finite values per ``increment``, minute, sensor and channel."""
-
-    def totals(column: str) -> Column:
-        value = finite_or_null(column)
-        return F.struct(
-            F.count(value).alias("n_values"),
-            F.sum(value).alias("total"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        ).alias(column)
-
-    keys = ("increment", "minute", "sensor_name")
-    minutes = (
-        readings.where(has("sensor_time"))
-        .withColumns({"increment": increment, "minute": event_period(SECONDS_PER["minute"])})
-        .transform(each_reading_once, *keys, *CHANNELS.values())
-        .groupBy(*keys)
-        .agg(*map(totals, CHANNELS.values()))
-    )
-    channels = to_long_form(minutes, keys, "channel", CHANNELS).select(*keys, "channel", "value.*")
-    return channels.where(F.col("n_values") > 0)
+    return load(readings, path, F.coalesce(arrival_date.cast("string"), F.lit("undated")))
 
 
-def apply_increment(table: VersionedTable, minutes: DataFrame, name: str) -> None:
-    """Add ``minute_totals`` to the rollup, unless an increment of this name is already in it."""
+def load(readings: DataFrame, path: str, increment: Column) -> VersionedTable:
+    """Merge readings into the rollup, one ``increment`` at a time and each at most once.
 
-    def add(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(added)
-            .groupBy(*PERIOD_KEY, PERIOD_DATE)
-            .agg(
-                F.sum("n_values").alias("n_values"),
-                F.sum("total").alias("total"),
-                F.min("min_value").alias("min_value"),
-                F.max("max_value").alias("max_value"),
-            )
-        )
+    One pass over the readings sums up all new increments. Each is then published in a step of its
+    own, together with its name.
+    """
+    spark = readings.sparkSession
+    table = VersionedTable(spark, path, PERIOD_DATE)
+    fresh = readings.withColumn("increment", increment)
+    totals = _period_totals(fresh.where(~F.col("increment").isin(list(table.applied()))))
+    staged = Location(spark, new_folder(spark, "increments"))
+    gathered_by(totals, "increment").write.partitionBy("increment", PERIOD_DATE).parquet(staged.uri)
 
-    table.merge(_in_all_grains(minutes), add, Increment(name))
+    layout = totals.drop("increment").limit(0)
+    if not table.exists():
+        table.replace(layout)
+    for name in staged.partition_values("increment"):
+        folder = staged / f"increment={name}"
+        dates = folder.partition_values(PERIOD_DATE)
+        parts = table.read(dates).unionByName(spark.read.schema(layout.schema).parquet(folder.uri))
+        table.replace(_combined(parts), dates, Increment(unquote(name)))
+    return table
 
 
 def read_rollup(table: VersionedTable) -> DataFrame:
@@ -90,11 +65,30 @@ def read_rollup(table: VersionedTable) -> DataFrame:
     return table.read().select(*PERIOD_KEY, "n_values", mean, "min_value", "max_value")
 
 
-def _in_all_grains(minutes: DataFrame) -> DataFrame:
+def _combined(parts: DataFrame) -> DataFrame:
+    totals = [combine(name).alias(name) for name, combine in TOTALS.items()]
+    return parts.groupBy(*PERIOD_KEY, PERIOD_DATE).agg(*totals)
+
+
+def _period_totals(readings: DataFrame) -> DataFrame:
+    """The totals of each increment's finite values by the minute, once for every grain."""
+
+    def totals_of(column: str) -> Column:
+        value = finite_or_null(column)
+        totals = [F.count(value), F.sum(value), F.min(value), F.max(value)]
+        return F.struct(*[total.alias(name) for total, name in zip(totals, TOTALS)]).alias(column)
+
+    keys = ("increment", "minute", "sensor_name")
     starts = F.array(*[floor_time("minute", SECONDS_PER[grain]) for grain in GRAINS])
     periods = F.explode(F.map_from_arrays(F.lit(list(GRAINS)), starts))
-    return minutes.select(
-        periods.alias("grain", "period_start"),
-        *("sensor_name", "channel", "n_values", "total", "min_value", "max_value"),
-        utc_date("minute").alias(PERIOD_DATE),
+    return (
+        readings.where(has("sensor_time"))
+        .withColumn("minute", event_period(SECONDS_PER["minute"]))
+        .transform(each_reading_once, *keys, *CHANNELS.values())
+        .groupBy(*keys)
+        .agg(*map(totals_of, CHANNELS.values()))
+        .transform(to_long_form, keys, "channel", CHANNELS)
+        .where(F.col("value.n_values") > 0)
+        .select("*", periods.alias("grain", "period_start"))
+        .select("increment", *PERIOD_KEY, "value.*", utc_date("minute").alias(PERIOD_DATE))
     )

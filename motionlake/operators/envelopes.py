@@ -4,29 +4,25 @@ The steps are decode, parse, explode, project and flatten. None of them shuffles
 input, so the same functions serve batches and streams.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from motionlake.common.frames import compute_once
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import SECONDS_PER, event_time, floor_time
-from motionlake.schemas import CHANNELS
+from motionlake.functions.json_schema import from_json_strictly
+from motionlake.schemas import CHANNELS, IDENTIFIERS
 
-# A message's identifiers: field on the wire -> column.
-IDENTIFIERS = {"messageId": "message_id", "sessionId": "session_id", "deviceId": "device_id"}
-HEADER = (*IDENTIFIERS.values(), "recording_timestamp")
+# The envelope's fields besides its readings, all read as text: field on the wire -> column.
+HEADER_FIELDS = IDENTIFIERS | {"timestamp": "recording_timestamp"}
+HEADER = tuple(HEADER_FIELDS.values())
 
-READING = J.object_type(
-    name=J.TOKEN, time=LongType(), values=MapType(StringType(), FloatType()), accuracy=FloatType()
-)
+READING = "name STRING, time BIGINT, values MAP<STRING, FLOAT>, accuracy FLOAT"
 # Readings that are only counted need not have their numbers parsed.
-COUNTED_READING = J.object_type(name=J.TOKEN)
-
-
-def identifier_columns(message: Column) -> list[Column]:
-    """The identifiers of a parsed message as text, so that 8 and "8" are alike."""
-    return [J.as_text(message[J.key(field)]).alias(name) for field, name in IDENTIFIERS.items()]
+COUNTED_READING = "name STRING"
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -35,32 +31,22 @@ def decode(records: DataFrame) -> DataFrame:
     return records.withColumn("record_text", text).drop("record_value")
 
 
-def parse(records: DataFrame, reading: StructType = READING) -> DataFrame:
+def parse(records: DataFrame, reading: str = READING) -> DataFrame:
     """One row per record with the envelope's header, ``sensors`` and ``n_readings``.
 
-    ``readable`` says whether the record is one complete JSON object, and ``document`` is then its
-    token. ``sensors`` is null unless the object has an array of objects there.
+    ``readable`` says whether ``record_text`` is one complete JSON object. ``sensors`` is null
+    unless that object has an array of objects there.
     """
-    document, envelope = F.col("document"), F.col("envelope")
-    header = dict.fromkeys([*IDENTIFIERS, "timestamp"], J.TOKEN)
-    schema = J.object_type(**header, sensors=ArrayType(reading))
-    readable = J.is_object(document).eqNullSafe(True)
-    sensors = J.only_objects(envelope[J.key("sensors")])
-    return (
-        decode(records)
-        .transform(compute_once, document=J.document(F.col("record_text")))
-        .transform(compute_once, envelope=F.when(readable, J.parse(document, schema)))
-        .select(
-            "record_offset",
-            "appended_at",
-            readable.alias("readable"),
-            *identifier_columns(envelope),
-            J.as_text(envelope[J.key("timestamp")]).alias("recording_timestamp"),
-            F.array_size(sensors).alias("n_readings"),
-            sensors.alias("sensors"),
-            F.when(readable, document).alias("document"),
-            "record_text",
-        )
+    envelope = F.col("envelope")
+    sensors = J.only_objects(envelope["sensors"])
+    return compute_once(decode(records), envelope=_envelope(reading)).select(
+        "record_offset",
+        "appended_at",
+        envelope.isNotNull().alias("readable"),
+        *[envelope[field].alias(column) for field, column in HEADER_FIELDS.items()],
+        F.array_size(sensors).alias("n_readings"),
+        sensors.alias("sensors"),
+        "record_text",
     )
 
 
@@ -79,10 +65,10 @@ def project_readings(exploded: DataFrame) -> DataFrame:
     """Lift the fields of each ``reading`` into columns."""
     reading = F.col("reading")
     fields = {
-        "sensor_name": J.as_text(reading[J.key("name")]),
-        "sensor_time": reading[J.key("time")],
-        "sensor_values": reading[J.key("values")],
-        "sensor_accuracy": reading[J.key("accuracy")],
+        "sensor_name": reading["name"],
+        "sensor_time": reading["time"],
+        "sensor_values": reading["values"],
+        "sensor_accuracy": reading["accuracy"],
     }
     return exploded.withColumns(fields).drop("reading")
 
@@ -93,7 +79,7 @@ def flatten_channels(readings: DataFrame) -> DataFrame:
     Other channels are dropped. One entry that is neither a number nor null makes all ten null.
     """
     values = F.col("sensor_values")
-    channels = [values[J.key(channel)].alias(column) for channel, column in CHANNELS.items()]
+    channels = [values[channel].alias(column) for channel, column in CHANNELS.items()]
     at = readings.columns.index("sensor_values")
     return readings.select(*readings.columns[:at], *channels, *readings.columns[at + 1 :])
 
@@ -116,7 +102,7 @@ def flat_readings(records: DataFrame) -> DataFrame:
 
 def loss_audit(records: DataFrame) -> DataFrame:
     """Per hour of ``appended_at``, the records and readings that reach no mean, by cause."""
-    payload = J.parse(F.col("document"), J.object_type(payload=J.TOKEN))[J.key("payload")]
+    payload = J.parse_object(F.col("record_text"), J.object_type(payload=J.TOKEN))[J.key("payload")]
     record_fate = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("n_readings") > 0, "with_readings")
@@ -125,9 +111,9 @@ def loss_audit(records: DataFrame) -> DataFrame:
     )
 
     def reading_fate(reading: Column) -> Column:
-        any_value = F.coalesce(*[reading[J.key("values")][J.key(name)] for name in CHANNELS])
+        any_value = F.coalesce(*[reading["values"][name] for name in CHANNELS])
         return (
-            F.when(reading[J.key("time")].isNull(), "untimed")
+            F.when(reading["time"].isNull(), "untimed")
             .when(any_value.isNull(), "valueless")
             .otherwise("averaged")
         )
@@ -150,3 +136,11 @@ def loss_audit(records: DataFrame) -> DataFrame:
         count_readings("readings", F.col("reading_fates")),
         *[count_readings(fate, having(fate)) for fate in ("untimed", "valueless", "averaged")],
     )
+
+
+@cache
+def _envelope(reading: str) -> Column:
+    """The parsed ``record_text``. The expression is large, so it is built once."""
+    header = "".join(f"{field} STRING, " for field in HEADER_FIELDS)
+    schema = StructType.fromDDL(f"{header}sensors ARRAY<STRUCT<{reading}>>")
+    return from_json_strictly(F.col("record_text"), schema)

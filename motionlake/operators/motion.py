@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND, SECONDS_PER, event_period
-from motionlake.functions.columns import ceil_div, floor_div, is_finite
+from motionlake.functions.columns import ceil_div, floor_div
 from motionlake.functions.geometry import dot, vector
 from motionlake.operators.readings import (
-    IMPACT_MAGNITUDE,
     acceleration_samples,
     each_reading_once,
     has,
-    is_sensor,
+    is_impact,
     magnitude,
 )
 from motionlake.operators.runs import Runs, as_spans
-from motionlake.schemas import ACCELEROMETER, AXES, WINDOW_SECONDS
+from motionlake.schemas import AXES, WINDOW_SECONDS
 
 MOTION_WINDOW = ("session_id", "startdate")
 MIN_WINDOW_SAMPLES = 20
@@ -189,10 +188,9 @@ def detect_falls(
     """
     time, impact_time = F.col("sensor_time"), F.col("impact_time")
     own_cell = floor_div(time, watched_until)
-    is_impact = is_sensor(ACCELEROMETER) & is_finite(*AXES) & (magnitude() > IMPACT_MAGNITUDE)
     described = ("session_id", "impact_time", "device_id", "impact_magnitude")
     impacts = each_reading_once(
-        readings.where(is_impact & has("session_id", "sensor_time")),
+        readings.where(is_impact() & has("session_id", "sensor_time")),
         "session_id",
         "device_id",
         time.alias("impact_time"),

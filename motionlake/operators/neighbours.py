@@ -6,7 +6,6 @@ far its neighbours can be, and is then sent to just those other cells that lie w
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.common.workspace import materialize
+from motionlake.operators.cells import CellTree, nearest_foreign
 from motionlake.operators.motion import MOTION_WINDOW
 
 WINDOWS_PER_CELL = 1_024
@@ -23,72 +23,23 @@ SAMPLE_PER_CELL = 16
 # Bounds the sample, the tree and every table with a row per cell. Beyond it the cells grow.
 MAX_DEPTH = 17
 SEARCHES_PER_TASK = 16_384
-DISTANCES_AT_ONCE = 2**20
 N_LANDMARKS = 2_048
 
 NEIGHBOUR = ("neighbour_session_id", "neighbour_startdate")
 
 
-@dataclass(frozen=True)
-class CellTree:
-    """A balanced k-d tree over the principal axes, with one array of nodes per level."""
-
-    rotation: np.ndarray
-    axes: list[np.ndarray]
-    thresholds: list[np.ndarray]
-
-    @classmethod
-    def grow(cls, sample: np.ndarray, depth: int) -> "CellTree":
-        """Halve every node at the median of its widest axis, ``depth`` times."""
-        centred = sample - sample.mean(axis=0)
-        rotation = np.linalg.eigh(centred.T @ centred)[1]
-        nodes = (sample @ rotation)[None, : len(sample) >> depth << depth]
-        axes, thresholds = [], []
-        for _ in range(depth):
-            quartiles = np.percentile(nodes, [25, 75], axis=1)
-            axes.append((quartiles[1] - quartiles[0]).argmax(axis=1))
-            along = np.take_along_axis(nodes, axes[-1][:, None, None], axis=2)
-            thresholds.append(np.median(along, axis=(1, 2)))
-            nodes = np.take_along_axis(nodes, along.argsort(axis=1), axis=1)
-            nodes = nodes.reshape(2 * len(nodes), -1, sample.shape[1])
-        return cls(rotation, axes, thresholds)
-
-    def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell: its own, and each that is nearer than its radius."""
-        points = points @ self.rotation
-        index, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        gaps = np.zeros_like(points)
-        for axes, thresholds in zip(self.axes, self.thresholds):
-            beyond = points[index, axes[cell]] - thresholds[cell]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(cell)), axes[cell]] = beyond
-            crosses = np.linalg.norm(far_gaps, axis=1) < radii[index]
-            near = 2 * cell + (beyond > 0)
-            index = np.concatenate([index, index[crosses]])
-            cell = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, cell
-
-
 def similar_windows(profiles: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` windows of other sessions whose ``profile`` is nearest to each window's."""
     # NumPy gets plain numbers for the session and the time.
     numbers = {"owner": F.xxhash64("session_id"), "startdate": F.unix_micros("startdate")}
     windows = materialize(profiles.withColumns(numbers), "profiles")
+    windows = windows.withColumn("radius", F.lit(math.inf))
     sample, depth = _draw_sample(windows)
-    tree = CellTree.grow(_matrix(sample["profile"]), depth) if depth else None
-    windows = windows.withColumn("cell", _own_cell(tree) if depth else F.lit(0).cast("long"))
-    candidates = materialize(_without_surplus_twins(windows, k), "candidates")
-
-    found = _search(windows.withColumn("radius", F.lit(math.inf)), candidates, k)
     if depth:
-        found = materialize(found, "nearest-in-cell")
-        radius = F.coalesce(F.get("neighbours.distance", k - 1), F.lit(math.inf))
-        cells = _other_cells(tree, sample.slice(0, N_LANDMARKS), candidates, k)
-        visits = found.withColumn("radius", radius).withColumn("cell", F.explode_outer(cells))
-        visits = materialize(visits.where(F.col("cell").isNotNull()).drop("neighbours"), "visits")
-        found = found.unionByName(_search(visits, candidates, k))
-
+        found = _search_tree(windows, sample, depth, k)
+    else:
+        in_one_cell = windows.withColumn("cell", F.lit(0))
+        found = _search(in_one_cell, materialize(in_one_cell, "candidates"), k)
     nearest_first = Window.partitionBy(*MOTION_WINDOW).orderBy("distance", *NEIGHBOUR)
     return (
         found.select(*MOTION_WINDOW, F.inline("neighbours"))
@@ -99,6 +50,22 @@ def similar_windows(profiles: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def _search_tree(windows: DataFrame, sample: pa.Table, depth: int, k: int) -> DataFrame:
+    """Each window's ``neighbours`` in its own cell, and any nearer ones in the cells around it."""
+    tree = CellTree.grow(_matrix(sample["profile"]), depth)
+    at_home = windows.withColumn("cell", _own_cell(tree))
+    candidates = materialize(_without_surplus_twins(at_home, k), "candidates")
+    found = materialize(_search(at_home, candidates, k), "nearest-in-cell")
+    cells = _other_cells(tree, sample.slice(0, N_LANDMARKS), candidates, k)
+    visits = (
+        found.withColumn("radius", F.coalesce(F.get("neighbours.distance", k - 1), "radius"))
+        .withColumn("cell", F.explode_outer(cells))
+        .where(F.col("cell").isNotNull())
+        .drop("neighbours")
+    )
+    return found.unionByName(_search(materialize(visits, "visits"), candidates, k))
+
+
 def _draw_sample(windows: DataFrame) -> tuple[pa.Table, int]:
     """A random sample to grow the tree from, and the tree's depth. Neither affects the result."""
     n = max(1, windows.count())
@@ -145,7 +112,8 @@ def _other_cells(tree: CellTree, landmarks: pa.Table, candidates: DataFrame, k:
         points, owners, radii = _matrix(profiles), owner.to_numpy(), np.array(radius)
         unbounded = np.isinf(radii)
         if unbounded.any():
-            distances = _nearest(points[unbounded], owners[unbounded], marks, mark_owners, k)[1]
+            lost = points[unbounded], owners[unbounded]
+            _, distances = nearest_foreign(*lost, marks, mark_owners, k)
             radii[unbounded] = distances[:, -1] * (1 + 1e-9) + 1e-9
         index, cell = tree.cells_within(points, radii)
         useful = (cell != own.to_numpy()[index]) & (owner_range[cell] != owners[index, None]).any(1)
@@ -159,7 +127,7 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Add to each visit the ``neighbours`` in its cell: up to ``k`` within its ``radius``."""
 
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        index, distances = _nearest(
+        index, distances = nearest_foreign(
             *(_matrix(visitors["profile"]), visitors["owner"].to_numpy()),
             *(_matrix(residents["profile"]), residents["owner"].to_numpy()),
             k,
@@ -186,30 +154,6 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _nearest(
-    points: np.ndarray, owners: np.ndarray, others: np.ndarray, other_owners: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and rising distances of the ``k`` nearest of other owners, padded with infinity."""
-    index, distances = np.zeros((len(points), k), np.int64), np.full((len(points), k), np.inf)
-    if not len(points) or not len(others):
-        return index, distances
-    # Centring keeps the squared lengths small, so that their difference loses few digits.
-    centre = np.median(others, axis=0)
-    points, others = points - centre, others - centre
-    half_squares = (others * others).sum(axis=1) / 2
-    n_slices = math.ceil(len(points) * len(others) / DISTANCES_AT_ONCE)
-    for rows in np.array_split(np.arange(len(points)), n_slices):
-        scores = half_squares - points[rows] @ others.T
-        scores[owners[rows, None] == other_owners] = np.inf
-        for place in range(k):
-            best = np.arange(len(rows)), scores.argmin(axis=1)
-            exact = np.linalg.norm(points[rows] - others[best[1]], axis=1)
-            index[rows, place] = best[1]
-            distances[rows, place] = np.where(np.isinf(scores[best]), np.inf, exact)
-            scores[best] = np.inf
-    return index, distances
-
-
 def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = np.asarray(pc.list_flatten(profiles))
     return values.reshape(len(profiles), len(values) // max(1, len(profiles)))

@@ -81,11 +81,12 @@ def ranks_by_histogram(
         F.max(F.when(before < rank(total), F.col("value"))).alias(name)
         for name, rank in ranks.items()
     ]
+    wanted = Summary(wanted_bins, [*keys, "bin"])
+    # A broadcast drops the other bins before any shuffle. Failing that, copies must fold first.
+    if wanted.is_small:
+        values = wanted.join_to(values, F.col("bin"), "semi")
     return (
-        Summary(wanted_bins, [*keys, "bin"])
-        .join_to(values, F.col("value"))
-        .groupBy(*keys, "bin", "n_before", "n_total", "value")
-        .count()
+        wanted.join_to(values.groupBy(*keys, "bin", "value").count(), F.col("bin"))
         .withColumn("n_before", before + F.sum(n).over(so_far(of_bin.orderBy("value"))) - n)
         .groupBy(*keys)
         .agg(F.max(total).alias("n_values"), *picked)

@@ -37,6 +37,11 @@ def is_pose() -> Column:
     return is_sensor(ORIENTATION) & is_finite(*QUATERNION) & long_enough
 
 
+def is_impact() -> Column:
+    """True for accelerometer readings of a hard knock."""
+    return is_sensor(ACCELEROMETER) & is_finite(*AXES) & (magnitude() > IMPACT_MAGNITUDE)
+
+
 def magnitude() -> Column:
     """The length of a three-axis reading."""
     return length(vector(AXES))

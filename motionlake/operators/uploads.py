@@ -13,7 +13,7 @@ from motionlake.common.frames import compute_once
 from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import format_arrival
 from motionlake.functions.columns import ColumnOrName, as_column, bind
-from motionlake.operators.envelopes import IDENTIFIERS, identifier_columns
+from motionlake.schemas import IDENTIFIERS
 
 ACCEPTED = "accepted"
 # The HTTP status with which the gateway answers each verdict.
@@ -118,7 +118,7 @@ def typed_message_columns(message: Column) -> list[Column]:
         )
 
     payload = F.transform(J.only_objects(message[J.key("payload")]), typed_reading)
-    return [*identifier_columns(message), payload.alias("payload")]
+    return [*_identifier_columns(message), payload.alias("payload")]
 
 
 def typed_messages(uploads: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def channel_census(uploads: DataFrame, known_channels: DataFrame) -> DataFrame:
     """Count every sensor, channel and JSON kind that phones send, and mark the expected ones."""
     message, reading = F.col("message"), F.col("reading")
     readings = _accepted_messages(uploads).select(
-        "received_at", *identifier_columns(message), message[J.key("payload")].alias("payload")
+        "received_at", *_identifier_columns(message), message[J.key("payload")].alias("payload")
     )
     entries = readings.select("received_at", "device_id", F.explode("payload").alias("reading"))
     entries = entries.select("*", F.explode(reading[J.key("values")]).alias("key", "token"))
@@ -178,40 +178,47 @@ def channel_census(uploads: DataFrame, known_channels: DataFrame) -> DataFrame:
     return census.join(known, ["sensor_name", "channel"], "left").fillna({"known": False})
 
 
+def _identifier_columns(message: Column) -> list[Column]:
+    """The identifiers of a parsed message as text, so that 8 and "8" are alike."""
+    return [J.as_text(message[J.key(field)]).alias(name) for field, name in IDENTIFIERS.items()]
+
+
 def _accepted_messages(uploads: DataFrame) -> DataFrame:
     return _with_verdict(uploads, raw_message_type()).where(F.col("verdict") == ACCEPTED)
 
 
 def _with_verdict(uploads: DataFrame, schema: StructType) -> DataFrame:
     """Parse each body into ``message`` and add its verdict. Doubtful ones are parsed twice."""
-    document = F.col("document")
-    message = F.when(J.is_object(document), J.parse(document, schema))
+    body = F.col("body")
     readings = J.only_objects(F.col("message")[J.key("payload")])
-    verdict = (
-        F.when(readings.isNotNull(), ACCEPTED)
-        .when(document.isNull(), "malformed")
-        .when(J.is_falsy(document), "empty")
-        .when(~J.is_object(document), "not_object")
-        .otherwise(bind(J.parse(document, J.MEMBERS), _verdict_without_readings))
+    verdict = F.when(readings.isNotNull(), ACCEPTED).otherwise(
+        bind(J.document(body), _verdict_without_readings)
     )
     n_readings = F.when(F.col("verdict") == ACCEPTED, F.coalesce(F.array_size(readings), F.lit(0)))
     return (
-        uploads.transform(compute_once, document=J.document(F.col("body")))
-        .transform(compute_once, message=message)
+        uploads.transform(compute_once, message=J.parse_object(body, schema))
         .transform(compute_once, verdict=verdict)
         .withColumns({"status_code": _status_code(), "n_readings": n_readings})
-        .drop("document")
     )
 
 
-def _verdict_without_readings(members: Column) -> Column:
-    """The verdict on an object whose payload is no array of objects; an empty one is no fault."""
-    payload = F.map_from_entries(J.last_members(members))[J.key("payload")]
-    is_absent = ~F.map_contains_key(members, J.key("payload"))
+def _verdict_without_readings(document: Column) -> Column:
+    """The verdict on a body whose payload is no array of objects; an empty one is no fault."""
+
+    def verdict_on_object(members: Column) -> Column:
+        payload = F.map_from_entries(J.last_members(members))[J.key("payload")]
+        is_absent = ~F.map_contains_key(members, J.key("payload"))
+        return (
+            F.when(is_absent | payload.isin("{}", J.EMPTY_STRING), ACCEPTED)
+            .when(J.is_array(payload), "bad_reading")
+            .otherwise("bad_payload")
+        )
+
     return (
-        F.when(is_absent | payload.isin("{}", J.EMPTY_STRING), ACCEPTED)
-        .when(J.is_array(payload), "bad_reading")
-        .otherwise("bad_payload")
+        F.when(document.isNull(), "malformed")
+        .when(J.is_falsy(document), "empty")
+        .when(~J.is_object(document), "not_object")
+        .otherwise(bind(J.parse(document, J.MEMBERS), verdict_on_object))
     )
 
 

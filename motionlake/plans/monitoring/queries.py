@@ -11,7 +11,7 @@ from motionlake.operators.sketches import heavy_devices
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import alerts, fleet
+from motionlake.streaming import alerts, fleet, impacts
 from motionlake.streaming.runner import wait_for
 
 
@@ -42,7 +42,7 @@ def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_impact_rotation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hard knock with the gyroscope readings within half a second of it."""
-    path = _run(spark, data_dir, "impacts", alerts.start_impact_rotations)
+    path = _run(spark, data_dir, "impacts", impacts.start_impact_rotations)
     return BatchLog(spark, path).read().drop("batch_id")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.common.workspace import new_folder
-from motionlake.functions import json_tokens as J
 from motionlake.functions.clock import format_arrival
 from motionlake.jobs import exports
 from motionlake.operators import envelopes, metrics, uploads
@@ -153,4 +152,4 @@ def _means_of(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Dat
 
 
 def _as_json(column: str) -> Column:
-    return J.render(F.to_json(column)).alias(column)
+    return F.to_json(column).alias(column)

@@ -146,7 +146,7 @@ class VersionedTable:
 
     def _newest(self) -> _Version:
         root = Location(self.spark, self.path)
-        numbers = [int(name.removeprefix("version=")) for name in root.names("version=")]
+        numbers = [int(value) for value in root.partition_values("version")]
         if not numbers:
             return _Version()
         return _Version(**json.loads((root / f"version={max(numbers)}/{_NOTE}").read_text()))

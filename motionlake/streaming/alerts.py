@@ -1,21 +1,16 @@
-"""Jobs that pick notable events out of a stream of flat readings."""
+"""Alerts for readings outside their channel's expected range."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionlake.common.frames import cached, to_long_form
+from motionlake.common.frames import to_long_form
 from motionlake.common.joins import broadcast_if_small
-from motionlake.functions.clock import MILLISECOND, SECOND, SECONDS_PER
-from motionlake.functions.columns import floor_div, is_finite
-from motionlake.operators.readings import IMPACT_MAGNITUDE, has, is_sensor, magnitude
-from motionlake.schemas import ACCELEROMETER, AXES, CHANNELS, GYROSCOPE
+from motionlake.operators.readings import has
+from motionlake.schemas import CHANNELS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.streaming.runner import start_batches
 
-# A gyroscope reading is the partner of an impact at most this long before or after it.
-PARTNER_REACH = 500 * MILLISECOND
-
 
 def range_violations(readings: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per value that is NaN or outside the range that ``channels`` gives for it."""
@@ -44,78 +39,6 @@ def start_range_alerts(
     return start_batches(violations, alerts.append, [alerts], checkpoint, every)
 
 
-def start_impact_rotations(
-    readings: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each pair of an impact and a gyroscope reading near it, as soon as both have come.
-
-    Either may be late without limit, so a stream-stream join would hold every gyroscope reading in
-    the state store for good. They are kept in Parquet beside the checkpoint instead, and a
-    micro-batch reads back only the days that it touches.
-    """
-    spark = readings.sparkSession
-    pairs = BatchLog(spark, path)
-    memory = f"{checkpoint}/seen"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cell = floor_div("sensor_time", PARTNER_REACH)
-        labels = {"cell": cell, "batch_id": F.lit(batch_id).cast("long"), "day": _day_of(cell)}
-        with cached(batch.distinct().withColumns(labels)) as arrived:
-            # A retry appends these rows again, which is harmless: pairs are told apart by id.
-            arrived.write.parquet(memory, mode="append", partitionBy="day")
-            nearby = arrived.select(F.explode(F.transform(_cells_in_reach(), _day_of)))
-            days = [row[0] for row in nearby.distinct().collect()]
-        seen = spark.read.schema(arrived.schema).parquet(memory).where(F.col("day").isin(days))
-        pairs.append(_pairs_completed_by(seen, batch_id), batch_id)
-
-    is_impact = is_sensor(ACCELEROMETER) & (magnitude() > IMPACT_MAGNITUDE)
-    usable = readings.where(has("session_id", "sensor_time") & is_finite(*AXES))
-    events = usable.where(is_impact | is_sensor(GYROSCOPE)).select(
-        "reading_id",
-        "session_id",
-        "sensor_time",
-        magnitude().alias("magnitude"),
-        is_impact.alias("is_impact"),
-    )
-    return start_batches(events, write, [pairs], f"{checkpoint}/stream", every)
-
-
-def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later half first came in this micro-batch."""
-    impacts = (
-        seen.where("is_impact")
-        .groupBy("reading_id", "session_id", "sensor_time", "magnitude", "cell")
-        .agg(F.min("batch_id").alias("batch_id"))
-        .withColumn("cell", F.explode(_cells_in_reach()))
-    )
-    rotations = seen.where(~F.col("is_impact"))
-    offset = F.col("rotation.sensor_time") - F.col("impact.sensor_time")
-    return (
-        rotations.alias("rotation")
-        .join(impacts.alias("impact"), ["session_id", "cell"])
-        .where(F.abs(offset) <= PARTNER_REACH)
-        .groupBy(
-            F.col("impact.reading_id").alias("impact_id"),
-            F.col("rotation.reading_id").alias("rotation_id"),
-            "session_id",
-            offset.alias("offset_ns"),
-            F.col("impact.magnitude").alias("impact_magnitude"),
-            F.col("rotation.magnitude").alias("rotation_magnitude"),
-        )
-        .agg(F.min(F.greatest("impact.batch_id", "rotation.batch_id")).alias("completed_by"))
-        .where(F.col("completed_by") == batch_id)
-        .drop("completed_by")
-    )
-
-
-def _cells_in_reach() -> Column:
-    return F.sequence(F.col("cell") - 1, F.col("cell") + 1)
-
-
-def _day_of(cell: Column) -> Column:
-    return floor_div(cell, SECONDS_PER["day"] * SECOND // PARTNER_REACH)
-
-
 def _first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first appears.
 

@@ -1,11 +1,13 @@
 """One Spark session for the whole run, and the folders of test tables."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from motionlake.plans.catalogue import all_queries
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -13,6 +15,10 @@ from tests.odd_tables import odd_tables
 QUICK_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -55,3 +61,20 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """Runs a test on the sample tables and on the odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def run_side_by_side(request, spark):
+    """Runs the queries that a module's selected tests ``name``, several at a time."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    queries = all_queries()
+
+    def run(data_dir: str) -> dict[str, Future]:
+        def result_of(name: str):
+            return queries[name](spark, data_dir).toArrow()
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(result_of, name) for name in names}
+
+    return run

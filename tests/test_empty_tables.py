@@ -8,10 +8,11 @@ from tests.builders import write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in TABLES})
+def results(run_side_by_side, tmp_path_factory):
+    tables = {table: [] for table in TABLES}
+    return run_side_by_side(write_tables(tmp_path_factory.mktemp("empty"), **tables))
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_no_rows_in_give_no_rows_out(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+def test_no_rows_in_give_no_rows_out(results, name):
+    assert len(results[name].result()) == 0

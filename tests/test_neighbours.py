@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from motionlake.operators import neighbours
+from motionlake.operators.cells import CellTree
 from tests.builders import at
 
 
@@ -45,7 +46,7 @@ def test_fewer_neighbours_only_if_fewer_exist(spark, sessions):
 
 def test_the_tree_sends_a_point_to_few_cells():
     points = np.random.default_rng(7).normal(size=(16_384, 9)) * 0.3 ** np.arange(9)
-    tree = neighbours.CellTree.grow(points, depth=8)
+    tree = CellTree.grow(points, depth=8)
     own_cells = tree.cells_within(points, np.zeros(len(points)))[1]
     assert set(np.bincount(own_cells)) == {64}
     assert len(tree.cells_within(points, np.full(len(points), 0.05))[1]) < 4 * len(points)

@@ -30,11 +30,11 @@ def without_coalescing(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_window_means_take_one_shuffle_of_partial_sums_and_one_typed_parse(plan_of):
+def test_window_means_take_one_shuffle_of_partial_sums_and_one_first_parse(plan_of):
     plan = plan_of("log_means")
     assert plan.count("Exchange") == 1
     assert "partial_avg" in plan
-    assert plan.count("from_json(StructField( messageId") == 1
+    assert plan.count("from_json(StructField(pair,ArrayType(StructType(StructField(messageId") == 1
 
 
 @pytest.mark.parametrize(

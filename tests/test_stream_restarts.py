@@ -14,7 +14,7 @@ from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_readings, read_table
 from motionlake.sources.topics import FolderTopic
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import alerts, fleet, ingest, messages, metrics
+from motionlake.streaming import alerts, fleet, impacts, ingest, messages, metrics
 from motionlake.streaming.activity import start_activity_scoring
 from motionlake.streaming.chain import run_chain
 from tests.builders import read_rows
@@ -167,7 +167,7 @@ def test_range_alerts(spark, odd_dir, run_job, in_one_pass):
 
 
 def test_impact_rotation_pairs(spark, run_job, in_one_pass):
-    stored = BatchLog(spark, run_job("sensor_readings", alerts.start_impact_rotations)).read()
+    stored = BatchLog(spark, run_job("sensor_readings", impacts.start_impact_rotations)).read()
     assert_same_rows(stored.drop("batch_id"), in_one_pass("stream_impact_rotation_pairs"))
 
 

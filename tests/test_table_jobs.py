@@ -94,6 +94,13 @@ def test_the_rollup_takes_each_arrival_date_once_and_corrects_old_periods(readin
     assert day_totals(*on_time, late).collect() == [(3, 3)]
 
 
+def test_the_rollup_takes_a_named_increment_once(readings, path):
+    for name in ("10:00", "11:00", "10:00"):
+        table = rollup.load(readings(reading(0)), path, F.lit(name))
+    assert table.applied() == {"10:00": 0, "11:00": 0}
+    assert {row.n_values for row in table.read().collect()} == {2}
+
+
 def test_retention_changes_nothing_the_second_time(spark, odd_dir, path):
     source = read_table(spark, odd_dir, "sensor_metrics")
     table = retention.add_windows(source, path)
