@@ -6,19 +6,16 @@ of any file system that Spark can reach. A ``topic`` may also be ``kafka://host:
 """
 
 import os
-from datetime import date
+from datetime import UTC, date, datetime, time
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.common.workspace import materialize
 from motionlake.jobs import application_metrics as application_metrics_job
-from motionlake.jobs import exports, metrics_table, retention
+from motionlake.jobs import exports, learning, metrics_table, retention
 from motionlake.jobs import rollup as rollup_job
 from motionlake.jobs.dashboard import Feed
-from motionlake.models import activity
-from motionlake.models.store import save_model
 from motionlake.operators.metrics import METRIC_DATE, archive_means
 from motionlake.plans.catalogue import all_queries
 from motionlake.schemas import WINDOW_SECONDS
@@ -37,6 +34,21 @@ from motionlake.streaming.runner import wait_for
 # JDBC option -> the environment variable that supplies it, which keeps it off the command line.
 DATABASE_LOGIN = {"user": "MOTIONLAKE_DB_USER", "password": "MOTIONLAKE_DB_PASSWORD"}
 
+LOG_JOBS = {
+    "archive": ingest_jobs.start_archive,
+    "device-metrics": metric_jobs.start_device_metrics,
+    "late-revisions": metric_jobs.start_late_revisions,
+    "messages": messages.start_deduplication,
+}
+READING_JOBS = {
+    "bursts": fleet.start_bursts,
+    "heavy-devices": fleet.start_heavy_devices,
+    "impacts": impacts.start_impact_rotations,
+    "latest-state": fleet.start_latest_state,
+    "silences": fleet.start_silences,
+}
+MOTION_JOBS = {"anomalies": learning.score_anomalies, "intensity": learning.cluster_windows}
+
 
 def ingest(
     spark: SparkSession,
@@ -87,7 +99,8 @@ def bounded_metrics(
     disorder_seconds: int = 0,
 ) -> None:
     """Compute the window means with state that expires, and set untimely readings aside."""
-    records, sink = open_topic(spark, topic).stream(), _open_changelog(spark, changelog)
+    records = open_topic(spark, topic, split_backlog=False).stream()
+    sink = _open_changelog(spark, changelog)
     start = metric_jobs.start_bounded_metrics
     limits = {"lateness_seconds": lateness_seconds, "disorder_seconds": disorder_seconds}
     wait_for(*start(records, sink, set_aside, checkpoint, every, **limits))
@@ -124,21 +137,6 @@ def chain(
     run_chain(arriving, folder, open_topic(spark, topic) if topic else None, every)
 
 
-LOG_JOBS = {
-    "archive": ingest_jobs.start_archive,
-    "device-metrics": metric_jobs.start_device_metrics,
-    "late-revisions": metric_jobs.start_late_revisions,
-    "messages": messages.start_deduplication,
-}
-READING_JOBS = {
-    "bursts": fleet.start_bursts,
-    "heavy-devices": fleet.start_heavy_devices,
-    "impacts": impacts.start_impact_rotations,
-    "latest-state": fleet.start_latest_state,
-    "silences": fleet.start_silences,
-}
-
-
 def follow_log(
     spark: SparkSession,
     *,
@@ -179,13 +177,27 @@ def range_alerts(
     wait_for(alerts.start_range_alerts(arriving, ranges, table, checkpoint, every))
 
 
-def train_activity(spark: SparkSession, *, readings: str, labels: str, model: str) -> None:
-    """Train the model that names a window's activity, and print its held-out accuracy."""
-    tags = activity.current_labels(read_path(spark, labels, "session_labels"))
-    examples = materialize(activity.labelled_windows(_readings(spark, readings), tags), "examples")
-    trained = activity.train(examples)
-    save_model(spark, model, trained)
-    activity.held_out_accuracy(examples.withColumn("predicted", trained.prediction())).show()
+def train_activity(
+    spark: SparkSession, *, readings: str, labels: str, folder: str, whole_sessions: bool = False
+) -> None:
+    """Learn the activity of windows, or of whole sessions; save model, accuracy and predictions."""
+    train = learning.classify_sessions if whole_sessions else learning.train_window_classifier
+    tags = read_path(spark, labels, "session_labels")
+    train(_readings(spark, readings), tags, folder).write.parquet(f"{folder}/results")
+
+
+def learn_motion(
+    spark: SparkSession, *, job: Literal[*MOTION_JOBS], readings: str, folder: str
+) -> None:
+    """Fit a model of the fleet's motion without labels; save it and each window's result."""
+    MOTION_JOBS[job](_readings(spark, readings), folder).write.parquet(f"{folder}/results")
+
+
+def forecast(spark: SparkSession, *, changelog: str, test_from: date, folder: str) -> None:
+    """Learn to forecast the chart series; save model, errors and the forecasts from a date on."""
+    stored = _open_changelog(spark, changelog).read()
+    midnight = datetime.combine(test_from, time(), UTC)
+    learning.forecast_series(stored, midnight, folder).write.parquet(f"{folder}/results")
 
 
 def score_activity(
@@ -266,9 +278,27 @@ def query(
 
 
 COMMANDS = (
-    *(ingest, load_exports, metrics, bounded_metrics, replay, dashboard, chain),
-    *(follow_log, follow_readings, range_alerts, train_activity, score_activity),
-    *(backfill, compact, merge, rollup, expire, application_metrics, query),
+    ingest,
+    load_exports,
+    metrics,
+    bounded_metrics,
+    replay,
+    dashboard,
+    chain,
+    follow_log,
+    follow_readings,
+    range_alerts,
+    train_activity,
+    score_activity,
+    learn_motion,
+    forecast,
+    backfill,
+    compact,
+    merge,
+    rollup,
+    expire,
+    application_metrics,
+    query,
 )
 
 

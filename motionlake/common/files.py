@@ -28,10 +28,12 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at or below this location, and their bytes."""
-        content = self._fs.getContentSummary(self._path)
-        return content.getFileCount(), content.getLength()
+    def is_smaller_than(self, n_files: int, n_bytes: int) -> bool:
+        """Whether this is a file, or a flat folder with some files, below both limits."""
+        entries = self._fs.listStatus(self._path)
+        if not 0 < len(entries) < n_files or any(entry.isDirectory() for entry in entries):
+            return False
+        return sum(entry.getLen() for entry in entries) < n_bytes
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""

@@ -139,6 +139,7 @@ def _features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> ActivityModel:
+    """Solve for the scores from one row of moments per label."""
     features = vector(FEATURES)
     moments = training.groupBy("label").agg(
         F.count("*"), F.array(*map(F.avg, features)), symmetric_matrix(features, F.covar_pop)

@@ -46,7 +46,7 @@ def forecast_cases(points: DataFrame) -> DataFrame:
 
 
 def fit_forecaster(cases: DataFrame) -> Forecaster:
-    """Least squares from one aggregation; a series with few cases leans on all the others."""
+    """Least squares from one row of sums per series; one with few cases leans on the others."""
     products = symmetric_matrix(_changes(), lambda a, b: F.sum(a * b))
     moments = {}
     for name, n_cases, sums in cases.groupBy(_series_name()).agg(F.count("*"), products).collect():

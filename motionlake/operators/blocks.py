@@ -9,10 +9,15 @@ in one of two ways:
   (``accumulate``, ``consecutive_pairs``, and ``motionlake.operators.runs``).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motionlake.common.workspace import materialize
 from motionlake.functions.clock import SECOND
@@ -64,6 +69,36 @@ def with_margins(
     )
 
 
+def map_blocks(
+    rows: DataFrame, transform: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Call ``transform`` on the rows of each session and block, in time order.
+
+    Most sessions are short, and ``applyInArrow`` would spend more on opening a stream for each than
+    on its rows. Here many blocks travel in one batch and are cut apart in the task.
+    """
+    keys = ("session_id", "block")
+
+    def transform_all(table: pa.Table, bounds: Sequence[int]) -> list[pa.RecordBatch]:
+        results = [transform(table.slice(start, end - start)) for start, end in pairwise(bounds)]
+        return pa.concat_tables(results).combine_chunks().to_batches() if results else []
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            changes = pc.or_(*[pc.not_equal(table[key][1:], table[key][:-1]) for key in keys])
+            starts = [0, *(np.flatnonzero(changes.to_numpy()) + 1)]
+            yield from transform_all(table, starts)
+            unfinished = table.slice(starts[-1]).to_batches()
+        if unfinished:
+            table = pa.Table.from_batches(unfinished)
+            yield from transform_all(table, [0, len(table)])
+
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "sensor_time")
+    return in_order.mapInArrow(run, schema)
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],

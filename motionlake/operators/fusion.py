@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND
 from motionlake.functions.geometry import cross, dot, length, quaternion_from_angles, vector
-from motionlake.operators.blocks import with_margins
+from motionlake.operators.blocks import map_blocks, with_margins
 from motionlake.operators.faults import LENGTH_TOLERANCE
 from motionlake.operators.readings import has, is_sensor, magnitude
 from motionlake.schemas import (
@@ -51,8 +51,7 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     others = readings.where(is_sensor(GYROSCOPE, GRAVITY, ORIENTATION))
     instants = _instants(others.unionByName(magnetic, allowMissingColumns=True))
     in_blocks = with_margins(instants, before=WARM_UP)
-    blocks = in_blocks.groupBy("session_id", "block")
-    filtered = blocks.applyInArrow(_filter_block, in_blocks.schema)
+    filtered = map_blocks(in_blocks, _filter_block, in_blocks.schema)
 
     up = [-component for component in vector(_names("down"))]
     east = cross(vector(_names("field")), up)
@@ -117,7 +116,6 @@ def _instants(readings: DataFrame) -> DataFrame:
 
 def _filter_block(block: pa.Table) -> pa.Table:
     """Replace the sparse ``down`` and ``field`` by filtered unit vectors at every instant."""
-    block = block.sort_by("sensor_time")
     columns = dict(zip(block.column_names, block.columns))
     nanos = block["sensor_time"].to_numpy()
     time = (nanos - nanos[0]) / SECOND

@@ -141,6 +141,7 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     # A much visited cell is searched by several tasks, each with a copy of its residents.
     n_parts = F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("n_parts")
+    # There are at most 2 ** MAX_DEPTH cells.
     parts = F.broadcast(visits.groupBy("cell").agg(n_parts))
     own_part = F.pmod(F.xxhash64(*MOTION_WINDOW), "n_parts")
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))

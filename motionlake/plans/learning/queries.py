@@ -3,12 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motionlake.common.workspace import materialize, new_folder
-from motionlake.models import activity, anomaly, forecast, gyroscope, intensity, magnetometer
-from motionlake.models.store import save_model
-from motionlake.operators import motifs, neighbours, series
+from motionlake.jobs import learning
+from motionlake.models import activity, forecast, gyroscope, magnetometer
+from motionlake.operators import motifs, neighbours
 from motionlake.operators.metrics import newest_revisions
 from motionlake.operators.motion import MOTION_WINDOW, magnitude_profiles
 from motionlake.operators.readings import acceleration_samples
@@ -22,20 +21,8 @@ FORECAST_TEST_FROM = datetime(2025, 3, 8, tzinfo=UTC)
 
 def classify_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every session's activity. The model and its held-out accuracy are saved."""
-    folder = new_folder(spark, "session-activity")
-    labels = activity.current_labels(read_table(spark, data_dir, "session_labels"))
-    features = activity.session_features(read_readings(spark, data_dir))
-    examples = materialize(features.join(labels, "session_id", "left"), "session-features")
-    model = activity.train(examples)
-    save_model(spark, f"{folder}/model.json", model)
-    predictions = examples.select(
-        "session_id",
-        "label",
-        activity.is_held_out().alias("held_out"),
-        model.prediction().alias("predicted"),
-    )
-    activity.held_out_accuracy(predictions).write.json(f"{folder}/accuracy")
-    return predictions
+    readings, tags = read_readings(spark, data_dir), read_table(spark, data_dir, "session_labels")
+    return learning.classify_sessions(readings, tags, new_folder(spark, "session-activity"))
 
 
 def activity_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +33,11 @@ def activity_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_activity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the archive's windows, then name each window's activity in a stream."""
     folder = new_folder(spark, "window-activity")
-    model_path, path = f"{folder}/model.json", f"{folder}/predictions"
-    labels = activity.current_labels(read_table(spark, data_dir, "session_labels"))
-    examples = activity.labelled_windows(read_readings(spark, data_dir), labels)
-    save_model(spark, model_path, activity.train(materialize(examples, "window-features")))
-    readings = stream_table(spark, data_dir, "sensor_readings")
-    wait_for(start_activity_scoring(readings, model_path, path, f"{folder}/checkpoint"))
+    tags = read_table(spark, data_dir, "session_labels")
+    learning.train_window_classifier(read_readings(spark, data_dir), tags, folder)
+    arriving = stream_table(spark, data_dir, "sensor_readings")
+    model, path = learning.model_path(folder), f"{folder}/predictions"
+    wait_for(start_activity_scoring(arriving, model, path, f"{folder}/checkpoint"))
     return newest_revisions(BatchLog(spark, path).read(), MOTION_WINDOW).select(
         *MOTION_WINDOW, "n_rows", activity.is_held_out().alias("held_out"), "predicted"
     )
@@ -59,36 +45,20 @@ def stream_activity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window of motion with its level of intensity, from 0 for the calmest to 4."""
-    samples = _acceleration(spark, data_dir)
-    features = materialize(intensity.intensity_features(samples), "intensities")
-    levels = intensity.fit_levels(features)
-    save_model(spark, f"{new_folder(spark, 'intensity-levels')}/model.json", levels)
-    return features.withColumn("cluster", levels.nearest())
+    return learning.cluster_windows(read_readings(spark, data_dir), new_folder(spark, "intensity"))
 
 
 def anomalous_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window of motion scored by how unusual it is for the fleet."""
-    features = materialize(anomaly.spread_features(_acceleration(spark, data_dir)), "spreads")
-    model = anomaly.fit_usual_motion(features)
-    save_model(spark, f"{new_folder(spark, 'usual-motion')}/model.json", model)
-    return anomaly.score_windows(features, model)
+    return learning.score_anomalies(read_readings(spark, data_dir), new_folder(spark, "anomalies"))
 
 
 def forecast_sensor_series(
     spark: SparkSession, data_dir: str, test_from: datetime = FORECAST_TEST_FROM
 ) -> DataFrame:
     """Forecasts of the points from ``test_from`` on. The model and its errors are saved."""
-    folder = new_folder(spark, "forecast")
-    points = series.finite_history(read_table(spark, data_dir, "sensor_metrics"))
-    cases = materialize(forecast.forecast_cases(points), "forecast-cases")
-    is_test = F.col("startdate") >= F.lit(test_from)
-    model = forecast.fit_forecaster(cases.where(~is_test))
-    save_model(spark, f"{folder}/model.json", model)
-    forecasts = cases.where(is_test).select(
-        *series.SERIES_KEY, "startdate", "actual", "previous", model.forecast().alias("forecast")
-    )
-    forecast.forecast_errors(forecasts).write.json(f"{folder}/errors")
-    return forecasts
+    changelog = read_table(spark, data_dir, "sensor_metrics")
+    return learning.forecast_series(changelog, test_from, new_folder(spark, "forecast"))
 
 
 def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +79,10 @@ def gyroscope_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every window of motion, the three most similar ones of other sessions."""
-    return neighbours.similar_windows(magnitude_profiles(_acceleration(spark, data_dir)))
+    samples = acceleration_samples(read_readings(spark, data_dir))
+    return neighbours.similar_windows(magnitude_profiles(samples))
 
 
 def discover_motion_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short movements that recur across sessions and devices, and everywhere they occur."""
     return motifs.discover_motifs(read_readings(spark, data_dir))
-
-
-def _acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return acceleration_samples(read_readings(spark, data_dir))

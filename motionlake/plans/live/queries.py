@@ -53,9 +53,14 @@ def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The means of the readings that came within a minute of their window, with expiring state."""
+    """The means of the readings that came within a minute of their window, with expiring state.
+
+    The job needs its micro-batches in order of ``appended_at``. The files of a stored table promise
+    no order, so they are read together.
+    """
     changelog, checkpoint = _new_changelog(spark, "bounded-metrics")
-    records, set_aside = _records(spark, data_dir), f"{changelog.path}-set-aside"
+    records = stream_table(spark, data_dir, "topic_records", split_backlog=False)
+    set_aside = f"{changelog.path}-set-aside"
     wait_for(*metrics.start_bounded_metrics(records, changelog, set_aside, checkpoint))
     return newest_revisions(changelog.read()).drop("batch_id")
 

@@ -8,7 +8,8 @@ from motionlake.schemas import TABLES
 # Tables of JSON text cost far more to parse than to scan, and compress so well that a modest one
 # is a single split. A few files below this size per core are dealt out to all cores first.
 JSON_TABLES = ("device_uploads", "upload_files", "topic_records")
-SPREAD_BELOW_BYTES_PER_CORE = 64 * 1024 * 1024
+SPREAD_BYTES_PER_CORE = 64 * 2**20
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -26,9 +27,11 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, split_backlog: bool = True
+) -> DataFrame:
     """A table of a data folder as a stream of its files."""
-    return stream_path(spark, table_path(data_dir, table), table)
+    return stream_path(spark, table_path(data_dir, table), table, split_backlog)
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -37,15 +40,17 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def stream_path(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, split_backlog: bool = True
 ) -> DataFrame:
     """The Parquet files at ``path`` as they appear, oldest first.
 
-    ``files_per_batch`` splits a backlog into several micro-batches.
+    A large backlog is worked off in micro-batches of a bounded size. Jobs that must see all waiting
+    files together, because their rows are in no order, turn ``split_backlog`` off.
     """
     reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if split_backlog:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     location = Location(spark, path)
     parent, _, name = location.uri.rpartition("/")
     # The file source accepts a single file only as a pattern, so its name becomes one.
@@ -54,9 +59,8 @@ def stream_path(
 
 
 def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
-    if table not in JSON_TABLES:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files, n_bytes = Location(rows.sparkSession, path).usage()
-    leaves_cores_idle = 0 < n_files < cores and n_bytes < cores * SPREAD_BELOW_BYTES_PER_CORE
-    return rows.repartition(cores, rows.columns[0]) if leaves_cores_idle else rows
+    location = Location(rows.sparkSession, path)
+    if table in JSON_TABLES and location.is_smaller_than(cores, cores * SPREAD_BYTES_PER_CORE):
+        return rows.repartition(cores, rows.columns[0])
+    return rows

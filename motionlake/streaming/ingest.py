@@ -11,7 +11,7 @@ from motionlake.functions.clock import utc_date
 from motionlake.operators import uploads as upload_ops
 from motionlake.operators.envelopes import flat_readings
 from motionlake.sources.batch_log import BatchLog
-from motionlake.sources.topics import Topic
+from motionlake.sources.topics import FolderTopic, Topic
 from motionlake.streaming.runner import start_batches, start_files
 
 EVENT_DATE = "event_date"
@@ -76,4 +76,5 @@ def _start_publishing(
             rejects.append(upload_ops.rejected_uploads(validated), batch_id)
             topic.publish(upload_ops.accepted_records(validated, "body"), batch_id)
 
-    return start_batches(uploads, write, [rejects], checkpoint, every)
+    outputs = [rejects, topic] if isinstance(topic, FolderTopic) else [rejects]
+    return start_batches(uploads, write, outputs, checkpoint, every)

@@ -96,12 +96,25 @@ def test_loading_exports(run, stored, tmp_path):
 
 
 def test_training_and_scoring(run, stored):
-    readings = "--readings IN/sensor_readings.parquet --model OUT/model.json"
-    run(f"train-activity {readings} --labels IN/session_labels.parquet")
-    run(f"score-activity {readings} --table OUT/t --checkpoint OUT/c")
+    run(f"train-activity {READINGS} --labels IN/session_labels.parquet --folder OUT/m")
+    run(f"score-activity {READINGS} --model OUT/m/model.json --table OUT/t --checkpoint OUT/c")
     assert stored("t").first().predicted
 
 
+@pytest.mark.parametrize(
+    "line, extras",
+    [
+        (f"learn-motion --job anomalies {READINGS}", []),
+        (f"forecast {CHANGELOG} --test-from 2025-03-08", ["report"]),
+    ],
+)
+def test_learning_leaves_its_model_beside_its_results(run, stored, tmp_path, line, extras):
+    run(f"{line} --folder OUT/m")
+    visible = {path.name for path in (tmp_path / "m").glob("[!.]*")}
+    assert visible == {"model.json", "results", *extras}
+    assert stored("m/results").count() > 0
+
+
 def test_application_metrics(spark, run, expected):
     run("application-metrics --requests IN/request_log.parquet --folder OUT/f --table health")
     assert_same_rows(spark.table("health"), expected("rebuild_application_metrics"))

@@ -5,11 +5,13 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from motionlake.sources import tables
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.topics import FolderTopic
 from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming import fleet, ingest, messages, metrics
 from motionlake.streaming.runner import LostCheckpointError, start_batches, wait_for
-from tests.builders import nanos, numbered, reading, record, sent
+from tests.builders import nanos, numbered, reading, record, sent, upload
 from tests.streams import Feeder
 
 DAY = 86_400
@@ -48,6 +50,24 @@ def test_a_job_with_a_trigger_interval_picks_up_new_records(spark, log):
     assert changelog.read().first().avg_x_value == 4
 
 
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, log, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    changelog = BatchLog(spark, log.output)
+    for offset in range(3):
+        log.land([record(1, sent(1, x=1)) | {"record_offset": offset}])
+    log.run(lambda records: metrics.start_sensor_metrics(records, changelog, log.checkpoint))
+    assert sorted(row.n_readings for row in changelog.read().collect()) == [1, 2, 3]
+
+
+def test_a_second_job_cannot_publish_into_a_used_folder(spark, tmp_path):
+    gateway = Feeder(spark, tmp_path, "device_uploads")
+    gateway.land(numbered([upload(0)], "upload_id"))
+    topic = FolderTopic(spark, gateway.output)
+    gateway.run(lambda rows: ingest.start_ingest(rows, topic, f"{tmp_path}/a", f"{tmp_path}/b"))
+    with pytest.raises(LostCheckpointError):
+        ingest.start_forwarding(gateway.stream(), topic, f"{tmp_path}/c", f"{tmp_path}/d")
+
+
 @pytest.mark.parametrize("start", [ingest.start_archive, metrics.start_device_metrics])
 def test_a_lost_checkpoint_is_noticed_before_anything_is_written(log, start):
     log.land(numbered([record(1, sent(1, x=1))], "record_offset"))

@@ -13,7 +13,7 @@ from tests.builders import T0
 @pytest.fixture
 def plan_of(spark, data_dir, monkeypatch, capsys):
     # Large tables are scanned in parallel as they lie, and are not dealt out first.
-    monkeypatch.setattr(tables, "SPREAD_BELOW_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(tables, "SPREAD_BYTES_PER_CORE", 0)
 
     def explain(name, mode="simple"):
         all_queries()[name](spark, data_dir).explain(mode)

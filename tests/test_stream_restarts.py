@@ -17,6 +17,7 @@ from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming import alerts, fleet, impacts, ingest, messages, metrics
 from motionlake.streaming.activity import start_activity_scoring
 from motionlake.streaming.chain import run_chain
+from tests.brute_force import grouped
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.streams import Feeder, thirds
@@ -99,6 +100,18 @@ def test_sensor_metrics(spark, run_job, in_one_pass):
     assert_same_rows(newest_revisions(changelog).drop("batch_id"), in_one_pass("log_means"))
 
 
+def test_daily_changelog(spark, run_job, in_one_pass):
+    def start(records, path, checkpoint):
+        return metrics.start_dated_metrics(records, BatchLog(spark, path), checkpoint)
+
+    def day_by_day(rows):
+        days = grouped(rows, lambda row: row["appended_at"].date())
+        return [days[day] for day in sorted(days)]
+
+    changelog = BatchLog(spark, run_job("topic_records", start, day_by_day)).read()
+    assert_same_rows(metrics.number_revisions(changelog), in_one_pass("stream_metrics_changelog"))
+
+
 def test_sliding_metrics(spark, run_job, in_one_pass):
     def start(records, path, checkpoint):
         window = {"seconds": 60, "slide_seconds": 10}
