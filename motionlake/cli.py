@@ -2,21 +2,50 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
+from types import NoneType
 from typing import Literal, get_args, get_origin
 
 from motionlake.commands import COMMANDS
 from motionlake.session import get_session
 
 OPTION_HELP = {
-    "uploads": "Parquet files of device uploads",
-    "readings": "Parquet files of flat readings",
-    "topic": "a folder, or kafka://host:port/name?option=value",
-    "changelog": "a folder, or a JDBC URL followed by #table",
+    "changelog": "the revisions of the window means: a folder, or a JDBC URL followed by #table",
+    "channels": "Parquet files of each channel's expected range",
     "checkpoint": "where the stream remembers its progress",
-    "every": "keep running with this trigger, such as '10 seconds'; else stop when caught up",
     "data": "the folder that holds the tables, each as <name>.parquet",
+    "disorder_seconds": "how far the log may run back in time between micro-batches",
+    "distinct_windows": "show each window once, instead of giving every revision a place",
+    "every": "keep running with this trigger, such as '10 seconds'; else stop when caught up",
+    "feed": "the folder of the dashboard's table",
+    "first_date": "the first UTC date to compute, as YYYY-MM-DD",
+    "folder": "the folder that the job works on",
+    "follow": "keep refreshing",
+    "increment": "load all readings as one increment of this name",
+    "job": "which job",
+    "keep_days": "how many days before the newest keep their 10-second windows",
+    "labels": "Parquet files of the owners' activity tags",
+    "last_date": "the last UTC date to compute, as YYYY-MM-DD",
+    "lateness_seconds": "how long before or after its window a reading is admitted",
+    "model": "a model.json that train-activity saved",
+    "name": "which query",
+    "output": "the folder for the result",
+    "quarantine": "the folder of the rejected uploads",
+    "raw": "publish any JSON unchanged",
+    "readings": "Parquet files of flat readings",
+    "report": "a new folder for the report",
+    "requests": "Parquet files of the request log",
+    "set_aside": "the folder of the readings that came too late or too early",
+    "slide_seconds": "start a window this often; by default windows don't overlap",
+    "table": "the job's table",
+    "target": "a folder for the files of a catalogue table, or a JDBC URL",
+    "test_from": "train on the days before this UTC date, as YYYY-MM-DD",
+    "topic": "the message log: a folder, or kafka://host:port/name?option=value",
+    "uploads": "Parquet files of device uploads",
+    "whole_sessions": "classify sessions instead of 10-second windows",
+    "window_seconds": "the length of a window",
 }
 
 
@@ -24,12 +53,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel("WARNING" if options.pop("quiet") else "INFO")
     command(get_session(f"motionlake {command.__name__}"), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands and options mirror the commands' signatures."""
     parser = argparse.ArgumentParser("motionlake", description="Jobs on phone sensor telemetry.")
+    parser.add_argument("--quiet", action="store_true", help="log only warnings, not progress")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -38,8 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(command).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                explanation = OPTION_HELP.get(parameter.name)
-                subparser.add_argument(flag, help=explanation, **_kind(parameter))
+                subparser.add_argument(flag, help=OPTION_HELP[parameter.name], **_kind(parameter))
     return parser
 
 
@@ -50,7 +81,8 @@ def _kind(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     is_required = parameter.default is parameter.empty
     presence = {"required": True} if is_required else {"default": parameter.default}
+    if NoneType in get_args(annotation):
+        annotation = get_args(annotation)[0]
     if get_origin(annotation) is Literal:
         return presence | {"choices": get_args(annotation)}
-    value_type = (get_args(annotation) or [annotation])[0]
-    return presence | {"type": date.fromisoformat if value_type is date else value_type}
+    return presence | {"type": date.fromisoformat if annotation is date else annotation}

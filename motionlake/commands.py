@@ -5,8 +5,8 @@ of any file system that Spark can reach. A ``topic`` may also be ``kafka://host:
 ``changelog`` a JDBC URL.
 """
 
-import os
 from datetime import UTC, date, datetime, time
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,13 @@ from motionlake.jobs import application_metrics as application_metrics_job
 from motionlake.jobs import exports, learning, metrics_table, retention
 from motionlake.jobs import rollup as rollup_job
 from motionlake.jobs.dashboard import Feed
-from motionlake.operators.metrics import METRIC_DATE, archive_means
+from motionlake.operators.metrics import METRIC_DATE, archive_means, newest_revisions
+from motionlake.operators.motion import MOTION_WINDOW
+from motionlake.operators.sketches import heavy_devices
 from motionlake.plans.catalogue import all_queries
-from motionlake.schemas import WINDOW_SECONDS
+from motionlake.schemas import CHANNEL_WINDOW_KEY, WINDOW_SECONDS
 from motionlake.sources.batch_log import BatchLog
-from motionlake.sources.database import MetricsDatabase
+from motionlake.sources.database import DatabaseTable, MetricsDatabase, login_from_environment
 from motionlake.sources.tables import read_path, stream_path
 from motionlake.sources.topics import open_topic
 from motionlake.sources.versioned_table import VersionedTable
@@ -31,9 +33,6 @@ from motionlake.streaming.activity import start_activity_scoring
 from motionlake.streaming.chain import run_chain
 from motionlake.streaming.runner import wait_for
 
-# JDBC option -> the environment variable that supplies it, which keeps it off the command line.
-DATABASE_LOGIN = {"user": "MOTIONLAKE_DB_USER", "password": "MOTIONLAKE_DB_PASSWORD"}
-
 LOG_JOBS = {
     "archive": ingest_jobs.start_archive,
     "device-metrics": metric_jobs.start_device_metrics,
@@ -48,6 +47,16 @@ READING_JOBS = {
     "silences": fleet.start_silences,
 }
 MOTION_JOBS = {"anomalies": learning.score_anomalies, "intensity": learning.cluster_windows}
+# For the jobs that store revisions or partial results: from the stored rows to the current result.
+RESULTS = {
+    "bursts": fleet.device_bursts,
+    "heavy-devices": heavy_devices,
+    "late-revisions": partial(newest_revisions, keys=CHANNEL_WINDOW_KEY),
+    "metrics": newest_revisions,
+    "rollup": rollup_job.period_means,
+    "score-activity": partial(newest_revisions, keys=MOTION_WINDOW),
+    "silences": fleet.silences,
+}
 
 
 def ingest(
@@ -260,21 +269,35 @@ def expire(
 
 
 def application_metrics(
-    spark: SparkSession, *, requests: str, folder: str, table: str = "application_metrics"
+    spark: SparkSession, *, requests: str, target: str, table: str = "application_metrics"
 ) -> None:
-    """Drop, recreate and fill the catalogue table of service health metrics."""
-    application_metrics_job.rebuild(read_path(spark, requests, "request_log"), folder, table)
+    """Drop, recreate and fill the table of service health, in Spark's catalogue or a database."""
+    log = read_path(spark, requests, "request_log")
+    if target.startswith("jdbc:"):
+        stored = DatabaseTable(spark, target, table, login_from_environment())
+        application_metrics_job.rebuild_in_database(log, stored)
+    else:
+        application_metrics_job.rebuild(log, target, table)
+
+
+def show(
+    spark: SparkSession,
+    *,
+    table: str,
+    job: Literal[*RESULTS] | None = None,
+    output: str | None = None,
+) -> None:
+    """Show the first rows of a stored table or export all; --job gives that job's final result."""
+    versioned = VersionedTable(spark, table)
+    stored = versioned.read() if versioned.exists() else spark.read.parquet(table)
+    _store_or_show(RESULTS[job](stored) if job else stored, output)
 
 
 def query(
     spark: SparkSession, *, name: Literal[*all_queries()], data: str, output: str | None = None
 ) -> None:
     """Run a ready-made query on a folder of tables; store its result or show the first rows."""
-    result = all_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    _store_or_show(all_queries()[name](spark, data), output)
 
 
 COMMANDS = (
@@ -298,10 +321,18 @@ COMMANDS = (
     rollup,
     expire,
     application_metrics,
+    show,
     query,
 )
 
 
+def _store_or_show(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
 def _readings(spark: SparkSession, path: str) -> DataFrame:
     return read_path(spark, path, "sensor_readings")
 
@@ -315,5 +346,4 @@ def _open_changelog(spark: SparkSession, address: str) -> metric_jobs.Changelog:
     if not address.startswith("jdbc:"):
         return BatchLog(spark, address)
     url, _, table = address.partition("#")
-    login = {name: os.environ[key] for name, key in DATABASE_LOGIN.items() if key in os.environ}
-    return MetricsDatabase(spark, url, table or "sensor_metrics", login)
+    return MetricsDatabase(spark, url, table or "sensor_metrics", login_from_environment())

@@ -14,6 +14,11 @@ def is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder that the session names in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

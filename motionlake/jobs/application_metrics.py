@@ -1,4 +1,4 @@
-"""Recreate the catalogue table of service health metrics."""
+"""Recreate the table of service health metrics, in Spark's catalogue or in a database."""
 
 import uuid
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from motionlake.common.files import Location
+from motionlake.common.frames import cached
 from motionlake.operators.requests import application_metrics
 from motionlake.schemas import TABLES
+from motionlake.sources.database import DatabaseTable
 
 
 def rebuild(requests: DataFrame, folder: str, table: str = "application_metrics") -> DataFrame:
@@ -17,10 +19,29 @@ def rebuild(requests: DataFrame, folder: str, table: str = "application_metrics"
     no file that a running query may still be reading.
     """
     spark = requests.sparkSession
-    schema = StructType.fromDDL(TABLES["application_metrics"])
+    schema = _declared_schema()
     place = Location(spark, f"{folder}/build-{uuid.uuid4().hex}")
     place.make_folder()
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
     spark.catalog.createTable(table, path=place.uri, source="parquet", schema=schema)
     application_metrics(requests).select(*schema.names).write.insertInto(table)
     return spark.table(table)
+
+
+def rebuild_in_database(requests: DataFrame, table: DatabaseTable) -> None:
+    """Drop a database table, create it empty with the declared columns and fill it.
+
+    A task that dies just after its commit is run again and inserts its rows twice. The stored rows
+    are therefore counted, and a surplus fails the job, which can simply be repeated.
+    """
+    schema = _declared_schema()
+    with cached(application_metrics(requests).select(*schema.names)) as metrics:
+        n_rows = metrics.count()
+        table.recreate(schema)
+        table.insert(metrics)
+    if (n_stored := table.count()) != n_rows:
+        raise RuntimeError(f"{table} holds {n_stored} rows instead of {n_rows}; run the job again")
+
+
+def _declared_schema() -> StructType:
+    return StructType.fromDDL(TABLES["application_metrics"])

@@ -59,10 +59,10 @@ def load(readings: DataFrame, path: str, increment: Column) -> VersionedTable:
     return table
 
 
-def read_rollup(table: VersionedTable) -> DataFrame:
-    """The stored periods with their means."""
+def period_means(stored: DataFrame) -> DataFrame:
+    """The rows of the rollup with their means in place of the stored sums."""
     mean = (F.col("total") / F.col("n_values")).alias("mean_value")
-    return table.read().select(*PERIOD_KEY, "n_values", mean, "min_value", "max_value")
+    return stored.select(*PERIOD_KEY, "n_values", mean, "min_value", "max_value")
 
 
 def _combined(parts: DataFrame) -> DataFrame:

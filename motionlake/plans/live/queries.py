@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.common.workspace import new_folder
-from motionlake.operators.metrics import newest_revisions
+from motionlake.operators.envelopes import flat_readings
+from motionlake.operators.metrics import newest_revisions, window_means
 from motionlake.schemas import CHANNEL_WINDOW_KEY, MEANS, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
@@ -76,10 +77,12 @@ def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of every message in the log, with the number of times it was sent."""
-    folder = new_folder(spark, "messages")
-    records = _records(spark, data_dir)
-    wait_for(messages.start_deduplication(records, f"{folder}/table", f"{folder}/checkpoint"))
-    return VersionedTable(spark, f"{folder}/table").read().select(*messages.KEPT_COLUMNS)
+    return messages.kept_messages(spark, _deduplicate(spark, data_dir))
+
+
+def deduplicated_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window means when a re-sent message counts once, which the dashboard's don't ensure."""
+    return window_means(flat_readings(messages.kept_records(spark, _deduplicate(spark, data_dir))))
 
 
 def replay_sensor_metrics(
@@ -103,6 +106,14 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_records")
 
 
+def _deduplicate(spark: SparkSession, data_dir: str) -> str:
+    """Store every message of the log once, and return where."""
+    folder = new_folder(spark, "messages")
+    records = _records(spark, data_dir)
+    wait_for(messages.start_deduplication(records, f"{folder}/tables", f"{folder}/checkpoint"))
+    return f"{folder}/tables"
+
+
 def _new_changelog(spark: SparkSession, purpose: str) -> tuple[BatchLog, str]:
     """An empty changelog and the checkpoint location that goes with it."""
     folder = new_folder(spark, purpose)

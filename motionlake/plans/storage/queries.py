@@ -9,7 +9,7 @@ from motionlake.common.workspace import new_folder
 from motionlake.jobs import metrics_table, retention, rollup
 from motionlake.operators.metrics import METRIC_DATE, archive_means
 from motionlake.schemas import MEANS, WINDOW_COLUMNS
-from motionlake.sources.database import MetricsDatabase, in_memory_url
+from motionlake.sources.database import MetricsDatabase, new_metrics_table
 from motionlake.sources.tables import read_table
 
 SECOND_LOAD_FROM = datetime(2025, 3, 6, tzinfo=UTC)
@@ -39,7 +39,8 @@ def upsert_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day statistics after the archive is loaded one arrival date at a time."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    return rollup.read_rollup(rollup.load_by_arrival_date(readings, new_folder(spark, "rollup")))
+    table = rollup.load_by_arrival_date(readings, new_folder(spark, "rollup"))
+    return rollup.period_means(table.read())
 
 
 def expire_old_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +56,10 @@ def append_metrics_to_database(
 ) -> DataFrame:
     """The changelog as a database holds it after two loads, the second of them retried.
 
-    Without a ``database`` one is made in the memory of this process. Executors in other processes
-    cannot see that, so on a cluster pass one that they can reach.
+    Without a ``database`` the table is a new one at ``spark.motionlake.database.url``, or, in a
+    local session that lacks the setting, in the memory of this process.
     """
-    database = database or MetricsDatabase(spark, in_memory_url(spark))
+    database = database or new_metrics_table(spark)
     changelog = read_table(spark, data_dir, "sensor_metrics")
     is_second = F.col("startdate") >= F.lit(SECOND_LOAD_FROM)
     for load in (~is_second, is_second, is_second):

@@ -1,11 +1,15 @@
 """An append-only Parquet table that takes each micro-batch exactly once."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.common.files import Location, publishing
 from motionlake.common.frames import no_rows
 
+log = logging.getLogger(__name__)
+
 
 class BatchLog:
     """Plain Parquet below ``path``, partitioned by ``batch_id``. Nothing is ever rewritten."""
@@ -25,6 +29,7 @@ class BatchLog:
         """Store a micro-batch, creating the table if need be. A retried batch adds nothing."""
         name = f"batch_id={batch_id}"
         if Location(self.spark, f"{self.path}/{name}").exists():
+            log.info("%s already holds batch %d", self, batch_id)
             # A stateful stream saves its state only while the batch is being computed.
             rows.write.format("noop").mode("append").save()
             return

@@ -1,5 +1,6 @@
-"""The metrics changelog as a table of a relational database, over JDBC."""
+"""Tables of a relational database, over JDBC."""
 
+import logging
 import os
 import uuid
 from collections.abc import Mapping
@@ -7,19 +8,32 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motionlake.common.frames import cached, no_rows
 from motionlake.common.joins import join_null_safe
+from motionlake.common.workspace import is_one_process
 from motionlake.functions.columns import finite_or_null
 from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS, WINDOW_KEY
 
+log = logging.getLogger(__name__)
+
 REVISION_KEY = ("batch_id", *WINDOW_KEY)
 ROWS_PER_INSERT = 10_000
+# The session setting that names the database for jobs that are not handed one.
+URL_SETTING = "spark.motionlake.database.url"
+# JDBC option -> the environment variable that supplies it, which keeps it off the command line.
+LOGIN_VARIABLES = {"user": "MOTIONLAKE_DB_USER", "password": "MOTIONLAKE_DB_PASSWORD"}
+
+
+def login_from_environment() -> dict[str, str]:
+    """The JDBC options for those parts of a login that the environment holds."""
+    return {name: os.environ[key] for name, key in LOGIN_VARIABLES.items() if key in os.environ}
 
 
 @dataclass(frozen=True)
-class MetricsDatabase:
-    """A changelog table with one row per ``batch_id``, window and sensor.
+class DatabaseTable:
+    """A table behind a JDBC URL.
 
     ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``batchsize``.
     ``connections`` is the number of tasks that talk to the database at a time.
@@ -27,16 +41,52 @@ class MetricsDatabase:
 
     spark: SparkSession
     url: str = field(repr=False)
-    table: str = "sensor_metrics"
+    table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
     def __str__(self) -> str:
         return f"database table {self.table}"
 
+    def create_if_missing(self, schema: StructType | str) -> None:
+        """Create the table, empty, unless it is there."""
+        self._write(no_rows(self.spark, schema), "ignore")
+
+    def recreate(self, schema: StructType | str) -> None:
+        """Drop the table if it is there, and create it empty."""
+        self._write(no_rows(self.spark, schema), "overwrite")
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows. Each task's share is one transaction."""
+        self._write(rows, "append")
+
+    def count(self) -> int:
+        """The number of stored rows, as counted by the database."""
+        return int(self._select(f"SELECT COUNT(*) AS n_rows FROM {self.table}").first()[0])
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        options = {"numPartitions": self.connections, "batchsize": ROWS_PER_INSERT, **self.options}
+        rows.write.save(format="jdbc", mode=mode, url=self.url, dbtable=self.table, **options)
+
+    def _select(self, query: str, **options) -> DataFrame:
+        # Most databases pad or fold text when they compare it; there Spark matches names itself.
+        compares_exactly = self.url.startswith("jdbc:postgresql")
+        options = {"pushDownPredicate": compares_exactly, **self.options, **options}
+        return self.spark.read.load(format="jdbc", url=self.url, dbtable=f"({query}) q", **options)
+
+    def _quote(self, column: str) -> str:
+        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return f"{mark}{column}{mark}"
+
+
+@dataclass(frozen=True)
+class MetricsDatabase(DatabaseTable):
+    """A changelog table with one row per ``batch_id``, window and sensor."""
+
+    table: str = "sensor_metrics"
+
     def exists(self) -> bool:
         """Whether any row is stored. A missing table is created, empty."""
-        self._create_if_missing()
         return self._batch_range() is not None
 
     def append(self, metrics: DataFrame, batch_id: int) -> None:
@@ -48,26 +98,19 @@ class MetricsDatabase:
 
         NaN and infinite means are stored as null, since not every database can hold them.
         """
-        self._create_if_missing()
+        self.create_if_missing(TABLES["sensor_metrics"])
         means = [finite_or_null(name).alias(name) for name in MEANS]
         with cached(changelog.select("batch_id", *WINDOW_COLUMNS, *means).distinct()) as revisions:
             first, last = revisions.agg(F.min("batch_id"), F.max("batch_id")).first()
             if first is not None:
                 stored = self._scan(first, last).select(*REVISION_KEY)
-                self._write(join_null_safe(revisions, stored, REVISION_KEY, "anti"), "append")
+                self.insert(join_null_safe(revisions, stored, REVISION_KEY, "anti"))
+                log.info("%s holds batches %d to %d", self, first, last)
 
     def read(self) -> DataFrame:
         """Every stored revision, once even if a lost executor made Spark repeat an insert."""
-        self._create_if_missing()
         return self._scan(*(self._batch_range() or (0, 0))).distinct()
 
-    def _create_if_missing(self) -> None:
-        self._write(no_rows(self.spark, TABLES["sensor_metrics"]), "ignore")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {"numPartitions": self.connections, "batchsize": ROWS_PER_INSERT, **self.options}
-        rows.write.save(format="jdbc", mode=mode, url=self.url, dbtable=self.table, **options)
-
     def _scan(self, first: int, last: int) -> DataFrame:
         """A range of batches, filtered by the database and read over several connections."""
         batch_id = self._quote("batch_id")
@@ -80,20 +123,25 @@ class MetricsDatabase:
         )
 
     def _batch_range(self) -> tuple[int, int] | None:
+        self.create_if_missing(TABLES["sensor_metrics"])
         batch_id = self._quote("batch_id")
         query = f"SELECT MIN({batch_id}) AS lowest, MAX({batch_id}) AS highest FROM {self.table}"
         first, last = self._select(query).first()
         return None if first is None else (int(first), int(last))
 
-    def _select(self, query: str, **options) -> DataFrame:
-        # Most databases pad or fold text when they compare it; there Spark matches names itself.
-        compares_exactly = self.url.startswith("jdbc:postgresql")
-        options = {"pushDownPredicate": compares_exactly, **self.options, **options}
-        return self.spark.read.load(format="jdbc", url=self.url, dbtable=f"({query}) q", **options)
 
-    def _quote(self, column: str) -> str:
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        return f"{mark}{column}{mark}"
+def new_metrics_table(spark: SparkSession) -> MetricsDatabase:
+    """A changelog table with an unused name, in the database that the session's setting names.
+
+    Without the setting the table lies in an embedded database, which serves local sessions only:
+    executors in other processes cannot see it.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        table = f"sensor_metrics_{uuid.uuid4().hex[:12]}"
+        return MetricsDatabase(spark, url, table, login_from_environment())
+    if not is_one_process(spark):
+        raise ValueError(f"set {URL_SETTING} to a JDBC URL that all executors can reach")
+    return MetricsDatabase(spark, in_memory_url(spark))
 
 
 def in_memory_url(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ short note on which version holds every other partition, and publishes both in o
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -17,6 +18,8 @@ from motionlake.common.files import Location, OwnFolder, publishing
 from motionlake.common.frames import cached, gathered_by, no_rows
 from motionlake.common.joins import join_null_safe
 
+log = logging.getLogger(__name__)
+
 # How many versions stay readable for queries that are still running.
 KEPT_VERSIONS = 20
 _NOTE = "_version.json"
@@ -104,6 +107,7 @@ class VersionedTable:
             holders |= dict.fromkeys(written, number)
             version = _Version(number, rows.schema.jsonValue(), holders, applied)
             (folder / _NOTE).write_text(json.dumps(asdict(version)))
+        log.info("published %s version %d, with %d partitions written", self, number, len(written))
         self._written.append(version)
         self._remove_own_stale_versions()
 
@@ -120,6 +124,7 @@ class VersionedTable:
         the partitions that a change concerns, for rows that can move from one to another.
         """
         if increment and self.applied().get(increment.source, -1) >= increment.number:
+            log.info("%s already holds %s", self, increment)
             return
         if not self.exists():
             self.replace(combine(changes.limit(0), changes), increment=increment)

@@ -39,5 +39,10 @@ def run_chain(
     ingest = start_ingest(uploads, topic, quarantine, checkpoint, every)
     if every is None:
         wait_for(ingest)
-    wait_for(ingest, start_metrics())
+        wait_for(start_metrics())
+    else:
+        try:
+            wait_for(ingest, start_metrics())
+        finally:
+            ingest.stop()
     return feed.table

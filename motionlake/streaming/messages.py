@@ -1,36 +1,74 @@
-"""Remove the messages that phones sent more than once from the log."""
+"""Remove the messages that phones sent more than once from the log.
 
-from pyspark.sql import DataFrame
+Copies agree in all three identifiers, whatever they hold and however far apart they are. A message
+that lacks an identifier is a copy of nothing. Of each set of copies the one with the lowest offset
+is kept. The job writes two tables below its folder:
+
+* ``records``, the kept records whole, which is only ever appended to;
+* ``index``, one short row per message with the kept record's offset and the number of copies.
+
+So a further copy changes a count in the index and never rewrites any readings.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.common.frames import cached
 from motionlake.functions.clock import utc_date
 from motionlake.operators import envelopes
 from motionlake.operators.readings import has
+from motionlake.sources.topics import FolderTopic
 from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming.runner import start_batches
 
 IDENTITY = ("device_id", "session_id", "message_id")
-KEPT_COLUMNS = ("record_offset", *IDENTITY, "appended_at", "n_readings", "n_copies")
+# A message that lacks an identifier has its own offset as ``lone_offset``, which sets it apart.
+MESSAGE_KEY = (*IDENTITY, "lone_offset")
 
 
 def start_deduplication(
     records: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table with the first record of every message and the number of its copies.
+    """Store every message once. Read the result with ``kept_messages`` and ``kept_records``."""
+    spark = records.sparkSession
+    index, log = _index(spark, path), _log(spark, path)
+    messages = _first_of_copies(records)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            changed = batch.where(has("n_copies")).select(*messages.columns)
+            arrived = batch.where(~has("n_copies")).select(*records.columns)
+            log.publish(arrived.join(changed, "record_offset", "semi"), batch_id)
+            # The row that a change supersedes lies under the date of one of the copies.
+            index.upsert(changed, MESSAGE_KEY, affected=F.sequence("first_date", "last_date"))
+
+    # The records travel beside the aggregate, not through it, so that its state holds no readings.
+    both = messages.unionByName(records, allowMissingColumns=True)
+    return start_batches(both, write, [index, log], checkpoint, every)
+
+
+def kept_messages(spark: SparkSession, path: str) -> DataFrame:
+    """One row per message: which record was kept, and ``n_copies`` including that one."""
+    stored = _index(spark, path).read()
+    return stored.select("record_offset", *IDENTITY, "appended_at", "n_readings", "n_copies")
 
-    Copies agree in all three identifiers, however far apart they are. A message that lacks one is
-    a copy of nothing, so its offset, as ``lone_offset``, completes its key. Unlike
-    ``dropDuplicates`` an aggregate folds copies before the shuffle, and picks the same record in
-    whatever order they come.
+
+def kept_records(spark: SparkSession, path: str) -> DataFrame:
+    """The message log without re-sent messages, for any operator that takes records.
+
+    A source that runs back in offsets can supersede a stored record, so the index has the last word.
     """
-    table = VersionedTable(records.sparkSession, path, "append_date")
-    key = (*IDENTITY, "lone_offset")
-    kept = (
+    return _log(spark, path).read().join(kept_messages(spark, path), "record_offset", "semi")
+
+
+def _first_of_copies(records: DataFrame) -> DataFrame:
+    """Unlike ``dropDuplicates``, this folds copies before the shuffle and ignores their order."""
+    return (
         envelopes.parse_headers(records)
         .where(has("n_readings"))
         .withColumn("lone_offset", F.when(~has(*IDENTITY), F.col("record_offset")))
-        .groupBy(*key)
+        .groupBy(*MESSAGE_KEY)
         .agg(
             F.min("record_offset").alias("record_offset"),
             F.min_by("appended_at", "record_offset").alias("appended_at"),
@@ -42,8 +80,10 @@ def start_deduplication(
         .withColumn("append_date", utc_date("appended_at"))
     )
 
-    def write(changed: DataFrame, _: int) -> None:
-        # The row that a change supersedes lies under the date of one of the copies.
-        table.upsert(changed, key, affected=F.sequence("first_date", "last_date"))
 
-    return start_batches(kept, write, [table], checkpoint, every)
+def _index(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{path}/index", "append_date")
+
+
+def _log(spark: SparkSession, path: str) -> FolderTopic:
+    return FolderTopic(spark, f"{path}/records")

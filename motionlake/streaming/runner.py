@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motionlake.common.files import Location
 from motionlake.common.workspace import is_one_machine
+from motionlake.streaming.progress import ProgressLog
 
 POLL_SECONDS = 1
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -51,11 +52,13 @@ def start_files(
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Log the queries' progress until all have ended. If one fails, stop the others and raise."""
+    running, reports = list(queries), [ProgressLog(query) for query in queries]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            for report in reports:
+                report.catch_up()
     finally:
         for query in running:
             query.stop()

@@ -116,14 +116,45 @@ def test_learning_leaves_its_model_beside_its_results(run, stored, tmp_path, lin
 
 
 def test_application_metrics(spark, run, expected):
-    run("application-metrics --requests IN/request_log.parquet --folder OUT/f --table health")
+    run("application-metrics --requests IN/request_log.parquet --target OUT/f --table health")
     assert_same_rows(spark.table("health"), expected("rebuild_application_metrics"))
 
 
+def test_application_metrics_replace_a_database_table(spark, run, expected):
+    url = in_memory_url(spark)
+    spark.range(3).write.jdbc(url, "application_metrics")
+    for _ in range(2):
+        run(f"application-metrics --requests IN/request_log.parquet --target {url}")
+    as_stored = spark.read.jdbc(url, "application_metrics")
+    assert_same_rows(as_stored, expected("rebuild_application_metrics"))
+    assert dict(as_stored.dtypes)["error_rate"] == "decimal(5,2)"
+
+
+def test_the_deduplicated_log_feeds_the_metrics_job(run, stored, expected):
+    run(f"follow-log --job messages {TOPIC} --table OUT/once")
+    run("metrics --topic OUT/once/records --changelog OUT/means --checkpoint OUT/d")
+    assert_same_rows(stored("means").drop("batch_id"), expected("deduplicated_means"))
+    assert stored("once/index").count() == len(expected("stream_deduplicate_messages"))
+
+
+@pytest.mark.parametrize(
+    "job, name", [("bursts", "stream_device_bursts"), ("silences", "stream_silent_sensors")]
+)
+def test_a_jobs_result_is_exported(run, stored, expected, job, name):
+    run(f"follow-readings --job {job} {READINGS} --checkpoint OUT/c --table OUT/t")
+    run(f"show --job {job} --table OUT/t --output OUT/result")
+    assert_same_rows(stored("result"), expected(name))
+
+
+def test_a_plain_table_is_shown(run, capsys):
+    run("show --table IN/sensor_channels.parquet")
+    assert "gyroscope" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "line",
     [
-        *[f"follow-log --job {job} {TOPIC} --table" for job in LOG_JOBS],
+        *[f"follow-log --job {job} {TOPIC} --table" for job in LOG_JOBS if job != "messages"],
         *[f"follow-readings --job {j} {READINGS} --checkpoint OUT/c --table" for j in READING_JOBS],
         f"range-alerts {READINGS} --channels IN/sensor_channels.parquet --checkpoint OUT/c --table",
         f"bounded-metrics {TOPIC} --set-aside OUT/aside --lateness-seconds 5 --changelog",

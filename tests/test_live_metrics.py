@@ -1,6 +1,8 @@
 """What the streaming jobs do from one micro-batch to the next, on cases small enough to read."""
 
+import re
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -123,8 +125,40 @@ def test_an_earlier_copy_from_another_day_replaces_the_kept_message(spark, log):
     for offset, appended, number in ((9, 2 * DAY, 8), (3, 0, "8")):
         log.land([record(appended, messageId=number) | {"record_offset": offset}])
         log.run(lambda records: messages.start_deduplication(records, log.output, log.checkpoint))
-    stored = VersionedTable(spark, log.output).read()
+    stored = messages.kept_messages(spark, log.output)
     assert stored.select("record_offset", "n_copies").collect() == [(3, 2)]
+    assert [row.record_offset for row in messages.kept_records(spark, log.output).collect()] == [3]
+
+
+def test_later_copies_of_a_message_are_counted_but_not_written(spark, log):
+    for offset in (0, 2):
+        log.land(numbered([record(1, sent(1, x=1))] * 2, "record_offset", start=offset))
+        log.run(lambda records: messages.start_deduplication(records, log.output, log.checkpoint))
+    assert messages.kept_messages(spark, log.output).first().n_copies == 4
+    assert spark.read.parquet(f"{log.output}/records").count() == 1
+
+
+def test_each_micro_batch_is_logged_once(spark, log, monkeypatch, caplog):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    caplog.set_level("INFO", "motionlake")
+    changelog = BatchLog(spark, log.output)
+    for offset in range(3):
+        log.land([record(1, sent(10 * offset, x=1)) | {"record_offset": offset}])
+    log.run(lambda records: metrics.start_sensor_metrics(records, changelog, log.checkpoint))
+    reported = re.findall(r"batch (\d) scanned 1 rows .* holds (\d) in", caplog.text)
+    assert reported == [("0", "1"), ("1", "2"), ("2", "3")]
+
+
+@pytest.mark.parametrize("disorder_seconds, n_windows", [(0, 2), (DAY, 3)])
+def test_a_log_that_runs_back_too_far_is_warned_of(spark, log, caplog, disorder_seconds, n_windows):
+    changelog = BatchLog(spark, f"{log.output}/means")
+    places = (changelog, f"{log.output}/aside", log.checkpoint)
+    start = partial(metrics.start_bounded_metrics, disorder_seconds=disorder_seconds)
+    for seconds in (1_000, 2_000, 0):
+        log.land(numbered([record(seconds, sent(seconds, x=1))], "record_offset"))
+        log.run(lambda records: start(records, *places))
+    assert changelog.read().count() == n_windows
+    assert ("lost readings" in caplog.text) == (n_windows < 3)
 
 
 def test_a_late_reading_joins_two_bursts_across_midnight(spark, archive):

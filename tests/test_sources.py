@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from motionlake.common import workspace
 from motionlake.sources import versioned_table
 from motionlake.sources.batch_log import BatchLog
-from motionlake.sources.database import MetricsDatabase, in_memory_url
+from motionlake.sources.database import (
+    URL_SETTING,
+    MetricsDatabase,
+    in_memory_url,
+    new_metrics_table,
+)
 from motionlake.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
 from motionlake.sources.versioned_table import Increment, VersionedTable
 from motionlake.streaming.metrics import start_sensor_metrics
@@ -130,6 +135,23 @@ def test_the_metrics_job_writes_to_a_database_exactly_once(spark, tmp_path, data
         start_sensor_metrics(log.stream(), database, f"{log.checkpoint}-new")
 
 
+def test_a_new_metrics_table_lies_in_the_database_that_the_session_names(spark):
+    session, url = spark.newSession(), in_memory_url(spark)
+    session.conf.set(URL_SETTING, url)
+    first, second = new_metrics_table(session), new_metrics_table(session)
+    first.load(frame(session, "sensor_metrics", [revision(1, 0)]))
+    assert spark.read.jdbc(url, first.table).count() == 1
+    assert not second.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_not_given_an_embedded_database(master):
+    session = Mock()
+    session.conf.get.return_value, session.sparkContext.master = None, master
+    with pytest.raises(ValueError, match=URL_SETTING):
+        new_metrics_table(session)
+
+
 def test_a_database_keeps_its_login_out_of_logs(spark):
     # The password is made up for the test.
     login = {"password": "made-up"}

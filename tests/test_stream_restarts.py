@@ -149,10 +149,13 @@ def test_bounded_lateness(spark, run_job, in_one_pass):
     assert spark.read.parquet(f"{path}/aside").count() == n_refused
 
 
-def test_message_deduplication(spark, run_job, in_one_pass):
-    stored = VersionedTable(spark, run_job("topic_records", messages.start_deduplication)).read()
-    kept = stored.select(*messages.KEPT_COLUMNS)
-    assert_same_rows(kept, in_one_pass("stream_deduplicate_messages"))
+def test_message_deduplication(spark, odd_dir, run_job, in_one_pass):
+    path = run_job("topic_records", messages.start_deduplication)
+    expected = in_one_pass("stream_deduplicate_messages")
+    assert_same_rows(messages.kept_messages(spark, path), expected)
+    offsets = set(expected["record_offset"].to_pylist())
+    whole = [row for row in read_rows(odd_dir, "topic_records") if row["record_offset"] in offsets]
+    assert_same_rows(messages.kept_records(spark, path), whole)
 
 
 def test_latest_device_state(spark, run_job, in_one_pass):
