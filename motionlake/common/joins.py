@@ -54,11 +54,14 @@ class Summary:
 
 
 def split_by_size(
-    rows: DataFrame, keys: Sequence[str], part: Column
+    rows: DataFrame, keys: Sequence[str], part: Column, size: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Count the groups, and return the rows of the small ones and those of the large, if any."""
-    sizes = rows.groupBy(*keys).count()
-    large = Summary(sizes.where(F.col("count") > MAX_SMALL_GROUP).drop("count"), keys)
+    """Measure the groups, and return the rows of the small ones and those of the large, if any.
+
+    ``size`` is the aggregate that measures a group, by default its number of rows.
+    """
+    sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).alias("size"))
+    large = Summary(sizes.where(F.col("size") > MAX_SMALL_GROUP).drop("size"), keys)
     if not large.size:
         return rows, None
     return large.join_to(rows, part, "anti"), large.join_to(rows, part, "semi")

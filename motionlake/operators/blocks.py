@@ -133,7 +133,13 @@ def accumulate(
 
 
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
-    """Each two neighbours among a key's distinct whole-number values: ``earlier`` and ``later``.
+    """Each two neighbours among a key's distinct whole-number values: ``earlier`` and ``later``."""
+    pairs = F.inline(F.arrays_zip("earlier", "later"))
+    return consecutive_arrays(rows, keys, value, width).select(*keys, "block", pairs)
+
+
+def consecutive_arrays(rows: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
+    """The ``consecutive_pairs`` of a block, or the pair that leads into it, as two arrays.
 
     A block's values are shuffled and stored as one sorted array, so the result is cheap to re-read.
     """
@@ -144,8 +150,16 @@ def consecutive_pairs(rows: DataFrame, keys: Sequence[str], value: str, width: i
     )
     blocks = materialize(blocks, "sorted-blocks")
     n_pairs = F.size("values") - 1
-    pairs = F.arrays_zip(F.slice("values", 1, n_pairs), F.slice("values", 2, n_pairs))
-    inside = blocks.select(*keys, "block", F.inline(pairs).alias("earlier", "later"))
+    inside = blocks.select(
+        *keys,
+        "block",
+        F.slice("values", 1, n_pairs).alias("earlier"),
+        F.slice("values", 2, n_pairs).alias("later"),
+    )
     before = F.lag("greatest").over(Window.partitionBy(*keys).orderBy("block"))
-    across = blocks.select(*keys, "block", before.alias("earlier"), F.col("least").alias("later"))
-    return inside.unionByName(across.where(F.col("earlier").isNotNull()))
+    across = (
+        blocks.withColumn("before", before)
+        .where(F.col("before").isNotNull())
+        .select(*keys, "block", F.array("before").alias("earlier"), F.array("least").alias("later"))
+    )
+    return inside.where(F.size("earlier") > 0).unionByName(across)

@@ -6,18 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import Summary
 from motionlake.functions.clock import SECOND, SECONDS_PER, event_period
-from motionlake.functions.columns import ceil_div, floor_div
+from motionlake.functions.columns import add_up, ceil_div, floor_div
 from motionlake.functions.geometry import dot, vector
 from motionlake.operators.readings import (
+    IMPACT_MAGNITUDE,
     acceleration_samples,
-    each_reading_once,
     has,
+    id_range,
     is_impact,
-    magnitude,
+    is_sensor,
 )
 from motionlake.operators.runs import Runs, as_spans
-from motionlake.schemas import AXES, WINDOW_SECONDS
+from motionlake.schemas import ACCELEROMETER, AXES, WINDOW_SECONDS
 
 MOTION_WINDOW = ("session_id", "startdate")
 MIN_WINDOW_SAMPLES = 20
@@ -182,34 +184,53 @@ def detect_falls(
 ) -> DataFrame:
     """Hard impacts after which the phone lies still.
 
-    Impacts are rare, so they are picked straight from the readings and joined to the samples of
-    the cells of time that they watch. Finding itself among those shows that an impact is a sample
-    and not a re-sent or conflicting reading.
+    Impacts are rare, so only the readings in the cells of time around them are looked at closely.
     """
-    time, impact_time = F.col("sensor_time"), F.col("impact_time")
-    own_cell = floor_div(time, watched_until)
-    described = ("session_id", "impact_time", "device_id", "impact_magnitude")
-    impacts = each_reading_once(
-        readings.where(is_impact() & has("session_id", "sensor_time")),
-        "session_id",
-        "device_id",
-        time.alias("impact_time"),
-        magnitude().alias("impact_magnitude"),
-        F.explode(F.array(own_cell, own_cell + 1)).alias("cell"),
-    ).withColumnRenamed("reading_id", "impact_id")
-    after = F.when(time - impact_time > settled_after, F.col("magnitude"))
+    cell = floor_div("sensor_time", watched_until)
+    timed = readings.where(is_sensor(ACCELEROMETER) & has("session_id", "sensor_time"))
+    watched = timed.where(is_impact()).select(
+        "session_id", F.explode(F.array(cell, cell + 1)).alias("cell")
+    )
+    nearby = Summary(watched.distinct(), watched.columns).join_to(
+        timed.withColumn("cell", cell), id_range(), "semi"
+    )
+    samples = acceleration_samples(nearby, extras=["device_id"])
+    impacts = _impacts_with_aftermath(samples, settled_after, watched_until - settled_after)
+    return impacts.where((F.col("n_after") >= min_samples) & (F.col("max_after") < still_below))
+
+
+def _impacts_with_aftermath(samples: DataFrame, wait: int, span: int) -> DataFrame:
+    """Each impact with the count and maximum of the ``span`` that starts ``wait`` after it.
+
+    As in ``with_baseline``, that is the end of one tile plus the start of the next. So the work
+    grows with the samples and not with their pairs, even if a faulty sensor sends only impacts.
+    """
+    role, size = F.col("role"), F.col("magnitude")
+    roles = F.array(F.lit("tail"), F.lit("head"), F.when(size > IMPACT_MAGNITUDE, "impact"))
+    shift = F.when(role == "impact", wait).when(role == "head", -span).otherwise(0)
+    offset = F.pmod("sensor_time", F.lit(span)) + shift
+    place = {
+        "tile": floor_div("sensor_time", span) + floor_div(offset, span),
+        "phase": F.pmod(offset, F.lit(span)),
+    }
+    of_tile = Window.partitionBy("session_id", "tile")
+    frames = {
+        "tail": of_tile.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1),
+        "head": of_tile.orderBy("phase"),
+    }
+    counts = [F.count_if(role == name).over(frame) for name, frame in frames.items()]
+    maxima = [F.max(F.when(role == name, size)).over(frame) for name, frame in frames.items()]
     return (
-        acceleration_samples(readings, extras=["reading_id"])
-        .withColumn("cell", own_cell)
-        .join(impacts, ["session_id", "cell"])
-        .where((time - impact_time).between(0, watched_until))
-        .groupBy("impact_id", *described)
-        .agg(
-            F.bool_or(F.col("reading_id") == F.col("impact_id")).alias("is_sample"),
-            F.count(after).alias("n_after"),
-            F.max(after).alias("max_after"),
+        samples.withColumn("role", F.explode(F.array_compact(roles)))
+        .withColumns(place)
+        .withColumns({"n_after": add_up(counts), "max_after": F.greatest(*maxima)})
+        .where(role == "impact")
+        .select(
+            "session_id",
+            F.col("sensor_time").alias("impact_time"),
+            "device_id",
+            size.alias("impact_magnitude"),
+            "n_after",
+            "max_after",
         )
-        .where("is_sample")
-        .where((F.col("n_after") >= min_samples) & (F.col("max_after") < still_below))
-        .select(*described, "n_after", "max_after")
     )

@@ -30,12 +30,13 @@ def session_summary(readings: DataFrame) -> DataFrame:
             F.sum("n_readings").alias("n_readings"),
         )
     )
+    n_messages = F.count_distinct("message_id").alias("n_messages")
+    messages = in_sessions.groupBy("session_id").agg(n_messages)
     missing = [F.when(F.count_if(is_sensor(name)) == 0, name) for name in sorted(PLOTTED_SENSORS)]
-    part = ("session_id", "message_id", "sensor_name")
     contents = (
-        in_sessions.select(*part, "sensor_time")
+        in_sessions.select("session_id", "message_id", "sensor_name", "sensor_time")
         .distinct()
-        .groupBy(*part)
+        .groupBy("session_id", "sensor_name")
         .agg(
             F.count("*").alias("n"),
             F.min("sensor_time").alias("first_time"),
@@ -44,14 +45,15 @@ def session_summary(readings: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(
             F.sum("n").alias("n_original"),
-            F.count_distinct("message_id").alias("n_messages"),
-            F.count_distinct("sensor_name").alias("n_sensors"),
+            F.count("sensor_name").alias("n_sensors"),
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             F.concat_ws(",", *missing).alias("missing_sensors"),
         )
     )
-    return volumes.join(contents, "session_id")
+    summary = volumes.join(messages, "session_id").join(contents, "session_id")
+    counts = ("n_original", "n_messages", "n_sensors")
+    return summary.select(*volumes.columns, *counts, "first_time", "last_time", "missing_sensors")
 
 
 def lost_message_ranges(readings: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exact statistics beyond the plain mean: spread, medians, mean angles and main directions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,9 @@ def window_channel_statistics(readings: DataFrame) -> DataFrame:
     """Count, range, mean, exact median, deviation and RMS per window, sensor and channel."""
     windowed = readings.where(has("sensor_time")).withColumn("startdate", _window_start())
     small, large = split_by_size(windowed, WINDOW_KEY, id_range())
-    columns = (*WINDOW_KEY, *CHANNELS.values())
-    described = _describe_small_windows(each_reading_once(small, *columns))
+    described = _describe_small_windows(small)
     if large is not None:
-        once = materialize(each_reading_once(large, *columns), "large-windows")
-        described = described.unionByName(_describe_large_windows(once))
+        described = described.unionByName(_describe_large_windows(large))
     return described.select(
         *CHANNEL_WINDOW_KEY,
         *("n_values", "n_not_finite", "min_value", "max_value", "mean_value"),
@@ -128,38 +128,46 @@ def principal_motion_axis(
     )
 
 
-def _moments(column: str) -> list[Column]:
-    finite = finite_or_null(column)
-    return [
-        F.count(finite).alias("n_values"),
-        (F.count(column) - F.count(finite)).alias("n_not_finite"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
-        F.avg(finite).alias("mean_value"),
-        F.stddev_pop(finite).alias("stddev_value"),
-    ]
-
-
 def _describe_small_windows(readings: DataFrame) -> DataFrame:
-    def description(column: str) -> Column:
-        in_order = F.sort_array(F.collect_list(finite_or_null(column))).alias("sorted")
-        return F.struct(*_moments(column), in_order).alias(column)
+    """Gather each window in one shuffle, as a set, which also drops the repeats of a reading."""
+    gathered = F.collect_set(F.struct("reading_id", *CHANNELS.values())).alias("readings")
+    channels = {name: F.col("readings")[column] for name, column in CHANNELS.items()}
+    values = (
+        to_long_form(readings.groupBy(*WINDOW_KEY).agg(gathered), WINDOW_KEY, "channel", channels)
+        .where(F.array_max("value").isNotNull())
+        .withColumn("sorted", F.sort_array(F.filter("value", lambda value: is_finite(value))))
+        .withColumn("sorted", F.col("sorted").cast("array<double>"))
+    )
+    n, mean = F.size("sorted").cast("long"), F.col("mean_value")
 
-    windows = readings.groupBy(*WINDOW_KEY).agg(*map(description, CHANNELS.values()))
-    return (
-        to_long_form(windows, WINDOW_KEY, "channel", CHANNELS)
-        .select(*CHANNEL_WINDOW_KEY, "value.*")
-        .where(F.col("n_values") + F.col("n_not_finite") > 0)
-        .select("*", *pick(MIDDLES))
-        .drop("sorted")
+    def average(term: Callable[[Column], Column]) -> Column:
+        return F.try_divide(F.aggregate("sorted", F.lit(0.0), lambda s, value: s + term(value)), n)
+
+    return values.withColumn("mean_value", average(lambda value: value)).select(
+        *CHANNEL_WINDOW_KEY,
+        n.alias("n_values"),
+        (F.size(F.array_compact("value")) - n).alias("n_not_finite"),
+        F.array_min("sorted").alias("min_value"),
+        F.array_max("sorted").alias("max_value"),
+        "mean_value",
+        F.sqrt(average(lambda value: (value - mean) * (value - mean))).alias("stddev_value"),
+        *pick(MIDDLES),
     )
 
 
 def _describe_large_windows(readings: DataFrame) -> DataFrame:
-    values = to_long_form(readings, WINDOW_KEY, "channel", CHANNELS)
+    once = each_reading_once(readings, *WINDOW_KEY, *CHANNELS.values())
+    values = to_long_form(materialize(once, "large-windows"), WINDOW_KEY, "channel", CHANNELS)
     finite = values.withColumn("value", finite_or_null("value"))
     middles = ranks_by_histogram(finite, CHANNEL_WINDOW_KEY, MIDDLES, float_bin()).drop("n_values")
-    moments = values.groupBy(*CHANNEL_WINDOW_KEY).agg(*_moments("value"))
+    moments = finite.groupBy(*CHANNEL_WINDOW_KEY).agg(
+        F.count("value").alias("n_values"),
+        F.count_if(~has("value")).alias("n_not_finite"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_pop("value").alias("stddev_value"),
+    )
     return join_null_safe(moments, middles, CHANNEL_WINDOW_KEY, "left")
 
 

@@ -1,17 +1,25 @@
 """How punctual the archive's readings are: delays, sampling rates and wrong clocks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.common.frames import compute_once
-from motionlake.common.joins import Summary
+from motionlake.common.joins import Summary, split_by_size
 from motionlake.common.workspace import materialize
 from motionlake.functions.clock import MICROS_PER_SECOND, SECOND, event_micros, parse_arrival
 from motionlake.functions.columns import floor_div
-from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_pairs, time_block
-from motionlake.operators.ranks import integer_bin, percentile, values_at_ranks
+from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_arrays, time_block
+from motionlake.operators.ranks import (
+    integer_bin,
+    percentile,
+    pick,
+    ranks_by_histogram,
+    values_at_ranks,
+)
 from motionlake.operators.readings import count_readings, each_reading_once, has
 
+DEVICE_SENSOR = ("device_id", "sensor_name")
+INTERVAL_RANKS = {"median_interval_ns": percentile(50), "p95_interval_ns": percentile(95)}
 ARRIVAL_BLOCK_MICROS = 600 * MICROS_PER_SECOND
 # Stands in for an interval of more than 292 years, which 64 bits cannot hold.
 LONGEST_INTERVAL = 2**63 - 1
@@ -54,24 +62,19 @@ def arrival_delay_profile(readings: DataFrame, late_after_seconds: int = 60) ->
 
 def sampling_rate_profile(readings: DataFrame, stall_factor: float = 2.5) -> DataFrame:
     """Per device and sensor, the time between samples and how often it is far above the median."""
-    sensor = ("device_id", "sensor_name")
-    timed = readings.where(has(*sensor, "session_id", "sensor_time"))
-    pairs = consecutive_pairs(timed, [*sensor, "session_id"], "sensor_time", TIME_BLOCK)
-    interval = F.coalesce(F.try_subtract("later", "earlier"), F.lit(LONGEST_INTERVAL))
-    intervals = pairs.withColumn("value", interval)
-    ranks = {"median_interval_ns": percentile(50), "p95_interval_ns": percentile(95)}
-    typical = values_at_ranks(intervals, sensor, ranks, integer_bin())
-    median = F.col("median_interval_ns")
-    return (
-        Summary(typical, sensor)
-        .join_to(intervals, F.col("block"))
-        .groupBy(*typical.columns)
-        .agg(
-            (SECOND / median).alias("rate_hz"),
-            F.count_if(F.col("value") > median * stall_factor).alias("n_stalls"),
-        )
-        .withColumnRenamed("n_values", "n_intervals")
-    )
+
+    def interval(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.try_subtract(later, earlier), F.lit(LONGEST_INTERVAL))
+
+    timed = readings.where(has(*DEVICE_SENSOR, "session_id", "sensor_time"))
+    pairs = consecutive_arrays(timed, [*DEVICE_SENSOR, "session_id"], "sensor_time", TIME_BLOCK)
+    blocks = pairs.withColumn("intervals", F.zip_with("earlier", "later", interval))
+    few, many = split_by_size(blocks, DEVICE_SENSOR, F.col("block"), F.sum(F.size("earlier")))
+    profiles = _profile_few_intervals(few, stall_factor)
+    if many is not None:
+        profiles = profiles.unionByName(_profile_many_intervals(many, stall_factor))
+    rate = (SECOND / F.col("median_interval_ns")).alias("rate_hz")
+    return profiles.select(*DEVICE_SENSOR, "n_intervals", *INTERVAL_RANKS, rate, "n_stalls")
 
 
 def correct_clocks(
@@ -108,3 +111,25 @@ def correct_clocks(
         .join_to(delays.drop("value"), time_block())
         .withColumn("corrected_timestamp", F.timestamp_micros(event_micros() + F.col("offset_us")))
     )
+
+
+def _profile_few_intervals(blocks: DataFrame, stall_factor: float) -> DataFrame:
+    in_order = F.sort_array(F.flatten(F.collect_list("intervals"))).alias("sorted")
+    stalls = F.filter("sorted", lambda value: value > F.col("median_interval_ns") * stall_factor)
+    counts = {"n_intervals": F.size("sorted").cast("long"), "n_stalls": F.size(stalls).cast("long")}
+    sensors = blocks.groupBy(*DEVICE_SENSOR).agg(in_order)
+    return sensors.select("*", *pick(INTERVAL_RANKS)).withColumns(counts).drop("sorted")
+
+
+def _profile_many_intervals(blocks: DataFrame, stall_factor: float) -> DataFrame:
+    blocks = materialize(blocks.select(*DEVICE_SENSOR, "block", "intervals"), "intervals")
+    values = blocks.select(*DEVICE_SENSOR, F.explode("intervals").alias("value"))
+    typical = ranks_by_histogram(values, DEVICE_SENSOR, INTERVAL_RANKS, integer_bin())
+    stalls = F.filter("intervals", lambda value: value > F.col("median_interval_ns") * stall_factor)
+    return (
+        Summary(typical, DEVICE_SENSOR)
+        .join_to(blocks, F.col("block"))
+        .groupBy(*typical.columns)
+        .agg(F.sum(F.size(stalls)).alias("n_stalls"))
+        .withColumnRenamed("n_values", "n_intervals")
+    )

@@ -84,7 +84,7 @@ def test_a_merge_replaces_rows_whole_and_can_be_repeated(changelog, readings, pa
 
 def test_the_rollup_takes_each_arrival_date_once_and_corrects_old_periods(readings, path):
     def day_totals(*rows):
-        stored = rollup.read_rollup(rollup.load_by_arrival_date(readings(*rows), path))
+        stored = rollup.period_means(rollup.load_by_arrival_date(readings(*rows), path).read())
         return stored.where("grain = 'day' AND channel = 'x'").select("n_values", "mean_value")
 
     on_time = [reading(s, (1, 0, 0), recording_timestamp="2025-03-06T00:00:09") for s in (1, 2)]
