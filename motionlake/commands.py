@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.jobs import application_metrics as application_metrics_job
-from motionlake.jobs import exports, learning, metrics_table, retention
+from motionlake.jobs import exports, learning, metrics_table, retention, validation
+from motionlake.jobs import fleet as fleet_tables
 from motionlake.jobs import rollup as rollup_job
 from motionlake.jobs.dashboard import Feed
 from motionlake.operators.metrics import METRIC_DATE, archive_means, newest_revisions
 from motionlake.operators.motion import MOTION_WINDOW
-from motionlake.operators.sketches import heavy_devices
+from motionlake.operators.sketches import active_devices, heavy_devices
 from motionlake.plans.catalogue import all_queries
 from motionlake.schemas import CHANNEL_WINDOW_KEY, WINDOW_SECONDS
 from motionlake.sources.batch_log import BatchLog
@@ -50,6 +51,7 @@ MOTION_JOBS = {"anomalies": learning.score_anomalies, "intensity": learning.clus
 # For the jobs that store revisions or partial results: from the stored rows to the current result.
 RESULTS = {
     "bursts": fleet.device_bursts,
+    "count-devices": active_devices,
     "heavy-devices": heavy_devices,
     "late-revisions": partial(newest_revisions, keys=CHANNEL_WINDOW_KEY),
     "metrics": newest_revisions,
@@ -75,6 +77,11 @@ def ingest(
     wait_for(start(arriving, open_topic(spark, topic), quarantine, checkpoint, every))
 
 
+def validate(spark: SparkSession, *, uploads: str, folder: str) -> None:
+    """Store the verdict on every upload and a table of the rejected ones; publish nothing."""
+    validation.judge_uploads(read_path(spark, uploads, "device_uploads"), folder)
+
+
 def load_exports(spark: SparkSession, *, folder: str, output: str) -> None:
     """Load new JSON-lines and JSON-array files of raw messages into a typed table."""
     exports.load_folder(spark, folder, output)
@@ -255,6 +262,16 @@ def rollup(spark: SparkSession, *, readings: str, table: str, increment: str | N
         rollup_job.load_by_arrival_date(_readings(spark, readings), table)
 
 
+def count_devices(spark: SparkSession, *, readings: str, table: str, increment: str) -> None:
+    """Add a load of readings to the hourly sketches of the devices and sessions that are active."""
+    fleet_tables.add_activity(_readings(spark, readings), table, increment)
+
+
+def calibrate(spark: SparkSession, *, readings: str, table: str) -> None:
+    """Fit each device's magnetometer and update the table of calibrations."""
+    fleet_tables.update_calibrations(_readings(spark, readings), table)
+
+
 def expire(
     spark: SparkSession,
     *,
@@ -293,6 +310,12 @@ def show(
     _store_or_show(RESULTS[job](stored) if job else stored, output)
 
 
+def superseded(spark: SparkSession, *, table: str) -> None:
+    """List the folders of a table that hold only replaced rows, for housekeeping to delete."""
+    for folder in VersionedTable(spark, table).superseded_folders():
+        print(folder)
+
+
 def query(
     spark: SparkSession, *, name: Literal[*all_queries()], data: str, output: str | None = None
 ) -> None:
@@ -302,6 +325,7 @@ def query(
 
 COMMANDS = (
     ingest,
+    validate,
     load_exports,
     metrics,
     bounded_metrics,
@@ -319,9 +343,12 @@ COMMANDS = (
     compact,
     merge,
     rollup,
+    count_devices,
+    calibrate,
     expire,
     application_metrics,
     show,
+    superseded,
     query,
 )
 

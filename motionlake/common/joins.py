@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.common.workspace import materialize
-from motionlake.functions.columns import all_of
+from motionlake.functions.columns import add_up, all_of
 
-# Summaries are a few short columns per key, so this many of them fit any executor.
+# A table is broadcast only within both limits. Its texts are all that can make a row long.
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 # The most tasks that share the rows of one key in a salted join.
 MAX_SALTS = 4_096
 # A group with no more rows than this may be gathered in one array.
@@ -26,18 +27,18 @@ def join_null_safe(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcasting if a count shows that it is small."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Mark a lookup table for broadcasting if measuring it shows that it is small."""
+    _, is_small = _measure(rows)
+    return F.broadcast(rows) if is_small else rows
 
 
 class Summary:
-    """One row per key, computed once and counted, to be put beside the many rows of that key."""
+    """One row per key, computed once and measured, to be put beside the many rows of that key."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows = materialize(rows, "summary")
-        self.size = self.rows.count()
-        self.is_small = self.size <= MAX_BROADCAST_ROWS
+        self.size, self.is_small = _measure(self.rows)
 
     def join_to(self, rows: DataFrame, part: Column, how: str = "inner") -> DataFrame:
         """Join ``rows`` with the summary without gathering any key in one task.
@@ -65,3 +66,11 @@ def split_by_size(
     if not large.size:
         return rows, None
     return large.join_to(rows, part, "anti"), large.join_to(rows, part, "semi")
+
+
+def _measure(rows: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether they are small enough to broadcast."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts]
+    n_rows, n_bytes = rows.agg(F.count("*"), add_up([F.lit(0), *lengths])).first()
+    return n_rows, n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_TEXT_BYTES

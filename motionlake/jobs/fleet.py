@@ -1,0 +1,47 @@
+"""Tables about the fleet that other jobs and reports look things up in."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from motionlake.functions.clock import utc_date
+from motionlake.models.magnetometer import calibrate_magnetometer
+from motionlake.operators import sketches
+from motionlake.operators.readings import has
+from motionlake.sources.versioned_table import Increment, VersionedTable
+
+ACTIVITY_DATE = "activity_date"
+
+
+def add_activity(readings: DataFrame, path: str, increment: str) -> VersionedTable:
+    """Merge readings into the stored hourly sketches, unless an ``increment`` of that name is in.
+
+    ``sketches.active_devices`` answers from this table alone, so the readings may be deleted.
+    """
+
+    def dated(hours: DataFrame) -> DataFrame:
+        return hours.withColumn(ACTIVITY_DATE, utc_date("hour_start"))
+
+    def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return dated(sketches.merge_hourly_activity(stored.unionByName(added)))
+
+    table = VersionedTable(readings.sparkSession, path, ACTIVITY_DATE)
+    table.merge(dated(sketches.hourly_activity(readings)), combine, Increment(increment))
+    return table
+
+
+def update_calibrations(readings: DataFrame, path: str) -> VersionedTable:
+    """Fit the magnetometers of the devices in ``readings``, and store one row for each device.
+
+    A new fit replaces the stored one. A device that cannot be fitted this time keeps its old row.
+    """
+
+    def combine(stored: DataFrame, fitted: DataFrame) -> DataFrame:
+        both = stored.withColumn("rank", F.lit(1)).unionByName(
+            fitted.withColumn("rank", F.when(has("field_strength"), 2).otherwise(0))
+        )
+        best = [F.max_by(name, "rank").alias(name) for name in fitted.drop("device_id").columns]
+        return both.groupBy("device_id").agg(*best)
+
+    table = VersionedTable(readings.sparkSession, path)
+    table.merge(calibrate_magnetometer(readings), combine)
+    return table

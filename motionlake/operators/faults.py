@@ -1,13 +1,15 @@
-"""Sensors that freeze, lose their accuracy or contradict themselves."""
+"""Devices that send bad readings, and sensors that freeze, drift or contradict themselves."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.columns import is_finite
+from motionlake.functions.clock import MICROS_PER_SECOND, event_micros, parse_arrival
+from motionlake.functions.columns import any_of, is_finite
 from motionlake.functions.geometry import Vector, dot, length, quaternion_from_angles, vector
 from motionlake.operators.blocks import TIME_BLOCK
+from motionlake.operators.ranges import is_out_of_range, with_ranges
 from motionlake.operators.readings import (
     count_readings,
     has,
@@ -24,6 +26,32 @@ LENGTH_TOLERANCE = 0.01
 ANGLE_TOLERANCE = 0.05
 
 
+def device_health(readings: DataFrame, channels: DataFrame, slack_seconds: int = 60) -> DataFrame:
+    """Per device, its readings with each kind of defect and the ``sound_share`` that has none.
+
+    A reading can have several defects. It is late or from the future if its arrival and its own
+    time differ by more than ``slack_seconds``.
+    """
+    delay, slack = F.col("delay"), slack_seconds * MICROS_PER_SECOND
+    defects = {
+        "n_unidentified": ~has("session_id", "message_id"),
+        "n_untimed": ~has("sensor_time"),
+        "n_late": (delay > slack).eqNullSafe(True),
+        "n_from_future": (delay < -slack).eqNullSafe(True),
+        "n_unknown_sensor": ~has("is_listed"),
+        "n_out_of_range": is_out_of_range(),
+    }
+    checked = (
+        with_ranges(readings, channels)
+        .withColumn("delay", F.unix_micros(parse_arrival()) - event_micros())
+        .withColumns(defects)
+    )
+    flags = {name: F.col(name) for name in defects}
+    counted = {"n_readings": F.lit(True), **flags, "n_sound": ~any_of(flags.values())}
+    devices = count_readings(checked, ["device_id"], **counted).drop("n_rows")
+    return devices.withColumn("sound_share", F.col("n_sound") / F.col("n_readings"))
+
+
 def stuck_sensor_runs(readings: DataFrame, min_samples: int = 5) -> DataFrame:
     """The stretches in which a three-axis sensor gives one value ``min_samples`` times or more."""
     frozen = Runs(["session_id", "sensor_name"], TIME_BLOCK, equal=AXES, totals=["n_samples"])

@@ -77,6 +77,28 @@ def finite_history(changelog: DataFrame) -> DataFrame:
     return history(changelog).where(is_finite("value"))
 
 
+def revision_profile(changelog: DataFrame) -> DataFrame:
+    """Per series, how many points were revised and how far the newest value is from the first.
+
+    The shifts cover the revised points of which both values are finite.
+    """
+    points = to_series(changelog.where(is_sensor(*PLOTTED_SENSORS)), keep=["batch_id"])
+    first, newest = (pick(finite_or_null("value"), "batch_id") for pick in (F.min_by, F.max_by))
+    is_revised = F.min("batch_id") < F.max("batch_id")
+    shift = F.when(is_revised, F.abs(newest - first))
+    return (
+        points.groupBy(*SERIES_KEY, "startdate")
+        .agg(is_revised.alias("is_revised"), shift.alias("shift"))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count("*").alias("n_points"),
+            F.count_if("is_revised").alias("n_revised"),
+            F.avg("shift").alias("mean_shift"),
+            F.max("shift").alias("max_shift"),
+        )
+    )
+
+
 def downsample(points: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Keep the first, last, lowest and highest point of each bucket, the earliest among equals.
 

@@ -55,6 +55,12 @@ def hourly_activity(readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly_activity(hours: DataFrame) -> DataFrame:
+    """One row per hour from several results of ``hourly_activity``."""
+    unions = [F.hll_union_agg(name).alias(name) for name in ("devices", "sessions")]
+    return hours.groupBy("hour_start").agg(F.sum("n_rows").alias("n_rows"), *unions)
+
+
 def active_devices(hours: DataFrame) -> DataFrame:
     """Distinct devices and sessions per hour, per day and overall, from ``hourly_activity``."""
     periods = F.create_map(

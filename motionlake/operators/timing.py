@@ -1,13 +1,21 @@
 """How punctual the archive's readings are: delays, sampling rates and wrong clocks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.common.frames import compute_once
 from motionlake.common.joins import Summary, split_by_size
 from motionlake.common.workspace import materialize
-from motionlake.functions.clock import MICROS_PER_SECOND, SECOND, event_micros, parse_arrival
-from motionlake.functions.columns import floor_div
+from motionlake.functions.clock import (
+    MICROS_PER_SECOND,
+    SECOND,
+    event_micros,
+    event_period,
+    parse_arrival,
+)
+from motionlake.functions.columns import ceil_div, floor_div
 from motionlake.operators.blocks import TIME_BLOCK, accumulate, consecutive_arrays, time_block
 from motionlake.operators.ranks import (
     integer_bin,
@@ -17,9 +25,11 @@ from motionlake.operators.ranks import (
     values_at_ranks,
 )
 from motionlake.operators.readings import count_readings, each_reading_once, has
+from motionlake.schemas import WINDOW_KEY, WINDOW_SECONDS
 
 DEVICE_SENSOR = ("device_id", "sensor_name")
 INTERVAL_RANKS = {"median_interval_ns": percentile(50), "p95_interval_ns": percentile(95)}
+LATENESS_LIMITS = (10, 60, 600, 3_600, 86_400)
 ARRIVAL_BLOCK_MICROS = 600 * MICROS_PER_SECOND
 # Stands in for an interval of more than 292 years, which 64 bits cannot hold.
 LONGEST_INTERVAL = 2**63 - 1
@@ -60,6 +70,44 @@ def arrival_delay_profile(readings: DataFrame, late_after_seconds: int = 60) ->
     return delays.withColumnRenamed("n_values", "n_deliveries").join(disorder, "device_id")
 
 
+def lateness_losses(readings: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
+    """What the means of logged readings would lose under each of some limits, in seconds.
+
+    A limit admits the readings that were appended at most that long before or after their window.
+    Of each sensor's windows, those that lose all readings are ``n_windows_lost`` and those that
+    lose some ``n_windows_changed``.
+    """
+    start = event_period(WINDOW_SECONDS)
+    since_start = F.unix_micros("appended_at") - F.unix_micros(start)
+    # Rounding away from the window keeps the comparison with whole seconds exact.
+    seconds_outside = F.when(since_start < 0, floor_div(since_start, MICROS_PER_SECOND)).otherwise(
+        F.greatest(ceil_div(since_start, MICROS_PER_SECOND) - WINDOW_SECONDS, F.lit(0))
+    )
+    outside, limit = F.col("outside"), F.col("limit_seconds")
+    fates = {
+        "n_admitted": F.abs(outside) <= limit,
+        "n_late": outside > limit,
+        "n_future": outside < -limit,
+    }
+    counts = [F.sum(F.when(met, F.col("count")).otherwise(0)).alias(n) for n, met in fates.items()]
+    keeps_some, loses_some = F.col("n_admitted") > 0, F.col("n_late") + F.col("n_future") > 0
+    return (
+        readings.where(has("sensor_time"))
+        .groupBy(start.alias("startdate"), "sensor_name", seconds_outside.alias("outside"))
+        .count()
+        .withColumn("limit_seconds", F.explode(F.lit(list(limits))))
+        .groupBy("limit_seconds", *WINDOW_KEY)
+        .agg(*counts)
+        .groupBy("limit_seconds")
+        .agg(
+            *[F.sum(name).alias(name) for name in fates],
+            F.count("*").alias("n_windows"),
+            F.count_if(keeps_some & loses_some).alias("n_windows_changed"),
+            F.count_if(~keeps_some).alias("n_windows_lost"),
+        )
+    )
+
+
 def sampling_rate_profile(readings: DataFrame, stall_factor: float = 2.5) -> DataFrame:
     """Per device and sensor, the time between samples and how often it is far above the median."""
 

@@ -85,6 +85,34 @@ def rejected_uploads(validated: DataFrame) -> DataFrame:
     return rejected.select("upload_id", "received_at", "body", "verdict", "status_code")
 
 
+def recover_messages(rejected: DataFrame) -> DataFrame:
+    """The messages that can be saved from rejected uploads, each as a ``body`` that is accepted.
+
+    An array of messages, as an export file holds, is taken apart and ``position`` is the place in
+    it. Elements of a payload that are no objects are discarded. Broken JSON is not guessed at.
+    """
+    document, message = F.col("document"), F.col("message")
+    elements = J.parse(F.when(J.is_array(document), document), ArrayType(J.TOKEN))
+    outline = J.object_type(**dict.fromkeys(IDENTIFIERS, J.TOKEN), payload=ArrayType(J.TOKEN))
+    payload = message[J.key("payload")]
+    readings = F.filter(payload, J.is_object)
+    identifiers = {name: message[J.key(name)] for name in IDENTIFIERS}
+    candidates = F.posexplode(F.coalesce(elements, F.array(document))).alias("position", "token")
+    return (
+        compute_once(rejected, document=J.document(F.col("body")))
+        .select("upload_id", "received_at", "verdict", candidates)
+        .where(J.is_object(F.col("token")))
+        .transform(compute_once, message=J.parse(F.col("token"), outline))
+        .where(F.array_size(readings) > 0)
+        .select(
+            *("upload_id", "position", "received_at", "verdict"),
+            F.size(readings).alias("n_readings"),
+            (F.size(payload) - F.size(readings)).alias("n_discarded"),
+            J.render(J.make_object(**identifiers, payload=J.make_array(readings))).alias("body"),
+        )
+    )
+
+
 def describe_forwarded(records: DataFrame) -> DataFrame:
     """Forwarded records as text, with their JSON kind and the length of a ``payload`` array."""
     text = F.col("record_value").cast("string")

@@ -72,6 +72,11 @@ def series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.correlations(stored_metrics(spark, data_dir))
 
 
+def series_revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far to trust a point when it first appears: how often and how much each series moves."""
+    return series.revision_profile(stored_metrics(spark, data_dir))
+
+
 def series_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series as stretches of steady level, whose borders show when the readings shifted."""
     return steady_segments(series.finite_history(stored_metrics(spark, data_dir)))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.common.workspace import materialize, new_folder
-from motionlake.jobs import exports
+from motionlake.common.workspace import new_folder
+from motionlake.jobs import exports, validation
 from motionlake.operators import envelopes, uploads
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.topics import FolderTopic
@@ -37,11 +37,14 @@ def forward_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every upload its verdict and status code, and store the rejected ones whole."""
+    received = read_table(spark, data_dir, "device_uploads")
+    return validation.judge_uploads(received, new_folder(spark, "validation"))
+
+
+def recover_rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that can still be saved from the rejected uploads, repaired for sending again."""
     validated = uploads.validate(read_table(spark, data_dir, "device_uploads"))
-    body_if_rejected = F.when(F.col("verdict") != uploads.ACCEPTED, F.col("body"))
-    verdicts = materialize(validated.withColumn("body", body_if_rejected), "verdicts")
-    uploads.rejected_uploads(verdicts).write.parquet(new_folder(spark, "rejected-uploads"))
-    return verdicts.select("upload_id", "verdict", "status_code", "n_readings")
+    return uploads.recover_messages(uploads.rejected_uploads(validated))
 
 
 def unpack_upload_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.common.workspace import materialize, new_folder
-from motionlake.jobs import learning
-from motionlake.models import activity, forecast, gyroscope, magnetometer
+from motionlake.common.workspace import new_folder
+from motionlake.jobs import fleet, learning
+from motionlake.models import activity, forecast, gyroscope
 from motionlake.operators import motifs, neighbours
 from motionlake.operators.metrics import newest_revisions
 from motionlake.operators.motion import MOTION_WINDOW, magnitude_profiles
@@ -68,8 +68,8 @@ def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_magnetometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's magnetic offset and field strength, as stored for correcting its compass."""
-    fitted = magnetometer.calibrate_magnetometer(read_readings(spark, data_dir))
-    return materialize(fitted, "magnetometer-calibration")
+    path = new_folder(spark, "calibrations")
+    return fleet.update_calibrations(read_readings(spark, data_dir), path).read()
 
 
 def gyroscope_bias(spark: SparkSession, data_dir: str) -> DataFrame:

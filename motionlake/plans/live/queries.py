@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motionlake.common.workspace import new_folder
 from motionlake.operators.envelopes import flat_readings
 from motionlake.operators.metrics import newest_revisions, window_means
+from motionlake.operators.timing import lateness_losses
 from motionlake.schemas import CHANNEL_WINDOW_KEY, MEANS, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.tables import read_table, stream_table
@@ -66,6 +67,11 @@ def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_revisions(changelog.read()).drop("batch_id")
 
 
+def lateness_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings and windows that limits from ten seconds to a day would cost, to choose one."""
+    return lateness_losses(flat_readings(read_table(spark, data_dir, "topic_records")))
+
+
 def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of window means per device and sensor, as the stream leaves it."""
     folder = new_folder(spark, "device-metrics")

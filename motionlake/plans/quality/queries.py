@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.operators import faults, sessions, timing
-from motionlake.sources.tables import read_readings
+from motionlake.sources.tables import read_readings, read_table
+
+
+def device_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which phones to look at first: each device's readings by defect, and the share without any."""
+    channels = read_table(spark, data_dir, "sensor_channels")
+    return faults.device_health(read_readings(spark, data_dir), channels)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

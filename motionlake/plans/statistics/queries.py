@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.common.workspace import materialize
+from motionlake.common.workspace import new_folder
+from motionlake.jobs import fleet
 from motionlake.operators import sketches, statistics
 from motionlake.operators.readings import acceleration_samples
 from motionlake.sources.tables import read_readings
@@ -35,5 +36,6 @@ def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated devices and sessions per hour, day and overall, from stored hourly sketches."""
-    hours = materialize(sketches.hourly_activity(read_readings(spark, data_dir)), "hourly-activity")
-    return sketches.active_devices(hours)
+    readings = read_readings(spark, data_dir)
+    hours = fleet.add_activity(readings, new_folder(spark, "hourly-activity"), "archive")
+    return sketches.active_devices(hours.read())

@@ -146,6 +146,18 @@ class VersionedTable:
 
         self.merge(changes, newer_wins, affected=affected)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current row, and can go once their last readers have ended."""
+        current, root = self._newest(), Location(self.spark, self.path)
+        earlier = [n for n in map(int, root.partition_values("version")) if n < current.number]
+        superseded = []
+        for number in sorted(earlier):
+            folder = root / f"version={number}"
+            in_use = {name for name, holder in current.holders.items() if holder == number}
+            unused = [name for name in folder.names() if "=" in name and name not in in_use]
+            superseded += [f"{folder}/{name}" for name in unused] if in_use else [folder.uri]
+        return superseded
+
     def _folders(self, partitions: Collection) -> set[str]:
         return {f"{self.partition_by}={value}" for value in partitions}
 

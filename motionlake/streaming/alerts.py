@@ -1,53 +1,14 @@
 """Alerts for readings outside their channel's expected range."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionlake.common.frames import to_long_form
-from motionlake.common.joins import broadcast_if_small
-from motionlake.operators.readings import has
-from motionlake.schemas import CHANNELS
+from motionlake.operators.ranges import range_violations
 from motionlake.sources.batch_log import BatchLog
 from motionlake.streaming.runner import start_batches
 
 
-def range_violations(readings: DataFrame, channels: DataFrame) -> DataFrame:
-    """One row per value that is NaN or outside the range that ``channels`` gives for it.
-
-    Nearly all readings are sound, so each is checked whole and only the others are taken apart.
-    """
-
-    def violation(channel: str) -> Column:
-        value = F.col(CHANNELS[channel]).cast("double")
-        return (
-            F.when(F.isnan(value) & has(f"min_{channel}"), "not_a_number")
-            .when(value < F.col(f"min_{channel}"), "low")
-            .when(value > F.col(f"max_{channel}"), "high")
-        )
-
-    ends = [
-        F.max(F.when(F.col("channel") == channel, F.col(f"{end}_value"))).alias(f"{end}_{channel}")
-        for channel in CHANNELS
-        for end in ("min", "max")
-    ]
-    ranges = broadcast_if_small(channels.groupBy("sensor_name").agg(*ends))
-    is_faulty = F.coalesce(*map(violation, CHANNELS)).isNotNull()
-    findings = {
-        channel: F.struct(F.col(column).alias("value"), violation(channel).alias("violation"))
-        for channel, column in CHANNELS.items()
-    }
-    described = ("device_id", "sensor_name", "sensor_time")
-    return (
-        readings.join(ranges, "sensor_name")
-        .where(is_faulty)
-        .transform(to_long_form, ["reading_id", *described], "channel", findings)
-        .select("reading_id", "channel", *described, "value.*")
-        .where(has("violation"))
-        .withColumn("value", F.col("value").cast("double"))
-    )
-
-
 def start_range_alerts(
     readings: DataFrame, channels: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -88,6 +88,20 @@ def test_the_archive_feeds_the_jobs_on_flat_readings(run, stored, expected):
     assert stored("state").count() > 0
 
 
+def test_validation_stores_verdicts_and_rejects_and_can_be_repeated(run, stored, expected):
+    for _ in range(2):
+        run(f"validate {UPLOADS} --folder OUT/v")
+    assert_same_rows(stored("v/verdicts"), expected("validate_uploads"))
+    assert_same_rows(stored("v/rejected"), expected("rejected_uploads"))
+
+
+def test_a_replaced_feed_is_listed_as_superseded(run, capsys):
+    for _ in range(2):
+        run(f"dashboard {CHANGELOG} --feed OUT/feed")
+    run("superseded --table OUT/feed")
+    assert [line.rpartition("/")[2] for line in capsys.readouterr().out.split()] == ["version=1"]
+
+
 def test_loading_exports(run, stored, tmp_path):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "one.json").write_text(upload(0)["body"])
@@ -162,6 +176,8 @@ def test_a_plain_table_is_shown(run, capsys):
         f"compact {CHANGELOG} --table",
         f"merge {READINGS} {CHANGELOG} --table",
         f"rollup {READINGS} --table",
+        f"count-devices {READINGS} --increment monday --table",
+        f"calibrate {READINGS} --table",
         f"expire {CHANGELOG} --keep-days 1 --table",
         "query --name step_counts --data IN/. --output",
     ],

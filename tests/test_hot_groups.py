@@ -1,8 +1,11 @@
 """The plans for hot groups and for summaries too large to broadcast give the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from motionlake.common import joins
+from motionlake.functions.clock import SECOND
+from motionlake.operators.motion import detect_falls
 from motionlake.plans.catalogue import all_queries
 from tests.compare import assert_same_rows
 
@@ -10,6 +13,8 @@ SIZE_DEPENDENT = (
     "arrival_delay_profile",
     "calibrate_magnetometer",
     "correct_session_clocks",
+    "detect_falls",
+    "device_health_report",
     "fuse_orientation",
     "gyroscope_bias",
     "load_upload_files",
@@ -26,3 +31,25 @@ def test_limits_change_the_plan_but_not_the_result(spark, odd_dir, monkeypatch,
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert len(usual) > 0
     assert_same_rows(query(spark, odd_dir), usual)
+
+
+def test_a_few_rows_with_long_keys_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 1_000)
+    for length, is_small in ((250, True), (251, False)):
+        keys = spark.createDataFrame([("é" * length,), ("ü" * length,), (None,)], "key string")
+        assert joins.Summary(keys, ["key"]).is_small == is_small
+
+
+def test_a_sensor_that_sends_only_impacts_costs_no_pairs(spark):
+    step = SECOND // 50_000
+    readings = spark.range(200_000).select(
+        F.col("id").alias("reading_id"),
+        *[F.lit("faulty").alias(name) for name in ("session_id", "device_id")],
+        F.lit("accelerometer").alias("sensor_name"),
+        (F.col("id") * step).alias("sensor_time"),
+        *[F.lit(50.0).cast("float").alias(f"{axis}_value") for axis in "xyz"],
+    )
+    found = detect_falls(readings, min_samples=1, still_below=100.0).toArrow()
+    assert dict(zip(found["impact_time"].to_pylist(), found["n_after"].to_pylist())) == {
+        n * step: min(100_000, 149_999 - n) for n in range(149_999)
+    }

@@ -6,13 +6,14 @@ import math
 import numpy as np
 import pytest
 
+from motionlake.operators.uploads import validate
 from motionlake.plans.dashboard import queries as dashboard
 from motionlake.plans.ingest import queries as ingest
 from motionlake.plans.learning import queries as learning
 from motionlake.plans.signals import queries as signals
 from motionlake.plans.stages import queries as stages
 from motionlake.plans.statistics import queries as statistics
-from motionlake.schemas import AXES, QUATERNION
+from motionlake.schemas import AXES, IDENTIFIERS, QUATERNION
 from tests import brute_force as plain
 from tests.builders import read_rows
 from tests.compare import as_dicts, assert_same_rows
@@ -85,6 +86,26 @@ def test_envelope_texts_and_kafka_records(spark, any_dir, envelopes):
         assert {int(key): json.loads(text) for key, text in rows} == envelopes
 
 
+def test_recover_rejected_uploads(spark, any_dir):
+    expected = {}
+    for row in read_rows(any_dir, "device_uploads"):
+        value = plain.loads(row["body"])
+        for position, message in enumerate(value if isinstance(value, list) else [value]):
+            payload = message.get("payload") if isinstance(message, dict) else None
+            kept = [r for r in payload if isinstance(r, dict)] if isinstance(payload, list) else []
+            if kept and plain.verdict(row["body"]) != "accepted":
+                header = {k: message[k] for k in IDENTIFIERS if message.get(k) is not None}
+                counts = (len(kept), len(payload) - len(kept))
+                expected[row["upload_id"], position] = (header | {"payload": kept}, *counts)
+    recovered = ingest.recover_rejected_uploads(spark, any_dir)
+    assert recovered.count() == len(expected) > 0
+    assert expected == {
+        (row.upload_id, row.position): (json.loads(row.body), row.n_readings, row.n_discarded)
+        for row in recovered.collect()
+    }
+    assert {row.verdict for row in validate(recovered.select("body")).collect()} == {"accepted"}
+
+
 def test_message_readings(spark, any_dir, envelopes):
     rows = as_dicts(stages.message_readings(spark, any_dir))
     assert len(rows) == sum(len(envelope["sensors"]) for envelope in envelopes.values())

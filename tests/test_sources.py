@@ -107,6 +107,15 @@ def test_only_a_writers_own_unneeded_versions_are_removed(spark, table, rows, mo
     assert sorted(table.read().collect()) == [(MONDAY, "still needed", 0), (TUESDAY, "changing", 3)]
 
 
+def test_superseded_folders_are_those_without_a_current_row(table, rows):
+    table.replace(rows((MONDAY, "a", 1), (TUESDAY, "b", 2)))
+    assert table.superseded_folders() == []
+    for value in (3, 4):
+        table.replace(rows((TUESDAY, "b", value)), [TUESDAY])
+    superseded = table.superseded_folders()
+    assert [uri.partition("/version=")[2] for uri in superseded] == [f"1/day={TUESDAY}", "2"]
+
+
 def test_reading_a_missing_table_says_so(table):
     with pytest.raises(FileNotFoundError):
         table.read()
