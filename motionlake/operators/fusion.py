@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND
 from motionlake.functions.geometry import cross, dot, length, quaternion_from_angles, vector
-from motionlake.operators.blocks import map_blocks, with_margins
+from motionlake.operators.blocks import LONG_BLOCK, map_blocks, with_margins
 from motionlake.operators.faults import LENGTH_TOLERANCE
 from motionlake.operators.readings import has, is_sensor, magnitude
 from motionlake.schemas import (
@@ -50,7 +50,7 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     """
     others = readings.where(is_sensor(GYROSCOPE, GRAVITY, ORIENTATION))
     instants = _instants(others.unionByName(magnetic, allowMissingColumns=True))
-    in_blocks = with_margins(instants, before=WARM_UP)
+    in_blocks = with_margins(instants, before=WARM_UP, width=LONG_BLOCK)
     filtered = map_blocks(in_blocks, _filter_block, in_blocks.schema)
 
     up = [-component for component in vector(_names("down"))]

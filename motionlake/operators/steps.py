@@ -21,25 +21,19 @@ def step_counts(
     samples: DataFrame, min_magnitude: float = 1.5, min_interval: int = 350 * MILLISECOND
 ) -> DataFrame:
     """Per session, its peaks and its steps: peaks ``min_interval`` or more after the last step."""
-    time = F.col("sensor_time")
-    one_step = F.struct(time.alias("entry"), F.lit(1).cast("long").alias("n"), time.alias("last"))
-    stretches = _mark_peaks(samples, min_magnitude).select(
-        "session_id",
-        "block",
-        "n_samples",
-        F.col("is_peak").cast("long").alias("n_peaks"),
-        F.when(F.col("is_peak"), F.array(one_step)).alias("walks"),
-    )
-    for block in (F.col("block"), floor_div("block", BLOCKS_PER_STRETCH), F.lit(None).cast("long")):
-        stretches = (
-            stretches.groupBy("session_id", block.alias("block"))
-            .agg(
-                F.sum("n_samples").alias("n_samples"),
-                F.sum("n_peaks").alias("n_peaks"),
-                F.sort_array(F.collect_list("walks")).alias("parts"),
-            )
-            .withColumn("walks", _combine_walks(F.col("parts"), min_interval))
+    stretches = _walk_blocks(_mark_peaks(samples, min_magnitude), min_interval)
+    for n_blocks in (BLOCKS_PER_STRETCH, None):
+        stretch = floor_div("block", n_blocks) if n_blocks else F.lit(None).cast("long")
+        stretches = stretches.groupBy("session_id", stretch.alias("block")).agg(
+            F.sum("n_samples").alias("n_samples"),
+            F.sum("n_peaks").alias("n_peaks"),
+            F.sort_array(F.collect_list("walks")).alias("parts"),
         )
+        starts = F.flatten("parts")
+        # A whole session is only ever entered at its first peak.
+        n_entries = _n_entries(starts["entry"], n_blocks, min_interval) if n_blocks else 1
+        entries = F.slice(starts, 1, n_entries)
+        stretches = stretches.withColumn("walks", _walk_on(entries, F.col("parts"), min_interval))
     walk = F.get("walks", 0)
     return stretches.select(
         "session_id",
@@ -81,25 +75,61 @@ def _mark_peaks(samples: DataFrame, min_magnitude: float) -> DataFrame:
     )
 
 
-def _combine_walks(parts: Column, min_interval: int) -> Column:
-    """The walks of a stretch from those of its parts, in time order; null if it has no peak."""
+def _walk_blocks(marked: DataFrame, min_interval: int) -> DataFrame:
+    """Each block's ``walks``, which jump from every step straight to the next peak that counts."""
+    until_clear = within_block(["session_id"], F.pmod("sensor_time", F.lit(TIME_BLOCK)))
+    until_clear = until_clear.rangeBetween(Window.unboundedPreceding, min_interval - 1)
+    peak = F.when(F.col("is_peak"), F.struct(F.col("sensor_time").alias("time"), "next"))
+    blocks = (
+        marked.withColumn("next", F.count_if("is_peak").over(until_clear).cast("int"))
+        .groupBy("session_id", "block")
+        .agg(
+            F.sum("n_samples").alias("n_samples"),
+            F.count_if("is_peak").alias("n_peaks"),
+            F.sort_array(F.collect_list(peak)).alias("peaks"),
+        )
+    )
+    peaks, n_peaks = F.col("peaks"), F.col("n_peaks")
+    jumps = F.sequence(F.lit(0), F.least(n_peaks, F.lit(TIME_BLOCK // min_interval)))
+
+    def jump(walk: Column, _: Column) -> Column:
+        onward = peaks[walk["at"]]["next"]
+        moved = F.struct(onward.alias("at"), (walk["n"] + 1).alias("n"))
+        return F.when(onward < n_peaks, moved).otherwise(walk)
+
+    def walk_from(entry: Column, index: Column) -> Column:
+        start = F.struct(index.alias("at"), F.lit(1).cast("long").alias("n"))
+        return F.aggregate(
+            jumps, start, jump, lambda end: _walk(entry["time"], end["n"], peaks[end["at"]]["time"])
+        )
+
+    entries = F.slice(peaks, 1, _n_entries(peaks["time"], 1, min_interval))
+    return blocks.withColumn("walks", F.when(n_peaks > 0, F.transform(entries, walk_from)))
+
+
+def _walk_on(walks: Column, parts: Column, min_interval: int) -> Column:
+    """Continue walks through the parts of a stretch, in time order; null if there is none."""
 
     def is_clear_of(walk: Column, time: Column) -> Column:
         return F.coalesce(F.try_subtract(walk["entry"], time) >= min_interval, walk["entry"] > time)
 
-    def walk_on(walk: Column, part: Column) -> Column:
-        return bind(
-            F.get(F.filter(part, lambda onward: is_clear_of(onward, walk["last"])), 0),
-            lambda onward: F.struct(
-                walk["entry"].alias("entry"),
-                (walk["n"] + F.coalesce(onward["n"], F.lit(0))).alias("n"),
-                F.coalesce(onward["last"], walk["last"]).alias("last"),
-            ),
-        )
+    def cross(walk: Column, part: Column) -> Column:
+        def extend(onward: Column) -> Column:
+            n = walk["n"] + F.coalesce(onward["n"], F.lit(0))
+            return _walk(walk["entry"], n, F.coalesce(onward["last"], walk["last"]))
+
+        possible = F.filter(part, lambda onward: is_clear_of(onward, walk["last"]))
+        return bind(F.get(possible, 0), extend)
+
+    continued = F.transform(walks, lambda walk: F.aggregate(parts, walk, cross))
+    return F.when(F.size(walks) > 0, continued)
+
+
+def _n_entries(times: Column, n_blocks: int, min_interval: int) -> Column:
+    """An earlier step rules out only peaks at a stretch's start; counting enters there or after."""
+    width = F.lit(n_blocks * TIME_BLOCK)
+    return F.size(F.filter(times, lambda time: F.pmod(time, width) < min_interval)) + 1
+
 
-    # The step before the stretch can rule out only the peaks near its first, so counting enters at
-    # one of those or at the next.
-    walks = F.flatten(parts)
-    n_near = F.size(F.filter(walks, lambda walk: ~is_clear_of(walk, parts[0][0]["entry"])))
-    entries = F.slice(walks, 1, n_near + 1)
-    return F.when(F.size(parts) > 0, F.transform(entries, lambda w: F.aggregate(parts, w, walk_on)))
+def _walk(entry: Column, n: Column, last: Column) -> Column:
+    return F.struct(entry.alias("entry"), n.alias("n"), last.alias("last"))

@@ -118,8 +118,8 @@ class MetricsDatabase(DatabaseTable):
             f"SELECT * FROM {self.table} WHERE {batch_id} BETWEEN {first:d} AND {last:d}",
             partitionColumn="batch_id",
             lowerBound=first,
-            upperBound=last + 1,
-            numPartitions=min(self.connections, last - first + 1),
+            upperBound=last,
+            numPartitions=max(1, min(self.connections, last - first)),
         )
 
     def _batch_range(self) -> tuple[int, int] | None:

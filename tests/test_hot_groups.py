@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from motionlake.common import joins
 from motionlake.functions.clock import SECOND
 from motionlake.operators.motion import detect_falls
+from motionlake.operators.steps import step_counts
 from motionlake.plans.catalogue import all_queries
 from tests.compare import assert_same_rows
 
@@ -53,3 +54,14 @@ def test_a_sensor_that_sends_only_impacts_costs_no_pairs(spark):
     assert dict(zip(found["impact_time"].to_pylist(), found["n_after"].to_pylist())) == {
         n * step: min(100_000, 149_999 - n) for n in range(149_999)
     }
+
+
+def test_steps_among_densely_packed_peaks_cost_no_pairs(spark):
+    step = SECOND // 10_000
+    samples = spark.range(700_000).select(
+        F.lit("shared by many phones").alias("session_id"),
+        (F.col("id") * step).alias("sensor_time"),
+        (F.col("id") % 2 * 2.0).alias("magnitude"),
+    )
+    last_step = step + 199 * 3_500 * step
+    assert step_counts(samples).first()[1:] == (700_000, 349_999, 200, step, last_step)

@@ -74,7 +74,7 @@ def test_one_long_session_is_spread_over_all_tasks(spark, without_coalescing):
         F.col("id").alias("reading_id"),
         F.lit("the only session").alias("session_id"),
         F.lit("accelerometer").alias("sensor_name"),
-        (T0 + F.col("id") * (blocks.TIME_BLOCK // 1_000)).alias("sensor_time"),
+        (T0 + F.col("id") * (blocks.LONG_BLOCK // 1_000)).alias("sensor_time"),
         *[F.rand(seed).cast("float").alias(f"{axis}_value") for seed, axis in enumerate("xyz")],
     )
     smoothed = signals.smooth(acceleration_samples(readings))

@@ -131,6 +131,14 @@ def test_a_partly_done_database_load_is_completed_without_repeats(spark, databas
     assert database.read().where(F.col("sensor_name") == "gravity").count() == 1
 
 
+def test_a_database_takes_batch_ids_of_any_size(spark, database):
+    revisions = frame(spark, "sensor_metrics", [revision(n, 0) for n in (-(2**63), 0, 2**63 - 1)])
+    for _ in range(2):
+        database.load(revisions)
+    assert database.count() == 3
+    assert_same_rows(database.read(), revisions)
+
+
 def test_the_metrics_job_writes_to_a_database_exactly_once(spark, tmp_path, database):
     log = Feeder(spark, tmp_path, "topic_records")
     records = numbered([record(1, sent(1, x=1)), record(2, sent(2, x=3))], "record_offset")
