@@ -86,10 +86,29 @@ def leading_eigenpair(matrix: ColumnOrName, size: int) -> Column:
         directions = vectors[:, :, -1]
         first_clear = (np.abs(directions) > SIGN_THRESHOLD).argmax(axis=1, keepdims=True)
         directions = directions * np.sign(np.take_along_axis(directions, first_clear, axis=1))
-        offsets = np.arange(len(directions) + 1, dtype=np.int32) * size
-        return pa.StructArray.from_arrays(
-            [values[:, -1], values[:, -2], pa.ListArray.from_arrays(offsets, directions.ravel())],
-            ["first", "second", "direction"],
-        )
+        fields = [values[:, -1], values[:, -2], _as_lists(directions)]
+        return pa.StructArray.from_arrays(fields, ["first", "second", "direction"])
 
     return F.arrow_udf(decompose, "first double, second double, direction array<double>")(matrix)
+
+
+def truncated_solution(matrix: ColumnOrName, target: ColumnOrName, least: float) -> Column:
+    """Solve symmetric 3 x 3 systems along the eigenvectors whose eigenvalue reaches ``least``.
+
+    The result holds their number as ``rank``, and the ``solution``, which is zero along the others.
+    """
+
+    def solve(matrices: pa.Array, targets: pa.Array) -> pa.Array:
+        values, vectors = np.linalg.eigh(np.asarray(matrices.flatten()).reshape(-1, 3, 3))
+        along = np.einsum("nij,ni->nj", vectors, np.asarray(targets.flatten()).reshape(-1, 3))
+        is_known = values >= least
+        solutions = np.einsum("nij,nj->ni", vectors, along / np.where(is_known, values, np.inf))
+        fields = [_as_lists(solutions), is_known.sum(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["solution", "rank"])
+
+    return F.arrow_udf(solve, "solution array<double>, rank long")(matrix, target)
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())

@@ -14,14 +14,18 @@ from motionlake.functions.geometry import (
     length,
     minus,
     symmetric_matrix,
+    truncated_solution,
     vector,
 )
-from motionlake.operators.readings import device_readings_within, has, id_range, is_sensor
+from motionlake.operators.readings import device_readings_within, id_range, is_sensor
 from motionlake.schemas import AXES, AXIS_CHANNELS, MAGNETOMETER
 
 OFFSETS = tuple(f"offset_{axis}" for axis in AXIS_CHANNELS)
 # A stronger field on some axis, in microtesla, is a fault.
 MAX_FIELD = 1000.0
+# A fit needs this many points, and in each direction that it covers this much variance.
+MIN_POINTS = 20
+MIN_VARIANCE = 1.0
 
 
 def calibrate_magnetometer(readings: DataFrame) -> DataFrame:
@@ -35,26 +39,16 @@ def calibrate_magnetometer(readings: DataFrame) -> DataFrame:
     )
 
 
-def magnetic_spheres(
-    readings: DataFrame, min_points: int = 20, min_variance: float = 1.0
-) -> DataFrame:
+def magnetic_spheres(readings: DataFrame) -> DataFrame:
     """Fit a sphere to each device's magnetometer readings.
 
     Its centre is the offset from the phone's own iron and its radius the strength of the field.
-    The fit is null for a device with few points, or with less than ``min_variance`` in some
+    The fit is null for a device with few points, or with less than ``MIN_VARIANCE`` in some
     direction, as it then has not been turned enough to show a sphere.
     """
-    points = device_readings_within(readings, MAGNETOMETER, MAX_FIELD)
-    point = vector(AXES)
-    moments = points.groupBy("device_id").agg(
-        F.count("*").alias("n_points"),
-        F.array(*map(F.avg, point)).alias("mean"),
-        symmetric_matrix(point, F.covar_pop).alias("covariance"),
-        F.array(*[F.covar_pop(axis, dot(point, point)) / 2 for axis in point]).alias("target"),
-    )
     mean, target = ([F.col(name)[i] for i in range(3)] for name in ("mean", "target"))
     covariance = [[F.col("covariance")[3 * i + j] for j in range(3)] for i in range(3)]
-    can_fit = (F.col("n_points") >= min_points) & _eigenvalues_reach(covariance, min_variance)
+    can_fit = (F.col("n_points") >= MIN_POINTS) & _eigenvalues_reach(covariance, MIN_VARIANCE)
     # The least-squares centre solves covariance * centre = target, here by Cramer's rule.
     centre = [
         determinant([*covariance[:i], target, *covariance[i + 1 :]]) / determinant(covariance)
@@ -62,19 +56,49 @@ def magnetic_spheres(
     ]
     off_centre = minus(mean, vector(OFFSETS))
     radius = F.sqrt(add_up(covariance[i][i] for i in range(3)) + dot(off_centre, off_centre))
-    spheres = moments.withColumns({name: F.when(can_fit, c) for name, c in zip(OFFSETS, centre)})
+    offsets = {name: F.when(can_fit, value) for name, value in zip(OFFSETS, centre)}
+    spheres = _moments(readings).withColumns(offsets)
     return spheres.select("device_id", "n_points", *OFFSETS, radius.alias("field_strength"))
 
 
-def remove_magnetic_offsets(readings: DataFrame, spheres: DataFrame) -> DataFrame:
-    """The magnetometer's readings less their device's offset, if ``is_calibrated``."""
-    fitted = Summary(spheres.where(has(*OFFSETS)).select("device_id", *OFFSETS), ["device_id"])
-    joined = fitted.join_to(readings.where(is_sensor(MAGNETOMETER)), id_range(), "left")
+def remove_magnetic_offsets(readings: DataFrame) -> DataFrame:
+    """The magnetometer's readings less as much of their device's offset as can be known.
+
+    A phone that only turns about the vertical draws a circle and no sphere. Its centre still gives
+    the level part of the offset, which is the part that misleads a compass. ``n_calibrated`` is the
+    number of directions, from 0 to 3, in which the offset is known.
+    """
+    fits = (
+        _moments(readings)
+        .where(F.col("n_points") >= MIN_POINTS)
+        .select("device_id", truncated_solution("covariance", "target", MIN_VARIANCE).alias("fit"))
+    )
+    magnetic = readings.where(is_sensor(MAGNETOMETER))
     corrected = {
-        axis: (F.col(axis) - F.coalesce(offset, F.lit(0.0))).cast("float")
-        for axis, offset in zip(AXES, OFFSETS)
+        axis: (F.col(axis) - F.coalesce(F.col("fit.solution")[i], F.lit(0.0))).cast("float")
+        for i, axis in enumerate(AXES)
     }
-    return joined.withColumns(corrected | {"is_calibrated": has(*OFFSETS)}).drop(*OFFSETS)
+    return (
+        Summary(fits, ["device_id"])
+        .join_to(magnetic, id_range(), "left")
+        .withColumns(corrected | {"n_calibrated": F.coalesce("fit.rank", F.lit(0))})
+        .drop("fit")
+    )
+
+
+def _moments(readings: DataFrame) -> DataFrame:
+    """Per device, the sums from which the sphere of its readings follows."""
+    point = vector(AXES)
+    return (
+        device_readings_within(readings, MAGNETOMETER, MAX_FIELD)
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.array(*map(F.avg, point)).alias("mean"),
+            symmetric_matrix(point, F.covar_pop).alias("covariance"),
+            F.array(*[F.covar_pop(axis, dot(point, point)) / 2 for axis in point]).alias("target"),
+        )
+    )
 
 
 def _eigenvalues_reach(matrix: list[Vector], least: float) -> Column:

@@ -37,16 +37,19 @@ FADE = {"down": 0.5, "field": 1.0}
 MAX_SIGHTING_AGE = 5.0
 MAX_RATE_AGE = 1.0
 WARM_UP = 30 * SECOND
+# A sensor that repeats itself exactly may be frozen. At this weight the gyroscope bridges the first
+# several seconds of that, and a phone that truly lies still loses nothing.
+REPEAT_WEIGHT = 1e-9
 
 
 def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     """The estimated orientation at every time at which one of these sensors reported.
 
-    ``magnetic`` holds the magnetometer's readings with ``is_calibrated``. ``heading`` is
-    'calibrated', 'uncalibrated' (the yaw may be far off) or 'unknown' (only the tilt is known, and
-    the yaw is 0). ``recorded`` says whether the phone's own orientation at that time is 'missing',
-    'faulty' or 'usable', and ``deviation`` is the angle between a usable one and the estimate,
-    which never depends on it. Times without a recent gravity reading give no row.
+    ``magnetic`` holds the magnetometer's readings with ``n_calibrated``. ``heading`` tells how far
+    the yaw can be trusted: 'calibrated', 'partial', 'uncalibrated' (it may be far off) or 'unknown'
+    (only the tilt is known, and the yaw is 0). ``recorded`` says whether the phone's own reading at
+    that time is 'missing', 'faulty' or 'usable', and ``deviation`` is the angle between a usable
+    one and the estimate, which never depends on it. Times without recent gravity give no row.
     """
     others = readings.where(is_sensor(GYROSCOPE, GRAVITY, ORIENTATION))
     instants = _instants(others.unionByName(magnetic, allowMissingColumns=True))
@@ -63,7 +66,8 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     }
     heading = (
         F.when(~has("field_x"), "unknown")
-        .when(F.col("is_calibrated") > 0, "calibrated")
+        .when(F.col("n_calibrated") == 3, "calibrated")
+        .when(F.col("n_calibrated") > 0, "partial")
         .otherwise("uncalibrated")
     )
     own = vector(f"recorded_{name}" for name in QUATERNION)
@@ -107,7 +111,7 @@ def _instants(readings: DataFrame) -> DataFrame:
         .groupBy("session_id", "sensor_time")
         .agg(
             *vectors,
-            said(MAGNETOMETER, "is_calibrated").alias("is_calibrated"),
+            said(MAGNETOMETER, "n_calibrated").alias("n_calibrated"),
             F.bool_or(is_sensor(ORIENTATION)).alias("is_recorded"),
             *[said(ORIENTATION, name).alias(f"recorded_{name}") for name in QUATERNION],
         )
@@ -131,6 +135,7 @@ def _filter_block(block: pa.Table) -> pa.Table:
     for prefix, fade in FADE.items():
         sightings = read(prefix)
         directions = np.nan_to_num(sightings / np.linalg.norm(sightings, axis=0))
+        directions[:, _repeats(sightings)] *= REPEAT_WEIGHT
         growth = np.exp(time / fade)
         faded = np.cumsum(np.einsum("ijn,jn->in", attitude, directions) * growth, axis=1) / growth
         present = np.einsum("jin,jn->in", attitude, faded)
@@ -138,8 +143,14 @@ def _filter_block(block: pa.Table) -> pa.Table:
         size[np.isnan(newest(sightings, MAX_SIGHTING_AGE)[0]) | (size == 0)] = np.nan
         for name, values in zip(_names(prefix), present / size):
             columns[name] = pa.array(values, from_pandas=True)
-    flags = newest(block["is_calibrated"].to_numpy()[None], MAX_SIGHTING_AGE)[0]
-    return pa.table(columns | {"is_calibrated": pa.array(flags, from_pandas=True)})
+    counts = newest(block["n_calibrated"].to_numpy()[None], MAX_SIGHTING_AGE)[0]
+    return pa.table(columns | {"n_calibrated": pa.array(counts, from_pandas=True)})
+
+
+def _repeats(sightings: np.ndarray) -> np.ndarray:
+    """The instants at which a sensor gave exactly its previous vector."""
+    seen = np.flatnonzero(~np.isnan(sightings[0]))
+    return seen[1:][(np.diff(sightings[:, seen]) == 0).all(axis=0)]
 
 
 def _integrate(time: np.ndarray, rates: np.ndarray) -> np.ndarray:

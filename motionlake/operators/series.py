@@ -67,6 +67,21 @@ def feed(changelog: DataFrame, distinct_windows: bool = False, n: int = PANEL_RO
     return to_series(latest(changelog, n=n), keep=["position"])
 
 
+def advance_feed(shown: DataFrame, revised: DataFrame, n: int = PANEL_ROWS) -> DataFrame:
+    """A feed of distinct windows after the ``revised`` points have replaced or joined its own."""
+    key = [*SERIES_KEY, "startdate"]
+    both = shown.select(*key, "value", F.lit(1).alias("age")).unionByName(
+        revised.select(*key, "value", F.lit(0).alias("age"))
+    )
+    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("startdate"))
+    return (
+        both.withColumn("position", F.dense_rank().over(newest_first))
+        .where(F.col("position") <= n)
+        .groupBy(*SERIES_KEY, "position", "startdate")
+        .agg(F.min_by("value", "age").alias("value"))
+    )
+
+
 def history(changelog: DataFrame, sensors: Sequence[str] = PLOTTED_SENSORS) -> DataFrame:
     """Every point of every series, in its newest revision."""
     return to_series(newest_revisions(changelog.where(is_sensor(*sensors))))

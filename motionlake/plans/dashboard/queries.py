@@ -1,4 +1,8 @@
-"""Queries on the stored changelog of window means."""
+"""Queries on the stored changelog of window means.
+
+A window has one row for every micro-batch that revised it, and the highest ``batch_id`` is the
+newest. The 19 series are X, Y and Z of the four three-axis sensors and the seven of orientation.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +28,10 @@ def rows_for_sensor(spark: SparkSession, data_dir: str, sensor: str = ACCELEROME
 def latest_rows_for_sensor(
     spark: SparkSession, data_dir: str, sensor: str = ACCELEROMETER, n: int = series.PANEL_ROWS
 ) -> DataFrame:
-    """The newest stored rows of one sensor, as its panel looks them up."""
+    """The newest stored rows of one sensor, as its panel looks them up.
+
+    ``position`` 1 has the latest ``enddate``. Revisions and repeated rows each take a place.
+    """
     return series.latest_rows(stored_metrics(spark, data_dir), [sensor], n)
 
 
@@ -39,14 +46,20 @@ def latest_windows_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard's feed once and return the points of its 19 series."""
+    """Refresh the dashboard's feed once and return the points of its 19 series.
+
+    Each sensor shows its ten newest stored rows, so a revised window can appear more than once.
+    """
     feed = Feed(spark, new_folder(spark, "feed"))
     feed.refresh(stored_metrics(spark, data_dir))
     return feed.table.read()
 
 
 def chart_series_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history of the 19 series in long form."""
+    """The whole history of the 19 series in long form.
+
+    One row per series and window, in its newest revision. Null and NaN points stay.
+    """
     return series.history(stored_metrics(spark, data_dir))
 
 
@@ -63,12 +76,19 @@ def orientation_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def downsample_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series thinned to the ends and extremes of every ten minutes, for long time ranges."""
+    """The series thinned to the ends and extremes of every ten minutes, for long time ranges.
+
+    Up to four finite points of a bucket are kept unchanged, and ``n_points`` tells how many it had.
+    """
     return series.downsample(series.finite_history(stored_metrics(spark, data_dir)))
 
 
 def series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely every two of the series move together."""
+    """How closely every two of the series move together.
+
+    Pearson's coefficient over the windows in which both are finite. It is null for fewer than three
+    windows and for a constant series.
+    """
     return series.correlations(stored_metrics(spark, data_dir))
 
 
@@ -78,10 +98,18 @@ def series_revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series as stretches of steady level, whose borders show when the readings shifted."""
+    """Each series as stretches of steady level, whose borders show when the readings shifted.
+
+    A stretch is halved, up to six times, where that lowers its squared deviations most. A cut must
+    gain over 1% and leave ten points on each side.
+    """
     return steady_segments(series.finite_history(stored_metrics(spark, data_dir)))
 
 
 def metrics_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches without a stored window, to tell outages apart and plan backfills."""
+    """The stretches without a stored window, to tell outages apart and plan backfills.
+
+    One row per gap between two windows of a sensor. If ``others_reported`` is false, no sensor has
+    a window in it, which points to the platform and not to the sensor.
+    """
     return metrics.coverage_gaps(stored_metrics(spark, data_dir))

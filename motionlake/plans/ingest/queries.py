@@ -13,7 +13,12 @@ from motionlake.streaming.runner import wait_for
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the uploads through the gateway's rules and return the envelopes it published."""
+    """Stream the uploads through the gateway's rules and return the envelopes it published.
+
+    One row per accepted upload. Its envelope keeps the three identifiers, gains the arrival time,
+    and has of each reading only ``name``, ``time``, ``values`` and ``accuracy``, with their JSON
+    types unchanged. All other uploads go to a quarantine table.
+    """
     folder = new_folder(spark, "ingest")
     topic = FolderTopic(spark, f"{folder}/topic")
     arriving = stream_table(spark, data_dir, "device_uploads")
@@ -27,7 +32,11 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish every upload that is JSON, unchanged, and describe what was published."""
+    """Republish every upload that is JSON, unchanged, and describe what was published.
+
+    Any complete JSON value passes, even a scalar; the rest is set aside. One row per published
+    record, with its ``json_kind`` and the length of its ``payload`` if that is an array.
+    """
     folder = new_folder(spark, "forward")
     topic = FolderTopic(spark, f"{folder}/topic")
     arriving = stream_table(spark, data_dir, "device_uploads")
@@ -36,30 +45,48 @@ def forward_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every upload its verdict and status code, and store the rejected ones whole."""
+    """Give every upload its verdict and status code, and store the rejected ones whole.
+
+    Broken JSON is 'malformed' and a value that holds nothing 'empty', both answered with 400.
+    'not_object', 'bad_payload' and 'bad_reading' get 500. A message without a payload is
+    'accepted', and so is one whose readings are objects with any content.
+    """
     received = read_table(spark, data_dir, "device_uploads")
     return validation.judge_uploads(received, new_folder(spark, "validation"))
 
 
 def recover_rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that can still be saved from the rejected uploads, repaired for sending again."""
+    """The messages that can still be saved from the rejected uploads, ready to be sent again."""
     validated = uploads.validate(read_table(spark, data_dir, "device_uploads"))
     return uploads.recover_messages(uploads.rejected_uploads(validated))
 
 
 def unpack_upload_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number that the uploads carry, by reading and channel, at full precision."""
+    """Every number that the uploads carry, by reading and channel, at full precision.
+
+    Unlike the metrics, this keeps unknown channels, and an entry that is no number costs only
+    itself.
+    """
     return uploads.unpack_channels(read_table(spark, data_dir, "device_uploads"))
 
 
 def discover_sensor_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors, channels and value types that phones really send, to catch schema drift."""
+    """The sensors, channels and value types that phones really send, to catch schema drift.
+
+    One row per sensor, channel and JSON kind, with how often, by how many devices and when it was
+    sent. ``known`` says whether ``sensor_channels`` lists the channel.
+    """
     known = read_table(spark, data_dir, "sensor_channels")
     return uploads.channel_census(read_table(spark, data_dir, "device_uploads"), known)
 
 
 def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the exported files, load them into a message table and say what each one held."""
+    """Land the exported files, load them into a message table and say what each one held.
+
+    One row per file, also for an empty one: its messages, corrupt items and readings, and the range
+    of their times. A bad line of a JSON-lines file spares the other lines; any other file is
+    corrupt as a whole.
+    """
     folder = new_folder(spark, "exports")
     files = read_table(spark, data_dir, "upload_files")
     exports.land_files(files, f"{folder}/landed")
@@ -70,13 +97,20 @@ def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log record with its envelope's header; unreadable records stay visible."""
+    """Every log record with its envelope's header; unreadable records stay visible.
+
+    A record is ``readable`` if it is one complete JSON object in UTF-8. ``n_readings`` is null
+    unless ``sensors`` is an array of objects, which is how a forwarded raw message shows.
+    """
     parsed = envelopes.parse_headers(read_table(spark, data_dir, "topic_records"))
     return parsed.select("record_offset", "readable", *envelopes.HEADER, "n_readings")
 
 
 def archive_flat_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a date-partitioned table of flat readings and return that table."""
+    """Stream the log into a date-partitioned table of flat readings and return that table.
+
+    One row per record and ``position``. Repeats stay, and so do readings without a time.
+    """
     folder = new_folder(spark, "archive")
     records = stream_table(spark, data_dir, "topic_records")
     wait_for(ingest.start_archive(records, f"{folder}/readings", f"{folder}/checkpoint"))
@@ -85,5 +119,9 @@ def archive_flat_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, the records and readings that never reach a mean, and why."""
+    """Hour by hour, the records and readings that never reach a mean, and why.
+
+    A record is unreadable, has readings, was forwarded without being normalised, or is empty. A
+    reading is untimed, lacks a usable value in all ten channels, or is averaged.
+    """
     return envelopes.loss_audit(read_table(spark, data_dir, "topic_records"))

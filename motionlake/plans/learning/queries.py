@@ -1,4 +1,8 @@
-"""Queries that fit a model, save it and apply it, or that search the fleet's motion."""
+"""Queries that fit a model, save it and apply it, or that search the fleet's motion.
+
+A *window of motion* is a session's accelerometer samples within one 10-second window, provided
+there are at least 20. Sessions whose id ends in 0 to 3 are *held out*: no model sees their tags.
+"""
 
 from datetime import UTC, datetime
 
@@ -20,7 +24,11 @@ FORECAST_TEST_FROM = datetime(2025, 3, 8, tzinfo=UTC)
 
 
 def classify_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every session's activity. The model and its held-out accuracy are saved."""
+    """Name every session's activity. The model and its held-out accuracy are saved.
+
+    One row per session with accelerometer samples, tagged or not. ``label`` is the owner's latest
+    tag.
+    """
     readings, tags = read_readings(spark, data_dir), read_table(spark, data_dir, "session_labels")
     return learning.classify_sessions(readings, tags, new_folder(spark, "session-activity"))
 
@@ -31,7 +39,10 @@ def activity_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_activity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the archive's windows, then name each window's activity in a stream."""
+    """Train on the archive's windows, then name each window's activity in a stream.
+
+    A window is judged by its own rows alone, and again whenever late ones reach it.
+    """
     folder = new_folder(spark, "window-activity")
     tags = read_table(spark, data_dir, "session_labels")
     learning.train_window_classifier(read_readings(spark, data_dir), tags, folder)
@@ -44,19 +55,29 @@ def stream_activity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window of motion with its level of intensity, from 0 for the calmest to 4."""
+    """Each window of motion with its level of intensity, from 0 for the calmest to 4.
+
+    The levels are found by k-means on a low, a middle and a high decile of the magnitude.
+    """
     return learning.cluster_windows(read_readings(spark, data_dir), new_folder(spark, "intensity"))
 
 
 def anomalous_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window of motion scored by how unusual it is for the fleet."""
+    """Each window of motion scored by how unusual it is for the fleet.
+
+    ``score`` is the squared Mahalanobis distance of the window's spread along the three axes.
+    """
     return learning.score_anomalies(read_readings(spark, data_dir), new_folder(spark, "anomalies"))
 
 
 def forecast_sensor_series(
     spark: SparkSession, data_dir: str, test_from: datetime = FORECAST_TEST_FROM
 ) -> DataFrame:
-    """Forecasts of the points from ``test_from`` on. The model and its errors are saved."""
+    """Forecasts of the points from ``test_from`` on. The model and its errors are saved.
+
+    A point is forecast from the three that directly precede it, with weights learned before
+    ``test_from``.
+    """
     changelog = read_table(spark, data_dir, "sensor_metrics")
     return learning.forecast_series(changelog, test_from, new_folder(spark, "forecast"))
 
@@ -67,22 +88,37 @@ def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_magnetometer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's magnetic offset and field strength, as stored for correcting its compass."""
+    """Each device's magnetic offset and field strength, as stored for correcting its compass.
+
+    The fit is null for a device with under 20 readings, or one that was not turned in all
+    directions.
+    """
     path = new_folder(spark, "calibrations")
     return fleet.update_calibrations(read_readings(spark, data_dir), path).read()
 
 
 def gyroscope_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's gyroscope offset and noise per axis, from its readings near rest."""
+    """Each device's gyroscope offset and noise per axis, from its readings near rest.
+
+    Values over three standard deviations from the mean are dropped, again and again, up to ten
+    times.
+    """
     return gyroscope.estimate_bias(read_readings(spark, data_dir))
 
 
 def similar_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every window of motion, the three most similar ones of other sessions."""
+    """For every window of motion, the three most similar ones of other sessions.
+
+    Windows are compared by the nine deciles of their magnitude. The search is exact.
+    """
     samples = acceleration_samples(read_readings(spark, data_dir))
     return neighbours.similar_windows(magnitude_profiles(samples))
 
 
 def discover_motion_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short movements that recur across sessions and devices, and everywhere they occur."""
+    """Short movements that recur across sessions and devices, and everywhere they occur.
+
+    One row per occurrence. ``motif`` spells the movement's shape in eight levels from 'a' to 'c',
+    and ``lift`` is how much more often it occurs than by chance.
+    """
     return motifs.discover_motifs(read_readings(spark, data_dir))

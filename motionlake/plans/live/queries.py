@@ -1,4 +1,9 @@
-"""Queries that stream the message log into window means."""
+"""Queries that stream the message log into window means.
+
+These jobs share their rules. A reading counts if its ``time`` is an unquoted whole number, and
+counts again if it is sent again. Windows last ten seconds, and devices are pooled unless a query
+says otherwise. A mean skips nulls, while NaN and infinities spread into it.
+"""
 
 from datetime import UTC, datetime
 
@@ -22,14 +27,21 @@ CHECKPOINT_LOST_AT = datetime(2025, 3, 6, tzinfo=UTC)
 
 
 def stream_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job over the log and return the newest means of each window and sensor."""
+    """Run the main job over the log and return the newest means of each window and sensor.
+
+    Every micro-batch appends the windows that it touched to a changelog, however late their
+    readings.
+    """
     changelog, checkpoint = _new_changelog(spark, "sensor-metrics")
     wait_for(metrics.start_sensor_metrics(_records(spark, data_dir), changelog, checkpoint))
     return newest_revisions(changelog.read()).select(*WINDOW_COLUMNS, *MEANS)
 
 
 def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoother curves: the means over one minute, advancing every 10 seconds."""
+    """Smoother curves: the means over one minute, advancing every 10 seconds.
+
+    Each reading lies in six windows and weighs the same in each.
+    """
     changelog, checkpoint = _new_changelog(spark, "sliding-metrics")
     records = _records(spark, data_dir)
     window = {"seconds": 60, "slide_seconds": 10}
@@ -38,7 +50,11 @@ def stream_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_metrics_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision of every window, when each day of the log is one micro-batch."""
+    """Every revision of every window, when each day of the log is one micro-batch.
+
+    A window has a row for each UTC date on which it got readings, which covers all readings up to
+    that date.
+    """
     changelog, checkpoint = _new_changelog(spark, "daily-metrics")
     run_day_by_day(
         read_table(spark, data_dir, "topic_records"),
@@ -48,7 +64,11 @@ def stream_metrics_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows and channels that late readings corrected, and by how much."""
+    """The windows and channels that late readings corrected, and by how much.
+
+    A value is late if it was appended over a minute after its window ended. Each row sets the mean
+    of the punctual values beside the mean of all.
+    """
     changelog, checkpoint = _new_changelog(spark, "late-revisions")
     wait_for(metrics.start_late_revisions(_records(spark, data_dir), changelog.path, checkpoint))
     return newest_revisions(changelog.read(), CHANNEL_WINDOW_KEY).drop("batch_id")
@@ -73,7 +93,10 @@ def lateness_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of window means per device and sensor, as the stream leaves it."""
+    """The table of window means per device and sensor, as the stream leaves it.
+
+    It is updated in place, so it holds each key once.
+    """
     folder = new_folder(spark, "device-metrics")
     records = _records(spark, data_dir)
     wait_for(metrics.start_device_metrics(records, f"{folder}/table", f"{folder}/checkpoint"))
@@ -82,7 +105,10 @@ def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first record of every message in the log, with the number of times it was sent."""
+    """The first record of every message in the log, with the number of times it was sent.
+
+    Copies agree in device, session and message id. A message that lacks one of them is always kept.
+    """
     return messages.kept_messages(spark, _deduplicate(spark, data_dir))
 
 
@@ -94,7 +120,11 @@ def deduplicated_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_sensor_metrics(
     spark: SparkSession, data_dir: str, lost_at: datetime = CHECKPOINT_LOST_AT
 ) -> DataFrame:
-    """Store the metrics up to ``lost_at``, replay the whole log afresh and report the changes."""
+    """Store the metrics up to ``lost_at``, replay the whole log afresh and report the changes.
+
+    This rehearses the loss of a checkpoint. The replay replaces the table, and each window's
+    ``outcome`` is 'new', 'same' or 'revised' by its number of readings.
+    """
     folder = new_folder(spark, "replay")
     records = _records(spark, data_dir)
     earlier = records.where(F.col("appended_at") < F.lit(lost_at))
@@ -103,7 +133,11 @@ def replay_sensor_metrics(
 
 
 def uploads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the raw uploads through every stage and return the feed that comes out."""
+    """Take the raw uploads through every stage and return the feed that comes out.
+
+    That is the ten newest windows of each plotted sensor in their final state, one row per series
+    and ``position``.
+    """
     arriving = stream_table(spark, data_dir, "device_uploads")
     return run_chain(arriving, new_folder(spark, "chain")).read()
 

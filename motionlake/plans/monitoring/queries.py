@@ -1,4 +1,8 @@
-"""Queries that stream the flat readings through a monitoring job and return what it stored."""
+"""Queries that stream the flat readings through a monitoring job and return what it stored.
+
+No reading is too late for these jobs, and neither the order of arrival nor a restart changes what
+they store.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -16,38 +20,61 @@ from motionlake.streaming.runner import wait_for
 
 
 def stream_device_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's bursts of recording, which end after 30 seconds of silence."""
+    """Each device's bursts of recording, which end after 30 seconds of silence.
+
+    A late reading can lengthen a burst or join two. ``n_rows`` includes repeated rows.
+    """
     path = _run(spark, data_dir, "bursts", fleet.start_bursts)
     return fleet.device_bursts(VersionedTable(spark, path).read())
 
 
 def stream_latest_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest reading of every sensor of every device."""
+    """The newest reading of every sensor of every device.
+
+    Newest is by the phone's clock, then by ``reading_id``. The reading is copied whole, nulls
+    included.
+    """
     path = _run(spark, data_dir, "device-state", fleet.start_latest_state)
     return VersionedTable(spark, path).read()
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times a sensor said nothing for over three seconds while its session went on."""
+    """The times a sensor said nothing for over three seconds while its session went on.
+
+    A silence ends with the sensor's next reading, and is then ``resumed``, or else with the
+    session's last reading.
+    """
     path = _run(spark, data_dir, "silences", fleet.start_silences)
     return fleet.silences(VersionedTable(spark, path).read())
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every value outside its channel's expected range."""
+    """An alert for every value outside its channel's expected range.
+
+    One row per reading and channel, whose ``violation`` is 'low', 'high' or 'not_a_number'. Sensors
+    that ``sensor_channels`` does not list raise none.
+    """
     channels = read_table(spark, data_dir, "sensor_channels")
     path = _run(spark, data_dir, "alerts", partial(alerts.start_range_alerts, channels=channels))
     return BatchLog(spark, path).read().drop("batch_id")
 
 
 def stream_impact_rotation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hard knock with the gyroscope readings within half a second of it."""
+    """Each hard knock with the gyroscope readings within half a second of it.
+
+    A knock is an acceleration above 20 m/s2. One row per pair within a session, whichever came
+    first.
+    """
     path = _run(spark, data_dir, "impacts", impacts.start_impact_rotations)
     return BatchLog(spark, path).read().drop("batch_id")
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that send at least 1% of all readings, found with a fixed amount of state."""
+    """The devices that send at least 1% of all readings, found with a fixed amount of state.
+
+    ``estimated_rows`` is low by at most 0.1% of ``total_rows``, so devices from 0.9% up may be
+    named too.
+    """
     path = _run(spark, data_dir, "heavy-devices", fleet.start_heavy_devices)
     return heavy_devices(VersionedTable(spark, path).read())
 

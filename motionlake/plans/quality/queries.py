@@ -7,48 +7,78 @@ from motionlake.sources.tables import read_readings, read_table
 
 
 def device_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which phones to look at first: each device's readings by defect, and the share without any."""
+    """Which phones to look at first: each device's readings by defect, and the sound share."""
     channels = read_table(spark, data_dir, "sensor_channels")
     return faults.device_health(read_readings(spark, data_dir), channels)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalogue of the recording sessions: device, extent, volume and missing sensors."""
+    """A catalogue of the recording sessions: device, extent, volume and missing sensors.
+
+    Comparing ``n_rows``, ``n_readings`` and ``n_original`` shows the retried loads and re-sent
+    messages.
+    """
     return sessions.session_summary(read_readings(spark, data_dir))
 
 
 def lost_message_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that never arrived, from the holes in each session's numbering."""
+    """The messages that never arrived, from the holes in each session's numbering.
+
+    One row per run of missing numbers, from 0 up to the greatest that came. Ids that are not plain
+    digits are ignored.
+    """
     return sessions.lost_message_ranges(read_readings(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order each device's messages come, to choose a lateness limit."""
+    """How late and how far out of order each device's messages come, to choose a lateness limit.
+
+    One row per device, with the exact median, 95th percentile and maximum of its delays in
+    microseconds. Over a minute is late.
+    """
     return timing.arrival_delay_profile(read_readings(spark, data_dir))
 
 
 def sampling_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real sampling rate of each sensor of each device, and how steady it is."""
+    """The real sampling rate of each sensor of each device, and how steady it is.
+
+    The rate follows from the median interval within sessions. An interval of over 2.5 medians is a
+    stall.
+    """
     return timing.sampling_rate_profile(read_readings(spark, data_dir))
 
 
 def correct_session_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrected times for the readings of sessions whose phone clock is far off."""
+    """Corrected times for the readings of sessions whose phone clock is far off.
+
+    A clock is off if 200 or more readings agree, within two seconds, on an error of over a minute.
+    Other sessions give no rows.
+    """
     return timing.correct_clocks(read_readings(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a three-axis sensor froze on one value."""
+    """The stretches in which a three-axis sensor froze on one value.
+
+    One row per run of five or more equal samples in a session. Re-sent readings make no run.
+    """
     return faults.stuck_sensor_runs(read_readings(spark, data_dir))
 
 
 def orientation_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device, whether its quaternions have unit length and agree with its angles."""
+    """Per device, whether its quaternions have unit length and agree with its angles.
+
+    Each reading counts as incomplete, not of unit length, mismatched by over 0.05 radians, or
+    consistent.
+    """
     return faults.orientation_consistency(read_readings(spark, data_dir))
 
 
 def magnetometer_accuracy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The magnetometer's accuracy as periods, to tell when its readings can be trusted."""
+    """The magnetometer's accuracy as periods, to tell when its readings can be trusted.
+
+    A period runs until the next one starts, so ``valid_to`` is null for a session's last.
+    """
     return faults.accuracy_spans(read_readings(spark, data_dir))
 
 

@@ -9,7 +9,11 @@ from motionlake.sources.tables import read_table
 
 
 def rebuild_application_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``application_metrics`` table, dropped, declared anew and filled from the request log."""
+    """The ``application_metrics`` table, dropped, declared anew and filled from the request log.
+
+    One row per application and 10-second window: the percentage of answers with a status from 400
+    up, the mean of the known latencies, and the requests by method.
+    """
     log = read_table(spark, data_dir, "request_log")
     return application_metrics.rebuild(log, new_folder(spark, "application-metrics"))
 

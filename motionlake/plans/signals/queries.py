@@ -1,67 +1,110 @@
-"""Queries that filter, align and interpret each session's signals."""
+"""Queries that filter, align and interpret each session's signals.
+
+They work on *samples*: readings with a session, a time and three finite values. Where a sensor has
+several at one time, the one that was loaded first counts. A sample's *magnitude* is the length of
+its vector.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.models.magnetometer import magnetic_spheres, remove_magnetic_offsets
+from motionlake.models.magnetometer import remove_magnetic_offsets
 from motionlake.operators import fusion, motion, signals, steps
 from motionlake.operators.readings import acceleration_samples
 from motionlake.sources.tables import read_readings
 
 
 def align_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accelerometer sample with the latest gyroscope, gravity and magnetometer values."""
+    """Every accelerometer sample with the latest gyroscope, gravity and magnetometer values.
+
+    A sensor's columns are null if it has no sample in the two seconds up to that time.
+    """
     return signals.align_sensors(read_readings(spark, data_dir))
 
 
 def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-axis sensors on a common 5 Hz grid."""
+    """The three-axis sensors on a common 5 Hz grid.
+
+    Values are interpolated linearly, but not across gaps of more than 1.5 seconds.
+    """
     return signals.resample(read_readings(spark, data_dir))
 
 
 def smooth_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's acceleration after a low-pass filter of half a second."""
+    """Each session's acceleration after a low-pass filter of half a second.
+
+    One row per sample. The past fades with the time that has really elapsed, so uneven sampling
+    does no harm.
+    """
     return signals.smooth(_acceleration(spark, data_dir))
 
 
 def world_frame_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceleration in world axes, in which vertical and level motion can be told apart."""
+    """Acceleration in world axes, in which vertical and level motion can be told apart.
+
+    Each sample is turned by the latest usable quaternion, and is left out if that is over a second
+    old.
+    """
     return signals.world_frame_acceleration(read_readings(spark, data_dir))
 
 
 def integrate_gyroscope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The angle that each session has turned about each axis."""
+    """The angle that each session has turned about each axis.
+
+    One row per sample, in radians and unwrapped. After a gap of over a second a new ``segment``
+    starts from zero.
+    """
     return signals.integrate_gyroscope(read_readings(spark, data_dir))
 
 
 def fuse_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's orientation from its other sensors, to stand in for missing or faulty ones."""
+    """Each session's orientation from its other sensors, to stand in for missing or faulty ones.
+
+    One row per instant, with angles and a quaternion. ``heading`` rates the yaw, and ``deviation``
+    is the angle to what the phone itself recorded.
+    """
     readings = read_readings(spark, data_dir)
-    magnetic = remove_magnetic_offsets(readings, magnetic_spheres(readings))
-    return fusion.fuse_orientation(readings, magnetic)
+    return fusion.fuse_orientation(readings, remove_magnetic_offsets(readings))
 
 
 def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accelerometer samples that stand far out from the five seconds before them."""
+    """The accelerometer samples that stand far out from the five seconds before them.
+
+    That takes a baseline of at least 20 samples and a ``score`` beyond five standard deviations.
+    """
     return motion.rolling_spikes(_acceleration(spark, data_dir))
 
 
 def dominant_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strongest rhythm in each window of acceleration, such as a walker's cadence."""
+    """The strongest rhythm in each window of acceleration, such as a walker's cadence.
+
+    Frequencies from 0.1 to 4.9 Hz are tried in every 10-second window with at least 20 samples.
+    """
     return motion.dominant_frequency(_acceleration(spark, data_dir))
 
 
 def step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps taken in each session."""
+    """The steps taken in each session.
+
+    A step is a peak of magnitude above 1.5 m/s2 that comes at least 350 ms after the last step.
+    """
     return steps.step_counts(_acceleration(spark, data_dir))
 
 
 def motion_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session as bouts of moving and resting."""
+    """Each session as bouts of moving and resting.
+
+    A second is 'moving' if its mean squared magnitude is above 0.1. A second without samples ends a
+    bout.
+    """
     return motion.motion_bouts(_acceleration(spark, data_dir))
 
 
 def detect_falls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely falls or drops: hard impacts after which the phone lies still."""
+    """Likely falls or drops: hard impacts after which the phone lies still.
+
+    One row per sample above 20 m/s2 that is followed, from one to three seconds later, by ten or
+    more samples that are all below 0.5.
+    """
     return motion.detect_falls(read_readings(spark, data_dir))
 
 

@@ -10,32 +10,51 @@ from motionlake.sources.tables import read_readings
 
 
 def window_channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, range, median, spread and RMS of every channel in every window."""
+    """Count, range, median, spread and RMS of every channel in every window.
+
+    Devices are pooled and the median is exact. NaN and infinities are only counted.
+    """
     return statistics.window_channel_statistics(read_readings(spark, data_dir))
 
 
 def circular_angle_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yaw, pitch and roll averaged across the wrap-around, beside their plain means."""
+    """Yaw, pitch and roll averaged across the wrap-around, beside their plain means.
+
+    One row per device, window and angle. The plain mean of 179 and -179 degrees is 0; the circular
+    one is 180.
+    """
     return statistics.circular_angle_means(read_readings(spark, data_dir))
 
 
 def mean_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's true average orientation per window."""
+    """Each session's true average orientation per window.
+
+    The quaternion is null where the readings scatter so much that ``agreement`` is below 0.55.
+    """
     return statistics.mean_rotation(read_readings(spark, data_dir))
 
 
 def principal_motion_axis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's main direction of movement, in the phone's axes."""
+    """Each session's main direction of movement, in the phone's axes.
+
+    It is the first principal component of the acceleration, and null where no direction stands out.
+    """
     return statistics.principal_motion_axis(acceleration_samples(read_readings(spark, data_dir)))
 
 
 def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of every channel, for chart ranges and alert limits."""
+    """Estimated percentiles of every channel, for chart ranges and alert limits.
+
+    One row per sensor, channel and percentile. Each estimate is one of the finite values.
+    """
     return sketches.channel_quantiles(read_readings(spark, data_dir))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated devices and sessions per hour, day and overall, from stored hourly sketches."""
+    """Estimated devices and sessions per hour, day and overall, from stored hourly sketches.
+
+    ``n_rows`` is exact, and the estimates have a standard error of under 1%.
+    """
     readings = read_readings(spark, data_dir)
     hours = fleet.add_activity(readings, new_folder(spark, "hourly-activity"), "archive")
     return sketches.active_devices(hours.read())

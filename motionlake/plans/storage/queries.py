@@ -16,20 +16,30 @@ SECOND_LOAD_FROM = datetime(2025, 3, 6, tzinfo=UTC)
 
 
 def backfill_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window means of the whole archive, computed in batch and stored by date."""
+    """The window means of the whole archive, computed in batch and stored by date.
+
+    A retried load counts once and a re-sent message again. Readings without a time are left out.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     table = metrics_table.backfill(readings, new_folder(spark, "backfill"))
     return table.read().select(*WINDOW_COLUMNS, METRIC_DATE, "n_readings", *MEANS)
 
 
 def compact_metrics_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changelog rewritten with one current row per window and sensor."""
+    """The changelog rewritten with one current row per window and sensor.
+
+    ``n_revisions`` and ``n_rows`` say what each row stands for. The changelog itself is not
+    touched.
+    """
     changelog = read_table(spark, data_dir, "sensor_metrics")
     return metrics_table.compact(changelog, new_folder(spark, "compacted")).read().drop(METRIC_DATE)
 
 
 def upsert_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current metrics after the windows recomputed from the archive are merged into them."""
+    """The current metrics after the windows recomputed from the archive are merged into them.
+
+    A recomputed window replaces a stored one whole. ``action`` is 'updated', 'inserted' or 'kept'.
+    """
     path = new_folder(spark, "merged")
     metrics_table.create_merge_target(read_table(spark, data_dir, "sensor_metrics"), path)
     recomputed = archive_means(read_table(spark, data_dir, "sensor_readings"))
@@ -37,14 +47,22 @@ def upsert_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute, hour and day statistics after the archive is loaded one arrival date at a time."""
+    """Minute, hour and day statistics after the archive is loaded one arrival date at a time.
+
+    One row per period, sensor and channel with the count, mean and range of its finite values. Late
+    readings correct old periods, so the result equals one pass over everything.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     table = rollup.load_by_arrival_date(readings, new_folder(spark, "rollup"))
     return rollup.period_means(table.read())
 
 
 def expire_old_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of the metrics after its old windows are folded into hours."""
+    """A stored copy of the metrics after its old windows are folded into hours.
+
+    The newest date and the two before it stay in the 'recent' tier. An 'hourly' row averages the
+    finite means of its ``n_windows`` windows.
+    """
     changelog = read_table(spark, data_dir, "sensor_metrics")
     table = retention.add_windows(changelog, new_folder(spark, "retention"))
     retention.expire(table)

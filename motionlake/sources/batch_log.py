@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motionlake.common.files import Location, publishing
 from motionlake.common.frames import no_rows
@@ -42,3 +43,7 @@ class BatchLog:
             return no_rows(self.spark, schema).withColumn("batch_id", F.lit(0).cast("long"))
         rows = self.spark.read.load(self.path, "parquet", schema)
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+
+    def read_batch(self, batch_id: int, schema: StructType) -> DataFrame:
+        """The rows of one stored micro-batch, without listing the files of the others."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")

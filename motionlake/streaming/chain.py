@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from motionlake.jobs.dashboard import Feed
+from motionlake.operators import series
 from motionlake.operators.envelopes import flat_readings
 from motionlake.operators.metrics import window_means
 from motionlake.sources.batch_log import BatchLog
@@ -19,21 +19,26 @@ def run_chain(
     """Ingest, aggregate and refresh the feed; return the feed's table when the streams end.
 
     Below ``folder`` lie ``quarantine``, ``metrics``, ``feed``, a checkpoint for each stage and,
-    unless a topic is given, ``envelopes``. The feed is refreshed with every micro-batch of metrics.
+    unless a topic is given, ``envelopes``. The feed advances with every micro-batch of metrics, at
+    a cost that does not grow with the stored history.
     """
     spark = uploads.sparkSession
     topic = topic or FolderTopic(spark, f"{folder}/envelopes")
     changelog = BatchLog(spark, f"{folder}/metrics")
-    feed = Feed(spark, f"{folder}/feed", distinct_windows=True)
+    feed = VersionedTable(spark, f"{folder}/feed")
 
     def store_and_serve(changed: DataFrame, batch_id: int) -> None:
         changelog.append(changed, batch_id)
-        feed.refresh(changelog.read())
+        if feed.exists():
+            revised = series.to_series(changelog.read_batch(batch_id, changed.schema))
+            feed.merge(revised, series.advance_feed)
+        else:
+            feed.replace(series.feed(changelog.read(), distinct_windows=True))
 
     def start_metrics() -> StreamingQuery:
         means = window_means(flat_readings(topic.stream()))
         checkpoint = f"{folder}/checkpoints/metrics"
-        return start_batches(means, store_and_serve, [changelog], checkpoint, every)
+        return start_batches(means, store_and_serve, [changelog, feed], checkpoint, every)
 
     quarantine, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoints/ingest"
     ingest = start_ingest(uploads, topic, quarantine, checkpoint, every)
@@ -45,4 +50,4 @@ def run_chain(
             wait_for(ingest, start_metrics())
         finally:
             ingest.stop()
-    return feed.table
+    return feed

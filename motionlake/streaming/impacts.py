@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motionlake.common.files import Location
 from motionlake.common.frames import cached
 from motionlake.functions.clock import MILLISECOND, SECOND, SECONDS_PER
 from motionlake.functions.columns import floor_div, is_finite
@@ -57,9 +58,13 @@ def _remember_and_recall(arrived: DataFrame, memory: str) -> DataFrame:
         rows.write.parquet(memory, mode="append", partitionBy="day")
         in_reach = rows.select(F.explode(_cells_in_reach()).alias("cell"))
         hours = [row[0] for row in in_reach.select(hour).distinct().collect()]
-    days = {touched // HOURS_PER_DAY for touched in hours}
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(memory)
-    return stored.where(F.col("day").isin(days) & F.col("hour").isin(hours))
+    spark = rows.sparkSession
+    days = [f"{memory}/day={day}" for day in {touched // HOURS_PER_DAY for touched in hours}]
+    stored = [day for day in days if Location(spark, day).exists()]
+    if not stored:
+        return arrived.limit(0)
+    seen = spark.read.schema(rows.drop("day").schema).parquet(*stored)
+    return seen.where(F.col("hour").isin(hours))
 
 
 def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:

@@ -57,7 +57,7 @@ def kept_messages(spark: SparkSession, path: str) -> DataFrame:
 def kept_records(spark: SparkSession, path: str) -> DataFrame:
     """The message log without re-sent messages, for any operator that takes records.
 
-    A source that runs back in offsets can supersede a stored record, so the index has the last word.
+    A source that runs back in offsets can supersede a stored record, so the index decides.
     """
     return _log(spark, path).read().join(kept_messages(spark, path), "record_offset", "semi")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND
 from motionlake.plans.signals import queries as signals
-from motionlake.schemas import QUATERNION
+from motionlake.schemas import AXES, QUATERNION
 from tests.builders import T0, numbered, reading, write_tables
 
 DOWN, FIELD, OWN_IRON = np.array([0, 0, -9.8]), np.array([0, 20, -45]), np.array([25, -30, 10])
@@ -80,6 +80,26 @@ def test_without_a_magnetometer_the_tilt_is_still_known(fuse):
     assert worst_error(fused, {"pitch", "roll"}) < 0.01
 
 
+def test_the_gyroscope_bridges_a_frozen_gravity_sensor(fuse):
+    rows = list(tumbling_phone())
+    held, *frozen = [row for row in rows if row["sensor_name"] == "gravity"][10:16]
+    for row in frozen:
+        row.update({axis: held[axis] for axis in AXES})
+    assert worst_error(fuse(rows), {"yaw", "pitch", "roll"}) < 0.01
+
+
+def test_a_phone_turned_flat_on_a_table_gets_a_true_heading_despite_its_own_iron(fuse):
+    rows = []
+    for seconds in np.arange(0, 10, 0.1).tolist():
+        north = np.array([math.sin(0.7 * seconds), math.cos(0.7 * seconds), 0])
+        field = FIELD[1] * north + [0, 0, FIELD[2]] + OWN_IRON
+        said = {"gyroscope": (0, 0, 0.7), "gravity": DOWN, "magnetometer": field}
+        rows += [reading(seconds, values, sensor) for sensor, values in said.items()]
+    fused = fuse(rows)
+    assert len(fused) == 100 and {row.heading for row in fused.values()} == {"partial"}
+    assert worst_error(fused, {"yaw"}) < 0.01
+
+
 def test_estimates_agree_with_the_orientation_that_phones_recorded(spark, data_dir):
     fused = signals.fuse_orientation(spark, data_dir)
     calibrated = fused.where("heading = 'calibrated' AND recorded = 'usable'")
