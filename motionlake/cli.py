@@ -25,6 +25,7 @@ OPTION_HELP = {
     "follow": "keep refreshing",
     "increment": "load all readings as one increment of this name",
     "job": "which job",
+    "json": "the uploads are a folder of .jsonl files and JSON files of one or several messages",
     "keep_days": "how many days before the newest keep their 10-second windows",
     "labels": "Parquet files of the owners' activity tags",
     "last_date": "the last UTC date to compute, as YYYY-MM-DD",

@@ -24,6 +24,7 @@ from motionlake.plans.catalogue import all_queries
 from motionlake.schemas import CHANNEL_WINDOW_KEY, WINDOW_SECONDS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.database import DatabaseTable, MetricsDatabase, login_from_environment
+from motionlake.sources.json_files import stream_json_uploads
 from motionlake.sources.tables import read_path, stream_path
 from motionlake.sources.topics import open_topic
 from motionlake.sources.versioned_table import VersionedTable
@@ -147,9 +148,13 @@ def chain(
     folder: str,
     topic: str | None = None,
     every: str | None = None,
+    json: bool = False,
 ) -> None:
     """Run every stage from raw uploads to the dashboard's feed, with all outputs in one folder."""
-    arriving = stream_path(spark, uploads, "device_uploads")
+    if json:
+        arriving = stream_json_uploads(spark, uploads)
+    else:
+        arriving = stream_path(spark, uploads, "device_uploads")
     run_chain(arriving, folder, open_topic(spark, topic) if topic else None, every)
 
 

@@ -1,8 +1,4 @@
-"""Load files of exported raw messages into a typed table.
-
-A file whose name ends in ``.jsonl`` holds one message per line. Any other holds one message or
-one array of messages.
-"""
+"""Load files of exported raw messages into a typed table, and account for each of them."""
 
 import uuid
 from collections.abc import Iterator
@@ -19,8 +15,8 @@ from motionlake.common.joins import Summary
 from motionlake.functions import json_tokens as J
 from motionlake.operators.readings import has
 from motionlake.operators.uploads import raw_message_type, typed_message_columns
+from motionlake.sources.json_files import LINES_SUFFIX, has_lines, read_items
 
-LINES_SUFFIX = ".jsonl"
 COUNTS = ("n_messages", "n_corrupt", "n_readings", "n_timed")
 
 
@@ -80,30 +76,15 @@ def read_loaded(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path}/load-*/{table}")
 
 
-def read_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``text`` of each line of the JSON-lines files and of each other file as a whole."""
-
-    def read(**options) -> DataFrame:
-        # The scan reports names as in a URL, where a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        texts = spark.read.text(folder, **options)
-        return texts.select(name.alias("source_file"), F.col("value").alias("text"))
-
-    has_lines = F.col("source_file").endswith(LINES_SUFFIX)
-    return read(lineSep="\n").where(has_lines).unionByName(read(wholetext=True).where(~has_lines))
-
-
 def parse_items(items: DataFrame) -> DataFrame:
-    """For each non-blank line or whole file, its typed ``messages`` or its ``corrupt_text``."""
+    """For each line or whole file, its typed ``messages`` or its ``corrupt_text``."""
     document, parsed = F.col("document"), F.col("parsed")
-    may_be_array = ~F.col("source_file").endswith(LINES_SUFFIX)
-    fits = J.is_object(document) | (may_be_array & J.is_array(document))
+    fits = J.is_object(document) | (~has_lines() & J.is_array(document))
     # Read as an array, a lone object becomes its only element.
     messages = J.parse(F.when(fits, document), ArrayType(raw_message_type()))
     typed = F.transform(J.only_objects(parsed), lambda one: F.struct(*typed_message_columns(one)))
     return (
-        items.where(~J.is_blank(F.col("text")))
-        .transform(compute_once, document=J.document(F.col("text")))
+        items.transform(compute_once, document=J.document(F.col("text")))
         .transform(compute_once, parsed=messages)
         .select(
             "source_file",

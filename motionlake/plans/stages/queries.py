@@ -11,6 +11,7 @@ from motionlake.jobs import exports
 from motionlake.operators import envelopes, metrics, uploads
 from motionlake.schemas import ANGLES, AXES, CHANNELS, QUATERNION, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.json_files import read_items
 from motionlake.sources.tables import read_table, table_path
 from motionlake.sources.topics import open_topic, to_kafka
 from motionlake.streaming.runner import start_batches, wait_for
@@ -22,7 +23,7 @@ def exported_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that a folder of JSON-lines and JSON-array files holds."""
     folder = new_folder(spark, "landed")
     exports.land_files(read_table(spark, data_dir, "upload_files"), folder)
-    messages = exports.messages_of(exports.parse_items(exports.read_items(spark, folder)))
+    messages = exports.messages_of(exports.parse_items(read_items(spark, folder)))
     return messages.withColumn("n_readings", F.array_size("payload")).drop("payload")
 
 

@@ -2,15 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Windows accept readings however late, so their state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from motionlake.streaming.settings import STATE_ON_DISK
+
+SETTINGS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}
 
 
 def get_session(name: str = "motionlake") -> SparkSession:

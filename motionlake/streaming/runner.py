@@ -4,19 +4,17 @@ Every job takes ``every``: a trigger interval such as ``"10 seconds"`` to keep r
 to process what has arrived and then stop. Either way it resumes from its checkpoint.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motionlake.common.files import Location
-from motionlake.common.workspace import is_one_machine
 from motionlake.streaming.progress import ProgressLog
+from motionlake.streaming.settings import stream_defaults
 
 POLL_SECONDS = 1
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Output(Protocol):
@@ -37,7 +35,7 @@ def start_batches(
     """Hand each micro-batch's new or changed rows to ``write``, which must bear a retry."""
     _require_checkpoint(stream, outputs, checkpoint)
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
-    with _state_partitions_for_one_machine(stream.sparkSession):
+    with stream_defaults(stream.sparkSession, checkpoint):
         return _start(writer, checkpoint, every)
 
 
@@ -48,7 +46,8 @@ def start_files(
     written = Location(stream.sparkSession, f"{path}/_spark_metadata")
     _require_checkpoint(stream, [written], checkpoint)
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(partition_by)
-    return _start(writer, checkpoint, every)
+    with stream_defaults(stream.sparkSession, checkpoint):
+        return _start(writer, checkpoint, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -69,22 +68,6 @@ def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Stre
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _state_partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Unless the user chose a number, give a local stream one state partition per core.
-
-    Spark's default of 200 is never coalesced in a stream, and each costs files in every batch.
-    """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) or not is_one_machine(spark):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
-
-
 def _require_checkpoint(stream: DataFrame, outputs: Sequence[Output], checkpoint: str) -> None:
     """A new checkpoint counts batches from 0 again, which an old output would take for retries."""
     if Location(stream.sparkSession, f"{checkpoint}/metadata").exists():

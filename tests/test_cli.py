@@ -8,7 +8,7 @@ from motionlake.plans.catalogue import all_queries
 from motionlake.plans.sql import expected_sql
 from motionlake.sources.database import in_memory_url
 from motionlake.sources.versioned_table import VersionedTable
-from tests.builders import upload
+from tests.builders import sent, upload
 from tests.compare import assert_same_rows, run_sql
 
 UPLOADS = "--uploads IN/device_uploads.parquet"
@@ -67,6 +67,24 @@ def test_the_chain_in_one_command(run, stored, expected):
     assert_same_rows(stored("chain/feed"), expected("uploads_to_dashboard"))
 
 
+def test_the_chain_takes_json_files_as_they_land(run, stored, tmp_path):
+    def message(x):
+        return upload(0, sent(1, x=x), deviceId='a "quoted" id')["body"]
+
+    def mean_after(files):
+        for name, text in files.items():
+            (tmp_path / "exports" / name).write_text(text)
+        run("chain --json --uploads OUT/exports --folder OUT/chain")
+        return stored("chain/feed").where("series = 'X'").first().value
+
+    (tmp_path / "exports").mkdir()
+    # The cut-off texts are made up for the test.
+    lines = f"{message(1)}\r\n\n{message(1)}\n{message(9)[:-1]}\n"
+    assert mean_after({"a.jsonl": lines, "b.json": f"[\n{message(2)},\n{message(4)}\n]"}) == 2
+    assert mean_after({"c d.json": message(7), "cut.json": f"[{message(9)}", "e.json": ""}) == 3
+    assert [row.verdict for row in stored("chain/quarantine").collect()] == ["malformed"] * 2
+
+
 def test_the_dashboard_on_an_existing_changelog(run, stored, expected):
     run("dashboard --changelog IN/sensor_metrics.parquet --feed OUT/feed")
     assert_same_rows(stored("feed"), expected("dashboard_feed"))

@@ -11,7 +11,7 @@ from motionlake.sources import tables
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.topics import FolderTopic
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import fleet, ingest, messages, metrics
+from motionlake.streaming import fleet, ingest, messages, metrics, settings
 from motionlake.streaming.runner import LostCheckpointError, start_batches, wait_for
 from tests.builders import nanos, numbered, reading, record, sent, upload
 from tests.streams import Feeder
@@ -38,6 +38,17 @@ def test_a_late_reading_revises_its_window_and_earlier_revisions_stay(spark, log
     assert sorted(stored.collect()) == [(0, 1, 1.0), (1, 1, 9.0), (2, 2, 2.0)]
 
 
+def test_on_a_cluster_state_is_kept_on_disk_and_the_session_is_left_alone(spark, log, monkeypatch):
+    monkeypatch.setattr(settings, "is_one_machine", lambda _: False)
+    changelog = BatchLog(spark, log.output)
+    for offset, x in enumerate([1, 3]):
+        log.land([record(1, sent(1, x=x)) | {"record_offset": offset}])
+        [job] = log.run(lambda rows: metrics.start_sensor_metrics(rows, changelog, log.checkpoint))
+    assert sorted(row.avg_x_value for row in changelog.read().collect()) == [1, 2]
+    assert "rocksdbPutCount" in job.lastProgress.stateOperators[0].customMetrics
+    assert not any(spark.conf.get(name, None) for name in settings.STATE_ON_DISK)
+
+
 def test_a_job_with_a_trigger_interval_picks_up_new_records(spark, log):
     changelog = BatchLog(spark, log.output)
     query = metrics.start_sensor_metrics(log.stream(), changelog, log.checkpoint, "1 second")
