@@ -10,6 +10,7 @@ from typing import Literal, get_args, get_origin
 
 from motionlake.commands import COMMANDS
 from motionlake.session import get_session
+from motionlake.streaming.runner import LostCheckpointError
 
 OPTION_HELP = {
     "changelog": "the revisions of the window means: a folder, or a JDBC URL followed by #table",
@@ -56,7 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel("WARNING" if options.pop("quiet") else "INFO")
-    command(get_session(f"motionlake {command.__name__}"), **options)
+    try:
+        command(get_session(f"motionlake {command.__name__}"), **options)
+    except LostCheckpointError as error:
+        raise SystemExit(f"motionlake: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -57,7 +57,8 @@ def stuck_sensor_runs(readings: DataFrame, min_samples: int = 5) -> DataFrame:
     frozen = Runs(["session_id", "sensor_name"], TIME_BLOCK, equal=AXES, totals=["n_samples"])
     samples = _counted_spans(three_axis_samples(readings))
     is_long = F.col("n_samples") >= min_samples
-    runs = frozen.stitch(frozen.within_blocks(samples).where(is_long | may_continue()))
+    pieces = frozen.within_blocks(samples, keep_lone=min_samples < 2)
+    runs = frozen.stitch(pieces.where(is_long | may_continue()))
     return runs.where(is_long).select(
         *frozen.keys,
         F.col("first").alias("first_time"),

@@ -44,20 +44,23 @@ class Runs:
         """The maximal runs of each key."""
         return self.stitch(self.within_blocks(spans))
 
-    def within_blocks(self, spans: DataFrame) -> DataFrame:
-        """Runs cut at the edges of blocks. They are valid spans, so they can be merged again."""
+    def within_blocks(self, spans: DataFrame, keep_lone: bool = True) -> DataFrame:
+        """Runs cut at the edges of blocks. They are valid spans, so they can be merged again.
+
+        Without ``keep_lone``, spans that are known to join no other are left out, which saves most
+        of the work where runs are rare.
+        """
         unknown = F.lit(None).cast("long")
         block = floor_div("first", self.block_width)
-        return self._merge(
-            spans.withColumns({"block": block, "previous_last": unknown, "next_first": unknown})
-        )
+        unplaced = {"block": block, "previous_last": unknown, "next_first": unknown}
+        return self._merge(spans.withColumns(unplaced), keep_lone)
 
     def stitch(self, pieces: DataFrame) -> DataFrame:
         """Join the runs of ``within_blocks`` across the edges."""
         block = F.when(~may_continue(), floor_div("first", self.block_width))
         return self._merge(pieces.withColumn("block", block))
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
+    def _merge(self, spans: DataFrame, keep_lone: bool = True) -> DataFrame:
         """Merge the spans that share a key and ``block``, unless known to have other neighbours."""
         in_order = Window.partitionBy(*self.keys, "block").orderBy("first", "last")
         reach = F.max("last").over(earlier_rows(in_order))
@@ -71,9 +74,14 @@ class Runs:
             "next_first": F.coalesce("next_first", F.lead("first").over(in_order)),
             "place": F.row_number().over(in_order),
         }
+        membership = {
+            "run": F.sum("opens").over(so_far(in_order)),
+            "is_lone": (F.col("opens") + F.lead("opens").over(in_order) == 2) & ~may_continue(),
+        }
         return (
             spans.withColumns(neighbours)
-            .withColumn("run", F.sum("opens").over(so_far(in_order)))
+            .withColumns(membership)
+            .where(F.lit(keep_lone) | ~F.col("is_lone"))
             .groupBy(*self.keys, "block", "run", *self.equal)
             .agg(
                 F.min("first").alias("first"),

@@ -25,13 +25,13 @@ def latest_rows(
     Revisions and repeated rows each take a place. Every task keeps only its own top ``n`` per
     sensor, so next to nothing is shuffled.
     """
-    newest_first = Window.partitionBy("sensor_name").orderBy(
-        F.desc("enddate"), F.desc("batch_id"), F.desc("startdate")
-    )
-    ranked = changelog.where(is_sensor(*sensors)).select(
-        F.row_number().over(newest_first).alias("position"), "*"
-    )
-    return ranked.where(F.col("position") <= n)
+    newest_first = [F.desc("enddate"), F.desc("batch_id"), F.desc("startdate")]
+    rows = changelog.where(is_sensor(*sensors))
+    if len(sensors) == 1:
+        # A plain top n needs a heap in each task, and no sort.
+        rows = rows.orderBy(*newest_first).limit(n)
+    position = F.row_number().over(Window.partitionBy("sensor_name").orderBy(*newest_first))
+    return rows.select(position.alias("position"), "*").where(F.col("position") <= n)
 
 
 def latest_windows(

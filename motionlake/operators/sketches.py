@@ -81,14 +81,15 @@ def active_devices(hours: DataFrame) -> DataFrame:
 
 def device_counters(readings: DataFrame, size: int = HEAVY_COUNTERS) -> DataFrame:
     """A one-row Misra-Gries summary of the rows per device: ``total_rows`` and ``counters``."""
-    counts = readings.where(has("device_id")).groupBy("device_id").agg(F.count("*").alias("n"))
-    return _summarise(counts, counts.select(F.col("n").alias("total_rows")), size)
+    counts = readings.where(has("device_id")).groupBy("device_id").count()
+    return _summarise(counts.rollup("device_id").agg(F.sum("count").alias("n")), size)
 
 
 def merge_device_counters(summaries: DataFrame, size: int = HEAVY_COUNTERS) -> DataFrame:
     """Merge summaries into one with the same error bound (Agarwal and others, PODS 2012)."""
-    counts = summaries.select(F.inline("counters")).groupBy("device_id").agg(F.sum("n").alias("n"))
-    return _summarise(counts, summaries.select("total_rows"), size)
+    totals = summaries.select(F.col("total_rows").alias("n"))
+    counts = summaries.select(F.inline("counters")).unionByName(totals, allowMissingColumns=True)
+    return _summarise(counts.groupBy("device_id").agg(F.sum("n").alias("n")), size)
 
 
 def heavy_devices(summary: DataFrame, share: float = 0.01, size: int = HEAVY_COUNTERS) -> DataFrame:
@@ -100,12 +101,15 @@ def heavy_devices(summary: DataFrame, share: float = 0.01, size: int = HEAVY_COU
     )
 
 
-def _summarise(counts: DataFrame, totals: DataFrame, size: int) -> DataFrame:
-    """Keep the ``size`` greatest counts, each less the greatest that is not kept."""
-    leaders = counts.orderBy(F.desc("n"), "device_id").limit(size + 1)
+def _summarise(counts: DataFrame, size: int) -> DataFrame:
+    """Keep the ``size`` greatest counts, each less the greatest that is not kept.
+
+    The count without a device is that of all rows, and so the first of the leaders.
+    """
+    leaders = counts.orderBy(F.desc("n"), F.asc_nulls_first("device_id")).limit(size + 2)
     counter = F.when(has("device_id"), F.struct("n", "device_id"))
-    summary = leaders.unionByName(totals, allowMissingColumns=True).agg(
-        F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"),
+    summary = leaders.agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("total_rows"),
         F.sort_array(F.collect_list(counter), asc=False).alias("leaders"),
     )
     cut = F.coalesce(F.get("leaders", size)["n"], F.lit(0))

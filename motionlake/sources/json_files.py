@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from motionlake.functions import json_tokens as J
 from motionlake.functions.columns import bind
+from motionlake.sources.tables import file_stream
 
 LINES_SUFFIX = ".jsonl"
 
@@ -28,7 +29,7 @@ def read_items(spark: SparkSession, folder: str, as_stream: bool = False) -> Dat
     def read(**options) -> DataFrame:
         # The scan reports names as in a URL, where a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        reader = spark.readStream if as_stream else spark.read
+        reader = file_stream(spark) if as_stream else spark.read
         return reader.text(folder, **options).select(
             name.alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -1,6 +1,7 @@
 """Read the platform's Parquet tables with their declared schemas, at rest or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from motionlake.common.files import Location
 from motionlake.schemas import TABLES
@@ -10,6 +11,8 @@ from motionlake.schemas import TABLES
 JSON_TABLES = ("device_uploads", "upload_files", "topic_records")
 SPREAD_BYTES_PER_CORE = 64 * 2**20
 BATCH_BYTES_PER_CORE = 512 * 2**20
+# By default Spark silently skips a new file that is dated over a week before the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -42,20 +45,26 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
 def stream_path(
     spark: SparkSession, path: str, table: str, split_backlog: bool = True
 ) -> DataFrame:
-    """The Parquet files at ``path`` as they appear, oldest first.
+    """The Parquet files at ``path`` as they appear, oldest first."""
+    reader = file_stream(spark, split_backlog).schema(TABLES[table])
+    location = Location(spark, path)
+    parent, _, name = location.uri.rpartition("/")
+    # The file source accepts a single file only as a pattern, so its name becomes one.
+    pattern = f"{parent}/{{{name}}}" if location.is_file() else location.uri
+    return _spread(reader.parquet(pattern, recursiveFileLookup=True), path, table)
+
+
+def file_stream(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
+    """A reader of new files that misses none, whatever their dates.
 
     A large backlog is worked off in micro-batches of a bounded size. Jobs that must see all waiting
     files together, because their rows are in no order, turn ``split_backlog`` off.
     """
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if split_backlog:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    location = Location(spark, path)
-    parent, _, name = location.uri.rpartition("/")
-    # The file source accepts a single file only as a pattern, so its name becomes one.
-    pattern = f"{parent}/{{{name}}}" if location.is_file() else location.uri
-    return _spread(reader.parquet(pattern), path, table)
+    return reader
 
 
 def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_three_jobs_joined_by_a_folder_and_a_database(spark, run, stored, expect
     assert_same_rows(stored("feed"), expected("uploads_to_dashboard"))
 
 
+def test_a_lost_checkpoint_ends_a_command_with_advice(run):
+    command = "metrics --topic IN/topic_records.parquet --changelog OUT/t --checkpoint"
+    run(f"{command} OUT/lost")
+    with pytest.raises(SystemExit, match="restore the checkpoint"):
+        run(f"{command} OUT/new")
+
+
 def test_the_chain_in_one_command(run, stored, expected):
     run("chain --uploads IN/device_uploads.parquet --folder OUT/chain")
     assert_same_rows(stored("chain/feed"), expected("uploads_to_dashboard"))

@@ -1,5 +1,6 @@
 """What the streaming jobs do from one micro-batch to the next, on cases small enough to read."""
 
+import os
 import re
 import time
 from functools import partial
@@ -63,6 +64,15 @@ def test_a_job_with_a_trigger_interval_picks_up_new_records(spark, log):
     assert changelog.read().first().avg_x_value == 4
 
 
+def test_a_file_that_is_copied_in_with_an_old_date_is_still_read(spark, log):
+    changelog = BatchLog(spark, log.output)
+    for offset, age in enumerate([0, 30 * DAY]):
+        log.land([record(1, sent(1, x=1)) | {"record_offset": offset}])
+        os.utime(log.landing / f"{offset + 1}.parquet", (0, time.time() - age))
+        log.run(lambda records: metrics.start_sensor_metrics(records, changelog, log.checkpoint))
+    assert sorted(row.n_readings for row in changelog.read().collect()) == [1, 2]
+
+
 def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, log, monkeypatch):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
     changelog = BatchLog(spark, log.output)
