@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.jobs import application_metrics as application_metrics_job
-from motionlake.jobs import exports, learning, metrics_table, retention, validation
-from motionlake.jobs import fleet as fleet_tables
+from motionlake.jobs import exports, fleet_tables, learning, metrics_table, retention, validation
 from motionlake.jobs import rollup as rollup_job
 from motionlake.jobs.dashboard import Feed
 from motionlake.operators.metrics import METRIC_DATE, archive_means, newest_revisions

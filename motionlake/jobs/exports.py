@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from motionlake.common.files import Location, publishing
 from motionlake.common.frames import cached, compute_once
@@ -15,7 +14,7 @@ from motionlake.common.joins import Summary
 from motionlake.functions import json_tokens as J
 from motionlake.operators.readings import has
 from motionlake.operators.uploads import raw_message_type, typed_message_columns
-from motionlake.sources.json_files import LINES_SUFFIX, has_lines, read_items
+from motionlake.sources.json_files import LINES_SUFFIX, read_items, split_items
 
 COUNTS = ("n_messages", "n_corrupt", "n_readings", "n_timed")
 
@@ -62,11 +61,11 @@ def load_folder(spark: SparkSession, folder: str, path: str) -> None:
     new_files = Summary(names, ["source_file"])
     if n_loads and not new_files.size:
         return
-    # A task gets only a few dozen small files, so their texts are pooled before they are written.
-    texts = new_files.join_to(read_items(spark, folder), F.col("text"), "semi").hint("rebalance")
+    texts = new_files.join_to(read_items(spark, folder), F.col("text"), "semi")
     with cached(parse_items(texts)) as items, publishing(spark, path, f"load-{n_loads}") as load:
         messages_of(items).write.parquet(f"{load}/messages")
-        items.where(has("corrupt_text")).drop("messages").write.parquet(f"{load}/corrupt")
+        corrupt = items.where(has("corrupt_text")).select("source_file", "corrupt_text")
+        corrupt.write.parquet(f"{load}/corrupt")
         ledger = new_files.rows.join(_contents(items), "source_file", "left")
         ledger.fillna(0, list(COUNTS)).write.parquet(f"{load}/files")
 
@@ -77,37 +76,25 @@ def read_loaded(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def parse_items(items: DataFrame) -> DataFrame:
-    """For each line or whole file, its typed ``messages`` or its ``corrupt_text``."""
-    document, parsed = F.col("document"), F.col("parsed")
-    fits = J.is_object(document) | (~has_lines() & J.is_array(document))
-    # Read as an array, a lone object becomes its only element.
-    messages = J.parse(F.when(fits, document), ArrayType(raw_message_type()))
-    typed = F.transform(J.only_objects(parsed), lambda one: F.struct(*typed_message_columns(one)))
-    return (
-        items.transform(compute_once, document=J.document(F.col("text")))
-        .transform(compute_once, parsed=messages)
-        .select(
-            "source_file",
-            typed.alias("messages"),
-            F.when(J.only_objects(parsed).isNull(), F.col("text")).alias("corrupt_text"),
-        )
-    )
+    """One row per typed message of the lines and files, or per ``corrupt_text``."""
+    # This pools the messages of small files, and deals out those of a huge one.
+    split = split_items(items).hint("rebalance")
+    parsed = compute_once(split, message=J.parse(F.col("token"), raw_message_type()))
+    return parsed.select("source_file", *typed_message_columns(F.col("message")), "corrupt_text")
 
 
 def messages_of(items: DataFrame) -> DataFrame:
-    """One row per message of parsed items, with the file that it came from."""
-    messages = items.select("source_file", F.explode_outer("messages").alias("message"))
-    return messages.where(has("message")).select("source_file", "message.*")
+    """The messages among parsed items, each with the file that it came from."""
+    return items.where(~has("corrupt_text")).drop("corrupt_text")
 
 
 def _contents(items: DataFrame) -> DataFrame:
     """Per file, the counts and the range of times of its parsed items."""
-    readings = F.flatten(F.array_compact("messages.payload"))
-    times = F.array_compact(readings["time"])
+    times = F.array_compact("payload.time")
     return items.groupBy("source_file").agg(
-        F.sum(F.array_size("messages")).alias("n_messages"),
+        F.count_if(~has("corrupt_text")).alias("n_messages"),
         F.count("corrupt_text").alias("n_corrupt"),
-        F.sum(F.array_size(readings)).alias("n_readings"),
+        F.sum(F.array_size("payload")).alias("n_readings"),
         F.sum(F.array_size(times)).alias("n_timed"),
         F.min(F.array_min(times)).alias("first_time"),
         F.max(F.array_max(times)).alias("last_time"),

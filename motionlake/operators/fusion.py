@@ -51,7 +51,8 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     that time is 'missing', 'faulty' or 'usable', and ``deviation`` is the angle between a usable
     one and the estimate, which never depends on it. Times without recent gravity give no row.
     """
-    others = readings.where(is_sensor(GYROSCOPE, GRAVITY, ORIENTATION))
+    others = readings.where(_is_sound(GYROSCOPE) | _is_sound(GRAVITY) | is_sensor(ORIENTATION))
+    magnetic = magnetic.where(_is_sound(MAGNETOMETER))
     instants = _instants(others.unionByName(magnetic, allowMissingColumns=True))
     in_blocks = with_margins(instants, before=WARM_UP, width=LONG_BLOCK)
     filtered = map_blocks(in_blocks, _filter_block, in_blocks.schema)
@@ -87,6 +88,10 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     )
 
 
+def _is_sound(sensor: str) -> Column:
+    return is_sensor(sensor) & magnitude().between(*PLAUSIBLE[sensor])
+
+
 def _names(prefix: str) -> list[str]:
     return [f"{prefix}_{axis}" for axis in AXIS_CHANNELS]
 
@@ -98,16 +103,13 @@ def _instants(readings: DataFrame) -> DataFrame:
         first = F.min_by(column, F.when(is_sensor(sensor), F.col("reading_id")))
         return first.cast("double")
 
-    is_plausible = is_sensor(ORIENTATION)
-    for sensor, (least, most) in PLAUSIBLE.items():
-        is_plausible |= is_sensor(sensor) & magnitude().between(least, most)
     vectors = [
         said(sensor, column).alias(name)
         for sensor, prefix in INPUTS.items()
         for name, column in zip(_names(prefix), AXIS_CHANNELS.values())
     ]
     return (
-        readings.where(has("session_id", "sensor_time") & is_plausible)
+        readings.where(has("session_id", "sensor_time"))
         .groupBy("session_id", "sensor_time")
         .agg(
             *vectors,

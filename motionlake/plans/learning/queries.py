@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.common.workspace import new_folder
-from motionlake.jobs import fleet, learning
+from motionlake.jobs import fleet_tables, learning
 from motionlake.models import activity, forecast, gyroscope
 from motionlake.operators import motifs, neighbours
 from motionlake.operators.metrics import newest_revisions
@@ -94,7 +94,7 @@ def calibrate_magnetometer(spark: SparkSession, data_dir: str) -> DataFrame:
     directions.
     """
     path = new_folder(spark, "calibrations")
-    return fleet.update_calibrations(read_readings(spark, data_dir), path).read()
+    return fleet_tables.update_calibrations(read_readings(spark, data_dir), path).read()
 
 
 def gyroscope_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.common.workspace import new_folder
-from motionlake.jobs import fleet
+from motionlake.jobs import fleet_tables
 from motionlake.operators import sketches, statistics
 from motionlake.operators.readings import acceleration_samples
 from motionlake.sources.tables import read_readings
@@ -56,5 +56,5 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_rows`` is exact, and the estimates have a standard error of under 1%.
     """
     readings = read_readings(spark, data_dir)
-    hours = fleet.add_activity(readings, new_folder(spark, "hourly-activity"), "archive")
+    hours = fleet_tables.add_activity(readings, new_folder(spark, "hourly-activity"), "archive")
     return sketches.active_devices(hours.read())

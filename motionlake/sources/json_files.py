@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from motionlake.common.frames import compute_once
 from motionlake.functions import json_tokens as J
-from motionlake.functions.columns import bind
 from motionlake.sources.tables import file_stream
 
 LINES_SUFFIX = ".jsonl"
 
 
-def has_lines() -> Column:
-    """True for the items of a JSON-lines file."""
-    return F.col("source_file").endswith(LINES_SUFFIX)
-
-
 def read_items(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The ``text`` of each line of the JSON-lines files and of each other file as a whole.
 
@@ -36,29 +31,44 @@ def read_items(spark: SparkSession, folder: str, as_stream: bool = False) -> Dat
             F.col("value").alias("text"),
         )
 
-    lines, files = read(lineSep="\n").where(has_lines()), read(wholetext=True).where(~has_lines())
+    lines = read(lineSep="\n").where(_has_lines())
+    files = read(wholetext=True).where(~_has_lines())
     return lines.unionByName(files).where(~J.is_blank(F.col("text")))
 
 
+def split_items(items: DataFrame) -> DataFrame:
+    """One row per message, with its ``position`` and JSON ``token``, or per ``corrupt_text``.
+
+    A whole file has to be skimmed by one task. Its messages can then be parsed by many.
+    """
+    document, elements = F.col("document"), F.col("elements")
+    found = F.when(J.is_object(document), F.array(document)).when(
+        J.is_array(document) & ~_has_lines(), J.parse(document, ArrayType(J.TOKEN))
+    )
+    messages = F.when(F.forall(elements, J.is_object), elements)
+    return (
+        items.transform(compute_once, document=J.document(F.col("text")))
+        .transform(compute_once, elements=found)
+        .withColumn("corrupt_text", F.when(messages.isNull(), F.col("text")))
+        .select("*", F.posexplode_outer(messages).alias("position", "token"))
+        .where(F.coalesce("token", "corrupt_text").isNotNull())
+        .drop("text", "document", "elements")
+    )
+
+
 def stream_json_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of files as they land, each as if it had been uploaded on its own.
 
     Files have no request numbers. ``upload_id`` is a hash of the file's name, the place in an array
     and the text, so it is the same on a retry, and equal lines of one file share it.
     """
+    body = F.coalesce(J.render(F.col("token")), "corrupt_text")
+    return split_items(read_items(spark, folder, as_stream=True)).select(
+        F.xxhash64("source_file", "position", body).alias("upload_id"),
+        F.col("landed_at").alias("received_at"),
+        body.alias("body"),
+    )
 
-    def messages_of(document: Column) -> Column:
-        elements = J.parse(F.when(J.is_array(document), document), ArrayType(J.TOKEN))
-        return F.when(F.forall(elements, J.is_object), F.transform(elements, J.render))
 
-    in_array = F.when(~has_lines(), bind(J.document(F.col("text")), messages_of))
-    bodies = F.posexplode(F.coalesce(in_array, F.array("text"))).alias("position", "body")
-    return (
-        read_items(spark, folder, as_stream=True)
-        .select("source_file", "landed_at", bodies)
-        .select(
-            F.xxhash64("source_file", "position", "body").alias("upload_id"),
-            F.col("landed_at").alias("received_at"),
-            "body",
-        )
-    )
+def _has_lines() -> Column:
+    return F.col("source_file").endswith(LINES_SUFFIX)

@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from motionlake.jobs import fleet
+from motionlake.jobs import fleet_tables
 from motionlake.operators.sketches import active_devices, hourly_activity
 from motionlake.sources.tables import read_readings
 from tests.builders import frame, numbered, reading
@@ -15,7 +15,7 @@ def test_sketches_of_several_loads_equal_those_of_one_pass(spark, odd_dir, tmp_p
     readings = read_readings(spark, odd_dir)
     loads = {"early": "reading_id < 5000", "late": "reading_id >= 5000"}
     for name in ("early", "late", "early"):
-        table = fleet.add_activity(readings.where(loads[name]), str(tmp_path), name)
+        table = fleet_tables.add_activity(readings.where(loads[name]), str(tmp_path), name)
     assert_same_rows(active_devices(table.read()), active_devices(hourly_activity(readings)))
 
 
@@ -26,7 +26,7 @@ def test_a_calibration_is_replaced_only_by_a_new_fit(spark, tmp_path):
 
     def offsets_after(rows):
         readings = frame(spark, "sensor_readings", numbered(rows))
-        stored = fleet.update_calibrations(readings, str(tmp_path)).read()
+        stored = fleet_tables.update_calibrations(readings, str(tmp_path)).read()
         return dict(stored.select("device_id", "offset_x").collect())
 
     first = on_sphere("refitted", 1) + on_sphere("idle", 2) + on_sphere("absent", 3)
