@@ -1,6 +1,7 @@
 """Fit a model, save it in a folder as ``model.json``, and apply it.
 
-Where a model can be tested, a ``report`` in JSON lines is saved beside it.
+Where a model can be tested, a ``report`` in JSON lines is saved beside it. Nothing is overwritten,
+so each run takes a folder of its own.
 """
 
 from datetime import datetime

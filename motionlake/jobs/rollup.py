@@ -4,6 +4,7 @@ The table holds counts, sums and extremes rather than means, so a load is merged
 that it touches and earlier loads are never read again.
 """
 
+import logging
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from motionlake.operators.readings import each_reading_once, has
 from motionlake.schemas import CHANNELS
 from motionlake.sources.versioned_table import Increment, VersionedTable
 
+log = logging.getLogger(__name__)
+
 GRAINS = ("minute", "hour", "day")
 PERIOD_KEY = ("grain", "period_start", "sensor_name", "channel")
 PERIOD_DATE = "period_date"
@@ -44,7 +47,9 @@ def load(readings: DataFrame, path: str, increment: Column) -> VersionedTable:
     spark = readings.sparkSession
     table = VersionedTable(spark, path, PERIOD_DATE)
     fresh = readings.withColumn("increment", increment)
-    totals = _period_totals(fresh.where(~F.col("increment").isin(list(table.applied()))))
+    if applied := list(table.applied()):
+        log.info("%s holds %d increments, whose readings are skipped", table, len(applied))
+    totals = _period_totals(fresh.where(~F.col("increment").isin(applied)))
     staged = Location(spark, new_folder(spark, "increments"))
     gathered_by(totals, "increment").write.partitionBy("increment", PERIOD_DATE).parquet(staged.uri)
 

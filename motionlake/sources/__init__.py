@@ -1 +1 @@
-"""Where rows come from and go to: Parquet tables, topics and databases."""
+"""Where rows come from and go to: Parquet tables, JSON files, topics and databases."""

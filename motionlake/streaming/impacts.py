@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionlake.common.files import Location
 from motionlake.common.frames import cached
+from motionlake.common.joins import Summary
 from motionlake.functions.clock import MILLISECOND, SECOND, SECONDS_PER
 from motionlake.functions.columns import floor_div, is_finite
-from motionlake.operators.readings import has, is_impact, is_sensor, magnitude
+from motionlake.operators.readings import has, id_range, is_impact, is_sensor, magnitude
 from motionlake.schemas import AXES, GYROSCOPE
 from motionlake.sources.batch_log import BatchLog
 from motionlake.streaming.runner import start_batches
@@ -32,7 +33,7 @@ def start_impact_rotations(
     pairs = BatchLog(readings.sparkSession, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         seen = _remember_and_recall(arrived, f"{checkpoint}/seen")
         pairs.append(_pairs_completed_by(seen, batch_id), batch_id)
 
@@ -51,7 +52,7 @@ def start_impact_rotations(
 def _remember_and_recall(arrived: DataFrame, memory: str) -> DataFrame:
     """Store the new events, and return all events so far of the hours within their reach.
 
-    A retry stores them again, which is harmless, as pairs are told apart by their ids.
+    A retry stores them again, which is harmless, as events are told apart by their ids.
     """
     hour = floor_div("cell", CELLS_PER_HOUR)
     with cached(arrived.withColumns({"hour": hour, "day": floor_div(hour, HOURS_PER_DAY)})) as rows:
@@ -69,19 +70,17 @@ def _remember_and_recall(arrived: DataFrame, memory: str) -> DataFrame:
 
 def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
     """The pairs whose later half first came in this micro-batch."""
-    impacts = (
-        seen.where("is_impact")
-        .groupBy("reading_id", "session_id", "sensor_time", "magnitude", "cell")
-        .agg(F.min("batch_id").alias("batch_id"))
-        .withColumn("cell", F.explode(_cells_in_reach()))
-    )
-    rotations = seen.where(~F.col("is_impact"))
+    place = ["session_id", "cell"]
+    impacts = _each_once(seen.where("is_impact")).withColumn("cell", F.explode(_cells_in_reach()))
+    watched = Summary(impacts.select(*place).distinct(), place)
+    rotations = _each_once(watched.join_to(seen.where(~F.col("is_impact")), id_range(), "semi"))
     offset = F.col("rotation.sensor_time") - F.col("impact.sensor_time")
     return (
         rotations.alias("rotation")
-        .join(impacts.alias("impact"), ["session_id", "cell"])
+        .join(impacts.alias("impact"), place)
         .where(F.abs(offset) <= PARTNER_REACH)
-        .groupBy(
+        .where(F.greatest("impact.batch_id", "rotation.batch_id") == batch_id)
+        .select(
             F.col("impact.reading_id").alias("impact_id"),
             F.col("rotation.reading_id").alias("rotation_id"),
             "session_id",
@@ -89,11 +88,14 @@ def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
             F.col("impact.magnitude").alias("impact_magnitude"),
             F.col("rotation.magnitude").alias("rotation_magnitude"),
         )
-        .agg(F.min(F.greatest("impact.batch_id", "rotation.batch_id")).alias("completed_by"))
-        .where(F.col("completed_by") == batch_id)
-        .drop("completed_by")
     )
 
 
+def _each_once(events: DataFrame) -> DataFrame:
+    """Each event with the micro-batch in which it first came."""
+    copies = events.groupBy("reading_id", "session_id", "sensor_time", "magnitude", "cell")
+    return copies.agg(F.min("batch_id").alias("batch_id"))
+
+
 def _cells_in_reach() -> Column:
     return F.sequence(F.col("cell") - 1, F.col("cell") + 1)

@@ -52,10 +52,11 @@ def archive_rows(records: DataFrame) -> DataFrame:
     """The readings of the records as the archive holds them.
 
     With a ``reading_id`` made of offset and position, the archive can stand in wherever a table of
-    ``sensor_readings`` is read. The id is null if it would not be unique or not fit 64 bits.
+    ``sensor_readings`` is read. Where the two don't fit 64 bits together, their hash is taken.
     """
     position = F.when(F.col("position") < IDS_PER_RECORD, F.col("position"))
-    reading_id = F.try_add(F.try_multiply("record_offset", F.lit(IDS_PER_RECORD)), position)
+    in_order = F.try_add(F.try_multiply("record_offset", F.lit(IDS_PER_RECORD)), position)
+    reading_id = F.coalesce(in_order, F.xxhash64("record_offset", "position"))
     added = {"reading_id": reading_id, EVENT_DATE: utc_date("sensor_timestamp")}
     return flat_readings(records).drop("appended_at").withColumns(added)
 

@@ -20,6 +20,8 @@ SIZE_DEPENDENT = (
     "gyroscope_bias",
     "load_upload_files",
     "sampling_rate_profile",
+    "stream_impact_rotation_pairs",
+    "stream_range_alerts",
     "window_channel_statistics",
 )
 

@@ -14,7 +14,7 @@ from motionlake.sources.topics import FolderTopic
 from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming import fleet, ingest, messages, metrics, settings
 from motionlake.streaming.runner import LostCheckpointError, start_batches, wait_for
-from tests.builders import nanos, numbered, reading, record, sent, upload
+from tests.builders import frame, nanos, numbered, reading, record, sent, upload
 from tests.streams import Feeder
 
 DAY = 86_400
@@ -99,6 +99,13 @@ def test_a_lost_checkpoint_is_noticed_before_anything_is_written(log, start):
         start(log.stream(), log.output, f"{log.checkpoint}-new")
 
 
+def test_archived_readings_get_distinct_ids_even_at_huge_offsets(spark):
+    message = record(1, sent(1, x=1), sent(1, x=1))
+    records = [message | {"record_offset": offset} for offset in (0, 1, 2**62, -(2**63))]
+    ids = ingest.archive_rows(frame(spark, "topic_records", records)).select("reading_id")
+    assert len({row.reading_id for row in ids.collect()} - {None}) == 8
+
+
 def test_one_failing_query_stops_the_others(log):
     def fail(batch, batch_id):
         raise OSError("the disk is full")

@@ -10,14 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from motionlake.common import workspace
+from motionlake.jobs.application_metrics import rebuild_in_database
 from motionlake.sources import versioned_table
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.database import (
     URL_SETTING,
+    DatabaseTable,
     MetricsDatabase,
     in_memory_url,
     new_metrics_table,
 )
+from motionlake.sources.tables import read_table
 from motionlake.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
 from motionlake.sources.versioned_table import Increment, VersionedTable
 from motionlake.streaming.metrics import start_sensor_metrics
@@ -152,6 +155,16 @@ def test_the_metrics_job_writes_to_a_database_exactly_once(spark, tmp_path, data
         start_sensor_metrics(log.stream(), database, f"{log.checkpoint}-new")
 
 
+def test_a_rebuild_notices_rows_that_were_inserted_twice(spark, odd_dir):
+    class Repeating(DatabaseTable):
+        def insert(self, rows):
+            super().insert(rows.unionByName(rows.limit(1)))
+
+    table = Repeating(spark, in_memory_url(spark), "health")
+    with pytest.raises(RuntimeError, match="run the job again"):
+        rebuild_in_database(read_table(spark, odd_dir, "request_log"), table)
+
+
 def test_a_new_metrics_table_lies_in_the_database_that_the_session_names(spark):
     session, url = spark.newSession(), in_memory_url(spark)
     session.conf.set(URL_SETTING, url)
