@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.common.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_free: ContextVar[list[OwnFolder] | None] = ContextVar("to_free", default=None)
+
 
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
@@ -29,14 +36,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a shared Parquet table and read that, which cuts their lineage."""
+def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
+    """Compute rows once into a shared Parquet table and read that, which cuts their lineage.
+
+    Inside ``freeing_scratch`` the table goes with that block, unless it is ``lasting``.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
+    if not lasting and (folders := _to_free.get()) is not None:
+        folders.append(OwnFolder(spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove the tables that a block, or a function decorated with this, materializes."""
+    folders: list[OwnFolder] = []
+    token = _to_free.set(folders)
+    try:
+        yield
+    finally:
+        _to_free.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="motionlake-")
