@@ -7,7 +7,7 @@ other document loses them. Keys are compared by 128-bit hashes.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -22,8 +22,10 @@ MIN_CHARS = 10
 
 
 @freeing_scratch()
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, n_batches: int = 4) -> DataFrame:
-    """``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text`` of each document.
+def dedup_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, n_batches: int = 4, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``doc_id``, ``n_lines``, ``n_dropped``, the remaining ``text`` and the ``carry`` columns.
 
     The corpus enters a new index in ``n_batches`` ranges of ascending ``doc_id``, so the first
     holder of a key is the smallest. The number of batches doesn't change the result.
@@ -38,11 +40,15 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, n_batches: int = 4)
         index.add(waiting.where(F.col("doc_id") <= last_id), batch_id)
         waiting = waiting.where(F.col("doc_id") > last_id)
     index.add(waiting, len(inner_ids))
-    return _keep_own_lines(docs, index.entries(), min_chars)
+    return _keep_own_lines(docs, index.entries(), min_chars, carry)
 
 
 def dedup_batch(
-    docs: DataFrame, index: SortedRuns, batch_id: int, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    index: SortedRuns,
+    batch_id: int,
+    min_chars: int = MIN_CHARS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Like ``dedup_lines`` for new documents, which also lose every line of an earlier batch.
 
@@ -50,7 +56,7 @@ def dedup_batch(
     adding the next batch.
     """
     index.add(_line_hashes(docs, min_chars), batch_id)
-    return _keep_own_lines(docs, index.entries(batch_id), min_chars)
+    return _keep_own_lines(docs, index.entries(batch_id), min_chars, carry)
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -63,7 +69,9 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     return map_chunks(texts(docs), lambda chunk: zip(*hashes(chunk)), schema)
 
 
-def _keep_own_lines(docs: DataFrame, entries: DataFrame, min_chars: int) -> DataFrame:
+def _keep_own_lines(
+    docs: DataFrame, entries: DataFrame, min_chars: int, carry: Sequence[str]
+) -> DataFrame:
     """Tell each document the keys that it owns. A line that all share is thus never a join key."""
 
     def rewrite(chunk: pa.RecordBatch) -> Iterator[tuple]:
@@ -75,9 +83,11 @@ def _keep_own_lines(docs: DataFrame, entries: DataFrame, min_chars: int) -> Data
             yield doc_id, len(lines), len(lines) - len(kept), b"\n".join(kept)
 
     owned = entries.groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("owned"))
-    rows = texts(docs).join(owned, "doc_id", "left")
-    schema = "doc_id long, n_lines long, n_dropped long, text string"
-    return map_chunks(rows, lambda chunk: zip(*rewrite(chunk)), schema)
+    rows = texts(docs, F.struct("doc_id", *carry).alias("carried")).join(owned, "doc_id", "left")
+    carried = rows.select("carried").schema.toDDL()
+    schema = f"doc_id long, n_lines long, n_dropped long, text string, {carried}"
+    result = map_chunks(rows, lambda chunk: [*zip(*rewrite(chunk)), chunk["carried"]], schema)
+    return result.withColumns({name: F.col("carried")[name] for name in carry}).drop("carried")
 
 
 def _key_hash(line: bytes, min_chars: int) -> tuple[int, int] | None:

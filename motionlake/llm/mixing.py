@@ -8,8 +8,9 @@ documents and hands its one undecided document up, so a source ends within half
 target, where independent draws would scatter.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,9 +42,10 @@ class SizedCorpus:
         self.words: dict[Source, int] = {source: words for source, words, _ in totals}
         self.documents: dict[Source, int] = {source: count for source, _, count in totals}
 
-    def sources(self) -> list[Source]:
-        """The sources by code point, null last."""
-        return sorted(self.words, key=lambda source: (source is None, source))
+    def repeating_weights(self, weights: Sequence[float]) -> dict[Source, float]:
+        """Deal the weights out over and over to the sources, by code point and with null last."""
+        sources = sorted(self.words, key=lambda source: (source is None, source))
+        return dict(zip(sources, cycle(weights)))
 
 
 def capped_targets(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from motionlake.common.frames import compute_once
 from motionlake.common.joins import Summary
-from motionlake.llm.corpus import WORD, stage, texts
+from motionlake.llm.corpus import WORD, let, stage, texts
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -216,7 +216,7 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, recurs)
 
-    return _let(F.sort_array(entries), beside_equal)
+    return let(F.sort_array(entries), beside_equal)
 
 
 def _n_repeats(values: Column) -> Column:
@@ -225,9 +225,4 @@ def _n_repeats(values: Column) -> Column:
     def after_equal(ordered: Column) -> Column:
         return F.size(F.filter(ordered, lambda value, at: value == F.get(ordered, at - 1)))
 
-    return _let(F.sort_array(values), after_equal)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, even if ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.sort_array(values), after_equal)

@@ -3,16 +3,18 @@
 Where an operator rewrites texts, its query returns their SHA-256 digests, to compare runs by.
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.llm.decontamination import find_contamination
+from motionlake.llm.jaccard_join import near_duplicate_groups
 from motionlake.llm.language_id import fit_languages, identify_languages
 from motionlake.llm.line_dedup import dedup_lines
 from motionlake.llm.mixing import SizedCorpus, plan_mix
 from motionlake.llm.quality import judge_quality
 from motionlake.llm.secret_scan import NOVEL, SHAPES, learn_identifiers, scan_secrets
+from motionlake.llm.substring_dedup import remove_repeated_spans
+from motionlake.llm.suffix_dedup import remove_repeats
 from motionlake.llm.tables import read_documents, read_table
 from motionlake.llm.token_counts import count_tokens, tokenizer_path
 
@@ -49,6 +51,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when any 13 words in a row stay only in their first document."""
+    return _digested(remove_repeated_spans(read_documents(spark, data_dir)))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
 
@@ -68,10 +75,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when every string of 400 bytes that occurs twice goes."""
+    return _digested(remove_repeats(read_documents(spark, data_dir)), "kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, when sharing 80% of their five-word shingles links two documents."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item: which one, where and how closely."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix of 1.5 times the corpus."""
     corpus = SizedCorpus(read_documents(spark, data_dir))
-    plan = plan_mix(corpus, dict(zip(corpus.sources(), cycle(SOURCE_WEIGHTS))))
+    plan = plan_mix(corpus, corpus.repeating_weights(SOURCE_WEIGHTS))
     taken = (F.col("n_copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
 
