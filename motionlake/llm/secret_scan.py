@@ -48,6 +48,8 @@ SURROUNDINGS = 256
 MIN_CANDIDATE_CHARS = 16
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_CANDIDATE_CHARS},}}={{0,2}}")
 _IDENTIFIER_PART = re.compile(r"[A-Za-z][a-z]{3,23}")
+# The compressor looks for no match in the last bytes of its input, so those are padding.
+_TAIL = bytes(32)
 _SPANS = "array<struct<kind: string, start: long, end: long, novelty: double>>"
 
 
@@ -59,7 +61,7 @@ def learn_identifiers(docs: DataFrame, size: int = 2_000, min_contexts: int = 3)
 
     def parts(chunk: pa.RecordBatch) -> Iterator[tuple]:
         for text in _matching(chunk["text"], SENSITIVE):
-            for start, end in _candidates(text or ""):
+            for start, end in _candidates(text):
                 around = _CANDIDATE.sub(" ", _surroundings(text, start, end))
                 candidate = xxhash.xxh3_64_digest(text[start:end].encode())
                 yield from {(part.lower(), candidate) for part in _IDENTIFIER_PART.findall(around)}
@@ -89,7 +91,7 @@ def scan_secrets(
         primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(15, primer, write_content_size=False)
         found = _matching(chunk["text"], worth_a_look)
-        return [chunk["doc_id"], [_spans(text or "", compressor, min_novelty) for text in found]]
+        return [chunk["doc_id"], [_spans(text, compressor, min_novelty) for text in found]]
 
     return map_chunks(texts(docs), scan, f"doc_id long, spans {_SPANS}")
 
@@ -110,9 +112,10 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(spans, start, cut, finish)
 
 
-def _matching(column: pa.Array, pattern: str) -> list[str | None]:
-    """The texts that hold a pattern, and None for the rest, from one fast pass in Arrow."""
-    return pc.if_else(pc.match_substring_regex(column, pattern), column, None).to_pylist()
+def _matching(column: pa.Array, pattern: str) -> list[str]:
+    """The texts that hold a pattern, and empty ones for the rest, from one fast pass in Arrow."""
+    holds = pc.match_substring_regex(column, pattern).to_pylist()
+    return [text.as_py() if is_held else "" for text, is_held in zip(column, holds)]
 
 
 def _spans(text: str, compressor: zstandard.ZstdCompressor, min_novelty: float) -> list[tuple]:
@@ -149,5 +152,5 @@ def _surroundings(text: str, start: int, end: int) -> str:
 
 def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
     around = _surroundings(text, start, end).encode()
-    with_candidate = compressor.compress(around + text[start:end].encode())
-    return (len(with_candidate) - len(compressor.compress(around))) / (end - start)
+    with_candidate = compressor.compress(around + text[start:end].encode() + _TAIL)
+    return (len(with_candidate) - len(compressor.compress(around + _TAIL))) / (end - start)
