@@ -8,6 +8,7 @@ documents and hands its one undecided document up, so a source ends within half
 target, where independent draws would scatter.
 """
 
+from collections import deque
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import cycle
@@ -21,6 +22,8 @@ from motionlake.llm.corpus import WORD, identified, stage, texts
 
 # Sources are what a person gives weights to, so their sizes are brought together in one place.
 MAX_SOURCES = 100_000
+# A team of small documents is about this many times as large as the document that it meets.
+TEAM_RATIO = 4
 
 Source = str | None
 
@@ -142,19 +145,34 @@ def _play_off(node: pa.Table) -> pa.Table:
 
 
 def pivot(sizes: list[int], chances: list[float], draws: list[float]) -> list[float]:
-    """Round all chances but one to 0 or 1, keeping the sum of size times chance."""
-    chances, held = list(chances), None
-    for other, draw in enumerate(draws):
-        if not 0 < chances[other] < 1:
-            continue
-        if held is not None:
-            own = sizes[held] * chances[held]
-            pooled = own + sizes[other] * chances[other]
-            least, most = max(pooled - sizes[other], 0), min(pooled, sizes[held])
-            winner, loser = (held, other) if draw * (most - least) < own - least else (other, held)
-            won = min(pooled, sizes[winner])
-            chances[winner] = won / sizes[winner]
-            chances[loser] = min((pooled - won) / sizes[loser], 1.0)
-        pair = [other] if held is None else [held, other]
-        held = next((row for row in pair if 0 < chances[row] < 1), None)
+    """Round all chances but one to 0 or 1, keeping the sum of size times chance.
+
+    Against far smaller rivals a document would stay undecided to the end, and then upset its
+    source's total. It meets a team of them instead, which wins or loses as one document would.
+    """
+    chances, draws = list(chances), iter(draws)
+    waiting = deque(row for row, chance in enumerate(chances) if 0 < chance < 1)
+    while len(waiting) > 1:
+        first, team = waiting.popleft(), [waiting.popleft()]
+        size, team_size, team_chance = sizes[first], sizes[team[0]], chances[team[0]]
+        if 2 * team_size < size:
+            while waiting and chances[waiting[0]] == team_chance and team_size < TEAM_RATIO * size:
+                team.append(waiting.popleft())
+                team_size += sizes[team[-1]]
+        chances[first], outcome = _duel(size, chances[first], team_size, team_chance, next(draws))
+        for row in team:
+            chances[row] = outcome
+        waiting.extendleft(row for row in reversed([first, *team]) if 0 < chances[row] < 1)
     return chances
+
+
+def _duel(
+    size: int, chance: float, other_size: int, other_chance: float, draw: float
+) -> tuple[float, float]:
+    """Two chances after the winner has taken all the expected words that it has room for."""
+    pooled = size * chance + other_size * other_chance
+    most, other_most = min(pooled, size), min(pooled, other_size)
+    least = pooled - other_most
+    if draw * (most - least) < size * chance - least:
+        return most / size, min((pooled - most) / other_size, 1.0)
+    return min(least / size, 1.0), other_most / other_size

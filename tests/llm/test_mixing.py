@@ -22,7 +22,7 @@ def test_the_excess_of_full_sources_is_shared_again():
 
 def test_pivoting_keeps_the_total_and_each_chance():
     rng = random.Random(0)
-    sizes, chances = [50, 7, 7, 1, 300, 20, 9], [0.1, 0.5, 0.5, 0.9, 0.3, 0.0, 1.0]
+    sizes, chances = [50, 7, 7, 6, 1, 300, 20, 9], [0.1, 0.5, 0.5, 0.5, 0.9, 0.3, 0.0, 1.0]
     runs = np.array([pivot(sizes, chances, [rng.random() for _ in sizes]) for _ in range(20_000)])
     assert runs @ sizes == pytest.approx(np.dot(chances, sizes))
     assert ((0 < runs) & (runs < 1)).sum(axis=1).max() == 1
