@@ -30,11 +30,6 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text, *others)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, even if ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The bytes of each text, without decoding them."""
     return column.cast(pa.large_binary()).to_pylist()

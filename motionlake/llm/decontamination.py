@@ -82,7 +82,8 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
         return F.posexplode(values).alias("block", "bits")
 
     flips = [mask for mask in range(2**BLOCK_BITS) if mask.bit_count() <= radius // N_BLOCKS]
-    index = items.select("*", blocks("item_fingerprint")).withColumn("flip", F.explode(F.lit(flips)))
+    index = items.select("*", blocks("item_fingerprint"))
+    index = index.withColumn("flip", F.explode(F.lit(flips)))
     index = index.withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip"))).drop("flip")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     return (

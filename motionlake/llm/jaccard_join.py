@@ -6,7 +6,7 @@ third of the corpus. They are verified in *tiles* of at most two blocks of docum
 
 1. Each set follows the most typical set of its lists. Followers are compared with their leader and,
    within a block, with each other. That links nearly everything, at linear cost.
-2. Only where a list still joins sets that are neither linked nor compared are their blocks compared.
+2. Where a list still joins sets that are neither linked nor compared, their blocks are compared.
 """
 
 from functools import partial
@@ -131,7 +131,8 @@ def _open_pairs(lists: DataFrame, members: DataFrame) -> DataFrame:
     shared_by_all = [F.when(F.min(x) == F.max(x), F.min(x)).alias(x) for x in marks]
     sides = lists.join(members, "doc_id").groupBy("list_id", "is_probe", "group")
     sides = sides.agg(*shared_by_all)
-    meetings = sides.where("is_probe").alias("a").join(sides.where("!is_probe").alias("b"), "list_id")
+    probes, postings = sides.where("is_probe"), sides.where("NOT is_probe")
+    meetings = probes.alias("a").join(postings.alias("b"), "list_id")
     for mark in marks:
         meetings = meetings.where(F.expr(f"(a.{mark} = b.{mark}) IS NOT TRUE"))
     probing, posted = F.col("a.group"), F.col("b.group")

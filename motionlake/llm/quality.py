@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from motionlake.common.frames import compute_once
 from motionlake.common.joins import Summary
-from motionlake.llm.corpus import WORD, let, stage, texts
+from motionlake.functions.columns import bind
+from motionlake.llm.corpus import WORD, stage, texts
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -216,7 +217,7 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, recurs)
 
-    return let(F.sort_array(entries), beside_equal)
+    return bind(F.sort_array(entries), beside_equal)
 
 
 def _n_repeats(values: Column) -> Column:
@@ -225,4 +226,4 @@ def _n_repeats(values: Column) -> Column:
     def after_equal(ordered: Column) -> Column:
         return F.size(F.filter(ordered, lambda value, at: value == F.get(ordered, at - 1)))
 
-    return let(F.sort_array(values), after_equal)
+    return bind(F.sort_array(values), after_equal)

@@ -44,7 +44,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, and whether the cutoffs certified for its language keep it."""
+    """Each document's quality counts, and whether its language's certified cutoffs keep it."""
     judged = judge_quality(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
@@ -57,7 +57,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

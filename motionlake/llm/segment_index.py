@@ -69,7 +69,7 @@ class Scheme:
         return np.delete(shingles, repeats), counts - np.bincount(holders, minlength=len(texts))
 
     def seats(self, sizes: np.ndarray) -> Seats:
-        """Seat each set in its own band, and as a guest in the next if need be. Empty ones stand."""
+        """Seat each non-empty set in its own band, and as a guest in the next if need be."""
         limits = [0]
         while limits[-1] < 2**38:
             limits.append(max(limits[-1] * 100 // self.percent, limits[-1] * 3 // 2) + 1)
@@ -117,7 +117,8 @@ def sieve(rows: DataFrame, scheme: Scheme, exchange: Exchange) -> DataFrame:
     """
     blocks = exchange.scatter(rows, partial(_signature_blocks, scheme, exchange))
     matches = gather(blocks, _matched_segments, "doc_id long, is_guest long").groupBy("doc_id")
-    tallies = matches.agg(F.sum(1 - F.col("is_guest")).alias("own"), F.sum("is_guest").alias("next"))
+    is_guest = F.col("is_guest") == 1
+    tallies = matches.agg(F.count_if(~is_guest).alias("own"), F.count_if(is_guest).alias("next"))
     return map_chunks(
         rows.join(tallies, "doc_id", "left").fillna(0, ["own", "next"]),
         partial(_judge_tallies, scheme),

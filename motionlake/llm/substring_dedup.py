@@ -97,7 +97,9 @@ def _edges(exchange: Exchange, window_words: int, chunk: pa.RecordBatch) -> list
     return exchange.pack(keys, keys, doc_id[rows], start[rows])
 
 
-def _name_edges(exchange: Exchange, edge: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> list:
+def _name_edges(
+    exchange: Exchange, edge: np.ndarray, doc_id: np.ndarray, start: np.ndarray
+) -> list:
     """Send each later use of an edge back to its document, with the source coordinates."""
     uses = repeated_rows(edge, doc_id, start)
     sources = uses[run_heads(run_starts(edge[uses]))]

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from motionlake.common.joins import Summary
 from motionlake.common.workspace import freeing_scratch
+from motionlake.functions.columns import any_of, bind
 from motionlake.llm.arrays import covered, run_starts
-from motionlake.llm.corpus import arrow_schema, as_batch, let, map_chunks, stage, texts, utf8
+from motionlake.llm.corpus import arrow_schema, as_batch, map_chunks, stage, texts, utf8
 from motionlake.llm.suffix_array import find_anchors, maximal_repeats, seed_bytes
 
 MIN_BYTES = 400
@@ -89,9 +90,8 @@ def repeated_ranges(
     reaches = stage(_scan(contexts, min_bytes, widest, schema), "repeat-reaches")
     anchor = F.col("start") + F.col("offset")
     last_anchor = anchor + (F.col("n_copies") - 1) * F.col("period")
-    ranges = contexts.join(reaches, "context_id").select(
-        "doc_id", (anchor - F.col("left")).alias("start"), (last_anchor + F.col("right")).alias("end")
-    )
+    ends = {"start": anchor - F.col("left"), "end": last_anchor + F.col("right")}
+    ranges = contexts.join(reaches, "context_id").withColumns(ends).select("doc_id", *ends)
     return stage(ranges, "repeated-ranges", lasting=True)
 
 
@@ -167,7 +167,7 @@ def _cut_out(rows: DataFrame, anchors: DataFrame, min_bytes: int) -> DataFrame:
     listed = anchors.groupBy("doc_id").agg(F.collect_list(F.struct(*_ANCHOR)).alias("anchors"))
     return (
         rows.join(listed, "doc_id")
-        .select("doc_id", F.inline(let(F.col("text").cast("binary"), contexts)))
+        .select("doc_id", F.inline(bind(F.col("text").cast("binary"), contexts)))
         .withColumn("period", F.col("size") - min_bytes + 1)
         .drop("size")
     )
@@ -218,7 +218,7 @@ def _scan(
             yield as_batch(zip(*rows), result)
 
     in_several_places = [F.min(name) != F.max(name) for name in ("doc_id", "start")]
-    is_shared = reduce(Column.__or__, in_several_places, F.max("n_copies") > 1)
+    is_shared = any_of([*in_several_places, F.max("n_copies") > 1])
     suffixes = (
         contexts.groupBy("bucket", "context_id", "offset", "text")
         .agg(is_shared.alias("is_shared"))

@@ -87,4 +87,5 @@ def test_the_index_finds_all_fingerprints_within_the_radius(spark):
 def test_the_query_on_the_sample(spark, data_dir, sample_texts):
     items = dict(read_table(spark, data_dir, "benchmark").collect())
     wanted = brute_force.contamination(sample_texts, items, 0.6)
-    assert wanted and similarities(queries.benchmark_leaks(spark, data_dir)) == pytest.approx(wanted)
+    found = similarities(queries.benchmark_leaks(spark, data_dir))
+    assert wanted and found == pytest.approx(wanted)

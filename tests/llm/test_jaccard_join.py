@@ -41,7 +41,8 @@ def crowded(seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    ("scheme", "chunk_bytes", "block_shingles"), [(Scheme(), 60_000, 2_000), (Scheme(55, 2), 2**22, 2**14)]
+    ("scheme", "chunk_bytes", "block_shingles"),
+    [(Scheme(), 60_000, 2_000), (Scheme(55, 2), 2**22, 2**14)],
 )
 def test_against_brute_force(spark, scheme, chunk_bytes, block_shingles):
     long_text = prose("long", 30_000)

@@ -31,8 +31,8 @@ def test_counts_against_brute_force_without_python_or_a_shuffle(spark):
     ]
     half_repeated = f"{prose(1, 13)} {prose(2, 26)} {prose(1, 13)}"
     edges = [prose(3, 49), prose(3, 50), half_repeated, half_repeated.replace(" ", "-", 15)]
-    long_texts = [prose(4, 150_000), "a " * 150_000, f"{prose(5, 40_000)}\n" * 2, "a a a", "a a a a"]
-    texts = numbered([*ODD_TEXTS, *jumbles, *edges, *long_texts])
+    long_texts = [prose(4, 150_000), "a " * 150_000, f"{prose(5, 40_000)}\n" * 2]
+    texts = numbered([*ODD_TEXTS, *jumbles, *edges, *long_texts, "a a a", "a a a a"])
     signals = quality_signals(untidy(spark, texts))
     assert by_id(signals, *COUNTS) == {x: brute_force.quality_counts(y) for x, y in texts.items()}
     assert not any(node in plan_of(signals) for node in ("Python", "InArrow", "Exchange"))
@@ -77,6 +77,7 @@ def test_no_stratum_rejects_more_than_allowed_even_where_that_would_pay(spark):
     is_good = F.col("id") % 3 == 0
     share = F.pmod(F.xxhash64("id"), F.lit(10**6)) / 10**6
     rows = spark.range(600_000).select(
+        "id",
         F.col("id").alias("doc_id"),
         (F.col("id") % 200).alias("stratum"),
         is_good.cast("int").alias("quality"),

@@ -37,9 +37,10 @@ def test_cutting_and_spreading_change_no_count(spark, name):
     jumbles = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 400))) for _ in range(150)]
     texts = numbered([*ODD_TEXTS, *jumbles, prose(1, 20_000), "x" * 3_000, " " * 3_000])
     encode = whole_text_encoder(path := tokenizer_path(name))
-    counts = count_tokens(untidy(spark, texts), path, piece_chars=3, batch_bytes=500, spread_bytes=600)
+    sizes = {"piece_chars": 3, "batch_bytes": 500, "spread_bytes": 600}
+    counts = count_tokens(untidy(spark, texts), path, **sizes)
     assert by_id(counts, "n_bytes", "n_tokens") == {
-        doc_id: (len((text or "").encode()), len(encode(text or ""))) for doc_id, text in texts.items()
+        x: (len((text or "").encode()), len(encode(text or ""))) for x, text in texts.items()
     }
 
 
@@ -62,7 +63,7 @@ def test_batches_are_balanced_by_bytes():
     sizes = [9] * 1_000 + [5_000] + [99] * 100
     parts = [sizes[part] for part in balanced_slices(sizes, 1_000)]
     assert sum(parts, []) == sizes
-    assert all(sum(part[1:]) <= 1_000 and sum(part) >= 800 for part in parts)
+    assert all(sum(part[1:]) <= 1_000 for part in parts) and len(parts) <= sum(sizes) / 1_000
 
 
 def test_an_unknown_kind_of_file_is_refused(spark):
