@@ -2,44 +2,63 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 from motionlake.functions import json_tokens as J
-from motionlake.functions.columns import bind
+from motionlake.functions.columns import any_of, bind
 
 
 def from_json_strictly(text: Column, schema: StructType) -> Column:
     """Read a text that is exactly one complete JSON object; null for any other text.
 
-    A wrongly typed member is null, and so is a map with a wrongly typed entry. Bare NaN and
-    Infinity are numbers and quoted ones are not. Only texts with such a flaw are read as tokens.
+    A wrongly typed member is null, and so is a map with a wrongly typed entry. Of a repeated key
+    the last value counts. Bare NaN and Infinity are numbers and quoted ones are not. A text without
+    any of these reads the same with the plain parser, which saves reading it as tokens.
     """
-    careful = bind(J.parse_object(text, _for_tokens(schema)), lambda found: _plain(found, schema))
-    return F.coalesce(J.parse_flawless(text, schema), careful)
+    plain = bind(J.parse_flawless(text, schema), lambda x: F.when(~_repeats_a_key(x, schema), x))
+    tokens = J.parse_object(text, _for_tokens(schema))
+    return F.coalesce(plain, bind(tokens, lambda found: _typed(found, schema)))
+
+
+def _repeats_a_key(value: Column, kind: DataType) -> Column:
+    """Whether a map anywhere in a parsed value holds a key twice."""
+    if isinstance(kind, StructType):
+        return any_of(_repeats_a_key(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda x: _repeats_a_key(x, kind.elementType)).eqNullSafe(True)
+    if isinstance(kind, MapType):
+        return (F.size(F.array_distinct(F.map_keys(value))) < F.size(value)).eqNullSafe(True)
+    return F.lit(False)
 
 
 def _for_tokens(kind: DataType) -> DataType:
-    """The schema that finds the same members in tagged text."""
+    """The schema that finds the same members in tagged text, with tokens as its leaves."""
     if isinstance(kind, StructType):
         return J.object_type(**{field.name: _for_tokens(field.dataType) for field in kind})
     if isinstance(kind, ArrayType):
         return ArrayType(_for_tokens(kind.elementType))
-    if isinstance(kind, MapType):
-        return MapType(kind.keyType, _for_tokens(kind.valueType))
-    return kind
+    return J.MEMBERS if isinstance(kind, MapType) else J.TOKEN
 
 
-def _plain(value: Column, kind: DataType) -> Column:
-    """A value read from tagged text, without the tags."""
+def _typed(value: Column, kind: DataType) -> Column:
+    """Nested tokens as a value of the wanted type."""
     if isinstance(kind, StructType):
-        fields = [_plain(value[J.key(f.name)], f.dataType).alias(f.name) for f in kind]
+        fields = [_typed(value[J.key(f.name)], f.dataType).alias(f.name) for f in kind]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: _plain(element, kind.elementType))
+        return F.transform(value, lambda element: _typed(element, kind.elementType))
     if isinstance(kind, MapType):
-        entries = F.transform(
-            J.last_members(value),
-            lambda e: F.struct(J.as_string(e["key"]), _plain(e["value"], kind.valueType)),
-        )
-        return F.map_from_entries(entries)
-    return J.as_text(value) if isinstance(kind, StringType) else value
+        return bind(J.last_members(value), lambda entries: _typed_map(entries, kind.valueType))
+    if isinstance(kind, StringType):
+        return J.as_text(value)
+    return J.as_long(value) if isinstance(kind, LongType) else J.as_double(value).cast(kind)
+
+
+def _typed_map(entries: Column, kind: DataType) -> Column:
+    def fits(entry: Column) -> Column:
+        return entry["value"].isNull() | _typed(entry["value"], kind).isNotNull()
+
+    def typed(entry: Column) -> Column:
+        return F.struct(J.as_string(entry["key"]), _typed(entry["value"], kind))
+
+    return F.when(F.forall(entries, fits), F.map_from_entries(F.transform(entries, typed)))

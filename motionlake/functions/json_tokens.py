@@ -12,9 +12,11 @@ gives its JSON kind::
 
 A member that is absent or null is a null token. To prove that a text is one complete value, it is
 parsed as the first element of an array whose second is an untagged end mark, which no tagged text
-can contain.
+can contain. Of a key that an object repeats, the last value counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -65,7 +67,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
 
     def read(tagged: Column) -> Column:
-        return F.coalesce(parse_flawless(tagged, schema), parse(_whole_object(tagged), schema))
+        careful = parse_levels(_whole_object(tagged), schema)
+        return F.coalesce(parse_flawless(tagged, schema), careful)
 
     return bind(_tag(text), lambda tagged: F.when(is_object(tagged), read(tagged)))
 
@@ -93,6 +96,28 @@ def parse(token: Column, schema: ArrayType | MapType | StructType | str) -> Colu
     return F.from_json(token, schema, _STRICT)
 
 
+def parse_levels(token: Column, schema: DataType) -> Column:
+    """Read a token into nested tokens, one level at a time; null if it is of another kind.
+
+    ``parse`` would keep an earlier value of a repeated key where the last one is wrongly typed.
+    """
+
+    def read_members(members: Column) -> Column:
+        fields = [parse_levels(members[f.name], f.dataType).alias(f.name) for f in schema]
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    def outer_level(is_right_kind: Callable[[Column], Column], outline: DataType) -> Column:
+        return bind(token, lambda bound: F.when(is_right_kind(bound), parse(bound, outline)))
+
+    if isinstance(schema, StructType):
+        outline = StructType([StructField(field.name, TOKEN) for field in schema])
+        return bind(outer_level(is_object, outline), read_members)
+    if isinstance(schema, ArrayType):
+        elements = outer_level(is_array, ArrayType(TOKEN))
+        return F.transform(elements, lambda element: parse_levels(element, schema.elementType))
+    return outer_level(is_object, MEMBERS) if isinstance(schema, MapType) else token
+
+
 def is_object(token: Column) -> Column:
     """True for the token of an object."""
     return token.startswith("{")
@@ -186,7 +211,7 @@ def render(token: Column) -> Column:
 
 def _tag(text: Column) -> Column:
     trimmed = F.when(is_object(text), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
-    return _swap(_hide_escaped_quotes(trimmed), '"', '"' + _TAG)
+    return _swap(_hide_escaped_quotes(_forbid_odd_infinities(trimmed)), '"', '"' + _TAG)
 
 
 def _whole_object(tagged: Column) -> Column:
@@ -209,6 +234,11 @@ def _literal(token: Column) -> Column:
     return F.when(token.startswith(_TAG), escaped).otherwise(token)
 
 
+def _forbid_odd_infinities(text: Column) -> Column:
+    """The parser also takes +INF, -INF and +Infinity. Escaped, they are valid only in strings."""
+    return _swap(_swap(text, "+I", "+\\u0049"), "-INF", "-\\u0049NF")
+
+
 def _hide_escaped_quotes(text: Column) -> Column:
     """The same JSON, spelled so that every quote character delimits a string."""
     return _swap(_swap(text, "\\\\", "\\u005c"), '\\"', "\\u0022")

@@ -102,7 +102,7 @@ def recover_messages(rejected: DataFrame) -> DataFrame:
         compute_once(rejected, document=J.document(F.col("body")))
         .select("upload_id", "received_at", "verdict", candidates)
         .where(J.is_object(F.col("token")))
-        .transform(compute_once, message=J.parse(F.col("token"), outline))
+        .transform(compute_once, message=J.parse_levels(F.col("token"), outline))
         .where(F.array_size(readings) > 0)
         .select(
             *("upload_id", "position", "received_at", "verdict"),
@@ -117,11 +117,11 @@ def describe_forwarded(records: DataFrame) -> DataFrame:
     """Forwarded records as text, with their JSON kind and the length of a ``payload`` array."""
     text = F.col("record_value").cast("string")
     document = F.col("document")
-    payload = J.parse(document, J.object_type(payload=ArrayType(J.TOKEN)))[J.key("payload")]
+    payload = J.parse_levels(document, J.object_type(payload=ArrayType(J.TOKEN)))[J.key("payload")]
     return compute_once(records, document=J.document(text)).select(
         F.col("record_offset").alias("upload_id"),
         J.kind(document).alias("json_kind"),
-        F.when(J.is_object(document), F.array_size(payload)).alias("n_payload"),
+        F.array_size(payload).alias("n_payload"),
         text.alias("message"),
     )
 
@@ -191,7 +191,8 @@ def channel_census(uploads: DataFrame, known_channels: DataFrame) -> DataFrame:
         "received_at", *_identifier_columns(message), message[J.key("payload")].alias("payload")
     )
     entries = readings.select("received_at", "device_id", F.explode("payload").alias("reading"))
-    entries = entries.select("*", F.explode(reading[J.key("values")]).alias("key", "token"))
+    members = J.last_members(reading[J.key("values")])
+    entries = entries.select("*", F.inline(members).alias("key", "token"))
     census = entries.groupBy(
         J.as_string(reading[J.key("name")]).alias("sensor_name"),
         J.as_string(F.col("key")).alias("channel"),

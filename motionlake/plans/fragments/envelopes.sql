@@ -10,6 +10,7 @@ SELECT record_offset, appended_at, doc,
         THEN json_extract(doc, '$.sensors[*]')
     END AS readings
 FROM (
-    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text END AS doc
+    SELECT *,
+        CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN json(text) END AS doc
     FROM (SELECT *, try(decode(record_value)) AS text FROM topic_records)
 )

@@ -30,6 +30,8 @@ WINDOW_SECONDS = 10
 WINDOW_KEY = ("startdate", "sensor_name")
 CHANNEL_WINDOW_KEY = (*WINDOW_KEY, "channel")
 WINDOW_COLUMNS = ("startdate", "enddate", "sensor_name")
+# Stored readings are partitioned by the UTC date of ``sensor_time``.
+EVENT_DATE = "event_date"
 
 TABLES = {
     "device_uploads": "upload_id BIGINT, received_at TIMESTAMP, body STRING",
@@ -41,6 +43,10 @@ TABLES = {
         + "".join(f"{column} FLOAT, " for column in CHANNELS.values())
         + "sensor_accuracy FLOAT"
     ),
+    "gesture_readings": (
+        "reading_id BIGINT, session_id STRING, device_id STRING, sensor_name STRING, "
+        "sensor_time BIGINT, x_value FLOAT, y_value FLOAT, z_value FLOAT"
+    ),
     "sensor_metrics": (
         "batch_id BIGINT, startdate TIMESTAMP, enddate TIMESTAMP, sensor_name STRING, "
         + ", ".join(f"{column} DOUBLE" for column in MEANS)

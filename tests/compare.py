@@ -1,5 +1,6 @@
 """Compare result tables regardless of row order."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -10,13 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motionlake.schemas import TABLES
+from tests.brute_force import NOT_JSON, loads
 
 Rows = DataFrame | pa.Table | Iterable[dict]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a DuckDB statement over the tables of a data folder."""
+    """Run a DuckDB statement over the tables of a data folder.
+
+    DuckDB takes -INF for a number and the first value of a repeated key, so Python's parser decides
+    what is JSON and what such an object holds.
+    """
     with duckdb.connect() as connection:
+        connection.create_function("as_python_reads", _as_python_reads, null_handling="special")
+        connection.sql("CREATE MACRO json_valid(text) AS as_python_reads(text) IS NOT NULL")
+        connection.sql("CREATE MACRO json(text) AS json_extract(as_python_reads(text), '$')")
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
@@ -44,6 +53,11 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     assert len(found) == len(wanted)
 
 
+def _as_python_reads(text: str) -> str:
+    value = loads(text)
+    return None if value is NOT_JSON else json.dumps(value)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -45,7 +45,17 @@ ODD_TEXTS = (
     *(None, "", " \n", "not json", '{"cut": [1, ', "{'single': 1}", '{"a": 1} trailing'),
     *('{"a": 1}{"b": 2}', '{"a": 1},{"end":true}]', '1,"end"]', '{"a": 01}', '{"a": "\\x"}'),
     *("{}", " { } ", "[]", "null", "false", "true", "0", "0.0", "42", '""', '" "', '"{}"', "[{}]"),
-    '{"ping": true}',
+    *('{"ping": true}', "+INF", "-INF", "+Infinity", '{"a": +INF}', '{"a": "+INF -INF \\\\+I"}'),
+)
+# Each stands where a message has its list of readings; LIST is the key of that list.
+REPEATED_KEYS = (
+    '[{"name": "a"}], "LIST": 5',
+    '5, "LIST": [{"name": "gravity", "time": 7, "values": {"x": 1}}]',
+    '[{"name": "gravity", "time": 7, "values": {"x": 1, "x": 2}}]',
+    '[{"name": "gravity", "time": 7, "values": {"x": 1, "x": 2}}, {"time": "7"}]',
+    '[{"name": "gravity", "time": 7, "values": {"x": "off", "y": 1, "x": 2, "y": null}}]',
+    '[{"name": "light", "name": "gravity", "time": 7, "time": "7", "values": {"x": 1}}]',
+    '[{"name": "gravity", "time": true, "time": 7, "values": {"x": 1}, "values": 3}]',
 )
 ODD_LISTS = (None, [], {}, "", "[]", "[{}]", "{}", 0, True, {"name": "light"}, [1, {}], [{}, None])
 
@@ -58,6 +68,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "upload_files": _files(rng),
         "topic_records": _records(rng),
         "sensor_readings": readings,
+        "gesture_readings": readings,
         "sensor_metrics": _metrics(rng),
         "sensor_channels": channels(),
         "session_labels": _labels(rng, readings),
@@ -87,7 +98,9 @@ def _odd_messages(list_key: str) -> list[str | None]:
     header = {"messageId": "7", "sessionId": 'sü"d\\', "deviceId": None, "app": {list_key: [1]}}
     messages = [header | {list_key: odd} for odd in ODD_LISTS]
     messages += [{list_key: [odd, sent(1, x=4)]} | header for odd in ODD_READINGS]
-    return [*ODD_TEXTS, *map(json.dumps, messages), f"\r\n{json.dumps(messages[-1], indent=2)}\n"]
+    repeating = [f'{{"LIST": {rest}}}'.replace("LIST", list_key) for rest in REPEATED_KEYS]
+    indented = f"\r\n{json.dumps(messages[-1], indent=2)}\n"
+    return [*ODD_TEXTS, *repeating, *map(json.dumps, messages), indented]
 
 
 def _uploads(rng: random.Random) -> list[dict]:

@@ -119,17 +119,50 @@ def test_message_readings(spark, any_dir, envelopes):
 
 
 def test_exploded_and_projected_readings(spark, any_dir, logged_readings):
+    def comparable(name, time, values, accuracy):
+        numbers = [accuracy, *(values or {}).values()]
+        narrowed = [x if x is None else str(np.float32(x)) for x in numbers]
+        return name, time, None if values is None else list(values), narrowed
+
+    def typed(sent):
+        time, values, accuracy = (sent.get(field) for field in ("time", "values", "accuracy"))
+        kinds = set(map(type, values.values())) if isinstance(values, dict) else {str}
+        return comparable(
+            sent.get("name"),
+            time if plain.is_long(time) else None,
+            dict(sorted(values.items())) if kinds <= {int, float, type(None)} else None,
+            accuracy if type(accuracy) in (int, float) else None,
+        )
+
+    def read_back(name, time, values, accuracy):
+        return comparable(name, time, values and dict(sorted(values.items())), accuracy)
+
+    expected = {key: typed(sent) for key, sent in logged_readings.items()}
     exploded = stages.exploded_readings(spark, any_dir).collect()
-    names = {(row.record_offset, row.position): json.loads(row.reading) for row in exploded}
-    assert {key: parsed.get("name") for key, parsed in names.items()} == {
-        key: sent.get("name") for key, sent in logged_readings.items()
-    }
     projected = stages.projected_readings(spark, any_dir).collect()
-    assert len(projected) == len(logged_readings)
+    assert len(exploded) == len(projected) == len(expected)
+    for row in exploded:
+        fields = map(json.loads(row.reading).get, ("name", "time", "values", "accuracy"))
+        assert read_back(*fields) == expected[row.record_offset, row.position]
     for row in projected:
-        sent = logged_readings[row.record_offset, row.position]
-        assert row.sensor_name == sent.get("name")
-        assert not row.sensor_values or list(json.loads(row.sensor_values)) == list(sent["values"])
+        values = json.loads(row.sensor_values or "null")
+        found = read_back(row.sensor_name, row.sensor_time, values, row.sensor_accuracy)
+        assert found == expected[row.record_offset, row.position]
+
+
+def test_exported_messages(spark, any_dir):
+    expected = []
+    for row in read_rows(any_dir, "upload_files"):
+        suffix = ".jsonl" if row["file_name"].endswith(".jsonl") else ".json"
+        for message in file_content(row)[0]:
+            ids = {column: message.get(field) for field, column in IDENTIFIERS.items()}
+            payload = message.get("payload")
+            expected.append(
+                {column: None if value is None else str(value) for column, value in ids.items()}
+                | {"source_file": f"export-{row['file_id']}{suffix}"}
+                | {"n_readings": len(payload) if plain.is_list_of_objects(payload) else None}
+            )
+    assert_same_rows(stages.exported_messages(spark, any_dir), expected)
 
 
 def test_load_upload_files(spark, any_dir):
@@ -145,8 +178,6 @@ def test_load_upload_files(spark, any_dir):
             | {"first_time": min(times, default=None), "last_time": max(times, default=None)}
         )
     assert_same_rows(ingest.load_upload_files(spark, any_dir), expected)
-    n_messages = sum(row["n_messages"] for row in expected)
-    assert stages.exported_messages(spark, any_dir).count() == n_messages
 
 
 def test_smooth_acceleration(spark, any_dir, readings):
