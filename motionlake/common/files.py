@@ -1,11 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+import time
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# How long replaced data stays readable for the queries that are still running on it.
+KEEP_SECONDS = 24 * 3_600
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
@@ -28,18 +34,15 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def is_smaller_than(self, n_files: int, n_bytes: int) -> bool:
-        """Whether this is a file, or a flat folder with some files, below both limits."""
-        entries = self._fs.listStatus(self._path)
-        if not 0 < len(entries) < n_files or any(entry.isDirectory() for entry in entries):
-            return False
-        return sum(entry.getLen() for entry in entries) < n_bytes
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, as fetching the entries one by one takes several calls for each.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def partition_values(self, column: str) -> list[str]:
@@ -73,6 +76,28 @@ class OwnFolder(Location):
         self._fs.delete(self._path, True)
 
 
+class RetiredFolders:
+    """Folders that this process made and has since replaced, waiting for their readers to end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._waiting: deque[tuple[float, str]] = deque()
+
+    def add(self, path: str) -> None:
+        self._waiting.append((time.monotonic(), path))
+
+    def remove_old(self, seconds: float | None = None) -> None:
+        """Remove those that were replaced at least ``seconds`` ago, by default ``KEEP_SECONDS``."""
+        cutoff = time.monotonic() - (KEEP_SECONDS if seconds is None else seconds)
+        while self._waiting and self._waiting[0][0] <= cutoff:
+            OwnFolder(self._spark, self._waiting.popleft()[1]).remove()
+
+
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, lest they take it for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[Location]:
     """Yield a hidden folder to fill, which then becomes ``parent/name`` in one rename.

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not is_one_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _single_machine_folder()
+        shared = _single_machine_folder().name
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -63,5 +63,6 @@ def freeing_scratch() -> Iterator[None]:
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="motionlake-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in a local session, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="motionlake-", ignore_cleanup_errors=True)

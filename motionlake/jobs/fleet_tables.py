@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import freeing_scratch
 from motionlake.functions.clock import utc_date
 from motionlake.models.magnetometer import calibrate_magnetometer
 from motionlake.operators import sketches
@@ -29,6 +30,7 @@ def add_activity(readings: DataFrame, path: str, increment: str) -> VersionedTab
     return table
 
 
+@freeing_scratch()
 def update_calibrations(readings: DataFrame, path: str) -> VersionedTable:
     """Fit the magnetometers of the devices in ``readings``, and store one row for each device.
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motionlake.common.workspace import new_folder
 from motionlake.operators.sketches import heavy_devices
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.tables import read_table, stream_table
 from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming import alerts, fleet, impacts
@@ -25,7 +26,7 @@ def stream_device_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     A late reading can lengthen a burst or join two. ``n_rows`` includes repeated rows.
     """
     path = _run(spark, data_dir, "bursts", fleet.start_bursts)
-    return fleet.device_bursts(VersionedTable(spark, path).read())
+    return fleet.device_bursts(CompactedLog(spark, path).read())
 
 
 def stream_latest_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def stream_latest_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     included.
     """
     path = _run(spark, data_dir, "device-state", fleet.start_latest_state)
-    return VersionedTable(spark, path).read()
+    return fleet.latest_state(CompactedLog(spark, path).read())
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     session's last reading.
     """
     path = _run(spark, data_dir, "silences", fleet.start_silences)
-    return fleet.silences(VersionedTable(spark, path).read())
+    return fleet.silences(CompactedLog(spark, path).read())
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

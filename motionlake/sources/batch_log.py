@@ -1,10 +1,10 @@
 """An append-only Parquet table that takes each micro-batch exactly once."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from motionlake.common.files import Location, publishing
 from motionlake.common.frames import no_rows
@@ -26,16 +26,13 @@ class BatchLog:
         """Whether anything has been published; Spark hides names like those of attempts."""
         return any(name[0] not in "._" for name in Location(self.spark, self.path).names())
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def batch_ids(self) -> list[int]:
+        """The stored micro-batches in order, found without listing any of their files."""
+        return sorted(map(int, Location(self.spark, self.path).partition_values("batch_id")))
+
+    def append(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Store a micro-batch, creating the table if need be. A retried batch adds nothing."""
-        name = f"batch_id={batch_id}"
-        if Location(self.spark, f"{self.path}/{name}").exists():
-            log.info("%s already holds batch %d", self, batch_id)
-            # A stateful stream saves its state only while the batch is being computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        with publishing(self.spark, self.path, name) as folder:
-            rows.write.parquet(folder.uri)
+        write_once(rows, self.path, f"batch_id={batch_id}", partition_by)
 
     def read(self, schema: str | None = None) -> DataFrame:
         """Every stored row with its ``batch_id``. Given a ``schema``, a missing table is empty."""
@@ -44,6 +41,19 @@ class BatchLog:
         rows = self.spark.read.load(self.path, "parquet", schema)
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
 
-    def read_batch(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of one stored micro-batch, without listing the files of the others."""
-        return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
+    def read_batches(self, batch_ids: Sequence[int], schema: str) -> DataFrame:
+        """The rows of some micro-batches, without listing the files of the others."""
+        folders = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+
+def write_once(rows: DataFrame, path: str, name: str, partition_by: str | None = None) -> bool:
+    """Publish a micro-batch as the folder ``name``, unless it is there; say whether it was new."""
+    if Location(rows.sparkSession, f"{path}/{name}").exists():
+        log.info("%s already holds %s", path, name)
+        # A stateful stream saves its state only while the batch is being computed.
+        rows.write.format("noop").mode("append").save()
+        return False
+    with publishing(rows.sparkSession, path, name) as folder:
+        rows.write.parquet(folder.uri, partitionBy=partition_by)
+    return True

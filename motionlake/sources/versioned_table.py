@@ -7,21 +7,17 @@ short note on which version holds every other partition, and publishes both in o
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from motionlake.common.files import Location, OwnFolder, publishing
+from motionlake.common.files import Location, RetiredFolders, publishing
 from motionlake.common.frames import cached, gathered_by, no_rows
-from motionlake.common.joins import join_null_safe
 
 log = logging.getLogger(__name__)
 
-# How many versions stay readable for queries that are still running.
-KEPT_VERSIONS = 20
 _NOTE = "_version.json"
 
 
@@ -48,20 +44,32 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._written: list[_Version] = []
+        self._own_versions: set[int] = set()
+        self._retired = RetiredFolders(spark)
 
     def __str__(self) -> str:
         return self.path
 
     def exists(self) -> bool:
-        return self._newest().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._newest().number
 
     def applied(self) -> dict[str, int]:
         """For each source of increments, the last number that is in the table."""
         return self._newest().applied
 
+    def holds(self, increment: Increment) -> bool:
+        """Whether an increment has been applied."""
+        return self.applied().get(increment.source, -1) >= increment.number
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later changes don't affect the result."""
+        """The current rows, or those of some partitions.
+
+        However many changes follow, the result stays readable for a day after it is replaced.
+        """
         version = self._newest()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
@@ -108,22 +116,19 @@ class VersionedTable:
             version = _Version(number, rows.schema.jsonValue(), holders, applied)
             (folder / _NOTE).write_text(json.dumps(asdict(version)))
         log.info("published %s version %d, with %d partitions written", self, number, len(written))
-        self._written.append(version)
-        self._remove_own_stale_versions()
+        self._retire(previous, version)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         increment: Increment | None = None,
-        affected: Column | None = None,
     ) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``.
 
-        A missing table starts empty, with the columns of ``changes``. ``affected`` is an array of
-        the partitions that a change concerns, for rows that can move from one to another.
+        A missing table starts empty, with the columns of ``changes``.
         """
-        if increment and self.applied().get(increment.source, -1) >= increment.number:
+        if increment and self.holds(increment):
             log.info("%s already holds %s", self, increment)
             return
         if not self.exists():
@@ -131,20 +136,13 @@ class VersionedTable:
         elif not self.partition_by:
             self.replace(combine(self.read(), changes), increment=increment)
         else:
-            date = F.col(self.partition_by) if affected is None else F.explode(affected)
             with cached(changes):
-                touched = [row[0] for row in changes.select(date).distinct().collect()]
+                touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
                 self.replace(combine(self.read(touched), changes), touched, increment)
 
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], affected: Column | None = None
-    ) -> None:
-        """Replace the stored rows that match a change on ``keys``, and insert the other changes."""
-
-        def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            return join_null_safe(stored, newer.select(*keys), keys, "anti").unionByName(newer)
-
-        self.merge(changes, newer_wins, affected=affected)
+    def remove_own_superseded(self) -> None:
+        """Remove at once what this object wrote and has replaced, even if it is being read."""
+        self._retired.remove_old(0)
 
     def superseded_folders(self) -> list[str]:
         """The folders that hold no current row, and can go once their last readers have ended."""
@@ -168,11 +166,13 @@ class VersionedTable:
             return _Version()
         return _Version(**json.loads((root / f"version={max(numbers)}/{_NOTE}").read_text()))
 
-    def _remove_own_stale_versions(self) -> None:
-        """Free the versions that this object wrote and no recent version needs any more."""
-        recent = self._written[-KEPT_VERSIONS:]
-        needed = {n for version in recent for n in (version.number, *version.holders.values())}
-        for version in self._written:
-            if version.number not in needed:
-                OwnFolder(self.spark, f"{self.path}/version={version.number}").remove()
-        self._written = [version for version in self._written if version.number in needed]
+    def _retire(self, previous: _Version, current: _Version) -> None:
+        """Note the folders of this object that a change has replaced, and free the old ones."""
+        in_use = {current.number, *current.holders.values()}
+        for number in self._own_versions - in_use:
+            self._retired.add(f"{self.path}/version={number}")
+        self._own_versions = self._own_versions & in_use | {current.number}
+        for name, holder in previous.holders.items() - current.holders.items():
+            if holder in self._own_versions:
+                self._retired.add(f"{self.path}/version={holder}/{name}")
+        self._retired.remove_old()

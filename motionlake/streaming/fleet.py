@@ -1,7 +1,7 @@
 """Jobs that follow the fleet's devices in a stream of flat readings.
 
-Their only state is the table that they serve: each micro-batch is reduced on its own and then
-merged into it, in a way that no order of arrival can change.
+Their only state is the table that they serve: each micro-batch is reduced on its own and appended.
+Reading combines the parts, in a way that no order of arrival can change.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,9 @@ from motionlake.functions.columns import floor_div
 from motionlake.operators import sketches
 from motionlake.operators.readings import has
 from motionlake.operators.runs import Runs
+from motionlake.operators.timing import DEVICE_SENSOR
 from motionlake.schemas import CHANNELS
+from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.versioned_table import Increment, VersionedTable
 from motionlake.streaming.runner import start_batches
 
@@ -36,23 +38,24 @@ REPORTING = Runs(
 def start_latest_state(
     readings: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table with the newest reading, whole, of every sensor of every device."""
-    table = VersionedTable(readings.sparkSession, path)
-    key = ("device_id", "sensor_name")
+    """Keep a table of what each device's sensors said last. Read it with ``latest_state``."""
+    table = CompactedLog(readings.sparkSession, path)
     copied = ("reading_id", "session_id", "sensor_time", *CHANNELS.values(), "sensor_accuracy")
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("sensor_time"), F.desc("reading_id"))
-
-    def keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        ranked = stored.unionByName(batch).withColumn("place", F.row_number().over(newest_first))
-        return ranked.where(F.col("place") == 1).drop("place")
 
-    def write(batch: DataFrame, _: int) -> None:
-        table.merge(batch, keep_newest)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.append(latest_state(batch), batch_id, combine=latest_state)
 
-    usable = readings.where(has(*key, "sensor_time")).select(*key, *copied)
+    usable = readings.where(has(*DEVICE_SENSOR, "sensor_time")).select(*DEVICE_SENSOR, *copied)
     return start_batches(usable, write, [table], checkpoint, every)
 
 
+def latest_state(stored: DataFrame) -> DataFrame:
+    """The newest reading, whole, of every sensor of every device."""
+    newest_first = [F.desc("sensor_time"), F.desc("reading_id")]
+    place = F.row_number().over(Window.partitionBy(*DEVICE_SENSOR).orderBy(*newest_first))
+    return stored.withColumn("place", place).where(F.col("place") == 1).drop("place", "batch_id")
+
+
 def start_bursts(
     readings: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -61,8 +64,8 @@ def start_bursts(
 
 
 def device_bursts(stored: DataFrame) -> DataFrame:
-    """The stored bursts, with those that run over midnight joined up."""
-    return BURSTS.stitch(stored).select(
+    """The stored bursts, joined up where late readings or midnight left them in pieces."""
+    return BURSTS.find(stored).select(
         "device_id",
         F.timestamp_micros("first").alias("burst_start"),
         F.timestamp_micros("last").alias("burst_end"),
@@ -83,7 +86,7 @@ def silences(stored: DataFrame) -> DataFrame:
     # The session ends with the last of its sensors, so only their final stretches have to meet.
     final_stretches = Window.partitionBy("session_id", "next_first")
     until = F.coalesce("next_first", F.max("last").over(final_stretches))
-    found = REPORTING.stitch(stored).select(
+    found = REPORTING.find(stored).select(
         *REPORTING.keys,
         F.col("last").alias("silent_from"),
         until.alias("silent_until"),
@@ -111,24 +114,15 @@ def start_heavy_devices(
 def _start_runs(
     readings: DataFrame, runs: Runs, time: Column, path: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Keep the runs of readings in a table partitioned by day, where a day is one block.
-
-    Late readings that extend or join runs so rewrite their own day and no other.
-    """
-    table = VersionedTable(readings.sparkSession, path, "run_date")
-    run_date = F.date_from_unix_date(floor_div("first", runs.block_width).cast("int"))
-
-    def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        merged = runs.within_blocks(stored.select(*spans.columns).unionByName(spans))
-        return merged.withColumn("run_date", run_date)
+    """Append the runs of each micro-batch, which are valid spans to find longer runs in."""
+    table = CompactedLog(readings.sparkSession, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Times in a cell as long as the greatest gap are surely one run, so they shuffle as a span.
         spans = batch.groupBy(*runs.keys, floor_div("time", runs.max_gap).alias("cell")).agg(
             F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n_rows")
         )
-        dated = spans.drop("cell").withColumn("run_date", run_date)
-        table.merge(dated, extend, Increment("stream", batch_id))
+        table.append(runs.within_blocks(spans), batch_id, combine=runs.within_blocks)
 
     times = readings.where(has(*runs.keys, "sensor_time")).select(*runs.keys, time.alias("time"))
     return start_batches(times, write, [table], checkpoint, every)

@@ -1,9 +1,10 @@
 """Match hard knocks with the gyroscope readings around them.
 
 Either side may be late without limit, so a stream-stream join would hold every gyroscope reading in
-the state store for good. They are kept in Parquet beside the checkpoint instead, and a micro-batch
-reads back only the hours that it touches. The join is on session and *cell*, half a second of time,
-which spreads a long session over many tasks.
+the state store for good. Both sides are kept in Parquet beside the checkpoint instead, by the hour.
+The join is on session and *cell*, half a second of time, which spreads a long session over many
+tasks. A micro-batch joins only the cells around its new impacts, and those in which it brings a
+rotation to an earlier impact. Without such a cell it reads no stored rotation at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionlake.common.files import Location
-from motionlake.common.frames import cached
+from motionlake.common.frames import cached, gathered_by
 from motionlake.common.joins import Summary
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import MILLISECOND, SECOND, SECONDS_PER
 from motionlake.functions.columns import floor_div, is_finite
 from motionlake.operators.readings import has, id_range, is_impact, is_sensor, magnitude
@@ -23,7 +25,7 @@ from motionlake.streaming.runner import start_batches
 # A gyroscope reading is the partner of an impact at most this long before or after it.
 PARTNER_REACH = 500 * MILLISECOND
 CELLS_PER_HOUR = SECONDS_PER["hour"] * SECOND // PARTNER_REACH
-HOURS_PER_DAY = 24
+_PLACE = ["session_id", "cell"]
 
 
 def start_impact_rotations(
@@ -31,11 +33,14 @@ def start_impact_rotations(
 ) -> StreamingQuery:
     """Append each pair of an impact and a gyroscope reading near it, as soon as both have come."""
     pairs = BatchLog(readings.sparkSession, path)
+    memory = Location(readings.sparkSession, f"{checkpoint}/seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        seen = _remember_and_recall(arrived, f"{checkpoint}/seen")
-        pairs.append(_pairs_completed_by(seen, batch_id), batch_id)
+        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))) as arrived:
+            pairs.append(_pairs_completed_by(arrived, memory, batch_id), batch_id)
+            # A retry stores the events again, which is harmless, as their ids tell them apart.
+            by_hour = gathered_by(arrived.withColumn("hour", _hour()), "hour")
+            by_hour.write.parquet(memory.uri, mode="append", partitionBy=["side", "hour"])
 
     is_rotation = is_sensor(GYROSCOPE) & is_finite(*AXES)
     events = readings.where(has("session_id", "sensor_time") & (is_impact() | is_rotation)).select(
@@ -44,40 +49,27 @@ def start_impact_rotations(
         "sensor_time",
         floor_div("sensor_time", PARTNER_REACH).alias("cell"),
         magnitude().alias("magnitude"),
-        is_impact().alias("is_impact"),
+        F.when(is_impact(), "impact").otherwise("rotation").alias("side"),
     )
     return start_batches(events, write, [pairs], f"{checkpoint}/stream", every)
 
 
-def _remember_and_recall(arrived: DataFrame, memory: str) -> DataFrame:
-    """Store the new events, and return all events so far of the hours within their reach.
-
-    A retry stores them again, which is harmless, as events are told apart by their ids.
-    """
-    hour = floor_div("cell", CELLS_PER_HOUR)
-    with cached(arrived.withColumns({"hour": hour, "day": floor_div(hour, HOURS_PER_DAY)})) as rows:
-        rows.write.parquet(memory, mode="append", partitionBy="day")
-        in_reach = rows.select(F.explode(_cells_in_reach()).alias("cell"))
-        hours = [row[0] for row in in_reach.select(hour).distinct().collect()]
-    spark = rows.sparkSession
-    days = [f"{memory}/day={day}" for day in {touched // HOURS_PER_DAY for touched in hours}]
-    stored = [day for day in days if Location(spark, day).exists()]
-    if not stored:
-        return arrived.limit(0)
-    seen = spark.read.schema(rows.drop("day").schema).parquet(*stored)
-    return seen.where(F.col("hour").isin(hours))
-
-
-def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
+def _pairs_completed_by(arrived: DataFrame, memory: Location, batch_id: int) -> DataFrame:
     """The pairs whose later half first came in this micro-batch."""
-    place = ["session_id", "cell"]
-    impacts = _each_once(seen.where("is_impact")).withColumn("cell", F.explode(_cells_in_reach()))
-    watched = Summary(impacts.select(*place).distinct(), place)
-    rotations = _each_once(watched.join_to(seen.where(~F.col("is_impact")), id_range(), "semi"))
+    impacts = _recall("impact", _cells_in_reach(arrived), arrived, memory)
+    impacts = _cells_in_reach(materialize(_each_once(impacts), "impacts"))
+    near_impacts = Summary(impacts.select(*_PLACE).distinct(), _PLACE)
+    new_rotations = near_impacts.join_to(arrived.where("side = 'rotation'"), id_range(), "semi")
+    new_impacts = impacts.where(F.col("batch_id") == batch_id)
+    open_cells = new_impacts.select(*_PLACE).union(new_rotations.select(*_PLACE))
+    open_cells = Summary(open_cells.distinct(), _PLACE)
+
+    rotations = _recall("rotation", open_cells.rows, arrived, memory)
+    rotations = _each_once(open_cells.join_to(rotations, id_range(), "semi"))
     offset = F.col("rotation.sensor_time") - F.col("impact.sensor_time")
     return (
         rotations.alias("rotation")
-        .join(impacts.alias("impact"), place)
+        .join(impacts.alias("impact"), _PLACE)
         .where(F.abs(offset) <= PARTNER_REACH)
         .where(F.greatest("impact.batch_id", "rotation.batch_id") == batch_id)
         .select(
@@ -91,11 +83,30 @@ def _pairs_completed_by(seen: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def _recall(side: str, wanted: DataFrame, arrived: DataFrame, memory: Location) -> DataFrame:
+    """One side's new events, and its stored ones from the hours and range of the wanted cells."""
+    events = arrived.where(F.col("side") == side).drop("side")
+    folder = memory / f"side={side}"
+    if not folder.exists():
+        return events
+    spans = wanted.groupBy(_hour()).agg(F.min("cell"), F.max("cell")).collect()
+    hours = [folder / f"hour={hour}" for hour, _, _ in spans]
+    if not (paths := [hour.uri for hour in hours if hour.exists()]):
+        return events
+    stored = arrived.sparkSession.read.schema(events.schema).parquet(*paths)
+    _, firsts, lasts = zip(*spans)
+    return events.unionByName(stored.where(F.col("cell").between(min(firsts), max(lasts))))
+
+
 def _each_once(events: DataFrame) -> DataFrame:
     """Each event with the micro-batch in which it first came."""
     copies = events.groupBy("reading_id", "session_id", "sensor_time", "magnitude", "cell")
     return copies.agg(F.min("batch_id").alias("batch_id"))
 
 
-def _cells_in_reach() -> Column:
-    return F.sequence(F.col("cell") - 1, F.col("cell") + 1)
+def _cells_in_reach(events: DataFrame) -> DataFrame:
+    return events.withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
+
+
+def _hour() -> Column:
+    return floor_div("cell", CELLS_PER_HOUR)

@@ -10,11 +10,11 @@ from motionlake.common.frames import cached
 from motionlake.functions.clock import utc_date
 from motionlake.operators import uploads as upload_ops
 from motionlake.operators.envelopes import flat_readings
+from motionlake.schemas import EVENT_DATE
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.topics import FolderTopic, Topic
 from motionlake.streaming.runner import start_batches, start_files
 
-EVENT_DATE = "event_date"
 IDS_PER_RECORD = 2**16
 
 

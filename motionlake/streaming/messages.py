@@ -7,7 +7,7 @@ is kept. The job writes two tables below its folder:
 * ``records``, the kept records whole, which is only ever appended to;
 * ``index``, one short row per message with the kept record's offset and the number of copies.
 
-So a further copy changes a count in the index and never rewrites any readings.
+So a further copy adds one row with the new count to the index, and never rewrites any readings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionlake.common.frames import cached
-from motionlake.functions.clock import utc_date
 from motionlake.operators import envelopes
+from motionlake.operators.metrics import newest_revisions
 from motionlake.operators.readings import has
+from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.topics import FolderTopic
-from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming.runner import start_batches
 
 IDENTITY = ("device_id", "session_id", "message_id")
@@ -40,8 +40,7 @@ def start_deduplication(
             changed = batch.where(has("n_copies")).select(*messages.columns)
             arrived = batch.where(~has("n_copies")).select(*records.columns)
             log.publish(arrived.join(changed, "record_offset", "semi"), batch_id)
-            # The row that a change supersedes lies under the date of one of the copies.
-            index.upsert(changed, MESSAGE_KEY, affected=F.sequence("first_date", "last_date"))
+            index.append(changed, batch_id, combine=_current)
 
     # The records travel beside the aggregate, not through it, so that its state holds no readings.
     both = messages.unionByName(records, allowMissingColumns=True)
@@ -50,7 +49,7 @@ def start_deduplication(
 
 def kept_messages(spark: SparkSession, path: str) -> DataFrame:
     """One row per message: which record was kept, and ``n_copies`` including that one."""
-    stored = _index(spark, path).read()
+    stored = _current(_index(spark, path).read())
     return stored.select("record_offset", *IDENTITY, "appended_at", "n_readings", "n_copies")
 
 
@@ -74,15 +73,16 @@ def _first_of_copies(records: DataFrame) -> DataFrame:
             F.min_by("appended_at", "record_offset").alias("appended_at"),
             F.min_by("n_readings", "record_offset").alias("n_readings"),
             F.count("*").alias("n_copies"),
-            utc_date(F.min("appended_at")).alias("first_date"),
-            utc_date(F.max("appended_at")).alias("last_date"),
         )
-        .withColumn("append_date", utc_date("appended_at"))
     )
 
 
-def _index(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/index", "append_date")
+def _current(index: DataFrame) -> DataFrame:
+    return newest_revisions(index, MESSAGE_KEY)
+
+
+def _index(spark: SparkSession, path: str) -> CompactedLog:
+    return CompactedLog(spark, f"{path}/index")
 
 
 def _log(spark: SparkSession, path: str) -> FolderTopic:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motionlake.common.files import Location
+from motionlake.common.workspace import freeing_scratch
 from motionlake.streaming.progress import ProgressLog
 from motionlake.streaming.settings import stream_defaults
 
@@ -32,9 +33,12 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``write``, which must bear a retry."""
+    """Hand each micro-batch's new or changed rows to ``write``, which must bear a retry.
+
+    The tables that it materializes on the way are freed after each micro-batch.
+    """
     _require_checkpoint(stream, outputs, checkpoint)
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+    writer = stream.writeStream.outputMode("update").foreachBatch(freeing_scratch()(write))
     with stream_defaults(stream.sparkSession, checkpoint):
         return _start(writer, checkpoint, every)
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from motionlake.common import workspace
+from motionlake.common import files, workspace
 from motionlake.jobs.application_metrics import rebuild_in_database
-from motionlake.sources import versioned_table
+from motionlake.operators.metrics import newest_revisions
+from motionlake.sources import compacted_log
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.database import (
     URL_SETTING,
     DatabaseTable,
@@ -68,14 +70,38 @@ def test_a_failed_batch_leaves_no_trace(spark, tmp_path, rows):
     assert log.read().count() == 1
 
 
-def test_an_upsert_matches_null_keys_and_rewrites_only_its_partitions(table, rows):
-    table.upsert(rows((MONDAY, "a", 1), (TUESDAY, None, 2), (TUESDAY, "b", 3)), ["day", "key"])
+def test_a_merge_rewrites_only_its_partitions(table, rows):
+    table.replace(rows((MONDAY, "a", 1), (TUESDAY, None, 2), (TUESDAY, "b", 3)))
     mondays_files = table.read([MONDAY]).inputFiles()
-    table.upsert(rows((TUESDAY, None, 4), (TUESDAY, "c", 5)), ["day", "key"])
+    changes = rows((TUESDAY, None, 4), (TUESDAY, "c", 5))
+    table.merge(changes, lambda stored, new: stored.where("key IS NOT NULL").union(new))
     assert sorted(row.value for row in table.read().collect()) == [1, 3, 4, 5]
     assert table.read([MONDAY]).inputFiles() == mondays_files
 
 
+def test_a_compacted_log_stays_short_and_exact(spark, tmp_path, rows, monkeypatch):
+    def current(stored):
+        return newest_revisions(stored, ["key"])
+
+    def append(log, *batch_ids):
+        for n in batch_ids:
+            log.append(rows((MONDAY, [None, "a"][n % 2], n)).coalesce(1), n, current)
+
+    monkeypatch.setattr(compacted_log, "FAN_IN", 2)
+    append(CompactedLog(spark, str(tmp_path)), 0)
+    restarted = CompactedLog(spark, str(tmp_path))
+    append(restarted, 0, 1, 1, 2)
+    long_reader = current(restarted.read())
+    append(restarted, 3, 3, 4)
+    assert {row.key: row.value for row in long_reader.collect()} == {None: 2, "a": 1}
+
+    monkeypatch.setattr(files, "KEEP_SECONDS", 0)
+    append(restarted, 5, 6)
+    assert {row.key: row.value for row in current(restarted.read()).collect()} == {None: 6, "a": 5}
+    names = sorted(path.name.removeprefix("batches=") for path in tmp_path.iterdir())
+    assert names == ["0-0", "0-3", "4-5", "6-6"] and restarted.read().count() == 5
+
+
 def test_a_failed_change_keeps_the_table_and_can_be_repeated(table, rows):
     table.replace(rows((MONDAY, "a", 1)))
     with pytest.raises(PySparkException):
@@ -94,19 +120,20 @@ def test_an_increment_is_applied_once(table, rows):
 def test_a_reader_keeps_its_version(table, rows):
     table.replace(rows((MONDAY, "a", 1)))
     earlier = table.read()
-    table.replace(rows((TUESDAY, "b", 2)))
+    for _ in range(25):
+        table.replace(rows((TUESDAY, "b", 2)).coalesce(1))
     assert earlier.collect() == [(MONDAY, "a", 1)]
     assert table.read().collect() == [(TUESDAY, "b", 2)]
 
 
 def test_only_a_writers_own_unneeded_versions_are_removed(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(versioned_table, "KEPT_VERSIONS", 2)
+    monkeypatch.setattr(files, "KEEP_SECONDS", 0)
     table.replace(rows((MONDAY, "of an earlier run", 0)))
     later_run = VersionedTable(spark, table.path, "day")
     later_run.replace(rows((MONDAY, "still needed", 0)))
     for value in range(4):
         later_run.replace(rows((TUESDAY, "changing", value)), [TUESDAY])
-    assert sorted(path.name[-1] for path in Path(table.path).iterdir()) == ["1", "2", "5", "6"]
+    assert sorted(path.name[-1] for path in Path(table.path).iterdir()) == ["1", "2", "6"]
     assert sorted(table.read().collect()) == [(MONDAY, "still needed", 0), (TUESDAY, "changing", 3)]
 
 
@@ -182,6 +209,13 @@ def test_a_cluster_is_not_given_an_embedded_database(master):
         new_metrics_table(session)
 
 
+def test_a_database_address_becomes_connector_options(spark):
+    address = "jdbc:x://host/db?ssl=true#live?driver=org.example.Driver&batchsize=5&connections=2"
+    table = MetricsDatabase.at(spark, address, "unused")
+    assert (table.url, table.table, table.connections) == ("jdbc:x://host/db?ssl=true", "live", 2)
+    assert table.options == {"driver": "org.example.Driver", "batchsize": "5"}
+
+
 def test_a_database_keeps_its_login_out_of_logs(spark):
     # The password is made up for the test.
     login = {"password": "made-up"}
@@ -218,6 +252,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in path for path in workspace.materialize(spark.range(3), "ids").inputFiles())
 
 
+def test_a_job_frees_its_scratch_tables_but_not_its_result(spark):
+    with workspace.freeing_scratch():
+        scratch = workspace.materialize(spark.range(3), "ids")
+        result = workspace.materialize(scratch, "result", lasting=True)
+    assert not any(files.Location(spark, path).exists() for path in scratch.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
