@@ -1,34 +1,56 @@
-"""Retention for stored metrics: old 10-second windows are folded into hours, a date at a time."""
+"""Retention for stored metrics: old 10-second windows are folded into hours, a date at a time.
 
+Every stored row lists the ``revisions`` that it stands for and counts its finite means in
+``n_finite``. A window that comes after its date was folded is thus added to its hour, once.
+"""
+
+import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import join_null_safe
+from motionlake.common.workspace import freeing_scratch, materialize
 from motionlake.functions.clock import SECONDS_PER, add_seconds, floor_time
 from motionlake.functions.columns import finite_or_null
 from motionlake.jobs.metrics_table import metrics_table
 from motionlake.operators.metrics import METRIC_DATE, newest_revisions, with_metric_date
+from motionlake.operators.readings import has
 from motionlake.schemas import MEANS, WINDOW_COLUMNS, WINDOW_KEY
 from motionlake.sources.versioned_table import VersionedTable
 
+log = logging.getLogger(__name__)
+
 TIERED_COLUMNS = (*WINDOW_COLUMNS, "tier", "n_windows", *MEANS)
 KEEP_DAYS = 2
+_STORED_COLUMNS = (*TIERED_COLUMNS, "batch_id", "revisions", "n_finite", METRIC_DATE)
 
 
+@freeing_scratch()
 def add_windows(changelog: DataFrame, path: str) -> VersionedTable:
-    """Copy the changelog's newest revisions into the 'recent' tier of the table at ``path``.
+    """Bring the changelog's new windows and revisions into the table at ``path``, however old.
 
-    A date that has been folded is closed: its hours no longer tell which windows they hold, so
-    adding to it could count a window twice.
+    Only dates with news are rewritten. A folded hour is computed anew if the changelog holds all
+    its windows, and otherwise takes in the windows that it lacks.
     """
     table = metrics_table(changelog, path)
-    closed = _dates_in_tier(table, "hourly") if table.exists() else []
-    still_open = with_metric_date(changelog).where(~F.col(METRIC_DATE).isin(closed))
-    recent = newest_revisions(still_open).withColumns(
-        {"tier": F.lit("recent"), "n_windows": F.lit(1).cast("long")}
-    )
-    table.upsert(recent.select(*TIERED_COLUMNS, METRIC_DATE), WINDOW_KEY)
+    offered = _as_recent(newest_revisions(changelog))
+    if not table.exists():
+        table.replace(offered)
+        return table
+
+    held = table.read(_dates(offered)).select("sensor_name", F.inline("revisions"))
+    held = held.withColumnRenamed("batch_id", "held_batch_id")
+    offered = materialize(join_null_safe(offered, held, WINDOW_KEY, "left"), "offered-windows")
+    is_news = ~has("held_batch_id") | (F.col("batch_id") > F.col("held_batch_id"))
+    if touched := _dates(offered.where(is_news)):
+        stored, offered = table.read(touched), offered.where(F.col(METRIC_DATE).isin(touched))
+        rows = stored.unionByName(offered, allowMissingColumns=True)
+        is_folded = F.col(METRIC_DATE).isin(_dates(stored.where(_is_hourly())))
+        recent = newest_revisions(rows.where(~is_folded).select(*_STORED_COLUMNS))
+        hourly = fold_into_hours(_each_window_once(rows.where(is_folded)))
+        table.replace(recent.unionByName(hourly), touched)
     return table
 
 
@@ -37,23 +59,63 @@ def expire(table: VersionedTable, keep_days: int = KEEP_DAYS) -> None:
 
     The hours are written first and then take the place of their windows in one step.
     """
-    dates = _dates_in_tier(table, "recent")
+    dates = _dates(table.read().where(~_is_hourly()))
     expired = [day for day in dates if day < dates[-1] - timedelta(keep_days)]
     if expired:
-        table.replace(with_metric_date(fold_into_hours(table.read(expired))), partitions=expired)
+        table.replace(fold_into_hours(table.read(expired)), partitions=expired)
 
 
-def fold_into_hours(windows: DataFrame) -> DataFrame:
-    """One row per hour and sensor, in which every window with a finite mean weighs the same."""
-    hour = SECONDS_PER["hour"]
+def fold_into_hours(rows: DataFrame) -> DataFrame:
+    """Stored rows of either tier as one per hour and sensor, each finite mean weighing the same."""
+    counts = [F.col("n_finite")[number] for number in range(len(MEANS))]
+    means = [
+        F.try_divide(F.sum(finite_or_null(mean) * count), F.sum(count)).alias(mean)
+        for mean, count in zip(MEANS, counts)
+    ]
+    bounds = {"enddate": add_seconds("startdate", SECONDS_PER["hour"]), "tier": F.lit("hourly")}
     return (
-        windows.groupBy(floor_time("startdate", hour).alias("startdate"), "sensor_name")
-        .agg(F.count("*").alias("n_windows"), *[F.avg(finite_or_null(m)).alias(m) for m in MEANS])
-        .withColumns({"enddate": add_seconds("startdate", hour), "tier": F.lit("hourly")})
-        .select(*TIERED_COLUMNS)
+        rows.groupBy(_hour().alias("startdate"), "sensor_name", METRIC_DATE)
+        .agg(
+            F.sum("n_windows").alias("n_windows"),
+            F.max("batch_id").alias("batch_id"),
+            F.sort_array(F.flatten(F.collect_list("revisions"))).alias("revisions"),
+            F.array(*map(F.sum, counts)).alias("n_finite"),
+            *means,
+        )
+        .withColumns(bounds)
+        .select(*_STORED_COLUMNS)
     )
 
 
-def _dates_in_tier(table: VersionedTable, tier: str) -> list[date]:
-    dates = table.read().where(F.col("tier") == tier).select(METRIC_DATE).distinct()
-    return sorted(row[METRIC_DATE] for row in dates.collect())
+def _as_recent(windows: DataFrame) -> DataFrame:
+    added = {
+        "tier": F.lit("recent"),
+        "n_windows": F.lit(1).cast("long"),
+        "revisions": F.array(F.struct("startdate", "batch_id")),
+        "n_finite": F.array(*[finite_or_null(mean).isNotNull().cast("long") for mean in MEANS]),
+    }
+    return with_metric_date(windows.withColumns(added)).select(*_STORED_COLUMNS)
+
+
+def _each_window_once(rows: DataFrame) -> DataFrame:
+    """Of a stored hour and the windows offered for it, the rows that hold each window once."""
+    of_hour = Window.partitionBy(_hour(), "sensor_name")
+    n_held = F.sum(F.when(_is_hourly(), F.col("n_windows")).otherwise(0)).over(of_hour)
+    n_offered_again = F.count_if(F.col("batch_id") >= F.col("held_batch_id")).over(of_hour)
+    rows = rows.withColumn("is_whole", n_offered_again == n_held)
+    waiting = rows.where(~F.col("is_whole") & (F.col("batch_id") > F.col("held_batch_id")))
+    if n_waiting := waiting.count():
+        log.warning("%d folded windows were revised: load the whole changelog for them", n_waiting)
+    return rows.where(F.when(F.col("is_whole"), ~_is_hourly()).otherwise(~has("held_batch_id")))
+
+
+def _is_hourly() -> Column:
+    return F.col("tier") == "hourly"
+
+
+def _hour() -> Column:
+    return floor_time("startdate", SECONDS_PER["hour"])
+
+
+def _dates(rows: DataFrame) -> list[date]:
+    return sorted(row[METRIC_DATE] for row in rows.select(METRIC_DATE).distinct().collect())

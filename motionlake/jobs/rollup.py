@@ -1,22 +1,29 @@
 """Minute, hour and day statistics of every channel, kept up to date one load at a time.
 
 The table holds counts, sums and extremes rather than means, so a load is merged into the periods
-that it touches and earlier loads are never read again.
+that it touches and earlier readings are never read again. An *increment* is the part of one load
+that arrived on one date, or on none. Each load first publishes, beside the table:
+
+* ``totals``, what each of its increments adds to the rollup;
+* ``ids``, the readings that it counted, as one bit each;
+* ``files``, the input files that it read, if it came from files.
+
+So any later load may bring more of a date, and only a reading that is already in is skipped.
 """
 
 import logging
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.common.files import Location
-from motionlake.common.frames import gathered_by, to_long_form
-from motionlake.common.workspace import new_folder
+from motionlake.common.files import Location, literal_path, publishing
+from motionlake.common.frames import to_long_form
+from motionlake.common.joins import Summary
+from motionlake.common.workspace import freeing_scratch, materialize
 from motionlake.functions.clock import SECONDS_PER, event_period, floor_time, utc_date
 from motionlake.functions.columns import finite_or_null
-from motionlake.operators.readings import each_reading_once, has
-from motionlake.schemas import CHANNELS
+from motionlake.operators.readings import each_reading_once, has, id_bit, id_word
+from motionlake.schemas import CHANNELS, TABLES
 from motionlake.sources.versioned_table import Increment, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -26,42 +33,36 @@ PERIOD_KEY = ("grain", "period_start", "sensor_name", "channel")
 PERIOD_DATE = "period_date"
 # What is stored of a period, and how two parts of the same period combine.
 TOTALS = {"n_values": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max}
-
-
+_FILES = "path string, modificationTime timestamp, length long"
+
+
+@freeing_scratch()
+def load_new_files(spark: SparkSession, source: str, path: str) -> VersionedTable:
+    """Merge the Parquet files of readings at ``source``, opening only new or changed ones."""
+    files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True).drop("content")
+    if _load_numbers(spark, path):
+        loaded = spark.read.schema(_FILES).parquet(f"{path}/loads/*/files")
+        files = files.join(loaded, loaded.columns, "anti")
+    files = materialize(files, "new-files")
+    new_paths = [literal_path(row.path) for row in files.toLocalIterator()]
+    log.info("%s has %d new files", source, len(new_paths))
+    if new_paths:
+        readings = spark.read.schema(TABLES["sensor_readings"]).parquet(*new_paths)
+        _publish_load(readings, path, files)
+    return _merge_pending_loads(spark, path)
+
+
+@freeing_scratch()
 def load_by_arrival_date(readings: DataFrame, path: str) -> VersionedTable:
-    """Merge each arrival date of the readings into the rollup, skipping those already in it.
+    """Merge those of the readings that the rollup lacks, whatever their dates."""
+    _publish_load(readings, path)
+    return _merge_pending_loads(readings.sparkSession, path)
 
-    A date is applied once, so it must be complete. Rows without a readable date form the increment
-    'undated'.
-    """
-    arrival_date = F.substring_index("recording_timestamp", "T", 1).try_cast("date")
-    return load(readings, path, F.coalesce(arrival_date.cast("string"), F.lit("undated")))
 
-
-def load(readings: DataFrame, path: str, increment: Column) -> VersionedTable:
-    """Merge readings into the rollup, one ``increment`` at a time and each at most once.
-
-    One pass over the readings sums up all new increments. Each is then published in a step of its
-    own, together with its name.
-    """
-    spark = readings.sparkSession
-    table = VersionedTable(spark, path, PERIOD_DATE)
-    fresh = readings.withColumn("increment", increment)
-    if applied := list(table.applied()):
-        log.info("%s holds %d increments, whose readings are skipped", table, len(applied))
-    totals = _period_totals(fresh.where(~F.col("increment").isin(applied)))
-    staged = Location(spark, new_folder(spark, "increments"))
-    gathered_by(totals, "increment").write.partitionBy("increment", PERIOD_DATE).parquet(staged.uri)
-
-    layout = totals.drop("increment").limit(0)
-    if not table.exists():
-        table.replace(layout)
-    for name in staged.partition_values("increment"):
-        folder = staged / f"increment={name}"
-        dates = folder.partition_values(PERIOD_DATE)
-        parts = table.read(dates).unionByName(spark.read.schema(layout.schema).parquet(folder.uri))
-        table.replace(_combined(parts), dates, Increment(unquote(name)))
-    return table
+def applied_increments(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``load`` and ``arrival_date``, null if unreadable, with the values that it added."""
+    totals = spark.read.parquet(f"{path}/loads/*/totals").where(F.col("grain") == GRAINS[-1])
+    return totals.groupBy("load", "arrival_date").agg(F.sum("n_values").alias("n_values"))
 
 
 def period_means(stored: DataFrame) -> DataFrame:
@@ -70,30 +71,68 @@ def period_means(stored: DataFrame) -> DataFrame:
     return stored.select(*PERIOD_KEY, "n_values", mean, "min_value", "max_value")
 
 
-def _combined(parts: DataFrame) -> DataFrame:
-    totals = [combine(name).alias(name) for name, combine in TOTALS.items()]
-    return parts.groupBy(*PERIOD_KEY, PERIOD_DATE).agg(*totals)
+def _load_numbers(spark: SparkSession, path: str) -> range:
+    return range(len(Location(spark, f"{path}/loads").names("load-")))
+
+
+def _publish_load(readings: DataFrame, path: str, files: DataFrame | None = None) -> None:
+    spark = readings.sparkSession
+    number = len(_load_numbers(spark, path))
+    fresh = _not_yet_counted(readings, path) if number else readings
+    ids = fresh.groupBy(id_word().alias("word")).agg(F.bit_or(id_bit()).alias("bits"))
+    with publishing(spark, f"{path}/loads", f"load-{number}") as load:
+        _period_totals(fresh).withColumn("load", F.lit(number)).write.parquet(f"{load}/totals")
+        ids.write.parquet(f"{load}/ids")
+        if files is None:
+            (load / "files").make_folder()
+        else:
+            files.write.parquet(f"{load}/files")
+
+
+def _not_yet_counted(readings: DataFrame, path: str) -> DataFrame:
+    """Ids are given out in order, so the range of new ones skips nearly all stored ids."""
+    lowest, highest = readings.agg(F.min(id_word()), F.max(id_word())).first()
+    stored = readings.sparkSession.read.parquet(f"{path}/loads/*/ids")
+    nearby = stored.where(F.col("word").between(lowest, highest)).groupBy("word")
+    counted = Summary(nearby.agg(F.bit_or("bits").alias("bits")), ["word"])
+    marked = counted.join_to(readings.withColumn("word", id_word()), F.col("reading_id"), "left")
+    return marked.where(F.coalesce(id_bit().bitwiseAND(F.col("bits")), F.lit(0)) == 0)
+
+
+def _merge_pending_loads(spark: SparkSession, path: str) -> VersionedTable:
+    """Add the published loads that the table lacks: the newest, and any whose job died."""
+
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        totals = [combine(name).alias(name) for name, combine in TOTALS.items()]
+        return stored.unionByName(added).groupBy(*PERIOD_KEY, PERIOD_DATE).agg(*totals)
+
+    table = VersionedTable(spark, path, PERIOD_DATE)
+    if pending := _load_numbers(spark, path)[table.applied().get("load", -1) + 1 :]:
+        totals = spark.read.parquet(*[f"{path}/loads/load-{number}/totals" for number in pending])
+        table.merge(totals.drop("load", "arrival_date"), add_up, Increment("load", pending[-1]))
+    return table
 
 
 def _period_totals(readings: DataFrame) -> DataFrame:
-    """The totals of each increment's finite values by the minute, once for every grain."""
+    """The totals of each arrival date's finite values by the minute, once for every grain."""
 
     def totals_of(column: str) -> Column:
         value = finite_or_null(column)
         totals = [F.count(value), F.sum(value), F.min(value), F.max(value)]
         return F.struct(*[total.alias(name) for total, name in zip(totals, TOTALS)]).alias(column)
 
-    keys = ("increment", "minute", "sensor_name")
+    keys = ("arrival_date", "minute", "sensor_name")
+    arrival_date = F.substring_index("recording_timestamp", "T", 1).try_cast("date")
     starts = F.array(*[floor_time("minute", SECONDS_PER[grain]) for grain in GRAINS])
     periods = F.explode(F.map_from_arrays(F.lit(list(GRAINS)), starts))
     return (
         readings.where(has("sensor_time"))
-        .withColumn("minute", event_period(SECONDS_PER["minute"]))
+        .withColumns({"arrival_date": arrival_date, "minute": event_period(SECONDS_PER["minute"])})
         .transform(each_reading_once, *keys, *CHANNELS.values())
         .groupBy(*keys)
         .agg(*map(totals_of, CHANNELS.values()))
         .transform(to_long_form, keys, "channel", CHANNELS)
         .where(F.col("value.n_values") > 0)
         .select("*", periods.alias("grain", "period_start"))
-        .select("increment", *PERIOD_KEY, "value.*", utc_date("minute").alias(PERIOD_DATE))
+        .select("arrival_date", *PERIOD_KEY, "value.*", utc_date("minute").alias(PERIOD_DATE))
     )

@@ -52,6 +52,16 @@ def id_range() -> Column:
     return floor_div("reading_id", IDS_PER_RANGE)
 
 
+def id_word() -> Column:
+    """Where sets of readings are kept as bits, the 64-bit word that holds a reading's."""
+    return F.shiftright("reading_id", 6)
+
+
+def id_bit() -> Column:
+    """A reading's own bit in its ``id_word``."""
+    return F.expr("shiftleft(1L, int(reading_id & 63))")
+
+
 def each_reading_once(readings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``reading_id`` and the given columns, without the rows that a retried load repeated."""
     return readings.select("reading_id", *columns).distinct()
@@ -70,13 +80,12 @@ def count_readings(readings: DataFrame, keys: Sequence[str], **conditions: Colum
     Each id is one bit of a 64-bit word. A repeated row sets the same bit again, and as a load
     numbers its readings consecutively, far fewer words are shuffled than there are readings.
     """
-    own_bit = F.expr("shiftleft(1L, int(reading_id & 63))")
     counts = [
-        F.bit_count(F.bit_or(F.when(condition, own_bit).otherwise(0))).alias(name)
+        F.bit_count(F.bit_or(F.when(condition, id_bit()).otherwise(0))).alias(name)
         for name, condition in conditions.items()
     ]
     return (
-        readings.groupBy(*keys, F.shiftright("reading_id", 6))
+        readings.groupBy(*keys, id_word())
         .agg(F.count("*").alias("n_rows"), *counts)
         .groupBy(*keys)
         .agg(*[F.sum(name).alias(name) for name in ("n_rows", *conditions)])

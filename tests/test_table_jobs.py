@@ -1,25 +1,36 @@
 """The batch jobs that maintain tables can be run again, and touch no more than they should."""
 
 import math
+import os
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motionlake.jobs import (
     application_metrics,
+    curation,
     dashboard,
+    erasure,
     exports,
     metrics_table,
     retention,
     rollup,
 )
 from motionlake.operators import metrics, series
-from motionlake.schemas import MEANS, TABLES, WINDOW_COLUMNS
+from motionlake.plans.sql import expected_sql
+from motionlake.plans.storage import queries as storage
+from motionlake.schemas import MEANS, PLOTTED_SENSORS, TABLES, WINDOW_COLUMNS
+from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.database import new_metrics_table
 from motionlake.sources.tables import read_table
 from tests.builders import frame, numbered, read_rows, reading, revision, sent, upload
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
+from tests.streams import Feeder, thirds
 
 DAY = 86_400
 
@@ -43,6 +54,14 @@ def x_means(table):
     return [row.avg_x_value for row in table.read().orderBy("startdate").collect()]
 
 
+def spoil(folder):
+    """Corrupt the Parquet files of a folder on purpose, keeping their sizes and dates."""
+    for file in Path(folder).rglob("*.parquet"):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_a_backfill_replaces_only_the_dates_that_it_covers(readings, path):
     def days(x, *numbers):
         return readings(*[reading(day * DAY, (x, 0, 0)) for day in numbers])
@@ -82,23 +101,61 @@ def test_a_merge_replaces_rows_whole_and_can_be_repeated(changelog, readings, pa
     assert_same_rows(again.drop("action"), merged.drop("action"))
 
 
-def test_the_rollup_takes_each_arrival_date_once_and_corrects_old_periods(readings, path):
+def test_the_rollup_takes_each_reading_once_and_corrects_old_periods(spark, readings, path):
     def day_totals(*rows):
         stored = rollup.period_means(rollup.load_by_arrival_date(readings(*rows), path).read())
         return stored.where("grain = 'day' AND channel = 'x'").select("n_values", "mean_value")
 
-    on_time = [reading(s, (1, 0, 0), recording_timestamp="2025-03-06T00:00:09") for s in (1, 2)]
-    late = reading(4000, (7, 0, 0), recording_timestamp="2025-03-07T10:00:00.5")
-    assert day_totals(*on_time).collect() == [(2, 1)]
-    assert day_totals(late).collect() == [(3, 3)]
-    assert day_totals(*on_time, late).collect() == [(3, 3)]
+    arrivals = ["2025-03-06T00:00:09"] * 2 + [None, "", "2025-03-07T10:00:00.5"]
+    first, same_date, undated, also_undated, late = numbered(
+        reading(4000, (x, 0, 0), recording_timestamp=text) for x, text in enumerate(arrivals)
+    )
+    assert day_totals(first, undated).collect() == [(2, 1)]
+    assert day_totals(first, same_date, also_undated, late).collect() == [(5, 2)]
+    assert day_totals(same_date, undated, late).collect() == [(5, 2)]
+    assert rollup.applied_increments(spark, path).count() == 5
+
+
+def test_a_rollup_fed_in_several_runs_reads_no_earlier_load(spark, odd_dir, tmp_path, path):
+    archive = Feeder(spark, tmp_path / "odd [name]", "sensor_readings")
+    source = str(archive.landing).replace("[", r"\[")
+    for rows in thirds(read_rows(odd_dir, "sensor_readings")):
+        archive.land(rows)
+        table = rollup.load_new_files(spark, source, path)
+        spoil(archive.landing)
+    assert rollup.load_new_files(spark, source, path).version() == 3
+    in_one_pass = run_sql(expected_sql(storage.incremental_metrics_rollup), odd_dir)
+    assert_same_rows(rollup.period_means(table.read()), in_one_pass)
+
+
+def test_a_load_whose_job_died_is_merged_by_the_next(readings, path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(rollup, "_merge_pending_loads", Mock(side_effect=OSError))
+        rollup.load_by_arrival_date(readings(reading(0)), path)
+    table = rollup.load_by_arrival_date(readings(reading(1, reading_id=1)), path)
+    assert {row.n_values for row in table.read().collect()} == {2}
 
 
-def test_the_rollup_takes_a_named_increment_once(readings, path):
-    for name in ("10:00", "11:00", "10:00"):
-        table = rollup.load(readings(reading(0)), path, F.lit(name))
-    assert table.applied() == {"10:00": 0, "11:00": 0}
-    assert {row.n_values for row in table.read().collect()} == {2}
+@pytest.mark.parametrize(
+    "loads",
+    [["batch_id < 20", "true"], ["second(startdate) < 30", "second(startdate) >= 30"]],
+    ids=["a growing changelog", "other windows"],
+)
+def test_late_windows_reach_a_folded_date(spark, odd_dir, path, loads):
+    for condition in loads:
+        offered = read_table(spark, odd_dir, "sensor_metrics").where(condition)
+        retention.expire(table := retention.add_windows(offered, path))
+    in_one_load = run_sql(expected_sql(storage.expire_old_metrics), odd_dir)
+    assert_same_rows(table.read().select(*retention.TIERED_COLUMNS), in_one_load)
+
+
+def test_a_lone_revision_of_a_folded_window_is_not_counted_twice(changelog, path, caplog):
+    today = revision(5, 3 * DAY, avg_x_value=5.0)
+    retention.expire(retention.add_windows(changelog(revision(1, 0), revision(1, 10), today), path))
+    outdated = revision(4, 3 * DAY, avg_x_value=4.0)
+    table = retention.add_windows(changelog(revision(2, 0), revision(2, 20), outdated), path)
+    stored = table.read().orderBy("startdate").select("n_windows", "avg_x_value")
+    assert stored.collect() == [(3, None), (1, 5)] and "load the whole changelog" in caplog.text
 
 
 def test_retention_changes_nothing_the_second_time(spark, odd_dir, path):
@@ -134,21 +191,102 @@ def test_rebuilding_application_metrics_twice_leaves_the_same_declared_table(spa
     assert_same_rows(second, first)
 
 
-def test_every_refresh_reads_the_changelog_anew_and_replaces_the_feed(spark, changelog, path):
-    states = iter([changelog(revision(1, 0, "orientation")), changelog(revision(2, 10, "gravity"))])
+def test_every_refresh_looks_at_the_changelog_anew(spark, changelog, tmp_path, path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path / "log"))
+    arrivals = enumerate([revision(0, 0, "orientation"), revision(1, 10, "gravity")])
+
+    def meanwhile(_):
+        batch_id, row = next(arrivals)
+        log.append(changelog(row).drop("batch_id"), batch_id)
+
+    monkeypatch.setattr(dashboard, "time", Mock(sleep=meanwhile, monotonic=lambda: 0))
     feed = dashboard.Feed(spark, path)
-    feed.follow(lambda: next(states), seconds=0.1, times=2)
-    assert sorted(row.series for row in feed.table.read().collect()) == ["X", "Y", "Z"]
+    feed.follow(log, times=2)
+    assert feed.table.version() == 2 and feed.table.read().count() == 7 + 3
 
 
 @pytest.mark.parametrize("distinct_windows", [False, True])
-def test_later_refreshes_miss_nothing_by_skipping_history(spark, odd_dir, path, distinct_windows):
-    stored = read_table(spark, odd_dir, "sensor_metrics")
-    feed = dashboard.Feed(spark, path, distinct_windows)
-    for newest_batch in (0, 20, 49):
-        so_far = stored.where(F.col("batch_id") <= newest_batch)
-        feed.refresh(so_far)
+def test_a_refresh_opens_only_new_batches(spark, odd_dir, tmp_path, path, distinct_windows):
+    stored = read_table(spark, odd_dir, "sensor_metrics").where("batch_id < 45")
+    stored = stored.withColumn("batch_id", F.expr("batch_id div 15"))
+    stored = spark.createDataFrame(stored.dropDuplicates(["batch_id", *WINDOW_COLUMNS]).toArrow())
+    log = BatchLog(spark, str(tmp_path / "log"))
+    for batch_id in range(3):
+        log.append(stored.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+        feed = dashboard.Feed(spark, path, distinct_windows)
+        feed.catch_up(log)
+        so_far = stored.where(F.col("batch_id") <= batch_id)
         assert_same_rows(feed.table.read(), series.feed(so_far, distinct_windows))
+        spoil(log.path)
+
+
+@pytest.mark.parametrize("distinct_windows", [False, True])
+def test_a_database_sends_only_the_rows_of_the_panels(spark, odd_dir, path, distinct_windows):
+    database = new_metrics_table(spark)
+    database.load(read_table(spark, odd_dir, "sensor_metrics"))
+    stored = spark.createDataFrame(database.read().toArrow())
+    database.insert(stored)
+    fetched = database.newest_rows(PLOTTED_SENSORS, 10, distinct_windows)
+    assert len(fetched.collect()) == 50
+    scan = fetched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 50
+
+    feed = dashboard.Feed(spark, path, distinct_windows)
+    feed.catch_up(database)
+    assert_same_rows(feed.table.read(), series.feed(stored, distinct_windows))
+
+
+def test_each_verdict_of_curation_at_its_threshold(spark, odd_dir, readings, path):
+    two_days_on = "2025-03-08T00:00:00"
+    cases = [
+        (reading(0, (9, 0, 0)), "bad_value"),
+        (reading(0, (2, -2, 0), " Accelerometer  ", yaw=99.0), "clean"),
+        (reading(0, (1, 1, 1)), "duplicate"),
+        (reading(0, sensor="gravity", recording_timestamp=two_days_on), "clean"),
+        (reading(-1e-9, (9, 0, 0), recording_timestamp=two_days_on), "bad_time"),
+        (reading(-DAY, recording_timestamp="2025-03-08 00:00:00"), "clean"),
+        (reading(1, z_value=None), "bad_value"),
+        (reading(2, sensor="gravity\t"), "unknown_sensor"),
+        (reading(3, sensor=None, session_id=None), "unidentified"),
+    ]
+    rows = numbered(row for row, _ in cases)
+    channels = read_table(spark, odd_dir, "sensor_channels")
+    clean, quarantine = (x.read() for x in curation.curate(readings(*rows, *rows), channels, path))
+    both = quarantine.unionByName(clean, allowMissingColumns=True).orderBy("reading_id").collect()
+    assert [row.verdict or "clean" for row in both] == [verdict for _, verdict in cases]
+
+    again, nothing = curation.curate(clean, channels, path)
+    assert_same_rows(again.read(), clean)
+    assert nothing.read().isEmpty() and again.read([date(2025, 3, 5)]).count() == 1
+
+
+def test_an_interrupted_erasure_is_completed_without_a_trace(spark, readings, path, monkeypatch):
+    archive = erasure.Archive(spark, path)
+    rows = readings(
+        reading(0, (1, 0, 0), session_id="other", device_id="kept"),
+        reading(1, (3, 0, 0), device_id="kept"),
+        reading(2, (math.nan, 0, 0), device_id="gone"),
+        reading(3, (50, 0, 0), device_id=None),
+        reading(DAY, device_id="gone"),
+        reading(0, device_id="gone", sensor_time=None),
+        reading(2 * DAY, (7, 0, 0), session_id=None, device_id=None),
+    )
+    tags = numbered([{"session_id": "s"}, {"session_id": "other"}], "label_id")
+    archive.fill(rows, frame(spark, "session_labels", tags))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(archive.readings, "replace", Mock(side_effect=OSError))
+        archive.erase(["gone"])
+    assert archive.erase(["gone"]) == archive.erase(["gone"]) == []
+
+    means = archive.means.read().orderBy("startdate")
+    assert means.select("n_readings", "n_erased", "avg_x_value").collect() == [(2, 2, 2), (1, 0, 7)]
+    assert dict(archive.erasures.read().drop("request").collect()) == {"readings": 4, "labels": 1}
+    for table, column, left in (("readings", "reading_id", [0, 1, 6]), ("labels", "label_id", [1])):
+        files = map(pq.ParquetFile, Path(path, table).rglob("*.parquet"))
+        assert sorted(x for file in files for x in file.read()[column].to_pylist()) == left
+
+    remnants = erasure.Archive(spark, path).erase(["kept"])
+    assert any(folder.endswith("readings/version=2") for folder in remnants)
 
 
 def test_landed_files_hold_their_text_exactly(spark, odd_dir, tmp_path):
@@ -167,12 +305,14 @@ def test_loading_again_adds_only_new_files(spark, tmp_path, path):
         return sorted(rows.select("source_file", column).collect())
 
     x = F.col("payload")[0]["values"]["x"]
-    odd_name = "a+ü 50%.jsonl"
+    odd_name = "a+ü [50%].jsonl"
     # The second line is corrupt on purpose.
     (folder / odd_name).write_text(upload(0, sent(0, x=0.1))["body"] + "\nnot json\n")
     assert loaded("messages", x) == loaded("messages", x) == [(odd_name, 0.1)]
     (folder / "b.json").write_text(f"[\n{upload(0, sent(0, x=0.2))['body']}\n]")
     (folder / "empty.json").touch()
+    # Its checksum is wrong on purpose, so opening the loaded file again would fail.
+    (folder / f".{odd_name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
     assert loaded("messages", x) == [(odd_name, 0.1), ("b.json", 0.2)]
     assert loaded("corrupt", "corrupt_text") == [(odd_name, "not json")]
     assert loaded("files", "n_messages") == [(odd_name, 1), ("b.json", 1), ("empty.json", 0)]
