@@ -6,10 +6,6 @@ from pyspark.sql.streaming import DataStreamReader
 from motionlake.common.files import Location
 from motionlake.schemas import TABLES
 
-# Tables of JSON text cost far more to parse than to scan, and compress so well that a modest one
-# is a single split. A few files below this size per core are dealt out to all cores first.
-JSON_TABLES = ("device_uploads", "upload_files", "topic_records")
-SPREAD_BYTES_PER_CORE = 64 * 2**20
 BATCH_BYTES_PER_CORE = 512 * 2**20
 # By default Spark silently skips a new file that is dated over a week before the newest one.
 MAX_FILE_AGE = "36500d"
@@ -30,16 +26,14 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, split_backlog: bool = True
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder as a stream of its files."""
-    return stream_path(spark, table_path(data_dir, table), table, split_backlog)
+    return stream_path(spark, table_path(data_dir, table), table)
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet data at ``path``, laid out like ``table``."""
-    return _spread(spark.read.schema(TABLES[table]).parquet(path), path, table)
+    return spark.read.schema(TABLES[table]).parquet(path)
 
 
 def stream_path(
@@ -51,7 +45,7 @@ def stream_path(
     parent, _, name = location.uri.rpartition("/")
     # The file source accepts a single file only as a pattern, so its name becomes one.
     pattern = f"{parent}/{{{name}}}" if location.is_file() else location.uri
-    return _spread(reader.parquet(pattern, recursiveFileLookup=True), path, table)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 def file_stream(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
@@ -65,11 +59,3 @@ def file_stream(spark: SparkSession, split_backlog: bool = True) -> DataStreamRe
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader
-
-
-def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    location = Location(rows.sparkSession, path)
-    if table in JSON_TABLES and location.is_smaller_than(cores, cores * SPREAD_BYTES_PER_CORE):
-        return rows.repartition(cores, rows.columns[0])
-    return rows

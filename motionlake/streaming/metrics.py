@@ -4,11 +4,14 @@ Unless a job says otherwise it has no watermark: a reading corrects its window h
 at the price of one state row per window for good.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionlake.common.frames import to_long_form
+from motionlake.common.frames import cached, to_long_form
+from motionlake.common.joins import Summary
 from motionlake.functions.clock import add_seconds, event_period, utc_date
 from motionlake.operators.envelopes import flat_readings
 from motionlake.operators.metrics import (
@@ -28,9 +31,10 @@ from motionlake.schemas import (
     WINDOW_SECONDS,
 )
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.database import MetricsDatabase
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming.runner import start_batches, start_files, wait_for
+from motionlake.streaming.runner import start_batches, wait_for
 
 Changelog = BatchLog | MetricsDatabase
 
@@ -71,14 +75,16 @@ def number_revisions(dated_changelog: DataFrame) -> DataFrame:
 def start_device_metrics(
     records: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table with one current row per device, window and sensor."""
-    table = VersionedTable(records.sparkSession, path, METRIC_DATE)
+    """Keep the means per device, window and sensor. Read them with ``current_device_metrics``."""
+    table = CompactedLog(records.sparkSession, path)
     means = window_means(flat_readings(records), keys=["device_id", "sensor_name"])
+    write = partial(table.append, combine=current_device_metrics)
+    return start_batches(means, write, [table], checkpoint, every)
 
-    def write(changed: DataFrame, _: int) -> None:
-        table.upsert(with_metric_date(changed), DEVICE_WINDOW_KEY)
 
-    return start_batches(means, write, [table], checkpoint, every)
+def current_device_metrics(stored: DataFrame) -> DataFrame:
+    """Each device, window and sensor once, as its newest change left it."""
+    return newest_revisions(stored, DEVICE_WINDOW_KEY)
 
 
 def start_late_revisions(
@@ -117,14 +123,18 @@ def start_bounded_metrics(
     every: str | None = None,
     lateness_seconds: int = LATENESS_SECONDS,
     disorder_seconds: int = 0,
-) -> list[StreamingQuery]:
-    """Window means whose state expires, and a table of the readings refused as 'late' or 'future'.
+) -> StreamingQuery:
+    """Window means whose state expires, and a table of all other timed readings with a ``reason``.
 
     A reading is admitted by the broker's clock alone: ``appended_at`` must lie within
-    ``lateness_seconds`` of its window. Refused readings never reach the watermark, so one phone's
-    wrong clock cannot expire the windows of others. ``disorder_seconds`` is how far the source may
-    run back in ``appended_at`` between micro-batches, as a topic of several partitions does.
+    ``lateness_seconds`` of its window, or else it is 'late' or from the 'future'. Refused readings
+    never reach the watermark, so one phone's wrong clock cannot expire the windows of others.
+
+    Windows stay open for ``disorder_seconds`` longer, for a source that runs back in
+    ``appended_at`` between micro-batches, as a topic of several partitions does. If it runs back
+    further, the readings that find their window closed are set aside as 'expired'.
     """
+    refusals = BatchLog(records.sparkSession, set_aside)
     earliest = add_seconds(event_period(WINDOW_SECONDS), -lateness_seconds)
     is_future = F.col("appended_at") < earliest
     reason = F.when(_is_late(lateness_seconds), "late").when(is_future, "future")
@@ -133,11 +143,21 @@ def start_bounded_metrics(
     # windows end up to the lateness behind it. This delay so never drops an admitted reading.
     delay = 2 * lateness_seconds + WINDOW_SECONDS + disorder_seconds
     admitted = readings.where(~has("reason")).withWatermark("sensor_timestamp", f"{delay} seconds")
-    means, refused = window_means(admitted), readings.where(has("reason"))
-    return [
-        start_batches(means, changelog.append, [changelog], f"{checkpoint}/means", every),
-        start_files(refused, set_aside, "reason", f"{checkpoint}/set-aside", every),
-    ]
+    means = window_means(admitted)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # A micro-batch without input only releases state.
+            if not batch.count() and batch_id > 0:
+                return
+            revised = batch.where(has("n_readings")).select(*means.columns)
+            changelog.append(revised, batch_id)
+            arrived = batch.where(~has("n_readings")).select(*readings.columns)
+            refusals.append(_not_averaged(arrived, revised), batch_id)
+
+    # The readings also travel beside the aggregate, which does not tell which of them it dropped.
+    both = means.unionByName(readings, allowMissingColumns=True)
+    return start_batches(both, write, [changelog, refusals], checkpoint, every)
 
 
 def replay(records: DataFrame, path: str, checkpoint: str) -> DataFrame:
@@ -157,6 +177,14 @@ def replay(records: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return compare_replay(after.limit(0) if before is None else before, after)
 
 
+def _not_averaged(readings: DataFrame, revised: DataFrame) -> DataFrame:
+    """The refused readings, and the admitted ones whose window the micro-batch did not revise."""
+    admitted = readings.where(~has("reason")).withColumn("startdate", event_period(WINDOW_SECONDS))
+    windows = Summary(revised.select(*WINDOW_KEY), WINDOW_KEY)
+    expired = windows.join_to(admitted, F.col("record_offset"), "anti").drop("startdate")
+    return readings.where(has("reason")).unionByName(expired.withColumn("reason", F.lit("expired")))
+
+
 def _is_late(lateness_seconds: int) -> Column:
     deadline = add_seconds(event_period(WINDOW_SECONDS), WINDOW_SECONDS + lateness_seconds)
     return F.col("appended_at") > deadline

@@ -4,17 +4,20 @@ import os
 import re
 import time
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from motionlake.plans.live.queries import stream_bounded_lateness
 from motionlake.sources import tables
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.topics import FolderTopic
-from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import fleet, ingest, messages, metrics, settings
+from motionlake.streaming import fleet, impacts, ingest, messages, metrics, settings
 from motionlake.streaming.runner import LostCheckpointError, start_batches, wait_for
-from tests.builders import frame, nanos, numbered, reading, record, sent, upload
+from tests.builders import frame, nanos, numbered, reading, record, sent, upload, write_tables
 from tests.streams import Feeder
 
 DAY = 86_400
@@ -141,7 +144,7 @@ def test_bounded_state_expires_but_never_before_the_last_admissible_reading(spar
     # One clock is as fast as can be admitted and another a day fast; then comes the slowest.
     deliver(record(70, sent(139.999, x=1), sent(140, x=1), sent(DAY, x=1)))
     deliver(record(70, sent(0, x=5)), record(70.000001, sent(9, x=1)))
-    means, _ = deliver(record(1000, sent(1000, x=7)))
+    [means] = deliver(record(1000, sent(1000, x=7)))
 
     assert sorted(row.avg_x_value for row in changelog.read().collect()) == [1, 5, 7]
     reasons = sorted(row.reason for row in spark.read.parquet(aside).collect())
@@ -177,23 +180,78 @@ def test_each_micro_batch_is_logged_once(spark, log, monkeypatch, caplog):
     assert reported == [("0", "1"), ("1", "2"), ("2", "3")]
 
 
-@pytest.mark.parametrize("disorder_seconds, n_windows", [(0, 2), (DAY, 3)])
-def test_a_log_that_runs_back_too_far_is_warned_of(spark, log, caplog, disorder_seconds, n_windows):
-    changelog = BatchLog(spark, f"{log.output}/means")
-    places = (changelog, f"{log.output}/aside", log.checkpoint)
+@pytest.mark.parametrize("disorder_seconds, reasons", [(0, ["expired"] * 2), (DAY, [])])
+def test_a_log_that_runs_back_loses_no_reading(spark, log, disorder_seconds, reasons):
+    changelog, aside = BatchLog(spark, f"{log.output}/means"), f"{log.output}/aside"
     start = partial(metrics.start_bounded_metrics, disorder_seconds=disorder_seconds)
-    for seconds in (1_000, 2_000, 0):
-        log.land(numbered([record(seconds, sent(seconds, x=1))], "record_offset"))
-        log.run(lambda records: start(records, *places))
-    assert changelog.read().count() == n_windows
-    assert ("lost readings" in caplog.text) == (n_windows < 3)
+    for seconds in (1_000, 2_000, 1_800):
+        pair = sent(seconds, x=1), sent(seconds, None, x=1)
+        log.land(numbered([record(seconds, *pair)], "record_offset"))
+        log.run(lambda records: start(records, changelog, aside, log.checkpoint))
+    assert [row.reason for row in spark.read.parquet(aside).collect()] == reasons
+    assert sum(row.n_readings for row in changelog.read().collect()) + len(reasons) == 6
+
+
+def test_a_shuffled_log_is_fed_in_order_and_its_state_shrinks(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "motionlake")
+    times = [2 * DAY, 0, DAY, 10, 20, DAY + 10, 30]
+    records = numbered([record(time, sent(time, x=1)) for time in times], "record_offset")
+    means = stream_bounded_lateness(spark, write_tables(tmp_path, topic_records=records))
+    assert [row.n_readings for row in means.collect()] == [1] * len(times)
+    assert re.findall(r"scanned 0 rows .* holds (\d) in", caplog.text) == ["4", "2", "1"]
+
+
+@pytest.mark.parametrize(
+    "table, start",
+    [
+        ("topic_records", metrics.start_device_metrics),
+        ("topic_records", messages.start_deduplication),
+        ("sensor_readings", fleet.start_latest_state),
+        ("sensor_readings", fleet.start_bursts),
+        ("sensor_readings", fleet.start_silences),
+    ],
+)
+def test_one_row_into_a_large_day_writes_a_few_rows(spark, tmp_path, table, start):
+    feeder = Feeder(spark, tmp_path, table)
+
+    def rows_stored_after(numbers):
+        rows = [
+            record(n, sent(n, x=1), deviceId=str(n)) | {"record_offset": n, "reading_id": n}
+            | reading(n, device_id=str(n), session_id=str(n))
+            for n in numbers
+        ]
+        feeder.land(rows)
+        feeder.run(lambda stream: start(stream, feeder.output, feeder.checkpoint))
+        return sum(pq.read_metadata(x).num_rows for x in Path(feeder.output).rglob("*.parquet"))
+
+    before = rows_stored_after(range(2_000))
+    assert before >= 2_000 and rows_stored_after([2_000]) - before <= 2
+
+
+def test_stored_rotations_are_read_only_around_an_impact(spark, archive):
+    def pairs_after(*rows):
+        archive.land(rows)
+        archive.run(lambda x: impacts.start_impact_rotations(x, archive.output, archive.checkpoint))
+        pairs = BatchLog(spark, archive.output).read()
+        return sorted(pairs.select("impact_id", "rotation_id").collect())
+
+    def rotation(number, seconds):
+        return reading(seconds, sensor="gyroscope", reading_id=number)
+
+    assert pairs_after(rotation(1, -0.2), rotation(2, 7_200)) == []
+    # Corrupted on purpose: the job would fail if it opened this hour again.
+    for file in max(Path(archive.checkpoint).glob("seen/*/hour=*")).glob("*.parquet"):
+        file.write_text("not Parquet")
+    knock = reading(0.1, (30, 0, 0), reading_id=3)
+    assert pairs_after(knock, rotation(4, 7_201)) == [(3, 1)]
+    assert pairs_after(rotation(5, 0.6), rotation(1, -0.2), knock) == [(3, 1), (3, 5)]
 
 
 def test_a_late_reading_joins_two_bursts_across_midnight(spark, archive):
     def sizes_after(*seconds):
         archive.land(numbered(map(reading, seconds)))
         archive.run(lambda rows: fleet.start_bursts(rows, archive.output, archive.checkpoint))
-        bursts = fleet.device_bursts(VersionedTable(spark, archive.output).read())
+        bursts = fleet.device_bursts(CompactedLog(spark, archive.output).read())
         return [row.n_rows for row in bursts.orderBy("burst_start").collect()]
 
     assert sizes_after(-40, -40, 20, 50.000001) == [2, 1, 1]
@@ -204,7 +262,7 @@ def test_late_readings_shorten_and_then_withdraw_a_silence(spark, archive):
     def silences_after(*rows):
         archive.land(numbered(rows))
         archive.run(lambda rows: fleet.start_silences(rows, archive.output, archive.checkpoint))
-        found = fleet.silences(VersionedTable(spark, archive.output).read())
+        found = fleet.silences(CompactedLog(spark, archive.output).read())
         return sorted(found.drop("session_id").collect())
 
     assert silences_after(reading(0), reading(9), reading(1, sensor="gravity")) == [
