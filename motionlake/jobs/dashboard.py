@@ -1,58 +1,66 @@
 """Publish the points that the dashboard draws."""
 
 import time
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from motionlake.functions.columns import all_of
 from motionlake.operators import series
-from motionlake.operators.readings import is_sensor
-from motionlake.sources.versioned_table import VersionedTable
+from motionlake.schemas import MEANS, PLOTTED_SENSORS, TABLES, WINDOW_COLUMNS
+from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.database import MetricsDatabase
+from motionlake.sources.versioned_table import Increment, VersionedTable
 
 REFRESH_SECONDS = 10
 
 
 class Feed:
-    """The table of the newest points of the 19 series, which each refresh replaces in one step.
-
-    A changelog only grows, so a row that has dropped out of a full panel never returns. After its
-    first refresh a feed therefore asks only for newer rows, and the scan skips the history.
-    """
+    """The table of the newest points of the 19 series, which each refresh replaces in one step."""
 
     def __init__(self, spark: SparkSession, path: str, distinct_windows: bool = False):
         self.table = VersionedTable(spark, path)
         self.distinct_windows = distinct_windows
-        self._has_refreshed = False
+        self._shown = VersionedTable(spark, f"{path}/rows-shown")
 
     def refresh(self, changelog: DataFrame) -> None:
-        """Publish the newest points of the changelog."""
-        if self._has_refreshed:
-            changelog = self._without_history(changelog)
+        """Publish the newest points of these rows."""
         self.table.replace(series.feed(changelog, self.distinct_windows))
-        self._has_refreshed = True
+
+    def catch_up(self, changelog: BatchLog | MetricsDatabase) -> None:
+        """Refresh from a changelog without reading its history.
+
+        A database picks the newest rows itself. Of a folder, only the batches that came since the
+        last refresh are opened: a changelog only grows, so a row that left a panel never returns.
+        """
+        if isinstance(changelog, MetricsDatabase):
+            rows = changelog.newest_rows(PLOTTED_SENSORS, series.PANEL_ROWS, self.distinct_windows)
+        elif batch_ids := changelog.batch_ids():
+            rows = self._advance(changelog, batch_ids)
+        else:
+            rows = changelog.read(TABLES["sensor_metrics"])
+        self.refresh(rows)
 
     def follow(
         self,
-        read_changelog: Callable[[], DataFrame],
+        changelog: BatchLog | MetricsDatabase,
         seconds: float = REFRESH_SECONDS,
         times: int | None = None,
     ) -> None:
-        """Read the changelog anew and refresh every ``seconds``: ``times`` times, or for good."""
+        """Catch up every ``seconds``: ``times`` times, or for good."""
         due = time.monotonic()
         for _ in count() if times is None else range(times):
             time.sleep(max(0.0, due - time.monotonic()))
             due = time.monotonic() + seconds
-            self.refresh(read_changelog())
-
-    def _without_history(self, changelog: DataFrame) -> DataFrame:
-        oldest_shown = self.table.read().where(F.col("position") == series.PANEL_ROWS)
-        starts = dict(oldest_shown.select("sensor_name", F.unix_micros("startdate")).collect())
-        return changelog.where(
-            all_of(
-                ~is_sensor(sensor) | (F.col("enddate") >= F.timestamp_micros(F.lit(start)))
-                for sensor, start in starts.items()
-            )
-        )
+            self.catch_up(changelog)
+
+    def _advance(self, changelog: BatchLog, batch_ids: list[int]) -> DataFrame:
+        """The stored rows behind the panels, after the new batches have joined them."""
+        last_seen = self._shown.applied().get(changelog.path)
+        if new_ids := [number for number in batch_ids if last_seen is None or number > last_seen]:
+            rows = changelog.read_batches(new_ids, TABLES["sensor_metrics"])
+            if last_seen is not None:
+                rows = rows.unionByName(self._shown.read())
+            latest = series.latest_windows if self.distinct_windows else series.latest_rows
+            shown = latest(rows).select("batch_id", *WINDOW_COLUMNS, *MEANS)
+            self._shown.replace(shown, increment=Increment(changelog.path, new_ids[-1]))
+        return self._shown.read()

@@ -6,6 +6,7 @@ says otherwise. A mean skips nulls, while NaN and infinities spread into it.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from motionlake.operators.metrics import newest_revisions, window_means
 from motionlake.operators.timing import lateness_losses
 from motionlake.schemas import CHANNEL_WINDOW_KEY, MEANS, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.compacted_log import CompactedLog
+from motionlake.sources.database import MetricsDatabase, new_metrics_table
 from motionlake.sources.tables import read_table, stream_table
-from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import messages, metrics
+from motionlake.streaming import messages, metrics, serving
 from motionlake.streaming.chain import run_chain
 from motionlake.streaming.daily import run_day_by_day
 from motionlake.streaming.runner import wait_for
@@ -56,10 +58,8 @@ def stream_metrics_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     that date.
     """
     changelog, checkpoint = _new_changelog(spark, "daily-metrics")
-    run_day_by_day(
-        read_table(spark, data_dir, "topic_records"),
-        lambda records: metrics.start_dated_metrics(records, changelog, checkpoint, "0 seconds"),
-    )
+    start = partial(metrics.start_dated_metrics, changelog=changelog, checkpoint=checkpoint)
+    run_day_by_day(spark, data_dir, "topic_records", start)
     return metrics.number_revisions(changelog.read())
 
 
@@ -77,13 +77,13 @@ def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of the readings that came within a minute of their window, with expiring state.
 
-    The job needs its micro-batches in order of ``appended_at``. The files of a stored table promise
-    no order, so they are read together.
+    The files of a stored table promise no order, so the log is fed one date of ``appended_at`` at a
+    time. Each micro-batch releases the windows that can admit nothing more.
     """
     changelog, checkpoint = _new_changelog(spark, "bounded-metrics")
-    records = stream_table(spark, data_dir, "topic_records", split_backlog=False)
-    set_aside = f"{changelog.path}-set-aside"
-    wait_for(*metrics.start_bounded_metrics(records, changelog, set_aside, checkpoint))
+    places = {"set_aside": f"{changelog.path}-set-aside", "checkpoint": checkpoint}
+    start = partial(metrics.start_bounded_metrics, changelog=changelog, **places)
+    run_day_by_day(spark, data_dir, "topic_records", start)
     return newest_revisions(changelog.read()).drop("batch_id")
 
 
@@ -95,12 +95,12 @@ def lateness_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of window means per device and sensor, as the stream leaves it.
 
-    It is updated in place, so it holds each key once.
+    A micro-batch writes only the rows that it changed, and reading shows each key once.
     """
     folder = new_folder(spark, "device-metrics")
     records = _records(spark, data_dir)
     wait_for(metrics.start_device_metrics(records, f"{folder}/table", f"{folder}/checkpoint"))
-    stored = VersionedTable(spark, f"{folder}/table").read()
+    stored = metrics.current_device_metrics(CompactedLog(spark, f"{folder}/table").read())
     return stored.select("device_id", *WINDOW_COLUMNS, "n_readings", *MEANS)
 
 
@@ -142,6 +142,22 @@ def uploads_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_chain(arriving, new_folder(spark, "chain")).read()
 
 
+def serve_dashboard_from_database(
+    spark: SparkSession, data_dir: str, database: MetricsDatabase | None = None
+) -> DataFrame:
+    """What the dashboard showed after each day of uploads, with the changelog in a database.
+
+    A refresh has each plotted sensor's ten newest revisions, superseded ones included. Without a
+    ``database`` the table is a new one at ``spark.motionlake.database.url``, or, in a local session
+    that lacks the setting, in the memory of this process.
+    """
+    folder = new_folder(spark, "serving")
+    database = database or new_metrics_table(spark)
+    start = partial(serving.start_serving, database=database, folder=folder)
+    run_day_by_day(spark, data_dir, "device_uploads", start)
+    return serving.refresh_history(spark, folder).drop("batch_id")
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_records")
 

@@ -3,8 +3,10 @@
 import logging
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,18 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str, default_table: str) -> Self:
+        """The table at ``<JDBC URL>#table?option=value&...``, with the environment's login.
+
+        The options are ``connections`` and Spark's own, such as ``driver`` and ``batchsize``.
+        """
+        url, _, details = address.partition("#")
+        table, _, query = details.partition("?")
+        options = dict(parse_qsl(query)) | login_from_environment()
+        connections = int(options.pop("connections", cls.connections))
+        return cls(spark, url, table or default_table, options, connections)
+
     def __str__(self) -> str:
         return f"database table {self.table}"
 
@@ -75,9 +89,12 @@ class DatabaseTable:
         return self.spark.read.load(format="jdbc", url=self.url, dbtable=f"({query}) q", **options)
 
     def _quote(self, column: str) -> str:
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self._is_mysql() else '"'
         return f"{mark}{column}{mark}"
 
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+
 
 @dataclass(frozen=True)
 class MetricsDatabase(DatabaseTable):
@@ -111,6 +128,34 @@ class MetricsDatabase(DatabaseTable):
         """Every stored revision, once even if a lost executor made Spark repeat an insert."""
         return self._scan(*(self._batch_range() or (0, 0))).distinct()
 
+    def newest_rows(
+        self, sensors: Sequence[str], n: int, distinct_windows: bool = False
+    ) -> DataFrame:
+        """Each sensor's ``n`` newest revisions, or newest windows, as picked by the database."""
+        self.create_if_missing(TABLES["sensor_metrics"])
+        queries = [self._newest_query(sensor, n, distinct_windows) for sensor in sensors]
+        panels = [f"SELECT {at} AS panel, p.* FROM ({query}) p" for at, query in enumerate(queries)]
+        name = F.lit(list(sensors))[F.col("panel").cast("int")]
+        rows = self._select(" UNION ALL ".join(panels)).withColumn("sensor_name", name)
+        return rows.select("batch_id", *WINDOW_COLUMNS, *MEANS)
+
+    def _newest_query(self, sensor: str, n: int, distinct_windows: bool) -> str:
+        if not sensor.isalnum():
+            raise ValueError(f"{sensor!r} is not a plain sensor name")
+        batch_id, end, name = map(self._quote, ("batch_id", "enddate", "sensor_name"))
+        columns = ["batch_id", "startdate", "enddate", *MEANS]
+        select = f"SELECT DISTINCT {', '.join(map(self._quote, columns))} FROM {self.table}"
+        # Unlike "=", LIKE ignores no trailing space, and it also takes unlimited text columns.
+        of_sensor = f"WHERE {name} {'LIKE BINARY' if self._is_mysql() else 'LIKE'} '{sensor}'"
+        first = f"LIMIT {n:d}" if self._is_mysql() else f"OFFSET 0 ROWS FETCH FIRST {n:d} ROWS ONLY"
+        if not distinct_windows:
+            return f"{select} {of_sensor} ORDER BY {end} DESC, {batch_id} DESC {first}"
+        windows = (
+            f"SELECT {end} AS ending, MAX({batch_id}) AS newest FROM {self.table} {of_sensor} "
+            f"GROUP BY {end} ORDER BY ending DESC {first}"
+        )
+        return f"{select} JOIN ({windows}) w ON {end} = ending AND {batch_id} = newest {of_sensor}"
+
     def _scan(self, first: int, last: int) -> DataFrame:
         """A range of batches, filtered by the database and read over several connections."""
         batch_id = self._quote("batch_id")

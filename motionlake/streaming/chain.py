@@ -6,32 +6,42 @@ from pyspark.sql.streaming import StreamingQuery
 from motionlake.operators import series
 from motionlake.operators.envelopes import flat_readings
 from motionlake.operators.metrics import window_means
+from motionlake.schemas import PLOTTED_SENSORS, TABLES
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.database import MetricsDatabase
 from motionlake.sources.topics import FolderTopic, Topic
 from motionlake.sources.versioned_table import VersionedTable
 from motionlake.streaming.ingest import start_ingest
+from motionlake.streaming.metrics import Changelog
 from motionlake.streaming.runner import start_batches, wait_for
 
 
 def run_chain(
-    uploads: DataFrame, folder: str, topic: Topic | None = None, every: str | None = None
+    uploads: DataFrame,
+    folder: str,
+    topic: Topic | None = None,
+    every: str | None = None,
+    changelog: Changelog | None = None,
 ) -> VersionedTable:
     """Ingest, aggregate and refresh the feed; return the feed's table when the streams end.
 
-    Below ``folder`` lie ``quarantine``, ``metrics``, ``feed``, a checkpoint for each stage and,
-    unless a topic is given, ``envelopes``. The feed advances with every micro-batch of metrics, at
-    a cost that does not grow with the stored history.
+    Below ``folder`` lie ``quarantine``, ``feed``, a checkpoint for each stage and, unless a topic
+    or changelog is given, ``envelopes`` and ``metrics``. The feed advances with every micro-batch
+    of metrics, at a cost that does not grow with the stored history.
     """
     spark = uploads.sparkSession
     topic = topic or FolderTopic(spark, f"{folder}/envelopes")
-    changelog = BatchLog(spark, f"{folder}/metrics")
+    changelog = changelog or BatchLog(spark, f"{folder}/metrics")
     feed = VersionedTable(spark, f"{folder}/feed")
 
     def store_and_serve(changed: DataFrame, batch_id: int) -> None:
         changelog.append(changed, batch_id)
-        if feed.exists():
-            revised = series.to_series(changelog.read_batch(batch_id, changed.schema))
-            feed.merge(revised, series.advance_feed)
+        if isinstance(changelog, MetricsDatabase):
+            rows = changelog.newest_rows(PLOTTED_SENSORS, series.PANEL_ROWS, distinct_windows=True)
+            feed.replace(series.feed(rows))
+        elif feed.exists():
+            revised = changelog.read_batches([batch_id], TABLES["sensor_metrics"])
+            feed.merge(series.to_series(revised), series.advance_feed)
         else:
             feed.replace(series.feed(changelog.read(), distinct_windows=True))
 

@@ -4,17 +4,18 @@ import pytest
 
 from motionlake.models import activity
 from motionlake.models.store import save_model
-from motionlake.operators.metrics import METRIC_DATE, newest_revisions
+from motionlake.operators.metrics import newest_revisions
 from motionlake.operators.motion import MOTION_WINDOW
 from motionlake.operators.uploads import describe_forwarded
 from motionlake.plans.catalogue import all_queries
 from motionlake.plans.sql import expected_sql
 from motionlake.schemas import CHANNEL_WINDOW_KEY
 from motionlake.sources.batch_log import BatchLog
+from motionlake.sources.compacted_log import CompactedLog
+from motionlake.sources.database import new_metrics_table
 from motionlake.sources.tables import read_readings, read_table
 from motionlake.sources.topics import FolderTopic
-from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import alerts, fleet, impacts, ingest, messages, metrics
+from motionlake.streaming import alerts, fleet, impacts, ingest, messages, metrics, serving
 from motionlake.streaming.activity import start_activity_scoring
 from motionlake.streaming.chain import run_chain
 from tests.brute_force import grouped
@@ -44,6 +45,14 @@ def in_one_pass(odd_dir):
     return lambda name: run_sql(expected_sql(all_queries()[name]), odd_dir)
 
 
+def day_by_day(column):
+    def split(rows):
+        days = grouped(rows, lambda row: row[column].date())
+        return [days[day] for day in sorted(days)]
+
+    return split
+
+
 def test_every_upload_is_published_or_quarantined_once(spark, odd_dir, run_job, in_one_pass):
     def start(uploads, path, checkpoint):
         topic = FolderTopic(spark, f"{path}/topic")
@@ -82,6 +91,23 @@ def test_whole_chain(spark, run_job, in_one_pass):
     assert_same_rows(feeds[-1].read(), in_one_pass("uploads_to_dashboard"))
 
 
+def test_serving_from_a_database(spark, run_job, in_one_pass):
+    database, folders = new_metrics_table(spark), []
+
+    def start(uploads, _, folder):
+        folders.append(folder)
+        return serving.start_serving(uploads, database, folder)
+
+    run_job("device_uploads", start, day_by_day("received_at"))
+    refreshes = serving.refresh_history(spark, folders[0]).drop("batch_id")
+    assert_same_rows(refreshes, in_one_pass("serve_dashboard_from_database"))
+    assert database.count() == database.read().count()
+    quarantined = BatchLog(spark, f"{folders[0]}/quarantine").read().drop("batch_id")
+    assert_same_rows(quarantined, in_one_pass("rejected_uploads"))
+    published = FolderTopic(spark, f"{folders[0]}/envelopes").read()
+    assert published.count() == len(in_one_pass("message_headers"))
+
+
 def test_archive(spark, run_job, in_one_pass):
     archive = spark.read.parquet(run_job("topic_records", ingest.start_archive))
     assert archive.select("reading_id").distinct().count() == archive.count()
@@ -104,11 +130,7 @@ def test_daily_changelog(spark, run_job, in_one_pass):
     def start(records, path, checkpoint):
         return metrics.start_dated_metrics(records, BatchLog(spark, path), checkpoint)
 
-    def day_by_day(rows):
-        days = grouped(rows, lambda row: row["appended_at"].date())
-        return [days[day] for day in sorted(days)]
-
-    changelog = BatchLog(spark, run_job("topic_records", start, day_by_day)).read()
+    changelog = BatchLog(spark, run_job("topic_records", start, day_by_day("appended_at"))).read()
     assert_same_rows(metrics.number_revisions(changelog), in_one_pass("stream_metrics_changelog"))
 
 
@@ -128,8 +150,9 @@ def test_late_revisions(spark, run_job, in_one_pass):
 
 
 def test_device_metrics(spark, run_job, in_one_pass):
-    stored = VersionedTable(spark, run_job("topic_records", metrics.start_device_metrics)).read()
-    assert_same_rows(stored.drop(METRIC_DATE), in_one_pass("stream_device_metrics"))
+    stored = CompactedLog(spark, run_job("topic_records", metrics.start_device_metrics)).read()
+    current = metrics.current_device_metrics(stored).drop("batch_id")
+    assert_same_rows(current, in_one_pass("stream_device_metrics"))
 
 
 def test_bounded_lateness(spark, run_job, in_one_pass):
@@ -159,17 +182,17 @@ def test_message_deduplication(spark, odd_dir, run_job, in_one_pass):
 
 
 def test_latest_device_state(spark, run_job, in_one_pass):
-    stored = VersionedTable(spark, run_job("sensor_readings", fleet.start_latest_state)).read()
-    assert_same_rows(stored, in_one_pass("stream_latest_device_state"))
+    stored = CompactedLog(spark, run_job("sensor_readings", fleet.start_latest_state)).read()
+    assert_same_rows(fleet.latest_state(stored), in_one_pass("stream_latest_device_state"))
 
 
 def test_bursts(spark, run_job, in_one_pass):
-    stored = VersionedTable(spark, run_job("sensor_readings", fleet.start_bursts)).read()
+    stored = CompactedLog(spark, run_job("sensor_readings", fleet.start_bursts)).read()
     assert_same_rows(fleet.device_bursts(stored), in_one_pass("stream_device_bursts"))
 
 
 def test_silences(spark, run_job, in_one_pass):
-    stored = VersionedTable(spark, run_job("sensor_readings", fleet.start_silences)).read()
+    stored = CompactedLog(spark, run_job("sensor_readings", fleet.start_silences)).read()
     assert_same_rows(fleet.silences(stored), in_one_pass("stream_silent_sensors"))
 
 
