@@ -12,11 +12,14 @@ from motionlake.commands import COMMANDS
 from motionlake.session import get_session
 from motionlake.streaming.runner import LostCheckpointError
 
+DATABASE_ADDRESS = "a JDBC URL, then optionally #table?driver=CLASS&batchsize=N&connections=N"
 OPTION_HELP = {
-    "changelog": "the revisions of the window means: a folder, or a JDBC URL followed by #table",
+    "changelog": f"the revisions of the window means: a folder, or {DATABASE_ADDRESS}",
     "channels": "Parquet files of each channel's expected range",
     "checkpoint": "where the stream remembers its progress",
     "data": "the folder that holds the tables, each as <name>.parquet",
+    "database": DATABASE_ADDRESS,
+    "devices": "the ids of the devices",
     "disorder_seconds": "how far the log may run back in time between micro-batches",
     "distinct_windows": "show each window once, instead of giving every revision a place",
     "every": "keep running with this trigger, such as '10 seconds'; else stop when caught up",
@@ -90,4 +93,6 @@ def _kind(parameter: inspect.Parameter) -> dict:
         annotation = get_args(annotation)[0]
     if get_origin(annotation) is Literal:
         return presence | {"choices": get_args(annotation)}
+    if get_origin(annotation) is list:
+        return presence | {"nargs": "+"}
     return presence | {"type": date.fromisoformat if annotation is date else annotation}

@@ -2,7 +2,7 @@
 
 Each takes the session and keyword arguments, which become its options. Locations are paths or URLs
 of any file system that Spark can reach. A ``topic`` may also be ``kafka://host:port/name``, and a
-``changelog`` a JDBC URL.
+``changelog`` may be ``<JDBC URL>#table?driver=...&batchsize=...&connections=...``.
 """
 
 from datetime import UTC, date, datetime, time
@@ -10,10 +10,18 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motionlake.jobs import application_metrics as application_metrics_job
-from motionlake.jobs import exports, fleet_tables, learning, metrics_table, retention, validation
+from motionlake.jobs import (
+    curation,
+    erasure,
+    exports,
+    fleet_tables,
+    learning,
+    metrics_table,
+    retention,
+    validation,
+)
 from motionlake.jobs import rollup as rollup_job
 from motionlake.jobs.dashboard import Feed
 from motionlake.operators.metrics import METRIC_DATE, archive_means, newest_revisions
@@ -22,12 +30,13 @@ from motionlake.operators.sketches import active_devices, heavy_devices
 from motionlake.plans.catalogue import all_queries
 from motionlake.schemas import CHANNEL_WINDOW_KEY, WINDOW_SECONDS
 from motionlake.sources.batch_log import BatchLog
-from motionlake.sources.database import DatabaseTable, MetricsDatabase, login_from_environment
+from motionlake.sources.compacted_log import CompactedLog
+from motionlake.sources.database import DatabaseTable, MetricsDatabase
 from motionlake.sources.json_files import stream_json_uploads
 from motionlake.sources.tables import read_path, stream_path
 from motionlake.sources.topics import open_topic
 from motionlake.sources.versioned_table import VersionedTable
-from motionlake.streaming import alerts, fleet, impacts, messages
+from motionlake.streaming import alerts, fleet, impacts, messages, serving
 from motionlake.streaming import ingest as ingest_jobs
 from motionlake.streaming import metrics as metric_jobs
 from motionlake.streaming.activity import start_activity_scoring
@@ -52,8 +61,10 @@ MOTION_JOBS = {"anomalies": learning.score_anomalies, "intensity": learning.clus
 RESULTS = {
     "bursts": fleet.device_bursts,
     "count-devices": active_devices,
+    "device-metrics": metric_jobs.current_device_metrics,
     "heavy-devices": heavy_devices,
     "late-revisions": partial(newest_revisions, keys=CHANNEL_WINDOW_KEY),
+    "latest-state": fleet.latest_state,
     "metrics": newest_revisions,
     "rollup": rollup_job.period_means,
     "score-activity": partial(newest_revisions, keys=MOTION_WINDOW),
@@ -115,11 +126,10 @@ def bounded_metrics(
     disorder_seconds: int = 0,
 ) -> None:
     """Compute the window means with state that expires, and set untimely readings aside."""
-    records = open_topic(spark, topic, split_backlog=False).stream()
-    sink = _open_changelog(spark, changelog)
+    records, sink = open_topic(spark, topic).stream(), _open_changelog(spark, changelog)
     start = metric_jobs.start_bounded_metrics
     limits = {"lateness_seconds": lateness_seconds, "disorder_seconds": disorder_seconds}
-    wait_for(*start(records, sink, set_aside, checkpoint, every, **limits))
+    wait_for(start(records, sink, set_aside, checkpoint, every, **limits))
 
 
 def replay(spark: SparkSession, *, topic: str, table: str, checkpoint: str, report: str) -> None:
@@ -136,8 +146,8 @@ def dashboard(
     distinct_windows: bool = False,
 ) -> None:
     """Refresh the dashboard's feed once, or with --follow every 10 seconds."""
-    read = _open_changelog(spark, changelog).read
-    Feed(spark, feed, distinct_windows).follow(read, times=None if follow else 1)
+    source = _open_changelog(spark, changelog)
+    Feed(spark, feed, distinct_windows).follow(source, times=None if follow else 1)
 
 
 def chain(
@@ -146,6 +156,7 @@ def chain(
     uploads: str,
     folder: str,
     topic: str | None = None,
+    changelog: str | None = None,
     every: str | None = None,
     json: bool = False,
 ) -> None:
@@ -154,7 +165,18 @@ def chain(
         arriving = stream_json_uploads(spark, uploads)
     else:
         arriving = stream_path(spark, uploads, "device_uploads")
-    run_chain(arriving, folder, open_topic(spark, topic) if topic else None, every)
+    log = open_topic(spark, topic) if topic else None
+    sink = _open_changelog(spark, changelog) if changelog else None
+    run_chain(arriving, folder, log, every, sink)
+
+
+def serve(
+    spark: SparkSession, *, uploads: str, database: str, folder: str, every: str | None = None
+) -> None:
+    """Run every stage with the changelog in a database, and keep what each refresh showed."""
+    arriving = stream_path(spark, uploads, "device_uploads")
+    changelog = MetricsDatabase.at(spark, database, "sensor_metrics")
+    wait_for(serving.start_serving(arriving, changelog, folder, every))
 
 
 def follow_log(
@@ -258,12 +280,31 @@ def merge(spark: SparkSession, *, readings: str, table: str, changelog: str | No
     metrics_table.merge_windows(archive_means(_readings(spark, readings)), table)
 
 
-def rollup(spark: SparkSession, *, readings: str, table: str, increment: str | None = None) -> None:
-    """Add each new arrival date, or one named increment, to the minute, hour and day statistics."""
-    if increment:
-        rollup_job.load(_readings(spark, readings), table, F.lit(increment))
-    else:
-        rollup_job.load_by_arrival_date(_readings(spark, readings), table)
+def rollup(spark: SparkSession, *, readings: str, table: str) -> None:
+    """Add the readings of new files to the minute, hour and day statistics."""
+    rollup_job.load_new_files(spark, readings, table)
+
+
+def curate(spark: SparkSession, *, readings: str, channels: str, folder: str) -> None:
+    """Store the usable readings once each, and quarantine the others with the reason."""
+    ranges = read_path(spark, channels, "sensor_channels")
+    curation.curate(_readings(spark, readings), ranges, folder)
+
+
+def erase(
+    spark: SparkSession,
+    *,
+    folder: str,
+    devices: list[str],
+    readings: str | None = None,
+    labels: str | None = None,
+) -> None:
+    """Erase devices from an archive, which --readings and --labels fill first if it is missing."""
+    archive = erasure.Archive(spark, folder)
+    if readings and labels and not archive.readings.exists():
+        archive.fill(_readings(spark, readings), read_path(spark, labels, "session_labels"))
+    if remnants := archive.erase(devices):
+        raise SystemExit("\n".join(["To finish, delete what earlier runs wrote:", *remnants]))
 
 
 def count_devices(spark: SparkSession, *, readings: str, table: str, increment: str) -> None:
@@ -295,7 +336,7 @@ def application_metrics(
     """Drop, recreate and fill the table of service health, in Spark's catalogue or a database."""
     log = read_path(spark, requests, "request_log")
     if target.startswith("jdbc:"):
-        stored = DatabaseTable(spark, target, table, login_from_environment())
+        stored = DatabaseTable.at(spark, target, table)
         application_metrics_job.rebuild_in_database(log, stored)
     else:
         application_metrics_job.rebuild(log, target, table)
@@ -309,8 +350,9 @@ def show(
     output: str | None = None,
 ) -> None:
     """Show the first rows of a stored table or export all; --job gives that job's final result."""
-    versioned = VersionedTable(spark, table)
-    stored = versioned.read() if versioned.exists() else spark.read.parquet(table)
+    kinds = VersionedTable(spark, table), CompactedLog(spark, table)
+    managed = next((kind for kind in kinds if kind.exists()), None)
+    stored = managed.read() if managed else spark.read.parquet(table)
     _store_or_show(RESULTS[job](stored) if job else stored, output)
 
 
@@ -336,6 +378,7 @@ COMMANDS = (
     replay,
     dashboard,
     chain,
+    serve,
     follow_log,
     follow_readings,
     range_alerts,
@@ -347,6 +390,8 @@ COMMANDS = (
     compact,
     merge,
     rollup,
+    curate,
+    erase,
     count_devices,
     calibrate,
     expire,
@@ -376,5 +421,4 @@ def _open_changelog(spark: SparkSession, address: str) -> metric_jobs.Changelog:
     """A folder, or for ``jdbc:...#table`` a database table, by default ``sensor_metrics``."""
     if not address.startswith("jdbc:"):
         return BatchLog(spark, address)
-    url, _, table = address.partition("#")
-    return MetricsDatabase(spark, url, table or "sensor_metrics", login_from_environment())
+    return MetricsDatabase.at(spark, address, "sensor_metrics")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.common.workspace import new_folder
-from motionlake.jobs import metrics_table, retention, rollup
+from motionlake.jobs import curation, erasure, metrics_table, retention, rollup
 from motionlake.operators.metrics import METRIC_DATE, archive_means
 from motionlake.schemas import MEANS, WINDOW_COLUMNS
 from motionlake.sources.database import MetricsDatabase, new_metrics_table
@@ -83,3 +83,28 @@ def append_metrics_to_database(
     for load in (~is_second, is_second, is_second):
         database.load(changelog.where(load))
     return database.read()
+
+
+def curate_reading_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its repaired name and ``verdict``, from the clean table and quarantine."""
+    readings = read_table(spark, data_dir, "sensor_readings")
+    channels = read_table(spark, data_dir, "sensor_channels")
+    clean, quarantine = curation.curate(readings, channels, new_folder(spark, "curated"))
+    columns = "reading_id", "session_id", "sensor_name", "sensor_time"
+    passed = clean.read().select(*columns, F.lit(curation.CLEAN).alias("verdict"))
+    return passed.unionByName(quarantine.read().select(*columns, "verdict"))
+
+
+def erase_device_data(
+    spark: SparkSession, data_dir: str, device_ids: list[str] | None = None
+) -> DataFrame:
+    """The stored window means after devices are erased from a copy of the archive.
+
+    By default the device with the most readings goes. The means are as if its readings had never
+    arrived, and ``n_erased`` counts those that each window lost.
+    """
+    readings = read_table(spark, data_dir, "sensor_readings")
+    archive = erasure.Archive(spark, new_folder(spark, "erasure"))
+    archive.fill(readings, read_table(spark, data_dir, "session_labels"))
+    archive.erase(erasure.busiest_devices(readings) if device_ids is None else device_ids)
+    return archive.means.read().select(*WINDOW_COLUMNS, "n_readings", "n_erased", *MEANS)

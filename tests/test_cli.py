@@ -74,6 +74,28 @@ def test_the_chain_in_one_command(run, stored, expected):
     assert_same_rows(stored("chain/feed"), expected("uploads_to_dashboard"))
 
 
+def test_the_chain_on_a_database_with_its_options(spark, run, stored, expected):
+    url = in_memory_url(spark)
+    options = "driver=org.apache.derby.iapi.jdbc.AutoloadedDriver&batchsize=7&connections=2"
+    run(f"chain {UPLOADS} --folder OUT/chain --changelog {url}#chained?{options}")
+    assert_same_rows(stored("chain/feed"), expected("uploads_to_dashboard"))
+    run(f"serve {UPLOADS} --folder OUT/served --database {url}#served?{options}")
+    shown = stored("served/refreshes").select(stored("chain/feed").columns)
+    assert_same_rows(shown, expected("uploads_to_dashboard"))
+    assert_same_rows(spark.read.jdbc(url, "served"), spark.read.jdbc(url, "chained"))
+
+
+def test_curating_and_erasing(run, stored, expected):
+    run(f"curate {READINGS} --channels IN/sensor_channels.parquet --folder OUT/c")
+    n_rows = stored("c/clean").count() + stored("c/quarantine").count()
+    assert n_rows == len(expected("curate_reading_archive"))
+    first, second = stored("c/clean").select("device_id").dropna().distinct().take(2)
+    run(f"erase {READINGS} --labels IN/session_labels.parquet --folder OUT/e --devices {first[0]}")
+    with pytest.raises(SystemExit, match="delete what earlier runs wrote"):
+        run(f"erase --folder OUT/e --devices {second[0]} unknown")
+    assert not {first, second} & set(stored("e/readings").select("device_id").collect())
+
+
 def test_the_chain_takes_json_files_as_they_land(run, stored, tmp_path):
     def message(x):
         return upload(0, sent(1, x=x), deviceId='a "quoted" id')["body"]
@@ -177,7 +199,12 @@ def test_the_deduplicated_log_feeds_the_metrics_job(run, stored, expected):
 
 
 @pytest.mark.parametrize(
-    "job, name", [("bursts", "stream_device_bursts"), ("silences", "stream_silent_sensors")]
+    "job, name",
+    [
+        ("bursts", "stream_device_bursts"),
+        ("latest-state", "stream_latest_device_state"),
+        ("silences", "stream_silent_sensors"),
+    ],
 )
 def test_a_jobs_result_is_exported(run, stored, expected, job, name):
     run(f"follow-readings --job {job} {READINGS} --checkpoint OUT/c --table OUT/t")
