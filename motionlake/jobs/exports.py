@@ -2,15 +2,15 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.common.files import Location, publishing
+from motionlake.common.files import Location, literal_path, publishing
 from motionlake.common.frames import cached, compute_once
-from motionlake.common.joins import Summary
 from motionlake.functions import json_tokens as J
 from motionlake.operators.readings import has
 from motionlake.operators.uploads import raw_message_type, typed_message_columns
@@ -52,21 +52,22 @@ def load_folder(spark: SparkSession, folder: str, path: str) -> None:
     """Load those files of ``folder`` whose names are not yet in the ledger at ``path``.
 
     A load adds to three tables at once, or to none: ``messages``, ``corrupt`` for the lines and
-    files that hold no message, and the ledger ``files``, which says what each file held.
+    files that hold no message, and the ledger ``files``, which says what each file held. Files that
+    were loaded before are not opened.
     """
     n_loads = len(Location(spark, path).names("load-"))
-    names = _file_names(spark, folder)
+    new_files = _list_files(spark, folder)
     if n_loads:
-        names = names.join(read_loaded(spark, path, "files"), "source_file", "anti")
-    new_files = Summary(names, ["source_file"])
-    if n_loads and not new_files.size:
+        new_files = new_files.join(read_loaded(spark, path, "files"), "source_file", "anti")
+    new_paths = [literal_path(row.path) for row in new_files.toLocalIterator()]
+    if n_loads and not new_paths:
         return
-    texts = new_files.join_to(read_items(spark, folder), F.col("text"), "semi")
+    texts = read_items(spark, new_paths)
     with cached(parse_items(texts)) as items, publishing(spark, path, f"load-{n_loads}") as load:
         messages_of(items).write.parquet(f"{load}/messages")
         corrupt = items.where(has("corrupt_text")).select("source_file", "corrupt_text")
         corrupt.write.parquet(f"{load}/corrupt")
-        ledger = new_files.rows.join(_contents(items), "source_file", "left")
+        ledger = new_files.drop("path").join(_contents(items), "source_file", "left")
         ledger.fillna(0, list(COUNTS)).write.parquet(f"{load}/files")
 
 
@@ -79,7 +80,9 @@ def parse_items(items: DataFrame) -> DataFrame:
     """One row per typed message of the lines and files, or per ``corrupt_text``."""
     # This pools the messages of small files, and deals out those of a huge one.
     split = split_items(items).hint("rebalance")
-    parsed = compute_once(split, message=J.parse(F.col("token"), raw_message_type()))
+    token, schema = F.col("token"), raw_message_type()
+    message = F.coalesce(J.parse_flawless(token, schema), J.parse_levels(token, schema))
+    parsed = compute_once(split, message=message)
     return parsed.select("source_file", *typed_message_columns(F.col("message")), "corrupt_text")
 
 
@@ -101,17 +104,11 @@ def _contents(items: DataFrame) -> DataFrame:
     )
 
 
-def _file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible files of a folder, including the empty ones, which a scan passes over."""
-    uri = Location(spark, folder).uri
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(uri)
-        names = [info.base_name for info in store.get_file_info(FileSelector(root)) if info.is_file]
-        visible = [name for name in names if not name.startswith(("_", "."))]
-        yield pa.record_batch({"source_file": pa.array(visible, pa.string())})
-
-    return spark.range(0, 1, numPartitions=1).mapInArrow(list_names, "source_file string")
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and name of the files that Spark lists, with the empty ones that scans skip."""
+    paths = [unquote(uri) for uri in spark.read.text(folder).inputFiles()]
+    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listing.withColumn("source_file", F.substring_index("path", "/", -1))
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:

@@ -1 +1 @@
-SELECT record_offset, appended_at, octet_length(record_value)::INTEGER AS n_bytes FROM topic_records
+SELECT record_offset, appended_at, record_value FROM topic_records

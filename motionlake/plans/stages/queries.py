@@ -12,8 +12,9 @@ from motionlake.operators import envelopes, metrics, uploads
 from motionlake.schemas import ANGLES, AXES, CHANNELS, QUATERNION, WINDOW_COLUMNS
 from motionlake.sources.batch_log import BatchLog
 from motionlake.sources.json_files import read_items
-from motionlake.sources.tables import read_table, table_path
+from motionlake.sources.tables import read_table, stream_table, table_path
 from motionlake.sources.topics import open_topic, to_kafka
+from motionlake.streaming.ingest import start_ingest
 from motionlake.streaming.runner import start_batches, wait_for
 
 READING_KEY = ("record_offset", "position")
@@ -57,10 +58,12 @@ def envelope_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyless records that the Kafka sink is handed, with header and value as text."""
-    enveloped = uploads.make_envelopes(_uploads(spark, data_dir))
-    records = uploads.accepted_records(enveloped, "envelope")
-    return to_kafka(records).select(
+    """The keyless records of a topic after the uploads are published, header and value as text."""
+    folder = new_folder(spark, "producer")
+    topic = open_topic(spark, f"{folder}/topic")
+    arriving = stream_table(spark, data_dir, "device_uploads")
+    wait_for(start_ingest(arriving, topic, f"{folder}/quarantine", f"{folder}/checkpoint"))
+    return to_kafka(topic.read()).select(
         F.col("headers")[0]["value"].cast("string").alias("source_id"),
         F.col("value").cast("string").alias("envelope"),
     )
@@ -72,8 +75,7 @@ def consumed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     received = BatchLog(spark, f"{folder}/records")
     records = open_topic(spark, table_path(data_dir, "topic_records")).stream()
     wait_for(start_batches(records, received.append, [received], f"{folder}/checkpoint"))
-    n_bytes = F.octet_length("record_value").alias("n_bytes")
-    return received.read().select("record_offset", "appended_at", n_bytes)
+    return received.read().drop("batch_id")
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from motionlake.sources.tables import file_stream
 LINES_SUFFIX = ".jsonl"
 
 
-def read_items(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+def read_items(spark: SparkSession, paths: str | list[str], as_stream: bool = False) -> DataFrame:
     """The ``text`` of each line of the JSON-lines files and of each other file as a whole.
 
     Blank texts are left out. ``source_file`` and ``landed_at`` are the file's name and time.
@@ -25,7 +25,7 @@ def read_items(spark: SparkSession, folder: str, as_stream: bool = False) -> Dat
         # The scan reports names as in a URL, where a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         reader = file_stream(spark) if as_stream else spark.read
-        return reader.text(folder, **options).select(
+        return reader.text(paths, **options).select(
             name.alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("text"),
