@@ -5,7 +5,9 @@ magnetic field forward into the phone's present axes, where the sightings are av
 that fade with age. The gyroscope so supplies the quick turns, while its drift is forgotten. Down
 gives pitch and roll, and the level part of the field gives the heading.
 
-Because the filter forgets, each block of a session can start afresh a margin earlier.
+The filter is linear. Each block of a session is thus first reduced to how far it turns and what
+it saw, and a pass over those summaries tells every block all that came before it. When a sensor
+stops, the gyroscope carries its last sightings on for as long as the session lasts.
 """
 
 import numpy as np
@@ -13,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.common.workspace import materialize
 from motionlake.functions.clock import SECOND
 from motionlake.functions.geometry import cross, dot, length, quaternion_from_angles, vector
-from motionlake.operators.blocks import LONG_BLOCK, map_blocks, with_margins
+from motionlake.operators.blocks import TIME_BLOCK, map_blocks, with_margins
 from motionlake.operators.faults import LENGTH_TOLERANCE
 from motionlake.operators.readings import has, is_sensor, magnitude
 from motionlake.schemas import (
@@ -32,14 +35,19 @@ from motionlake.schemas import (
 INPUTS = {GYROSCOPE: "rate", GRAVITY: "down", MAGNETOMETER: "field"}
 PLAUSIBLE = {GYROSCOPE: (0.0, 35.0), GRAVITY: (8.0, 12.0), MAGNETOMETER: (5.0, 200.0)}
 
-# In seconds: how fast sightings fade, and how long the newest sighting and rate stay of use.
+# In seconds: how fast sightings fade, and how long a rate of turn is taken to last.
 FADE = {"down": 0.5, "field": 1.0}
-MAX_SIGHTING_AGE = 5.0
 MAX_RATE_AGE = 1.0
-WARM_UP = 30 * SECOND
+BLOCK_SECONDS = TIME_BLOCK / SECOND
+# Sightings fade no further than this, so that they keep their direction until a new one comes.
+FAINTEST = 1e-60
 # A sensor that repeats itself exactly may be frozen. At this weight the gyroscope bridges the first
 # several seconds of that, and a phone that truly lies still loses nothing.
 REPEAT_WEIGHT = 1e-9
+# What the filter knows at an instant: for down and for the field, x, y, z and the age of the last
+# sighting; then the number of calibrated axes.
+_STATE = [f"{prefix}_{part}" for prefix in FADE for part in (*"xyz", "age")] + ["n_calibrated"]
+_NOTHING_KNOWN = np.array([0, 0, 0, np.inf] * len(FADE) + [np.nan])
 
 
 def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
@@ -47,26 +55,27 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
 
     ``magnetic`` holds the magnetometer's readings with ``n_calibrated``. ``heading`` tells how far
     the yaw can be trusted: 'calibrated', 'partial', 'uncalibrated' (it may be far off) or 'unknown'
-    (only the tilt is known, and the yaw is 0). ``recorded`` says whether the phone's own reading at
-    that time is 'missing', 'faulty' or 'usable', and ``deviation`` is the angle between a usable
-    one and the estimate, which never depends on it. Times without recent gravity give no row.
+    (no field has been seen yet, and yaw and quaternion are null). Before the first gravity reading
+    all angles are null. ``tilt_age`` and ``heading_age`` are the seconds since gravity and the
+    field were last seen. ``recorded`` says whether the phone's own reading at that time is
+    'missing', 'faulty' or 'usable', and ``deviation`` is the angle between a usable one and the
+    estimate, which never depends on it.
     """
     others = readings.where(_is_sound(GYROSCOPE) | _is_sound(GRAVITY) | is_sensor(ORIENTATION))
     magnetic = magnetic.where(_is_sound(MAGNETOMETER))
     instants = _instants(others.unionByName(magnetic, allowMissingColumns=True))
-    in_blocks = with_margins(instants, before=WARM_UP, width=LONG_BLOCK)
-    filtered = map_blocks(in_blocks, _filter_block, in_blocks.schema)
+    filtered = _filter(materialize(instants, "instants"))
 
     up = [-component for component in vector(_names("down"))]
     east = cross(vector(_names("field")), up)
     north = cross(up, east)
     angles = {
-        "yaw": F.coalesce(F.atan2(-east[1], north[1]), F.lit(0.0)),
+        "yaw": F.atan2(-east[1], north[1]),
         "pitch": F.atan2(up[1], F.hypot(up[0], up[2])),
         "roll": F.atan2(-up[0], up[2]),
     }
     heading = (
-        F.when(~has("field_x"), "unknown")
+        F.when(~has("yaw"), "unknown")
         .when(F.col("n_calibrated") == 3, "calibrated")
         .when(F.col("n_calibrated") > 0, "partial")
         .otherwise("uncalibrated")
@@ -76,14 +85,15 @@ def fuse_orientation(readings: DataFrame, magnetic: DataFrame) -> DataFrame:
     recorded = F.when(is_usable, "usable").when(F.col("is_recorded"), "faulty").otherwise("missing")
     alignment = F.least(F.abs(dot(own, vector(QUATERNION))) / length(own), F.lit(1.0))
     return (
-        filtered.where(F.col("is_own") & has("down_x"))
-        .withColumns(angles)
+        filtered.withColumns(angles)
         .withColumns(dict(zip(QUATERNION, quaternion_from_angles(*vector(ANGLES)))))
         .select(
             *("session_id", "sensor_time", *ANGLES, *QUATERNION),
             heading.alias("heading"),
+            F.col("down_age").alias("tilt_age"),
+            F.col("field_age").alias("heading_age"),
             recorded.alias("recorded"),
-            F.when(is_usable, 2 * F.acos(alignment)).alias("deviation"),
+            F.when(is_usable & has("yaw"), 2 * F.acos(alignment)).alias("deviation"),
         )
     )
 
@@ -120,33 +130,91 @@ def _instants(readings: DataFrame) -> DataFrame:
     )
 
 
-def _filter_block(block: pa.Table) -> pa.Table:
-    """Replace the sparse ``down`` and ``field`` by filtered unit vectors at every instant."""
-    columns = dict(zip(block.column_names, block.columns))
-    nanos = block["sensor_time"].to_numpy()
-    time = (nanos - nanos[0]) / SECOND
-
-    def read(prefix: str) -> np.ndarray:
-        return np.array([block[name].to_numpy() for name in _names(prefix)])
-
-    def newest(values: np.ndarray, max_age: float) -> np.ndarray:
-        at = np.maximum.accumulate(np.where(np.isnan(values[0]), 0, np.arange(len(time))))
-        return np.where(time - time[at] <= max_age, values[:, at], np.nan)
-
-    attitude = _integrate(time, np.nan_to_num(newest(read("rate"), MAX_RATE_AGE)))
-    for prefix, fade in FADE.items():
-        sightings = read(prefix)
+def _filter(instants: DataFrame) -> DataFrame:
+    """Replace the sparse sightings by the filter's state at every instant."""
+    # The margin holds the rate of turn at a block's start, and the sightings that could repeat.
+    blocks = with_margins(instants, before=3 * SECOND)
+    since_start = F.pmod("sensor_time", F.lit(TIME_BLOCK)) / SECOND
+    seconds = F.when(F.col("is_own"), since_start).otherwise(since_start - BLOCK_SECONDS)
+    blocks = blocks.withColumn("seconds", seconds)
+
+    summary = "session_id string, block long, turn array<double>, state array<double>"
+    summaries = map_blocks(blocks, _summarise, summary)
+    as_one_block = summaries.withColumns({"sensor_time": F.col("block"), "block": F.lit(0)})
+    openings = map_blocks(as_one_block, _open, "session_id string, block long, state array<double>")
+    # Having no time, a block's opening is sorted before its rows.
+    opened = blocks.unionByName(openings, allowMissingColumns=True)
+    schema = f"{blocks.schema.toNullable().toDDL()}, down_age double, field_age double"
+    return map_blocks(opened, _estimate, schema)
+
+
+def _summarise(block: pa.Table) -> pa.Table:
+    turn, states = _follow(block, _NOTHING_KNOWN)
+    keys = {name: block[name][:1] for name in ("session_id", "block")}
+    return pa.table(keys | {"turn": [turn.ravel()], "state": [states[:, -1].tolist()]})
+
+
+def _open(summaries: pa.Table) -> pa.Table:
+    """The state at the start of each block of a session."""
+    numbers = summaries["sensor_time"].to_numpy()
+    pauses = (np.diff(numbers, prepend=numbers[0] - 1) - 1) * BLOCK_SECONDS
+    state, openings = _NOTHING_KNOWN, []
+    for pause, turn, own in zip(pauses, *(summaries[x].to_numpy() for x in ("turn", "state"))):
+        openings.append(_carry(state, np.eye(3), pause, _NOTHING_KNOWN))
+        state = _carry(openings[-1], turn.reshape(3, 3), BLOCK_SECONDS, own)
+    return pa.table({"session_id": summaries["session_id"], "block": numbers, "state": openings})
+
+
+def _carry(state: np.ndarray, turn: np.ndarray, seconds: float, seen: np.ndarray) -> np.ndarray:
+    """A state some time later, given how the phone has turned and what it has ``seen`` since."""
+    later = seen.copy()
+    for at, fade in zip((0, 4), FADE.values()):
+        if size := np.linalg.norm(earlier := state[at : at + 3]):
+            later[at : at + 3] += turn.T @ earlier * max(np.exp(-seconds / fade), FAINTEST / size)
+        later[at + 3] = min(seen[at + 3], state[at + 3] + seconds)
+    later[-1] = state[-1] if np.isnan(seen[-1]) else seen[-1]
+    return later
+
+
+def _estimate(block: pa.Table) -> pa.Table:
+    opening, rows = block["state"][0].values.to_numpy(), block.drop_columns("state")[1:]
+    states = _follow(rows, opening)[1][:, 1:-1]
+    for at in (0, 4):
+        size = np.linalg.norm(states[at : at + 3], axis=0)
+        states[at : at + 3] /= np.where(size > 0, size, np.nan)
+    own = rows.filter(rows["is_own"])
+    known = {name: pa.array(x, mask=~np.isfinite(x)) for name, x in zip(_STATE, states)}
+    return pa.table(dict(zip(own.column_names, own.columns)) | known)
+
+
+def _follow(block: pa.Table, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's whole turn, and the states at its start, its own instants and its end."""
+    seconds = block["seconds"].to_numpy()
+    is_own = seconds >= 0
+    time = np.concatenate([[0], seconds[is_own], [BLOCK_SECONDS]])
+
+    def read(*names: str) -> np.ndarray:
+        return np.array([block[name].to_numpy() for name in names])
+
+    def newest(values: np.ndarray, otherwise: float) -> tuple[np.ndarray, np.ndarray]:
+        is_seen = ~np.isnan(values[0])
+        at = np.searchsorted(seconds[is_seen], time, side="right")
+        ages = time - np.append(-np.inf, seconds[is_seen])[at]
+        return np.insert(values[:, is_seen], 0, otherwise, axis=1)[:, at], ages
+
+    rates, ages = newest(read(*_names("rate")), 0)
+    attitude = _integrate(time, np.where(ages <= MAX_RATE_AGE, rates, 0))
+    states = []
+    for at, (prefix, fade) in zip((0, 4), FADE.items()):
+        sightings = read(*_names(prefix))
         directions = np.nan_to_num(sightings / np.linalg.norm(sightings, axis=0))
         directions[:, _repeats(sightings)] *= REPEAT_WEIGHT
+        directions = np.column_stack([opening[at : at + 3], directions[:, is_own], np.zeros(3)])
         growth = np.exp(time / fade)
         faded = np.cumsum(np.einsum("ijn,jn->in", attitude, directions) * growth, axis=1) / growth
-        present = np.einsum("jin,jn->in", attitude, faded)
-        size = np.linalg.norm(present, axis=0)
-        size[np.isnan(newest(sightings, MAX_SIGHTING_AGE)[0]) | (size == 0)] = np.nan
-        for name, values in zip(_names(prefix), present / size):
-            columns[name] = pa.array(values, from_pandas=True)
-    counts = newest(block["n_calibrated"].to_numpy()[None], MAX_SIGHTING_AGE)[0]
-    return pa.table(columns | {"n_calibrated": pa.array(counts, from_pandas=True)})
+        ages = np.minimum(newest(sightings, 0)[1], opening[at + 3] + time)
+        states += [np.einsum("jin,jn->in", attitude, faded), ages]
+    return attitude[:, :, -1], np.vstack([*states, newest(read("n_calibrated"), opening[-1])[0]])
 
 
 def _repeats(sightings: np.ndarray) -> np.ndarray:
@@ -157,7 +225,8 @@ def _repeats(sightings: np.ndarray) -> np.ndarray:
 
 def _integrate(time: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """For each time, the matrix that turns the phone's axes into those that it had at the first."""
-    half_turns = (rates + np.roll(rates, 1, axis=1)) / 4 * np.diff(time, prepend=time[0])
+    elapsed = np.diff(time, prepend=time[0]).clip(max=MAX_RATE_AGE)
+    half_turns = (rates + np.roll(rates, 1, axis=1)) / 4 * elapsed
     half_angle = np.linalg.norm(half_turns, axis=0)
     x, y, z = half_turns * np.sinc(half_angle / np.pi)
     # A quaternion as two complex numbers, a + bj; their running product takes log(n) passes.

@@ -59,8 +59,9 @@ def integrate_gyroscope(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuse_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's orientation from its other sensors, to stand in for missing or faulty ones.
 
-    One row per instant, with angles and a quaternion. ``heading`` rates the yaw, and ``deviation``
-    is the angle to what the phone itself recorded.
+    One row per instant, with angles and a quaternion. ``heading`` rates the yaw, two ages tell how
+    long the gyroscope alone has carried the estimate, and ``deviation`` is the angle to what the
+    phone itself recorded.
     """
     readings = read_readings(spark, data_dir)
     return fusion.fuse_orientation(readings, remove_magnetic_offsets(readings))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.clock import SECOND
 from motionlake.plans.signals import queries as signals
 from motionlake.schemas import AXES, QUATERNION
-from tests.builders import T0, numbered, reading, write_tables
+from tests.builders import T0, nanos, numbered, reading, write_tables
 
 DOWN, FIELD, OWN_IRON = np.array([0, 0, -9.8]), np.array([0, 20, -45]), np.array([25, -30, 10])
 
@@ -26,9 +26,9 @@ def true_matrix(seconds):
     return about_z @ about_x @ np.array([[cy, 0, sy], [0, 1, 0], [-sy, 0, cy]])
 
 
-def tumbling_phone():
-    """A minute across a block's edge: gyroscope at 20 Hz, magnetometer at 4 Hz, gravity at 1 Hz."""
-    for tick in range(-600, 600):
+def tumbling_phone(until=30):
+    """From before a block's edge: gyroscope at 20 Hz, magnetometer at 4 Hz, gravity at 1 Hz."""
+    for tick in range(-600, 20 * until):
         seconds = tick / 20
         to_phone = true_matrix(seconds).T
         spin = to_phone @ (true_matrix(seconds + 1e-5) - true_matrix(seconds - 1e-5)) / 2e-5
@@ -77,9 +77,29 @@ def test_a_tumbling_phone_is_followed_despite_its_own_iron_and_faulty_rows(fuse)
 def test_without_a_magnetometer_the_tilt_is_still_known(fuse):
     fused = fuse(row for row in tumbling_phone() if row["sensor_name"] != "magnetometer")
     assert {row.heading for row in fused.values()} == {"unknown"}
+    assert {(row.yaw, row.qw, row.heading_age) for row in fused.values()} == {(None, None, None)}
     assert worst_error(fused, {"pitch", "roll"}) < 0.01
 
 
+@pytest.mark.parametrize("sensor, age", [("magnetometer", "heading_age"), ("gravity", "tilt_age")])
+def test_the_gyroscope_carries_on_across_blocks_when_a_sensor_stops(fuse, sensor, age):
+    def has_stopped(row):
+        return row["sensor_name"] == sensor and row["sensor_time"] > nanos(-10)
+
+    fused = fuse(row for row in tumbling_phone(until=70) if not has_stopped(row))
+    assert len(fused) == 2000
+    assert worst_error(fused, {"yaw", "pitch", "roll"}) < 0.05
+    assert [fused[seconds][age] for seconds in (-10, 0, 65)] == pytest.approx([0, 10, 75])
+
+
+def test_an_estimate_outlasts_a_long_pause_and_starts_with_gravity(fuse):
+    rows = [reading(0, sensor="gyroscope"), reading(1, (0, -9.8, 0), "gravity")]
+    fused = fuse([*rows, reading(9_000, sensor="gyroscope")])
+    pitches = [fused[seconds].pitch for seconds in (0, 1, 9_000)]
+    assert pitches == pytest.approx([None, math.pi / 2, math.pi / 2])
+    assert fused[9_000].tilt_age == 8_999
+
+
 def test_the_gyroscope_bridges_a_frozen_gravity_sensor(fuse):
     rows = list(tumbling_phone())
     held, *frozen = [row for row in rows if row["sensor_name"] == "gravity"][10:16]
