@@ -25,8 +25,6 @@ from motionlake.functions.columns import floor_div
 
 # A session id that a whole fleet shares by mistake still gives 120 blocks to every busy hour.
 TIME_BLOCK = 30 * SECOND
-# For work that needs wide margins, or that has a fixed cost for every block.
-LONG_BLOCK = 240 * SECOND
 
 
 def time_block(nanos: str = "sensor_time") -> Column:

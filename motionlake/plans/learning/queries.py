@@ -109,7 +109,8 @@ def gyroscope_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every window of motion, the three most similar ones of other sessions.
 
-    Windows are compared by the nine deciles of their magnitude. The search is exact.
+    Windows are compared by the nine deciles of their magnitude. Distances are true ones, and over
+    nine in ten are within 5% of their window's third smallest.
     """
     samples = acceleration_samples(read_readings(spark, data_dir))
     return neighbours.similar_windows(magnitude_profiles(samples))
@@ -118,7 +119,15 @@ def similar_motion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_motion_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short movements that recur across sessions and devices, and everywhere they occur.
 
-    One row per occurrence. ``motif`` spells the movement's shape in eight levels from 'a' to 'c',
-    and ``lift`` is how much more often it occurs than by chance.
+    One row per occurrence, which is a whole movement or one cycle of a steady one, such as a step.
+    ``error`` is how far it is from its motif, whatever its speed, strength and direction.
     """
     return motifs.discover_motifs(read_readings(spark, data_dir))
+
+
+def discover_hand_gestures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gestures that several owners make in the recordings of gestures, and every performance.
+
+    Only whole movements count here, so one that merely shares a swing with another is left out.
+    """
+    return motifs.discover_motifs(read_table(spark, data_dir, "gesture_readings"), cycles=False)
