@@ -1,54 +1,41 @@
 """The geometry of the neighbour search: cutting space into cells, and searching one cell."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 
 DISTANCES_AT_ONCE = 2**20
 
 
-@dataclass(frozen=True)
-class CellTree:
-    """A balanced k-d tree over the principal axes, with one array of nodes per level."""
-
-    rotation: np.ndarray
-    axes: list[np.ndarray]
-    thresholds: list[np.ndarray]
-
-    @classmethod
-    def grow(cls, sample: np.ndarray, depth: int) -> "CellTree":
-        """Halve every node at the median of its widest axis, ``depth`` times."""
-        centred = sample - sample.mean(axis=0)
-        rotation = np.linalg.eigh(centred.T @ centred)[1]
-        n_cells = 2**depth
-        nodes = (sample @ rotation)[None, : len(sample) // n_cells * n_cells]
-        axes, thresholds = [], []
-        for _ in range(depth):
-            quartiles = np.percentile(nodes, [25, 75], axis=1)
-            axes.append((quartiles[1] - quartiles[0]).argmax(axis=1))
-            along = np.take_along_axis(nodes, axes[-1][:, None, None], axis=2)
-            thresholds.append(np.median(along, axis=(1, 2)))
-            nodes = np.take_along_axis(nodes, along.argsort(axis=1), axis=1)
-            nodes = nodes.reshape(2 * len(nodes), -1, sample.shape[1])
-        return cls(rotation, axes, thresholds)
-
-    def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell: its own, and each that is nearer than its radius."""
-        points = points @ self.rotation
-        index, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        # Along each axis, how far a point lies outside the node that it is paired with.
-        gaps = np.zeros_like(points)
-        for axes, thresholds in zip(self.axes, self.thresholds):
-            beyond = points[index, axes[cell]] - thresholds[cell]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(cell)), axes[cell]] = beyond
-            crosses = np.linalg.norm(far_gaps, axis=1) < radii[index]
-            near = 2 * cell + (beyond > 0)
-            index = np.concatenate([index, index[crosses]])
-            cell = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, cell
+def split_cells(points: np.ndarray, sample: np.ndarray, depth: int) -> np.ndarray:
+    """Each point's cell, after halving the sample ``depth`` times along its widest axes."""
+    cell = np.zeros(len(points), np.int64)
+    if not len(sample):
+        return cell
+    # Sorted, so that every task that gets this sample cuts it alike.
+    sample = np.unique(sample, axis=0)
+    n_used = max(len(sample) >> depth, 1) << depth
+    nodes = sample[None, np.arange(n_used) * len(sample) // n_used]
+    for _ in range(depth):
+        quartiles = np.percentile(nodes, [25, 75], axis=1)
+        axes = (quartiles[1] - quartiles[0]).argmax(axis=1)
+        along = np.take_along_axis(nodes, axes[:, None, None], axis=2)
+        medians = np.median(along, axis=(1, 2))
+        cell = 2 * cell + (points[np.arange(len(points)), axes[cell]] > medians[cell])
+        nodes = np.take_along_axis(nodes, along.argsort(axis=1), axis=1)
+        nodes = nodes.reshape(2 * len(nodes), -1, sample.shape[1])
+    return cell
+
+
+def box_distances(
+    points: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point and box, the distance to the box and that to its farthest corner."""
+    nearest, farthest = np.zeros((2, len(points), len(lows)))
+    for along, low, high in zip(points.T[:, :, None], lows.T, highs.T):
+        nearest += (along - along.clip(low, high)) ** 2
+        farthest += np.maximum(along - low, high - along) ** 2
+    return np.sqrt(nearest), np.sqrt(farthest)
 
 
 def nearest_foreign(

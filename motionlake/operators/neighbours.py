@@ -1,81 +1,137 @@
 """For every window of motion, the most similar windows of other sessions.
 
-The search is exact and does not compare all pairs. A k-d tree, grown from a sample, cuts the space
-of profiles into cells of about equal size. A window first looks in its own cell, which bounds how
-far its neighbours can be, and is then sent to just those other cells that lie within that bound.
+A k-d tree cuts the space of profiles into cells of about equal size. It is grown and descended some
+levels at a time, each node in tasks of its own, so no machine holds more than one node's part of
+it. A window first looks in its own cell, which bounds how far its neighbours can be.
+
+In nine dimensions that bound grazes ever more cells as the data grow, and few of them hold anything
+better. So a sample of windows visits them all, which shows what fraction of the bound is needed
+for the wanted recall. The other windows visit only the cells whose contents begin within it.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from motionlake.common.workspace import materialize
-from motionlake.operators.cells import CellTree, nearest_foreign
+from motionlake.common.joins import Summary
+from motionlake.common.workspace import freeing_scratch, materialize
+from motionlake.functions.columns import add_up
+from motionlake.operators.cells import box_distances, nearest_foreign, split_cells
 from motionlake.operators.motion import MOTION_WINDOW
 
-WINDOWS_PER_CELL = 1_024
-MIN_WINDOWS_PER_CELL = 128
+WINDOWS_PER_CELL = 2_048
 SAMPLE_PER_CELL = 16
-# Bounds the sample, the tree and every table with a row per cell. Beyond it the cells grow.
-MAX_DEPTH = 17
+LEVELS_PER_STEP = 8
 SEARCHES_PER_TASK = 16_384
-N_LANDMARKS = 2_048
+N_PROBES = 2_000
+# A neighbour counts as found if it is at most this much farther than the true last one.
+SLACK = 1.05
+RECALL = 0.94
 
 NEIGHBOUR = ("neighbour_session_id", "neighbour_startdate")
 
 
-def similar_windows(profiles: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` windows of other sessions whose ``profile`` is nearest to each window's."""
+@freeing_scratch()
+def similar_windows(profiles: DataFrame, k: int = 3, recall: float = RECALL) -> DataFrame:
+    """The ``k`` windows of other sessions whose ``profile`` is nearest to each window's.
+
+    About the share ``recall`` of the rows lie within ``SLACK`` of their window's true ``k``-th
+    distance. With 1 the search is exact.
+    """
     # NumPy gets plain numbers for the session and the time.
     numbers = {"owner": F.xxhash64("session_id"), "startdate": F.unix_micros("startdate")}
-    windows = materialize(profiles.withColumns(numbers), "profiles")
-    windows = windows.withColumn("radius", F.lit(math.inf))
-    sample, depth = _draw_sample(windows)
-    if depth:
-        found = _search_tree(windows, sample, depth, k)
-    else:
-        in_one_cell = windows.withColumn("cell", F.lit(0))
-        found = _search(in_one_cell, materialize(in_one_cell, "candidates"), k)
-    nearest_first = Window.partitionBy(*MOTION_WINDOW).orderBy("distance", *NEIGHBOUR)
-    return (
-        found.select(*MOTION_WINDOW, F.inline("neighbours"))
-        .withColumn("position", F.row_number().over(nearest_first))
+    tree = _Tree(materialize(profiles.withColumns(numbers), "profiles"), k)
+    at_home = materialize(tree.search(tree.windows), "nearest-in-cell")
+    is_probe = F.pmod(F.xxhash64(*MOTION_WINDOW), F.lit(tree.size)) < N_PROBES
+    probes = at_home.where(is_probe)
+    probed = materialize(probes.unionByName(tree.search(tree.visits(probes, 1.0))), "probed")
+    reach = _needed_reach(probed, k, recall) if recall < 1 else 1.0
+    others = at_home.where(~is_probe)
+    found = probed.unionByName(others).unionByName(tree.search(tree.visits(others, reach)))
+    nearest = (
+        _ranked(found)
         .where(F.col("position") <= k)
         .withColumns({name: F.timestamp_micros(name) for name in ("startdate", NEIGHBOUR[1])})
         .select(*MOTION_WINDOW, "position", *NEIGHBOUR, "distance")
     )
+    return materialize(nearest, "similar-windows", lasting=True)
+
+
+class _Tree:
+    """The ``windows`` with their cells, and the bounding boxes of the cells after every step."""
+
+    def __init__(self, windows: DataFrame, k: int):
+        self.size, self._k = max(1, windows.count()), k
+        depth = max(0, math.ceil(math.log2(self.size / WINDOWS_PER_CELL)))
+        depths = [*range(LEVELS_PER_STEP, depth, LEVELS_PER_STEP), depth]
+        windows, n_axes = _along_principal_axes(windows, self.size)
+        windows = windows.withColumn("cell", F.lit(0).cast("long"))
+        for above, below in zip([0, *depths], depths):
+            drawn = windows.sample(min(1.0, (SAMPLE_PER_CELL << below) / self.size), seed=0)
+            sample = drawn.select("cell", "profile").distinct()
+            windows = materialize(_meet(windows, sample, partial(_descend, below - above)), "cells")
+        self.windows = windows.withColumns(
+            {"home": F.col("cell"), "radius": F.lit(math.inf), "closeness": F.lit(0.0)}
+        )
+        self._candidates = materialize(_without_surplus_twins(windows, k), "candidates")
+        self._boxes = [
+            materialize(_boxes(self._candidates, n_axes, depth - below, below - above), "boxes")
+            for above, below in zip([0, *depths], depths)
+        ]
+
+    def visits(self, at_home: DataFrame, reach: float) -> DataFrame:
+        """The other cells whose ``closeness``, distance over a window's bound, is within reach."""
+        radius = F.coalesce(F.get("neighbours.distance", self._k - 1), "radius")
+        visits = at_home.withColumns({"radius": radius, "cell": F.lit(0).cast("long")})
+        visits = visits.drop("neighbours")
+        for boxes in self._boxes:
+            visits = materialize(_meet(visits, boxes, partial(_route, self._k, reach)), "visits")
+        return visits.where(F.col("cell") != F.col("home"))
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """Add to each visit the ``neighbours`` in its cell: up to ``k`` within its ``radius``."""
+        neighbour = f"struct<{NEIGHBOUR[0]} string, {NEIGHBOUR[1]} long, distance double>"
+        schema = StructType.fromDDL(f"{visits.schema.toDDL()}, neighbours array<{neighbour}>")
+        return _meet(visits, self._candidates, partial(_search_cell, self._k), schema)
+
+
+def _needed_reach(probed: DataFrame, k: int, recall: float) -> float:
+    """The reach with which the share ``recall`` of the probes' rows would have been good enough."""
+    of_window = Window.partitionBy(*MOTION_WINDOW)
+    last_distance = F.max(F.when(F.col("position") <= k, F.col("distance"))).over(of_window)
+    needed = (
+        _ranked(probed)
+        .withColumn("limit", SLACK * last_distance)
+        .where(F.col("distance") <= F.col("limit"))
+        .withColumn("position", F.row_number().over(of_window.orderBy("closeness")))
+        .where(F.col("position") <= k)
+    )
+    return needed.agg(F.percentile_approx("closeness", recall)).first()[0] or 0.0
 
 
-def _search_tree(windows: DataFrame, sample: pa.Table, depth: int, k: int) -> DataFrame:
-    """Each window's ``neighbours`` in its own cell, and any nearer ones in the cells around it."""
-    tree = CellTree.grow(_matrix(sample["profile"]), depth)
-    at_home = windows.withColumn("cell", _own_cell(tree))
-    candidates = materialize(_without_surplus_twins(at_home, k), "candidates")
-    found = materialize(_search(at_home, candidates, k), "nearest-in-cell")
-    cells = _other_cells(tree, sample.slice(0, N_LANDMARKS), candidates, k)
-    visits = (
-        found.withColumn("radius", F.coalesce(F.get("neighbours.distance", k - 1), "radius"))
-        .withColumn("cell", F.explode_outer(cells))
-        .where(F.col("cell").isNotNull())
-        .drop("neighbours")
-    )
-    return found.unionByName(_search(materialize(visits, "visits"), candidates, k))
+def _ranked(found: DataFrame) -> DataFrame:
+    nearest_first = Window.partitionBy(*MOTION_WINDOW).orderBy("distance", *NEIGHBOUR)
+    pairs = found.select(*MOTION_WINDOW, "closeness", F.inline("neighbours"))
+    return pairs.withColumn("position", F.row_number().over(nearest_first))
 
 
-def _draw_sample(windows: DataFrame) -> tuple[pa.Table, int]:
-    """A random sample to grow the tree from, and the tree's depth. Neither affects the result."""
-    n = max(1, windows.count())
-    cores = windows.sparkSession.sparkContext.defaultParallelism
-    n_cells = max(1, n / WINDOWS_PER_CELL, min(cores, n / MIN_WINDOWS_PER_CELL))
-    depth = min(MAX_DEPTH, math.ceil(math.log2(n_cells)))
-    drawn = windows.sample(min(1.0, (SAMPLE_PER_CELL << depth) / n), seed=0)
-    sample = drawn.select("owner", "profile").toArrow()
-    shuffled = sample.take(np.random.default_rng(0).permutation(len(sample)))
-    return shuffled, min(depth, max(0, len(sample).bit_length() - 1))
+def _along_principal_axes(windows: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """Turn the profiles, which keeps their distances and makes boxes fit them far better."""
+    drawn = windows.sample(min(1.0, N_PROBES / n), seed=0).select("profile")
+    sample = _matrix(drawn.toArrow()["profile"])
+    if not len(sample):
+        return windows, 1
+    centred = sample - sample.mean(axis=0)
+    axes = np.linalg.eigh(centred.T @ centred)[1].T.tolist()
+    turned = [add_up(F.col("profile")[at] * part for at, part in enumerate(axis)) for axis in axes]
+    return windows.withColumn("profile", F.array(*turned)), len(axes)
 
 
 def _without_surplus_twins(windows: DataFrame, k: int) -> DataFrame:
@@ -89,78 +145,90 @@ def _without_surplus_twins(windows: DataFrame, k: int) -> DataFrame:
     return windows
 
 
-def _own_cell(tree: CellTree) -> Column:
-    def locate(profiles: pa.Array) -> pa.Array:
-        index, cell = tree.cells_within(_matrix(profiles), np.zeros(len(profiles)))
-        return pa.array(cell[index.argsort()])
+def _boxes(candidates: DataFrame, n_axes: int, height: int, n_levels: int) -> DataFrame:
+    """Each ``child`` at a height with its box and its main owner, under its ancestor ``cell``."""
+    corners = {"low": F.min, "high": F.max}
 
-    return F.arrow_udf(locate, "long")("profile")
+    def corner(name: str, of: str) -> Column:
+        return F.array(*[corners[name](F.col(of)[axis]) for axis in range(n_axes)]).alias(name)
 
+    return (
+        candidates.groupBy(F.shiftright("cell", height).alias("child"), "owner")
+        .agg(F.count("*").alias("n"), *[corner(name, "profile") for name in corners])
+        .groupBy("child")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("n").alias("n_main"),
+            F.max_by("owner", "n").alias("main"),
+            *[corner(name, name) for name in corners],
+        )
+        .withColumn("cell", F.shiftright("child", n_levels))
+    )
 
-def _other_cells(tree: CellTree, landmarks: pa.Table, candidates: DataFrame, k: int) -> Column:
-    """The cells besides its own in which a window may have a neighbour nearer than ``radius``.
 
-    A long session can fill whole cells. Those hold nothing for its own windows, which then take
-    their bound from the sampled landmarks.
-    """
-    marks, mark_owners = _matrix(landmarks["profile"]), landmarks["owner"].to_numpy()
-    ranges = candidates.groupBy("cell").agg(F.min("owner"), F.max("owner")).toPandas().to_numpy()
-    owner_range = np.zeros((1 << len(tree.axes), 2), dtype=np.int64)
-    owner_range[ranges[:, 0]] = ranges[:, 1:]
-
-    def route(profiles: pa.Array, owner: pa.Array, own: pa.Array, radius: pa.Array) -> pa.Array:
-        points, owners, radii = _matrix(profiles), owner.to_numpy(), np.array(radius)
-        unbounded = np.isinf(radii)
-        if unbounded.any():
-            lost = points[unbounded], owners[unbounded]
-            _, distances = nearest_foreign(*lost, marks, mark_owners, k)
-            radii[unbounded] = distances[:, -1] * (1 + 1e-9) + 1e-9
-        index, cell = tree.cells_within(points, radii)
-        useful = (cell != own.to_numpy()[index]) & (owner_range[cell] != owners[index, None]).any(1)
-        index, cell = index[useful], cell[useful]
-        return _group(index, len(points), pa.array(cell[index.argsort()]))
-
-    return F.arrow_udf(route, "array<long>")("profile", "owner", "cell", "radius")
-
-
-def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Add to each visit the ``neighbours`` in its cell: up to ``k`` within its ``radius``."""
-
-    def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        index, distances = nearest_foreign(
-            *(_matrix(visitors["profile"]), visitors["owner"].to_numpy()),
-            *(_matrix(residents["profile"]), residents["owner"].to_numpy()),
-            k,
-        )
-        is_near = distances < visitors["radius"].to_numpy()[:, None]
-        picked = [residents[name].take(index[is_near]).combine_chunks() for name in MOTION_WINDOW]
-        fields = [*picked, distances[is_near]]
-        matches = pa.StructArray.from_arrays(fields, [*NEIGHBOUR, "distance"])
-        neighbours = _group(is_near.nonzero()[0], len(visitors), matches)
-        return visitors.drop_columns("part").append_column("neighbours", neighbours)
-
-    # A much visited cell is searched by several tasks, each with a copy of its residents.
+def _meet(
+    visits: DataFrame,
+    residents: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Apply a function to each cell's visits and residents. Many visits take several tasks."""
     n_parts = F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("n_parts")
-    # There are at most 2 ** MAX_DEPTH cells.
-    parts = F.broadcast(visits.groupBy("cell").agg(n_parts))
-    own_part = F.pmod(F.xxhash64(*MOTION_WINDOW), "n_parts")
+    parts = Summary(visits.groupBy("cell").agg(n_parts), ["cell"])
+    window = F.xxhash64(*MOTION_WINDOW)
+    visitors = parts.join_to(visits, window).withColumn("part", F.pmod(window, "n_parts"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-    visitors = visits.join(parts, "cell").select(*visits.columns, own_part.alias("part"))
-    residents = candidates.join(parts, "cell").withColumn("part", every_part)
-    neighbour = f"struct<{NEIGHBOUR[0]} string, {NEIGHBOUR[1]} long, distance double>"
-    return (
-        visitors.groupBy("cell", "part")
-        .cogroup(residents.groupBy("cell", "part"))
-        .applyInArrow(search_cell, f"{visits.schema.toDDL()}, neighbours array<{neighbour}>")
+    hosts = parts.join_to(residents, F.col("cell")).withColumn("part", every_part)
+    # Both sides may stem from one table, so their columns are named anew.
+    left, right = (side.toDF(*side.columns).groupBy("cell", "part") for side in (visitors, hosts))
+    columns = visits.columns
+    return left.cogroup(right).applyInArrow(
+        lambda guests, hosts: function(guests.select(columns), hosts),
+        (schema or visits.schema).toNullable(),
     )
 
 
+def _descend(n_levels: int, windows: pa.Table, sample: pa.Table) -> pa.Table:
+    below = split_cells(_matrix(windows["profile"]), _matrix(sample["profile"]), n_levels)
+    return _with(windows, cell=windows["cell"].to_numpy() << n_levels | below)
+
+
+def _route(k: int, reach: float, visitors: pa.Table, boxes: pa.Table) -> pa.Table:
+    """Send visitors on to the children that are close enough and hold other sessions' windows.
+
+    A long session can fill whole cells, which give its windows no bound. They take one from the far
+    corner of a box that surely holds ``k`` others.
+    """
+    corners = _matrix(boxes["low"]), _matrix(boxes["high"])
+    nearest, farthest = box_distances(_matrix(visitors["profile"]), *corners)
+    n, n_main, main, child = (boxes[name].to_numpy() for name in ("n", "n_main", "main", "child"))
+    n_foreign = np.where(visitors["owner"].to_numpy()[:, None] == main, n - n_main, n_main)
+    n_foreign = np.maximum(n_foreign, n - n_main)
+    bound = np.where(n_foreign >= k, farthest, np.inf).min(axis=1) * (1 + 1e-9) + 1e-9
+    radius = np.minimum(visitors["radius"].to_numpy(), bound)
+    row, box = np.nonzero((nearest < radius[:, None]) & (n_foreign > 0))
+    closeness = nearest[row, box] / radius[row]
+    onward = _with(visitors.take(row), cell=child[box], radius=radius[row], closeness=closeness)
+    return onward.filter(closeness <= reach)
+
+
+def _search_cell(k: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    index, distances = nearest_foreign(
+        *(_matrix(visitors["profile"]), visitors["owner"].to_numpy()),
+        *(_matrix(residents["profile"]), residents["owner"].to_numpy()),
+        k,
+    )
+    is_near = distances < visitors["radius"].to_numpy()[:, None]
+    picked = [residents[name].take(index[is_near]).combine_chunks() for name in MOTION_WINDOW]
+    matches = pa.StructArray.from_arrays([*picked, distances[is_near]], [*NEIGHBOUR, "distance"])
+    offsets = np.append(0, is_near.sum(axis=1).cumsum()).astype(np.int32)
+    return visitors.append_column("neighbours", pa.ListArray.from_arrays(offsets, matches))
+
+
+def _with(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)
+
+
 def _matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = np.asarray(pc.list_flatten(profiles))
     return values.reshape(len(profiles), len(values) // max(1, len(profiles)))
-
-
-def _group(rows: np.ndarray, n_rows: int, values: pa.Array) -> pa.ListArray:
-    """One list per row, from values that are ordered by the ``rows`` to which they belong."""
-    offsets = np.concatenate([[0], np.bincount(rows, minlength=n_rows).cumsum()])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

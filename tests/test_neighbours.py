@@ -1,20 +1,21 @@
-"""The neighbour search stays exact when the tree is deep and the data lopsided."""
+"""The neighbour search finds what it promises, also with a deep tree and lopsided data."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from motionlake.operators import neighbours
-from motionlake.operators.cells import CellTree
 from tests.builders import at
 
 
-def search(spark, sessions, points):
-    rows = [(s, at(10 * n), p) for n, (s, p) in enumerate(zip(sessions, points.tolist()))]
-    profiles = spark.createDataFrame(rows, ["session_id", "startdate", "profile"])
-    found = neighbours.similar_windows(profiles).orderBy("startdate", "position").collect()
-    assert all(row.neighbour_session_id != row.session_id for row in found)
-    assert len({(row.startdate, row.neighbour_startdate) for row in found}) == len(found)
-    return [row.distance for row in found]
+def search(spark, sessions, points, recall=1.0):
+    times = [at(10 * n) for n in range(len(points))]
+    rows = pa.table({"session_id": sessions, "startdate": times, "profile": points.tolist()})
+    found = neighbours.similar_windows(spark.createDataFrame(rows), recall=recall).toArrow()
+    found = found.sort_by([("startdate", "ascending"), ("position", "ascending")]).to_pandas()
+    assert (found.neighbour_session_id != found.session_id).all()
+    assert not found.duplicated(["startdate", "neighbour_startdate"]).any()
+    return found.distance.tolist()
 
 
 def all_pairs_answer(sessions, points):
@@ -29,6 +30,7 @@ def all_pairs_answer(sessions, points):
 def test_a_hot_session_and_a_hot_profile(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "WINDOWS_PER_CELL", 40)
     monkeypatch.setattr(neighbours, "SEARCHES_PER_TASK", 200)
+    monkeypatch.setattr(neighbours, "LEVELS_PER_STEP", 4)
     rng = np.random.default_rng(5)
     ordinary = np.sort(rng.gamma(2, size=(900, 9)), axis=1)
     one_long_session = 30 + rng.normal(0, 0.01, size=(900, 9))
@@ -44,9 +46,20 @@ def test_fewer_neighbours_only_if_fewer_exist(spark, sessions):
     assert search(spark, sessions, points) == pytest.approx(all_pairs_answer(sessions, points))
 
 
-def test_the_tree_sends_a_point_to_few_cells():
-    points = np.random.default_rng(7).normal(size=(16_384, 9)) * 0.3 ** np.arange(9)
-    tree = CellTree.grow(points, depth=8)
-    own_cells = tree.cells_within(points, np.zeros(len(points)))[1]
-    assert set(np.bincount(own_cells)) == {64}
-    assert len(tree.cells_within(points, np.full(len(points), 0.05))[1]) < 4 * len(points)
+def test_visits_stay_level_as_the_data_grow_and_nine_rows_in_ten_are_near(spark, monkeypatch):
+    plan_visits, visits_per_window = neighbours._Tree.visits, []
+
+    def counting(tree, at_home, reach):
+        visits = plan_visits(tree, at_home, reach)
+        if reach < 1:
+            visits_per_window.append(1 + visits.count() / at_home.count())
+        return visits
+
+    monkeypatch.setattr(neighbours._Tree, "visits", counting)
+    for n in (16_000, 128_000):
+        points = np.sort(np.random.default_rng(n).gamma(2, size=(n, 9)), axis=1)
+        found = search(spark, [f"s{number}" for number in range(n)], points, neighbours.RECALL)
+        rows = range(0, n, n // 400)
+        third = [np.partition(np.linalg.norm(points - points[x], axis=1), 3)[3] for x in rows]
+        assert (np.reshape(found, (n, 3))[rows].T <= 1.05 * np.array(third)).mean() >= 0.9
+    assert visits_per_window[1] < min(1.5 * visits_per_window[0], 2.5)
