@@ -30,30 +30,28 @@ def session_summary(readings: DataFrame) -> DataFrame:
             F.sum("n_readings").alias("n_readings"),
         )
     )
-    n_messages = F.count_distinct("message_id").alias("n_messages")
-    messages = in_sessions.groupBy("session_id").agg(n_messages)
     missing = [F.when(F.count_if(is_sensor(name)) == 0, name) for name in sorted(PLOTTED_SENSORS)]
+    by_sensor_and_by_message = [["session_id", "sensor_name"], ["session_id", "message_id"]]
     contents = (
         in_sessions.select("session_id", "message_id", "sensor_name", "sensor_time")
         .distinct()
-        .groupBy("session_id", "sensor_name")
+        .groupingSets(by_sensor_and_by_message, "session_id", "sensor_name", "message_id")
         .agg(
-            F.count("*").alias("n"),
+            F.when(F.grouping("message_id") == 1, F.count("*")).alias("n"),
             F.min("sensor_time").alias("first_time"),
             F.max("sensor_time").alias("last_time"),
         )
         .groupBy("session_id")
         .agg(
             F.sum("n").alias("n_original"),
+            F.count("message_id").alias("n_messages"),
             F.count("sensor_name").alias("n_sensors"),
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             F.concat_ws(",", *missing).alias("missing_sensors"),
         )
     )
-    summary = volumes.join(messages, "session_id").join(contents, "session_id")
-    counts = ("n_original", "n_messages", "n_sensors")
-    return summary.select(*volumes.columns, *counts, "first_time", "last_time", "missing_sensors")
+    return volumes.join(contents, "session_id")
 
 
 def lost_message_ranges(readings: DataFrame) -> DataFrame:

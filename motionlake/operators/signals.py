@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.functions.clock import MILLISECOND, SECOND
-from motionlake.functions.columns import ceil_div, floor_div, is_finite
+from motionlake.functions.columns import add_up, ceil_div, floor_div, is_finite
 from motionlake.functions.geometry import rotate, vector
 from motionlake.operators.blocks import so_far, with_margins, within_block
 from motionlake.operators.readings import (
@@ -34,10 +34,9 @@ from motionlake.schemas import (
 
 ALIGNED_PREFIXES = {ACCELEROMETER: "acc", GYROSCOPE: "gyro", GRAVITY: "grav", MAGNETOMETER: "mag"}
 
-# After 120 time constants even the greatest 32-bit float has decayed below 1e-13.
+# In time constants. After 120 even the greatest 32-bit float has decayed below 1e-13.
 FILTER_MEMORY = 120
-# With its margin a block spans 600 time constants, and exp(600) times any float fits a double.
-FILTER_BLOCK = 480
+FILTER_BLOCK = 30
 
 
 def latest_sample(sensor: str, values: Sequence[str], max_age: int) -> Column:
@@ -121,29 +120,59 @@ def smooth(samples: DataFrame, time_constant: int = 500 * MILLISECOND) -> DataFr
     """A first-order low-pass filter for unevenly timed samples.
 
     The filter is ``s = w * previous s + (1 - w) * value`` with ``w = exp(-dt / time_constant)``.
-    Multiplied by ``exp(t / time_constant)`` this recurrence becomes a running sum. Each block
-    starts it so far back that earlier samples are below the precision of the result.
+    Multiplied by ``exp(t / time_constant)`` this recurrence becomes a running sum, which each block
+    takes over its own samples. It adds what is left of the sums of the blocks before it, as far
+    back as they are above the precision of the result.
     """
-    width = FILTER_BLOCK * time_constant
-    in_order = within_block(["session_id"], "sensor_time")
-    time = F.col("sensor_time")
-    elapsed = time - F.lag(time).over(in_order)
-    weights = {
-        "share": F.coalesce(-F.expm1(-elapsed / time_constant), F.lit(1)),
-        "growth": F.exp((time - F.min(time).over(so_far(in_order))) / time_constant),
-    }
-    share, growth = F.col("share"), F.col("growth")
-    smoothed = {
-        f"smooth_{axis}": F.sum(growth * share * F.col(column)).over(so_far(in_order)) / growth
-        for axis, column in AXIS_CHANNELS.items()
+    block, time = ["session_id", "block"], F.col("sensor_time")
+    in_order = within_block(["session_id"], time)
+    of_session = Window.partitionBy("session_id").orderBy("block")
+
+    def decay(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.exp(F.try_subtract(earlier, later) / time_constant), F.lit(0.0))
+
+    # A block's first sample is left out of its sums, as its weight depends on the block before.
+    share = F.coalesce(-F.expm1((F.lag(time).over(in_order) - time) / time_constant), F.lit(0.0))
+    fading = F.col("fading")
+    sums = {
+        f"sum_{axis}": F.sum(F.col("share") * F.col(axis) / fading).over(so_far(in_order)) * fading
+        for axis in AXES
     }
-    return (
-        with_margins(samples, before=FILTER_MEMORY * time_constant, width=width)
-        .withColumns(weights)
-        .withColumns(smoothed)
-        .where("is_own")
-        .select("session_id", "sensor_time", *smoothed)
+    within = (
+        samples.withColumn("block", floor_div(time, FILTER_BLOCK * time_constant))
+        .withColumns({"share": share, "fading": decay(F.min(time).over(so_far(in_order)), time)})
+        .withColumns(sums)
+    )
+
+    first, last = F.col("first"), F.col("last")
+    first_share = 1 - decay(F.lag(last).over(of_session), first)
+
+    def opening(axis: str) -> Column:
+        closing = F.col(f"sum_{axis}") + F.col(axis) * decay(first, last)
+        left_over = [
+            F.lag(closing, back, 0.0).over(of_session)
+            * decay(F.lag(last, back).over(of_session), first)
+            for back in range(1, FILTER_MEMORY // FILTER_BLOCK + 1)
+        ]
+        return add_up([F.col(axis), *left_over]).alias(f"opening_{axis}")
+
+    openings = (
+        within.groupBy(*block)
+        .agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            *[F.min_by(axis, time).alias(axis) for axis in AXES],
+            *[F.max_by(name, time).alias(name) for name in sums],
+        )
+        .withColumns({axis: first_share * F.col(axis) for axis in AXES})
+        .select(*block, *map(opening, AXES))
     )
+    smoothed = [
+        (F.col(f"sum_{column}") + F.col(f"opening_{column}") * fading).alias(f"smooth_{axis}")
+        for axis, column in AXIS_CHANNELS.items()
+    ]
+    # An outer join pushes no filter into one side, so both can share the shuffled samples.
+    return within.join(openings, block, "left").select("session_id", "sensor_time", *smoothed)
 
 
 def integrate_gyroscope(readings: DataFrame, max_gap: int = SECOND) -> DataFrame:

@@ -30,7 +30,7 @@ from motionlake.schemas import WINDOW_KEY, WINDOW_SECONDS
 DEVICE_SENSOR = ("device_id", "sensor_name")
 INTERVAL_RANKS = {"median_interval_ns": percentile(50), "p95_interval_ns": percentile(95)}
 LATENESS_LIMITS = (10, 60, 600, 3_600, 86_400)
-ARRIVAL_BLOCK_MICROS = 600 * MICROS_PER_SECOND
+ARRIVAL_BLOCK_MICROS = 10 * MICROS_PER_SECOND
 # Stands in for an interval of more than 292 years, which 64 bits cannot hold.
 LONGEST_INTERVAL = 2**63 - 1
 

@@ -14,12 +14,17 @@ SIZE_DEPENDENT = (
     "arrival_delay_profile",
     "calibrate_magnetometer",
     "correct_session_clocks",
+    "curate_reading_archive",
     "detect_falls",
     "device_health_report",
+    "discover_motion_motifs",
+    "erase_device_data",
     "fuse_orientation",
     "gyroscope_bias",
-    "load_upload_files",
     "sampling_rate_profile",
+    "service_latency_percentiles",
+    "similar_motion_windows",
+    "stream_activity_scoring",
     "stream_impact_rotation_pairs",
     "stream_range_alerts",
     "window_channel_statistics",
@@ -27,13 +32,14 @@ SIZE_DEPENDENT = (
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_limits_change_the_plan_but_not_the_result(spark, odd_dir, monkeypatch, name):
-    query = all_queries()[name]
-    usual = query(spark, odd_dir).toArrow()
-    monkeypatch.setattr(joins, "MAX_SMALL_GROUP", 100)
+def test_limits_change_the_plan_but_not_the_result(spark, odd_dir, data_dir, monkeypatch, name):
+    # The odd readings are random, and hold no motif.
+    query, folder = all_queries()[name], data_dir if "motifs" in name else odd_dir
+    usual = query(spark, folder).toArrow()
+    monkeypatch.setattr(joins, "MAX_SMALL_GROUP", 20)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert len(usual) > 0
-    assert_same_rows(query(spark, odd_dir), usual)
+    assert_same_rows(query(spark, folder), usual)
 
 
 def test_a_few_rows_with_long_keys_are_not_broadcast(spark, monkeypatch):

@@ -3,18 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from motionlake.operators import blocks, signals
+from motionlake.functions.clock import SECOND
+from motionlake.operators import fusion, motifs, signals
 from motionlake.operators.readings import acceleration_samples
 from motionlake.plans.catalogue import all_queries
-from motionlake.sources import tables
+from motionlake.schemas import CHANNELS
 from tests.builders import T0
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, monkeypatch, capsys):
-    # Large tables are scanned in parallel as they lie, and are not dealt out first.
-    monkeypatch.setattr(tables, "SPREAD_BYTES_PER_CORE", 0)
-
+def plan_of(spark, data_dir, capsys):
     def explain(name, mode="simple"):
         all_queries()[name](spark, data_dir).explain(mode)
         return capsys.readouterr().out
@@ -60,7 +58,7 @@ def test_signal_queries_read_only_their_sensor_and_columns(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["align_sensors", "resample_readings", "smooth_acceleration", "world_frame_acceleration"]
+    ["align_sensors", "resample_readings", "world_frame_acceleration"]
     + ["rolling_spikes", "dominant_frequency"],
 )
 def test_ordered_signal_work_takes_one_shuffle_after_removing_repeats(plan_of, name):
@@ -69,14 +67,40 @@ def test_ordered_signal_work_takes_one_shuffle_after_removing_repeats(plan_of, n
     assert "Join" not in plan and "Python" not in plan
 
 
-def test_one_long_session_is_spread_over_all_tasks(spark, without_coalescing):
+def test_smoothing_scans_and_deals_out_its_samples_once(spark, data_dir, capsys):
+    smoothed = all_queries()["smooth_acceleration"](spark, data_dir)
+    smoothed.collect()
+    smoothed.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "Python" not in plan
+
+
+def test_the_session_summary_scans_the_archive_twice(plan_of):
+    assert plan_of("session_summary").count("FileScan") == 2
+
+
+@pytest.mark.parametrize("minutes", [4, 800])
+@pytest.mark.parametrize(
+    "sensor, operator",
+    [
+        ("accelerometer", lambda rows: signals.smooth(acceleration_samples(rows))),
+        ("accelerometer", lambda rows: motifs.gestures(acceleration_samples(rows), cycles=False)),
+        ("gyroscope", lambda rows: fusion.fuse_orientation(rows, rows)),
+    ],
+    ids=["smoothing", "gestures", "fusion"],
+)
+def test_one_session_is_spread_over_tasks(spark, without_coalescing, sensor, operator, minutes):
+    time = T0 + F.col("id") * (minutes * 60 * SECOND // 200_000)
+    strength = F.when(time % (4 * SECOND) < SECOND, 5.0).otherwise(0.01)
     readings = spark.range(200_000).select(
         F.col("id").alias("reading_id"),
         F.lit("the only session").alias("session_id"),
-        F.lit("accelerometer").alias("sensor_name"),
-        (T0 + F.col("id") * (blocks.LONG_BLOCK // 1_000)).alias("sensor_time"),
-        *[F.rand(seed).cast("float").alias(f"{axis}_value") for seed, axis in enumerate("xyz")],
+        F.lit(sensor).alias("sensor_name"),
+        time.alias("sensor_time"),
+        F.lit(0).alias("n_calibrated"),
+        *[(strength * F.rand(n)).cast("float").alias(x) for n, x in enumerate(CHANNELS.values())],
     )
-    smoothed = signals.smooth(acceleration_samples(readings))
-    per_task = smoothed.groupBy(F.spark_partition_id()).agg(F.count("smooth_x")).collect()
-    assert max(n for _, n in per_task) < 200_000 * 0.2
+    result = operator(readings)
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(result.columns[4]))
+    sizes = [n for _, n, _ in per_task.collect()]
+    assert max(sizes) < sum(sizes) * (0.2 if minutes > 4 else 0.55)
