@@ -35,6 +35,8 @@ MOVING_SAMPLES = 3
 FIXED_POINT = 2**14
 # Added to the variance of each feature, so that tiny training sets can be fitted too.
 RIDGE = 1e-4
+# Owners write the tags, and every activity becomes a term of the model.
+MAX_LABELS = 256
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,9 @@ def _fit(training: DataFrame) -> ActivityModel:
     moments = training.groupBy("label").agg(
         F.count("*"), F.array(*map(F.avg, features)), symmetric_matrix(features, F.covar_pop)
     )
-    classes = sorted(moments.collect())
+    classes = sorted(moments.take(MAX_LABELS + 1))
+    if len(classes) > MAX_LABELS:
+        raise ValueError(f"the tags name more than {MAX_LABELS} activities: group them first")
     if not classes:
         return ActivityModel([], [], [])
     labels, sizes, means, covariances = map(np.array, zip(*classes))

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,13 @@ SUBJECTS = (
 def all_queries() -> dict[str, Query]:
     """The public functions of every subject's ``queries`` module."""
     modules = [import_module(f"{__package__}.{subject}.queries") for subject in SUBJECTS]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module itself defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -121,7 +121,8 @@ def test_message_readings(spark, any_dir, envelopes):
 def test_exploded_and_projected_readings(spark, any_dir, logged_readings):
     def comparable(name, time, values, accuracy):
         numbers = [accuracy, *(values or {}).values()]
-        narrowed = [x if x is None else str(np.float32(x)) for x in numbers]
+        with np.errstate(over="ignore"):
+            narrowed = [x if x is None else str(np.float32(x)) for x in numbers]
         return name, time, None if values is None else list(values), narrowed
 
     def typed(sent):

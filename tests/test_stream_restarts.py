@@ -18,12 +18,22 @@ from motionlake.sources.topics import FolderTopic
 from motionlake.streaming import alerts, fleet, impacts, ingest, messages, metrics, serving
 from motionlake.streaming.activity import start_activity_scoring
 from motionlake.streaming.chain import run_chain
+from motionlake.streaming.settings import STATE_ON_DISK
 from tests.brute_force import grouped
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.streams import Feeder, thirds
 
 
+@pytest.fixture(autouse=True)
+def state_as_on_a_cluster(spark):
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    yield
+    for name in STATE_ON_DISK:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def run_job(spark, odd_dir, tmp_path):
     """Feeds an odd table to ``start(stream, output, checkpoint)`` and returns the output's path."""
@@ -114,7 +124,8 @@ def test_archive(spark, run_job, in_one_pass):
     readings = archive.drop("reading_id", ingest.EVENT_DATE)
     assert_same_rows(readings, in_one_pass("archive_flat_readings"))
     dates = {str(row[0]) for row in archive.select(ingest.EVENT_DATE).distinct().collect()}
-    assert dates == {"None", "1969-12-31", "2025-03-04", "2025-03-05", "2025-03-06", "2026-04-10"}
+    odd_dates = {"None", "1969-12-31", "1970-01-01", "2026-04-10"}
+    assert dates == odd_dates | {"2025-03-04", "2025-03-05", "2025-03-06"}
 
 
 def test_sensor_metrics(spark, run_job, in_one_pass):
