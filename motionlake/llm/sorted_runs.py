@@ -56,11 +56,13 @@ class SortedRuns:
     def add(self, hashes: DataFrame, batch_id: int) -> None:
         """Store the unseen hashes of a batch, each with its smallest ``doc_id``.
 
-        Batch ids ascend from 0 or more. One that is not above all earlier ones is a retry, and
-        adds nothing.
+        Batch ids count up by one, from 0 or more. An earlier one is a retry, and adds nothing.
         """
-        if any(batch_id <= run.last_batch for run in self.runs()):
-            return
+        if runs := self.runs():
+            if runs[0].first_batch <= batch_id <= runs[-1].last_batch:
+                return
+            if batch_id != runs[-1].last_batch + 1:
+                raise ValueError(f"batch {batch_id} does not follow batch {runs[-1].last_batch}")
         self._compact()
         unseen = hashes.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"))
         unseen = unseen.repartition(self._n_buckets, *KEY)

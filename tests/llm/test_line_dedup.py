@@ -51,6 +51,8 @@ def test_batches_are_compacted_and_survive_restarts_and_retries(spark, tmp_path)
     assert index.runs() == [(0, 3, 2, 2), (4, 4, 0, 2)]
     retried = by_id(dedup_batch(documents(spark, batches[1]), index, 1), *RESULT)
     assert retried == {doc_id: found[doc_id] for doc_id in batches[1]}
+    with pytest.raises(ValueError, match="does not follow"):
+        dedup_batch(documents(spark, {}), index, 6)
     assert not spark.catalog.listTables(pattern="sorted_run*")
 
     history = plan_of(index.entries(4).join(index.entries(0).hint("merge"), KEY, "anti"))

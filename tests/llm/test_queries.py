@@ -1,21 +1,17 @@
 """What all corpus queries have in common."""
 
-import inspect
-
 import duckdb
 import pytest
 
 from motionlake.llm import queries
+from motionlake.llm.__main__ import main
 from motionlake.llm.tables import SCHEMAS
+from motionlake.plans.catalogue import queries_in
 from motionlake.plans.sql import expected_sql
 from tests.compare import assert_same_rows
 from tests.llm.corpora import table
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = queries_in(queries)
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +34,8 @@ def test_against_sql(spark, data_dir, name):
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         wanted = connection.sql(expected_sql(QUERIES[name])).to_arrow_table()
     assert_same_rows(QUERIES[name](spark, data_dir), wanted)
+
+
+def test_the_command_line_stores_a_result(spark, data_dir, sample_rows, tmp_path):
+    main(["secret_spans", "--data", data_dir, "--output", output := str(tmp_path / "spans")])
+    assert spark.read.parquet(output).count() == len(sample_rows)
