@@ -9,7 +9,9 @@ _FRAGMENT = re.compile(r"\{\{(\w+)\}\}")
 
 def expected_sql(query: Callable) -> str | None:
     """The statement beside a query, if any, with each ``{{fragment}}`` filled in as a subquery."""
-    path = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    path = files(package) / f"{query.__name__}.sql"
     return _fill(path.read_text()) if path.is_file() else None
 
 
