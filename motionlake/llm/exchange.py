@@ -3,9 +3,14 @@
 As Spark rows, a hash and its coordinates take several times the bytes of the word itself. A task
 therefore deals its records into buckets, and sends each bucket one row of compressed columns. The
 number of buckets follows the size of the corpus, so that a bucket always fits in memory.
+
+With millions of buckets, blocks would shrink to single records again. A task thus never writes to
+more than ``MAX_FAN_OUT`` of them, and records reach theirs in hops, one digit of its number each.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.llm.arrays import run_starts
-from motionlake.llm.corpus import arrow_schema, as_batch, map_chunks, shuffle_partitions
+from motionlake.llm.corpus import arrow_schema, as_batch, map_chunks
 from motionlake.llm.hashing import mix
 
-BLOCKS = "bucket long, columns array<binary>"
+BLOCKS = "bucket int, columns array<binary>"
+MAX_FAN_OUT = 2_048
+MAX_TASKS = 2**16
 
 
 class Exchange:
@@ -28,7 +35,10 @@ class Exchange:
         if n_bytes is None:
             n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.chunk_bytes = chunk_bytes
-        self.n_buckets = max(n_bytes // chunk_bytes, shuffle_partitions(rows))
+        wanted = max(n_bytes // chunk_bytes, rows.sparkSession.sparkContext.defaultParallelism, 2)
+        self._n_hops = math.ceil(math.log(wanted, MAX_FAN_OUT))
+        self._fan_out = math.ceil(wanted ** (1 / self._n_hops))
+        self.n_buckets = self._fan_out**self._n_hops
 
     def scatter(self, docs: DataFrame, function: Callable[[pa.RecordBatch], list]) -> DataFrame:
         """The blocks that ``function`` packs for each chunk of documents.
@@ -40,29 +50,35 @@ class Exchange:
 
     def pack(self, keys: np.ndarray, *columns: np.ndarray) -> list[Sequence]:
         """Integer columns as blocks. Records with equal ``keys`` go to the same bucket."""
-        buckets = mix(keys) % self.n_buckets
-        ordered = np.sort(buckets << 32 | np.arange(len(keys), dtype=np.uint64)).view(np.int64)
-        buckets, order = ordered >> 32, ordered & (2**32 - 1)
-        starts = np.flatnonzero(run_starts(buckets))
-        compress = zstandard.ZstdCompressor(1).compress
-        blocks = [[] for _ in starts]
-        for column in columns:
-            # Byte by byte, the unused high bytes of small numbers compress to nothing.
-            planes = column[order].astype("<i8").view(np.uint8).reshape(-1, 8).T
-            for block, (start, stop) in zip(blocks, pairwise([*starts, len(order)])):
-                block.append(compress(np.ascontiguousarray(planes[:, start:stop])))
-        return [buckets[starts], blocks]
+        targets = mix(keys) % self.n_buckets
+        return self._hop(self._n_hops - 1, targets, *columns)
+
+    def gather(
+        self, blocks: DataFrame, function: Callable[..., Iterable], schema: str = BLOCKS
+    ) -> DataFrame:
+        """Call ``function`` with the columns of each bucket. It returns columns of ``schema``."""
+        for hops_left in reversed(range(self._n_hops - 1)):
+            blocks = self._per_bucket(blocks, partial(self._hop, hops_left), BLOCKS)
+        return self._per_bucket(blocks, function, schema)
 
+    def _hop(self, hops_left: int, targets: np.ndarray, *columns: np.ndarray) -> list[Sequence]:
+        """Get one more leading digit right. The others are the sender's own, which spreads them."""
+        if not hops_left:
+            return _blocks(targets, columns)
+        spread = self._fan_out**hops_left
+        own_digits = sum(int(mix(column.astype(np.int64)).sum()) for column in columns) % spread
+        return _blocks(targets - targets % spread + own_digits, [targets, *columns])
 
-def gather(blocks: DataFrame, function: Callable[..., Iterable], schema: str = BLOCKS) -> DataFrame:
-    """Call ``function`` with the columns of each bucket. It returns columns of ``schema``."""
-    result = arrow_schema(schema)
+    def _per_bucket(self, blocks: DataFrame, function: Callable, schema: str) -> DataFrame:
+        result = arrow_schema(schema)
 
-    def apply(bucket: pa.Table) -> pa.Table:
-        columns = map(_unpack, zip(*bucket["columns"].to_pylist()))
-        return pa.table(as_batch(function(*columns), result))
+        def apply(bucket: pa.Table) -> pa.Table:
+            columns = map(_unpack, zip(*bucket["columns"].to_pylist()))
+            return pa.table(as_batch(function(*columns), result))
 
-    return blocks.groupBy("bucket").applyInArrow(apply, schema)
+        # Buckets are even already, and hashing their numbers would pile several on one task.
+        dealt = blocks.repartitionById(min(self.n_buckets, MAX_TASKS), "bucket")
+        return dealt.groupBy("bucket").applyInArrow(apply, schema)
 
 
 def chunk_salt(doc_ids: np.ndarray) -> np.uint64:
@@ -70,6 +86,20 @@ def chunk_salt(doc_ids: np.ndarray) -> np.uint64:
     return mix(doc_ids[:1])[0]
 
 
+def _blocks(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> list[Sequence]:
+    ordered = np.sort(buckets.view(np.int64) << 32 | np.arange(len(buckets)))
+    buckets, order = ordered >> 32, ordered & (2**32 - 1)
+    starts = np.flatnonzero(run_starts(buckets))
+    compress = zstandard.ZstdCompressor(1).compress
+    blocks = [[] for _ in starts]
+    for column in columns:
+        # Byte by byte, the unused high bytes of small numbers compress to nothing.
+        planes = column[order].astype("<i8").view(np.uint8).reshape(-1, 8).T
+        for block, (start, stop) in zip(blocks, pairwise([*starts, len(order)])):
+            block.append(compress(np.ascontiguousarray(planes[:, start:stop])))
+    return [buckets[starts], blocks]
+
+
 def _unpack(parts: Iterable[bytes]) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(part), np.uint8).reshape(8, -1) for part in parts]

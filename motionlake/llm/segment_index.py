@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from motionlake.llm.arrays import offsets, ranges, repeated_rows, run_heads, run_starts
 from motionlake.llm.corpus import map_chunks, utf8
-from motionlake.llm.exchange import Exchange, chunk_salt, gather
+from motionlake.llm.exchange import Exchange, chunk_salt
 from motionlake.llm.hashing import mix, window_hashes, word_hashes
 
 # Of the entries that one chunk has in one list, so many meet the other chunks' and speak for all.
@@ -116,9 +116,11 @@ def sieve(rows: DataFrame, scheme: Scheme, exchange: Exchange) -> DataFrame:
     the own band and one for the next, and ``novelty`` is the share of segments that nobody has.
     """
     blocks = exchange.scatter(rows, partial(_signature_blocks, scheme, exchange))
-    matches = gather(blocks, _matched_segments, "doc_id long, is_guest long").groupBy("doc_id")
+    matches = exchange.gather(blocks, _matched_segments, "doc_id long, is_guest long")
     is_guest = F.col("is_guest") == 1
-    tallies = matches.agg(F.count_if(~is_guest).alias("own"), F.count_if(is_guest).alias("next"))
+    tallies = matches.groupBy("doc_id").agg(
+        F.count_if(~is_guest).alias("own"), F.count_if(is_guest).alias("next")
+    )
     return map_chunks(
         rows.join(tallies, "doc_id", "left").fillna(0, ["own", "next"]),
         partial(_judge_tallies, scheme),
@@ -132,8 +134,8 @@ def plan_probes(suspects: DataFrame, scheme: Scheme, exchange: Exchange) -> Data
     Of two similar sets, each looks up a list that the other is in.
     """
     entries = exchange.scatter(suspects, partial(_index_blocks, scheme, exchange))
-    offers = gather(entries, partial(_price_lookups, exchange))
-    return gather(offers, _allocate, "doc_id long, list_id long, is_probe boolean")
+    offers = exchange.gather(entries, partial(_price_lookups, exchange))
+    return exchange.gather(offers, _allocate, "doc_id long, list_id long, is_probe boolean")
 
 
 def _signature_blocks(scheme: Scheme, exchange: Exchange, chunk: pa.RecordBatch) -> list:

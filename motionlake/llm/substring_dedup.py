@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from motionlake.common.workspace import freeing_scratch
 from motionlake.llm.arrays import covered, offsets, ranges, repeated_rows, run_heads, run_starts
 from motionlake.llm.corpus import map_chunks, stage, texts, utf8
-from motionlake.llm.exchange import Exchange, chunk_salt, gather
+from motionlake.llm.exchange import Exchange, chunk_salt
 from motionlake.llm.hashing import window_hashes, word_hashes
 
 WINDOW_WORDS = 13
@@ -72,8 +72,8 @@ def repeated_paths(
     rows = texts(docs)
     exchange = Exchange(rows, chunk_bytes)
     edges = exchange.scatter(rows, partial(_edges, exchange, window_words))
-    steps = gather(edges, partial(_name_edges, exchange))
-    uses = _compact(stage(gather(steps, _walks, _PATH_SCHEMA), "walks"))
+    steps = exchange.gather(edges, partial(_name_edges, exchange))
+    uses = _compact(stage(exchange.gather(steps, _walks, _PATH_SCHEMA), "walks"))
     return stage(_verify(uses, rows, window_words), "repeated-paths", lasting=True)
 
 
