@@ -2,7 +2,7 @@
 
 Identical texts are joined once. ``segment_index`` then tells each remaining set the index lists in
 which all its partners are. Candidate pairs are never listed, as one group of near copies may be a
-third of the corpus. They are verified in *tiles* of at most two blocks of documents, in two rounds:
+third of the corpus. They are verified in *tiles* of at most two blocks of documents, in two passes:
 
 1. Each set follows the most typical set of its lists. Followers are compared with their leader and,
    within a block, with each other. That links nearly everything, at linear cost.
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
 def _link(
     suspects: DataFrame, scheme: Scheme, chunk_bytes: int, block_shingles: int
 ) -> list[DataFrame]:
-    """The components of the documents after one round, and those of these after the other."""
+    """The components of the documents after one pass, and those of these after the other."""
 
     def components_of(tiles: DataFrame) -> DataFrame:
         tiles = tiles.join(suspects.select("doc_id", "text"), "doc_id").groupBy("left", "right")
@@ -84,7 +84,8 @@ def _link(
     # With its deletions, a set has about four times as many entries as in the sieve.
     exchange = Exchange(suspects, max(chunk_bytes // 4, 1))
     lists = stage(plan_probes(suspects, scheme, exchange), "lists")
-    members = _in_blocks(_followers(lists, suspects), F.col("leader"), block_shingles)
+    # A block is compared only with itself in this pass, so smaller ones spread better for free.
+    members = _in_blocks(_followers(lists, suspects), F.col("leader"), -(-block_shingles // 8))
     own_tiles = members.select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
     own_tiles = own_tiles.distinct().withColumns(
         {"left": F.col("block"), "right": F.col("block"), "label": F.col("doc_id")}
