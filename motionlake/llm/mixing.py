@@ -10,28 +10,28 @@ target, where independent draws would scatter.
 
 from collections import deque
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.common.joins import join_null_safe
+from motionlake.common.joins import Summary, join_null_safe
+from motionlake.functions.columns import ceil_div
 from motionlake.llm.corpus import WORD, identified, stage, texts
+from motionlake.operators.blocks import accumulate
 
-# Sources are what a person gives weights to, so their sizes are brought together in one place.
-MAX_SOURCES = 100_000
 # A team of small documents is about this many times as large as the document that it meets.
 TEAM_RATIO = 4
 
-Source = str | None
+# A table of ``source`` and ``weight``, or the same written out by hand.
+Weights = DataFrame | Mapping[str | None, float]
 
 
 class SizedCorpus:
-    """Each document's ``source`` and ``size`` in words, and the totals of each source.
+    """Each document's ``size`` in words as ``rows``, and the totals of each source as ``sources``.
 
-    Null is a source of its own, a null text has size 0, and copies of a row count once.
+    Null is a source of its own, a null text has size 0, and copies of a row count once. There may
+    be any number of sources, such as one for every host of a crawl.
     """
 
     def __init__(self, docs: DataFrame):
@@ -39,40 +39,55 @@ class SizedCorpus:
             "doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
         )
         self.rows = stage(sized.distinct(), "document-sizes")
-        totals = self.rows.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-        self.words: dict[Source, int] = {source: words for source, words, _ in totals}
-        self.documents: dict[Source, int] = {source: count for source, _, count in totals}
+        totals = F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
+        self.sources = stage(self.rows.groupBy("source").agg(*totals), "source-sizes")
 
-    def repeating_weights(self, weights: Sequence[float]) -> dict[Source, float]:
+    def repeating_weights(self, weights: Sequence[float]) -> DataFrame:
         """Deal the weights out over and over to the sources, by code point and with null last."""
-        sources = sorted(self.words, key=lambda source: (source is None, source))
-        return dict(zip(sources, cycle(weights)))
+        order = ["is_null", "source"]
+        names = self.sources.select(F.col("source").isNull().alias("is_null"), "source")
+        # The ranges are sampled anew in every run, so they are stored before they are counted.
+        ranged = names.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+        ranked = accumulate(stage(ranged, "sources"), [], order, F.col("range"), F.sum, n=F.lit(1))
+        turn = F.coalesce("n_before", F.lit(0)) % len(weights)
+        weight = F.get(F.lit([float(weight) for weight in weights]), turn.cast("int"))
+        return ranked.select("source", weight.alias("weight"))
 
 
 def capped_targets(
-    words: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_epochs: float
-) -> dict[Source, Fraction]:
-    """Share ``budget`` times all words by weight; a source without a weight gets none.
+    sources: DataFrame, weights: Weights, budget: float, max_epochs: float
+) -> DataFrame:
+    """Add each source's ``target``: its share by weight of ``budget`` times all ``source_size``.
 
     No source gives more than ``max_epochs`` times its words. The excess goes to the others by
-    weight, and is dropped only when all are full.
+    weight, and is dropped only when all are full. A source without a positive weight gets nothing,
+    and one that is given several weights has the greatest.
     """
-    weight = {source: Fraction(weights[source]) for source in words if weights.get(source, 0) > 0}
-    words_left, weight_left = Fraction(budget) * sum(words.values()), sum(weight.values())
-    targets = dict.fromkeys(words, Fraction(0))
-    for source in sorted(weight, key=lambda source: words[source] / weight[source]):
-        share = words_left * weight[source] / weight_left
-        targets[source] = min(share, Fraction(max_epochs) * words[source])
-        words_left -= targets[source]
-        weight_left -= weight[source]
-    return targets
+    if isinstance(weights, Mapping):
+        columns = pa.array(list(weights), pa.string()), pa.array(weights.values(), pa.float64())
+        weights = sources.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
+    weight, size = F.col("weight"), F.col("source_size")
+    weights = weights.where(weight > 0).groupBy("source").agg(F.max(weight).alias("weight"))
+    sources = stage(join_null_safe(sources, weights, ["source"], "left"), "source-weights")
+
+    # The words per unit of weight rise until no further source fills up.
+    level, room = 0.0, max_epochs * size
+    while True:
+        is_full = room <= level * weight
+        words_left, weight_left = sources.agg(
+            budget * F.sum(size) - max_epochs * F.sum(F.when(is_full, size).otherwise(0)),
+            # Unlike doubles, decimals add up to the same sum in any order.
+            F.sum(F.when(~is_full, weight).cast("decimal(38, 18)")).cast("double"),
+        ).first()
+        if not weight_left or words_left / weight_left <= level:
+            target = F.when(is_full, room).when(~is_full, level * weight).otherwise(0.0)
+            return sources.withColumn("target", target).drop("weight")
+        level = words_left / weight_left
 
 
 def plan_mix(
     corpus: SizedCorpus,
-    weights: Mapping[Source, float],
+    weights: Weights,
     budget: float = 1.5,
     max_epochs: int = 2,
     seed: int = 0,
@@ -84,26 +99,20 @@ def plan_mix(
     hashes of ``seed`` and ``doc_id``, so reruns and retried tasks agree however the rows are
     partitioned. A node of the tree holds about ``fan_in`` documents, whatever its source's size.
     """
-    targets = capped_targets(corpus.words, weights, budget, max_epochs)
-    n_leaves = {source: -(-count // fan_in) for source, count in corpus.documents.items()}
-    rates = [
-        (source, words, float(target), int(copies), float(chance), n_leaves[source])
-        for (source, words), target in zip(corpus.words.items(), targets.values())
-        for copies, chance in [divmod(target / max(words, 1), 1)]
-    ]
-    rates = corpus.rows.sparkSession.createDataFrame(
-        rates,
-        "source string, source_size long, target double, n_copies long, chance double, node long",
+    epochs = F.col("target") / F.greatest("source_size", F.lit(1))
+    rates = capped_targets(corpus.sources, weights, budget, max_epochs).withColumns(
+        {"n_copies": F.floor(epochs), "chance": epochs % 1, "node": ceil_div("n_documents", fan_in)}
     )
+    rates = Summary(rates.drop("n_documents"), ["source"])
     has_words = (F.col("size") > 0).cast("int")
-    rows = join_null_safe(corpus.rows, F.broadcast(rates), ["source"]).withColumns(
+    rows = rates.join_to(corpus.rows, F.col("doc_id")).withColumns(
         {
             "n_copies": F.col("n_copies") * has_words,
             "chance": F.col("chance") * has_words,
             "node": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("node")),
         }
     )
-    rounded = _round_chances(rows, max(n_leaves.values(), default=1), seed, fan_in)
+    rounded = _round_chances(rows, rates.rows.agg(F.max("node")).first()[0] or 1, seed, fan_in)
     n_copies = F.col("n_copies") + F.round("chance").cast("long")
     return rounded.select(
         "doc_id", "source", "size", "source_size", "target", n_copies.alias("n_copies")

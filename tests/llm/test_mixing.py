@@ -5,19 +5,44 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from motionlake.common import joins
 from motionlake.llm import queries
 from motionlake.llm.mixing import SizedCorpus, apply_mix, capped_targets, pivot, plan_mix
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, untidy
 
 
-def test_the_excess_of_full_sources_is_shared_again():
-    words = {"a": 10, "b": 70, "c": 320, None: 0}
+def targets(sources, weights, budget) -> dict:
+    return dict(capped_targets(sources, weights, budget, 2).select("source", "target").collect())
+
+
+def test_the_excess_of_full_sources_is_shared_again(spark):
+    sizes = [("a", 10), ("b", 70), ("c", 320), (None, 0)]
+    words = spark.createDataFrame(sizes, "source string, source_size long")
     weights = {"a": 5, "b": 2, "c": 1, None: 5}
-    assert capped_targets(words, weights, 1.5, 2) == {"a": 20, "b": 140, "c": 440, None: 0}
-    assert capped_targets(words, weights, 0.5, 2) == {"a": 20, "b": 120, "c": 60, None: 0}
-    assert capped_targets(words, {"a": 1, "b": 0}, 1, 2) == {"a": 20, "b": 0, "c": 0, None: 0}
+    assert targets(words, weights, 1.5) == {"a": 20, "b": 140, "c": 440, None: 0}
+    assert targets(words, weights, 0.5) == {"a": 20, "b": 120, "c": 60, None: 0}
+    assert targets(words, {"a": 1, "b": 0}, 1) == {"a": 20, "b": 0, "c": 0, None: 0}
+
+
+def test_targets_for_as_many_sources_as_documents(spark):
+    n_sources = 150_000
+    docs = spark.range(n_sources).select(
+        F.col("id").alias("doc_id"),
+        F.repeat(F.lit("w "), (F.col("id") % 23).cast("int")).alias("text"),
+        F.format_string("host%06d", "id").alias("source"),
+    )
+    corpus = SizedCorpus(docs)
+    found = targets(corpus.sources, corpus.repeating_weights([5, 2, 1]), 1.5)
+
+    room, weights = 2.0 * (np.arange(n_sources) % 23), np.resize([5, 2, 1], n_sources)
+    wanted = np.zeros(n_sources)
+    while (excess := 0.75 * room.sum() - wanted.sum()) > 1e-3:
+        open_weights = weights * (wanted < room)
+        wanted = np.minimum(wanted + excess * open_weights / open_weights.sum(), room)
+    assert np.allclose([found[source] for source in sorted(found)], wanted)
 
 
 def test_pivoting_keeps_the_total_and_each_chance():
@@ -29,7 +54,7 @@ def test_pivoting_keeps_the_total_and_each_chance():
     assert runs.mean(axis=0) == pytest.approx(chances, abs=0.015)
 
 
-def test_a_deep_tree_meets_every_target_and_reruns_agree(spark):
+def test_a_deep_tree_meets_every_target_and_reruns_agree(spark, monkeypatch):
     rng = random.Random(0)
     made_up = ["w " * rng.randint(1, 40) for _ in range(1_500)]
     texts = numbered([*made_up, *ODD_TEXTS])
@@ -37,7 +62,8 @@ def test_a_deep_tree_meets_every_target_and_reruns_agree(spark):
     texts, sources = texts | {1: "", 2: "w " * 200_000}, sources | {1: "wordless", 2: "long"}
     docs = untidy(spark, texts, source=sources)
     corpus = SizedCorpus(docs)
-    assert list(corpus.repeating_weights([1])) == ["Zed", "hot", "long", "wordless", "é", None]
+    dealt = dict(corpus.repeating_weights([1, 2, 3, 4]).collect())
+    assert dealt == {"Zed": 1, "hot": 2, "long": 3, "wordless": 4, "é": 1, None: 2}
 
     settings = {"weights": {"hot": 3, "Zed": 9, "é": 0.1, None: 1, "wordless": 1}, "budget": 0.15}
     plan = plan_mix(corpus, **settings, fan_in=8)
@@ -51,6 +77,7 @@ def test_a_deep_tree_meets_every_target_and_reruns_agree(spark):
     for source, _, source_size, target, _ in found.values():
         assert source_size == sizes[source] and abs(taken[source] - target) <= 20
 
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     again = plan_mix(SizedCorpus(docs.repartition(5)), **settings, fan_in=8)
     assert by_id(again, "n_copies") == by_id(plan, "n_copies")
     mixed = apply_mix(docs, plan).select("doc_id", "copy").collect()
