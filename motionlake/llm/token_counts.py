@@ -50,8 +50,8 @@ def count_tokens(
     Texts are cut at safe boundaries into pieces of about ``piece_chars``, which are encoded in
     batches of about ``batch_bytes``. A stretch without a boundary stays one piece. Only texts above
     ``spread_bytes`` are shuffled: their parts are counted by many tasks. None of the three sizes
-    changes a count. Null and empty texts have no bytes and no tokens. Copies of a row above
-    ``spread_bytes`` give one result, other copies one each.
+    changes a count. Null and empty texts have no bytes and no tokens. Each copy of a row gets a
+    result.
     """
     path = Path(tokenizer_file)
     if path.suffix not in _LOADERS:
@@ -79,13 +79,18 @@ def count_tokens(
     in_place = sized.where(~is_long).select(
         "doc_id", "n_bytes", n_tokens("text", F.lit(0)).alias("n_tokens")
     )
+    of_text = "doc_id", "n_bytes", "wording"
+    for_each_copy = F.explode(F.array_repeat("n_tokens", F.col("n_copies").cast("int")))
     spread = (
         sized.where(is_long)
-        .select("doc_id", "n_bytes", F.posexplode(parts_of("text")).alias("number", "part"))
-        .distinct()
-        .select("doc_id", "n_bytes", n_tokens("part", "number").alias("n_tokens"))
-        .groupBy("doc_id", "n_bytes")
+        .withColumn("wording", F.xxhash64("text"))
+        .select(*of_text, F.posexplode(parts_of("text")).alias("number", "part"))
+        .groupBy(*of_text, "number", "part")
+        .agg(F.count("*").alias("n_copies"))
+        .select(*of_text, "n_copies", n_tokens("part", "number").alias("n_tokens"))
+        .groupBy(*of_text, "n_copies")
         .agg(F.sum("n_tokens").alias("n_tokens"))
+        .select("doc_id", "n_bytes", for_each_copy.alias("n_tokens"))
     )
     return in_place.unionByName(spread)
 

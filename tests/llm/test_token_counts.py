@@ -12,7 +12,7 @@ import tokenizers
 from motionlake.llm import queries
 from motionlake.llm.corpus import balanced_slices
 from motionlake.llm.token_counts import RANK_FILE_PATTERN, count_tokens, tokenizer_path
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, untidy
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, table, untidy
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"]
 FRAGMENTS = [*" \n\t\r▁'語🙂é́ ;1", "  ", "\r\n", "the", "'s", "<s>", "<|endoftext|>"]
@@ -44,6 +44,15 @@ def test_cutting_and_spreading_change_no_count(spark, name):
     }
 
 
+def test_long_and_short_texts_give_one_result_per_row(spark):
+    texts = ["one two six " * 50] * 3 + ["x.y z,w 1-2 " * 50]
+    docs = table(spark, "documents", [{"doc_id": 1, "text": text} for text in texts])
+    encode = whole_text_encoder(path := tokenizer_path(queries.TOKENIZER))
+    wanted = sorted((1, len(text), len(encode(text))) for text in texts)
+    for spread_bytes in (100, 1_000):
+        assert sorted(count_tokens(docs, path, spread_bytes=spread_bytes).collect()) == wanted
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(spark, tmp_path):
     vocabulary = {"x": 0, " ": 1, "x ": 2, "x x": 3}
     model = tokenizers.models.BPE(vocabulary, [("x", " "), ("x ", "x")])
