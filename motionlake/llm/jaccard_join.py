@@ -7,13 +7,16 @@ third of the corpus. They are verified in *tiles* of at most two blocks of docum
 1. Each set follows the most typical set of its lists. Followers are compared with their leader and,
    within a block, with each other. That links nearly everything, at linear cost.
 2. Where a list still joins sets that are neither linked nor compared, their blocks are compared.
+
+Groups need only enough links to connect them. ``similar_pairs`` verifies every tile, and lists all.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from motionlake.common.joins import Summary
@@ -28,6 +31,18 @@ CHUNK_BYTES = 4 * 2**20
 BLOCK_SHINGLES = 2**17
 # A smaller set takes this much room in a block, which bounds a block's documents too.
 _LEAST_ROOM = 2**7
+_LINKS = "doc_id long, other_id long, similarity double"
+
+
+class SimilarPairs(NamedTuple):
+    """The whole result of the join, in which the first copy of a text stands for all its copies.
+
+    ``members`` has each ``doc_id`` with the ``original_id`` of that first copy. ``links`` has each
+    similar pair of originals once: ``doc_id``, a greater ``other_id`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 @freeing_scratch()
@@ -43,15 +58,7 @@ def near_duplicate_groups(
     if there are too few. A text without words has an empty set and links with nothing, not even
     its copies. The two sizes bound the memory of a task and don't change the result.
     """
-    rows = texts(docs)
-    digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text")
-    copies = stage(rows.select("doc_id", digest.alias("digest"), n_bytes.alias("size")), "digests")
-    originals = copies.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
-    originals = stage(originals, "originals")
-    distinct = rows.join(originals, "doc_id", "semi").dropDuplicates(["doc_id"])
-    exchange = Exchange(distinct, chunk_bytes, originals.agg(F.sum("size")).first()[0] or 0)
-
-    sets = stage(sieve(distinct, scheme, exchange), "sets")
+    copies, originals, sets = _distinct_sets(docs, scheme, chunk_bytes)
     labels = originals.join(sets.select("doc_id", "n_shingles"), "doc_id")
     labels = labels.select("digest", "n_shingles", F.col("doc_id").alias("label"))
     suspects = sets.where(F.col("open_seats") > 0)
@@ -71,19 +78,72 @@ def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
     return identified(docs).join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"])
 
 
+@freeing_scratch()
+def similar_pairs(
+    docs: DataFrame,
+    scheme: Scheme = Scheme(),
+    chunk_bytes: int = CHUNK_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> SimilarPairs:
+    """Every link behind ``near_duplicate_groups``, with its exact Jaccard similarity.
+
+    Exact copies cost nothing, but n different texts that all resemble each other have n (n - 1) / 2
+    links: to deduplicate, ask for the groups. A text without words is its own original.
+    """
+    copies, originals, sets = _distinct_sets(docs, scheme, chunk_bytes)
+    worded = originals.join(sets.where(F.col("n_shingles") > 0), "doc_id", "semi")
+    worded = stage(worded.select("digest", F.col("doc_id").alias("original_id")), "worded")
+    original = F.coalesce("original_id", "doc_id").alias("original_id")
+    members = copies.join(worded, "digest", "left").select("doc_id", original)
+
+    suspects = sets.where(F.col("open_seats") > 0)
+    lists = _lists(suspects, scheme, chunk_bytes)
+    blocks = _in_blocks(_followers(lists, suspects), F.col("leader"), block_shingles)
+    alone = {"label": F.col("doc_id"), "compared_in": F.col("doc_id")}
+    blocks = stage(blocks.withColumns(alone), "blocks")
+    tiles = _with_texts(_tiles(stage(_open_pairs(lists, blocks), "open-pairs"), blocks), suspects)
+    links = tiles.applyInArrow(lambda tile: _all_links(tile, scheme), _LINKS)
+    return SimilarPairs(
+        stage(members, "text-copies", lasting=True), stage(links, "similar-pairs", lasting=True)
+    )
+
+
+def _distinct_sets(
+    docs: DataFrame, scheme: Scheme, chunk_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``digest``, the first document of each digest, and the ``sieve`` of those."""
+    rows = texts(docs)
+    digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text")
+    copies = stage(rows.select("doc_id", digest.alias("digest"), n_bytes.alias("size")), "digests")
+    originals = copies.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
+    originals = stage(originals, "originals")
+    distinct = rows.join(originals, "doc_id", "semi").dropDuplicates(["doc_id"])
+    exchange = Exchange(distinct, chunk_bytes, originals.agg(F.sum("size")).first()[0] or 0)
+    return copies, originals, stage(sieve(distinct, scheme, exchange), "sets")
+
+
+def _lists(suspects: DataFrame, scheme: Scheme, chunk_bytes: int) -> DataFrame:
+    # With its deletions, a set has about four times as many entries as in the sieve.
+    exchange = Exchange(suspects, max(chunk_bytes // 4, 1))
+    return stage(plan_probes(suspects, scheme, exchange), "lists")
+
+
+def _with_texts(tiles: DataFrame, suspects: DataFrame) -> GroupedData:
+    return tiles.join(suspects.select("doc_id", "text"), "doc_id").groupBy("left", "right")
+
+
 def _link(
     suspects: DataFrame, scheme: Scheme, chunk_bytes: int, block_shingles: int
 ) -> list[DataFrame]:
     """The components of the documents after one pass, and those of these after the other."""
 
     def components_of(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.join(suspects.select("doc_id", "text"), "doc_id").groupBy("left", "right")
-        links = tiles.applyInArrow(lambda tile: _verify(tile, scheme), "label long, merged long")
-        return connected_components(links)
+        merges = _with_texts(tiles, suspects).applyInArrow(
+            lambda tile: _merged_labels(tile, scheme), "label long, merged long"
+        )
+        return connected_components(merges)
 
-    # With its deletions, a set has about four times as many entries as in the sieve.
-    exchange = Exchange(suspects, max(chunk_bytes // 4, 1))
-    lists = stage(plan_probes(suspects, scheme, exchange), "lists")
+    lists = _lists(suspects, scheme, chunk_bytes)
     # A block is compared only with itself in this pass, so smaller ones spread better for free.
     members = _in_blocks(_followers(lists, suspects), F.col("leader"), -(-block_shingles // 8))
     own_tiles = members.select("block", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
@@ -156,29 +216,58 @@ def _tiles(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _verify(tile: pa.Table, scheme: Scheme) -> pa.Table:
-    """Compare a tile's two blocks on their very words, and return the labels that this merges."""
-    vocabulary: dict[tuple, int] = {}
-    sets = list(map(partial(_numbered_set, vocabulary, scheme.shingle_words), utf8(tile["text"])))
-    sizes = np.array([len(shingles) for shingles in sets])
-    block = tile["block"].to_numpy()
-    left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("left", "right"))
-    all_right, starts = np.concatenate([sets[row] for row in right]), offsets(sizes[right])
-
+class _Comparison:
+    """The sets of a tile, made of its very words, with the rows of its two blocks."""
+
+    def __init__(self, tile: pa.Table, scheme: Scheme):
+        vocabulary: dict[tuple, int] = {}
+        numbered = partial(_numbered_set, vocabulary, scheme.shingle_words)
+        block = tile["block"].to_numpy()
+        self.left = np.flatnonzero(block == tile["left"].to_numpy())
+        self.right = np.flatnonzero(block == tile["right"].to_numpy())
+        self._percent = scheme.percent
+        self._sets = list(map(numbered, utf8(tile["text"])))
+        self._sizes = np.array([len(shingles) for shingles in self._sets])
+        self._all_right = np.concatenate([self._sets[row] for row in self.right])
+        self._starts = offsets(self._sizes[self.right])
+        self._is_held = np.zeros(len(vocabulary), np.int32)
+
+    def partners(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the right block that link with a row, and how similar each is."""
+        self._is_held[self._sets[row]] = 1
+        shared = np.add.reduceat(self._is_held.take(self._all_right), self._starts, dtype=np.int64)
+        self._is_held[self._sets[row]] = 0
+        either = self._sizes[row] + self._sizes[self.right] - shared
+        links = 100 * shared >= self._percent * either
+        return self.right[links], shared[links] / either[links]
+
+
+def _merged_labels(tile: pa.Table, scheme: Scheme) -> pa.Table:
+    """Compare a tile's two blocks, and return the labels that this merges."""
+    comparison = _Comparison(tile, scheme)
     before = tile["label"].to_numpy()
-    labels, is_held = before.copy(), np.zeros(len(vocabulary), np.int32)
-    for row in left:
-        if (labels[right] != labels[row]).any():
-            is_held[sets[row]] = 1
-            shared = np.add.reduceat(is_held.take(all_right), starts, dtype=np.int64)
-            is_held[sets[row]] = 0
-            links = 100 * shared >= scheme.percent * (sizes[row] + sizes[right] - shared)
-            merging = np.append(labels[right[links]], labels[row])
+    labels = before.copy()
+    for row in comparison.left:
+        if (labels[comparison.right] != labels[row]).any():
+            partners, _ = comparison.partners(row)
+            merging = np.append(labels[partners], labels[row])
             labels[np.isin(labels, merging)] = merging.min()
     merged = dict(zip(before.tolist(), labels.tolist()))
     return pa.table({"label": list(merged), "merged": list(merged.values())})
 
 
+def _all_links(tile: pa.Table, scheme: Scheme) -> pa.Table:
+    """Compare a tile's two blocks, and return each link between them once."""
+    comparison = _Comparison(tile, scheme)
+    partners, similarities = zip(*map(comparison.partners, comparison.left))
+    rows, others = np.repeat(comparison.left, list(map(len, partners))), np.concatenate(partners)
+    # Within one block, a set also meets itself, and every other one twice.
+    is_new = (rows < others) | ~np.isin(others, comparison.left)
+    ends = np.sort(tile["doc_id"].to_numpy()[np.array([rows, others])[:, is_new]], axis=0)
+    similarity = np.concatenate(similarities)[is_new]
+    return pa.table({"doc_id": ends[0], "other_id": ends[1], "similarity": similarity})
+
+
 def _numbered_set(vocabulary: dict[tuple, int], shingle_words: int, text: bytes) -> np.ndarray:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))

@@ -9,7 +9,7 @@ from motionlake.llm import queries
 from motionlake.llm.components import connected_components
 from motionlake.llm.corpus import texts as text_rows
 from motionlake.llm.exchange import Exchange
-from motionlake.llm.jaccard_join import near_duplicate_groups
+from motionlake.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from motionlake.llm.segment_index import Scheme, plan_probes, sieve
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, untidy, words
@@ -54,6 +54,22 @@ def test_against_brute_force(spark, scheme, chunk_bytes, block_shingles):
     assert by_id(groups, *RESULT) == wanted
 
 
+def test_every_pair_of_different_texts_is_listed_once(spark):
+    texts = numbered([*ODD_TEXTS, *around_the_threshold(2), *crowded(2)])
+    members, links = similar_pairs(untidy(spark, texts), chunk_bytes=60_000, block_shingles=6_000)
+    sets = {doc_id: brute_force.shingle_set(text) for doc_id, text in texts.items()}
+    first = {texts[doc_id]: doc_id for doc_id in sorted(texts, reverse=True)}
+    assert by_id(members, "original_id") == {x: (first[texts[x]] if sets[x] else x,) for x in texts}
+    pairs = brute_force.similar_pairs({doc_id: text for text, doc_id in first.items()})
+    assert sorted(links.collect()) == sorted(
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs
+    )
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert [part.collect() for part in similar_pairs(documents(spark, {}))] == [[], []]
+
+
 def test_the_filter_loses_no_pair_and_dismisses_unrelated_texts(spark):
     unrelated = {number: prose(f"own {number}", 30 + number) for number in range(200)}
     texts = numbered([*around_the_threshold(1), *crowded(1)]) | unrelated
