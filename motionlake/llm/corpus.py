@@ -1,12 +1,13 @@
 """What the corpus operators share: their input, its chunks and their intermediate tables."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,13 +88,19 @@ def stage(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     What follows survives the loss of any executor, and an operator needs only as much local disk
     as its largest step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with switched_on(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows, purpose, lasting)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for the length of a block, then leave the session as it was."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(setting, before)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

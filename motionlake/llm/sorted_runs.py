@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from motionlake.common.files import Location, OwnFolder, publishing
 from motionlake.common.frames import no_rows
+from motionlake.llm.corpus import switched_on
 
 KEY = ["hash_high", "hash_low"]
 _SCHEMA = "hash_high long, hash_low long, doc_id long, batch_id long"
+# Without this Spark ignores the order of a bucket's file, and sorts all history for every batch.
+_TRUST_SORTED_FILES = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 class Run(NamedTuple):
@@ -35,10 +38,10 @@ class Run(NamedTuple):
 class SortedRuns:
     """Remembers for each 128-bit hash the document and batch that brought it first.
 
-    All runs share one bucketing, so only a new batch is shuffled and the history is merged where it
-    lies. ``fan_in`` runs of one level are compacted into one of the next: a batch meets a
-    logarithmic number of runs, and a hash is rewritten as often. A run appears with one rename, so
-    a job that died resumes from the folder. There may be one writer at a time.
+    All runs share one bucketing and order, so only a new batch is shuffled and sorted, and the
+    history streams past it. ``fan_in`` runs of one level are compacted into one of the next: a
+    batch meets a logarithmic number of runs, and a hash is rewritten as often. A run appears with
+    one rename, so a job that died resumes from the folder. There may be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int, fan_in: int = 3):
@@ -69,7 +72,8 @@ class SortedRuns:
         for run in self.runs():
             unseen = unseen.join(self._read(run).hint("merge"), KEY, "anti")
         unseen = unseen.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._write(unseen, Run(batch_id, batch_id, 0, self._n_buckets))
+        with switched_on(self._spark, _TRUST_SORTED_FILES):
+            self._write(unseen, Run(batch_id, batch_id, 0, self._n_buckets))
 
     def entries(self, batch_id: int | None = None) -> DataFrame:
         """The stored rows, or those of one batch. Read them before the next ``add``."""

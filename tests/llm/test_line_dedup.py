@@ -57,3 +57,15 @@ def test_batches_are_compacted_and_survive_restarts_and_retries(spark, tmp_path)
 
     history = plan_of(index.entries(4).join(index.entries(0).hint("merge"), KEY, "anti"))
     assert "SortMergeJoin" in history and "Exchange" not in history
+
+
+def test_only_the_new_batch_is_sorted(spark, tmp_path, monkeypatch):
+    index, plans = SortedRuns(spark, str(tmp_path), n_buckets=2), []
+    hashes = spark.range(50).selectExpr("id % 7", "-id", "id").toDF(*KEY, "doc_id")
+    index.add(hashes.where("doc_id < 20"), 0)
+    index.add(hashes.where("doc_id < 40"), 1)
+    assert sorted(row.doc_id for row in index.entries(1).collect()) == list(range(20, 40))
+
+    monkeypatch.setattr(index, "_write", lambda rows, _: plans.append(plan_of(rows)))
+    index.add(hashes, 2)
+    assert [(plan.count("SortMergeJoin"), plan.count("Sort [")) for plan in plans] == [(2, 1)]
