@@ -147,13 +147,17 @@ def start_bounded_metrics(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            windows = _windows_reached(batch)
+            n_reached, n_closed = windows.agg(F.count("*"), F.count_if("is_closed")).first()
             # A micro-batch without input only releases state.
-            if not batch.count() and batch_id > 0:
+            if not n_reached and batch_id > 0:
                 return
-            revised = batch.where(has("n_readings")).select(*means.columns)
-            changelog.append(revised, batch_id)
+            changelog.append(batch.where(has("n_readings")).select(*means.columns), batch_id)
             arrived = batch.where(~has("n_readings")).select(*readings.columns)
-            refusals.append(_not_averaged(arrived, revised), batch_id)
+            refused = arrived.where(has("reason"))
+            if n_closed:
+                refused = refused.unionByName(_expired(arrived, windows.where("is_closed")))
+            refusals.append(refused, batch_id)
 
     # The readings also travel beside the aggregate, which does not tell which of them it dropped.
     both = means.unionByName(readings, allowMissingColumns=True)
@@ -177,12 +181,20 @@ def replay(records: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return compare_replay(after.limit(0) if before is None else before, after)
 
 
-def _not_averaged(readings: DataFrame, revised: DataFrame) -> DataFrame:
-    """The refused readings, and the admitted ones whose window the micro-batch did not revise."""
+def _windows_reached(batch: DataFrame) -> DataFrame:
+    """The windows of a batch's readings. One ``is_closed`` if admitted ones left it unrevised."""
+    start = F.coalesce("startdate", event_period(WINDOW_SECONDS))
+    is_closed = F.bool_or(~has("reason")) & ~F.bool_or(has("n_readings"))
+    windows = batch.withColumn("startdate", start).groupBy(*WINDOW_KEY)
+    return windows.agg(is_closed.alias("is_closed"))
+
+
+def _expired(readings: DataFrame, closed: DataFrame) -> DataFrame:
+    """The admitted readings of closed windows."""
     admitted = readings.where(~has("reason")).withColumn("startdate", event_period(WINDOW_SECONDS))
-    windows = Summary(revised.select(*WINDOW_KEY), WINDOW_KEY)
-    expired = windows.join_to(admitted, F.col("record_offset"), "anti").drop("startdate")
-    return readings.where(has("reason")).unionByName(expired.withColumn("reason", F.lit("expired")))
+    windows = Summary(closed.select(*WINDOW_KEY), WINDOW_KEY)
+    expired = windows.join_to(admitted, F.col("record_offset"), "semi").drop("startdate")
+    return expired.withColumn("reason", F.lit("expired"))
 
 
 def _is_late(lateness_seconds: int) -> Column:
