@@ -67,7 +67,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The documents, with all their columns, in which ``find_contamination`` finds no item."""
-    return identified(docs).join(find_contamination(docs, benchmark, **settings), "doc_id", "anti")
+    found = find_contamination(docs, benchmark, **settings).select("doc_id")
+    return identified(docs).join(broadcast_if_small(found), "doc_id", "anti")
 
 
 def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -146,7 +147,10 @@ def _promising_stretches(rows: DataFrame, items: DataFrame, min_similarity: floa
         positions = F.sequence(stretch["first"], stretch["first"] + 2 * stretch["size"] - 2)
         return stretch.withField("shingles", F.transform(positions, shingle_at))
 
-    holders = rows.join(promising, "doc_id").dropDuplicates(["doc_id"])
+    # While the holders' ids are few enough to broadcast, all other texts stay where they are.
+    promising = stage(promising, "promising-stretches")
+    holders = rows.join(broadcast_if_small(promising.select("doc_id")), "doc_id", "semi")
+    holders = holders.join(promising, "doc_id").dropDuplicates(["doc_id"])
     holders = compute_once(holders, words=_words())
     return holders.select("doc_id", F.inline(F.transform("stretches", with_shingles)))
 
