@@ -6,6 +6,9 @@ docstring says otherwise, each treats odd input in the same way:
 - A row without ``doc_id`` is no document and is left out. A null text is an empty one.
 - Rows that share a ``doc_id`` are copies of one document. They never count as duplicates of each
   other, and each gets that document's result.
+- Where such rows differ, each text is counted, judged, searched and rid of lines on its own.
+  Substring dedup, suffix-array dedup, the Jaccard join and mixing need one text per document, and
+  take the one that sorts last.
 - Ties go to the smallest ``doc_id``.
 - Texts are processed whole, however long. An empty table gives an empty result.
 - Only the named columns are read, so other columns may have any name.

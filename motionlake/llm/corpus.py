@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from motionlake.common.joins import broadcast_if_small
 from motionlake.common.workspace import materialize
 
 # Words are separated by ASCII white space, which is also what ``bytes.split`` splits at.
@@ -27,8 +28,41 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and ``others``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return identified(docs).select(F.col("doc_id").cast("long"), text, *others)
+    return identified(docs).select(F.col("doc_id").cast("long"), _text(), *others)
+
+
+def agreed_texts(docs: DataFrame) -> DataFrame:
+    """Like ``texts``, but all rows of one ``doc_id`` have the text of theirs that sorts last."""
+    return _settle_repeated_ids(texts(docs), [], F.count("*"))
+
+
+def each_id_once(docs: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Of each ``doc_id``, the whole row that sorts last by its text, then by ``tie_breakers``."""
+    return _settle_repeated_ids(identified(docs), tie_breakers, F.lit(1))
+
+
+def _settle_repeated_ids(rows: DataFrame, tie_breakers: Sequence[str], n_rows: Column) -> DataFrame:
+    """Put ``n_rows`` copies of its last row in place of the rows of each repeated id.
+
+    Finding these ids reads no text, and the texts of all other ids are never sorted.
+    """
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(stage(repeated, "repeated-ids", lasting=True))
+    order = F.struct(_text(), *tie_breakers, F.xxhash64(F.to_json(F.struct("*"))))
+    settled = (
+        rows.join(repeated, "doc_id", "semi")
+        .select("doc_id", F.struct("*").alias("row"), order.alias("order"))
+        .groupBy("doc_id")
+        .agg(F.max_by("row", "order").alias("row"), n_rows.alias("n_rows"))
+        .select("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    )
+    return rows.join(repeated, "doc_id", "anti").unionByName(settled.select("row.*"))
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

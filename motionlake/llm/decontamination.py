@@ -34,7 +34,8 @@ MIN_SIMILARITY = 0.6
 RADIUS = 20
 # Up to so many of the benchmark's shingle hashes are broadcast. More are joined with a shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
-_STRETCH = ["doc_id", "size", "first"]
+_TEXT = ["doc_id", "wording"]
+_STRETCH = [*_TEXT, "size", "first"]
 _ROUNDING = 1e-9
 
 
@@ -50,12 +51,14 @@ def find_contamination(
     ``start`` is the first word of the most similar window within the radius, the earliest of
     several. Windows may overhang the ends of a text, which finds items that were cut short. Of the
     benchmark, ``item_id`` and ``text`` are read. An item without an id or with fewer words than a
-    shingle matches nothing, and copies of an item or document count once.
+    shingle matches nothing, and copies of an item or document count once. A ``doc_id`` with several
+    texts holds the items of them all.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     items = stage(_items(benchmark), "benchmark-items")
-    stretches = stage(_promising_stretches(texts(docs), items, min_similarity), "stretches")
+    rows = texts(docs).withColumn("wording", F.xxhash64("text"))
+    stretches = stage(_promising_stretches(rows, items, min_similarity), "stretches")
     candidates = within_radius(_window_fingerprints(stretches), items.drop("shingles"), radius)
     matches = _verify(candidates, stretches, items).where(F.col("similarity") >= min_similarity)
     best = matches.groupBy("doc_id", "item_id").agg(
@@ -127,15 +130,15 @@ def _promising_stretches(rows: DataFrame, items: DataFrame, min_similarity: floa
 
     own_first = F.col("position") - F.col("position") % F.col("size")
     promising = (
-        rows.select("doc_id", _words().alias("words"))
-        .select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("position", "parts"))
-        .select("doc_id", "position", F.xxhash64("parts").alias("hash"))
+        rows.select(*_TEXT, _words().alias("words"))
+        .select(*_TEXT, F.posexplode(_shingles(F.col("words"))).alias("position", "parts"))
+        .select(*_TEXT, "position", F.xxhash64("parts").alias("hash"))
         .join(known, "hash")
         .withColumn("first", F.explode(F.array(own_first, own_first - F.col("size"))))
         .groupBy(*_STRETCH)
         .agg(F.sum("share").alias("share"))
         .where(F.col("share") >= min_similarity - _ROUNDING)
-        .groupBy("doc_id")
+        .groupBy(*_TEXT)
         .agg(F.collect_list(F.struct("size", "first")).alias("stretches"))
     )
 
@@ -150,9 +153,9 @@ def _promising_stretches(rows: DataFrame, items: DataFrame, min_similarity: floa
     # While the holders' ids are few enough to broadcast, all other texts stay where they are.
     promising = stage(promising, "promising-stretches")
     holders = rows.join(broadcast_if_small(promising.select("doc_id")), "doc_id", "semi")
-    holders = holders.join(promising, "doc_id").dropDuplicates(["doc_id"])
+    holders = holders.join(promising, _TEXT).dropDuplicates(_TEXT)
     holders = compute_once(holders, words=_words())
-    return holders.select("doc_id", F.inline(F.transform("stretches", with_shingles)))
+    return holders.select(*_TEXT, F.inline(F.transform("stretches", with_shingles)))
 
 
 def _window_fingerprints(stretches: DataFrame) -> DataFrame:

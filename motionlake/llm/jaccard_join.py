@@ -23,7 +23,7 @@ from motionlake.common.joins import Summary
 from motionlake.common.workspace import freeing_scratch
 from motionlake.llm.arrays import offsets
 from motionlake.llm.components import connected_components, relabel
-from motionlake.llm.corpus import identified, stage, texts, utf8
+from motionlake.llm.corpus import agreed_texts, each_id_once, stage, utf8
 from motionlake.llm.exchange import Exchange
 from motionlake.llm.segment_index import Scheme, plan_probes, sieve
 
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
     """The first document of each group, once and with all its columns."""
     groups = near_duplicate_groups(docs, scheme)
     firsts = groups.where(F.col("doc_id") == F.col("component_id"))
-    return identified(docs).join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return each_id_once(docs).join(firsts, "doc_id", "semi")
 
 
 @freeing_scratch()
@@ -112,7 +112,7 @@ def _distinct_sets(
     docs: DataFrame, scheme: Scheme, chunk_bytes: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's ``digest``, the first document of each digest, and the ``sieve`` of those."""
-    rows = texts(docs)
+    rows = agreed_texts(docs)
     digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text")
     copies = stage(rows.select("doc_id", digest.alias("digest"), n_bytes.alias("size")), "digests")
     originals = copies.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))

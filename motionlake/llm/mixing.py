@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from motionlake.common.joins import Summary, join_null_safe
 from motionlake.functions.columns import ceil_div
-from motionlake.llm.corpus import WORD, identified, stage, texts
+from motionlake.llm.corpus import WORD, each_id_once, stage, texts
 from motionlake.operators.blocks import accumulate
 
 # A team of small documents is about this many times as large as the document that it meets.
@@ -35,10 +35,10 @@ class SizedCorpus:
     """
 
     def __init__(self, docs: DataFrame):
-        sized = texts(docs, F.col("source").cast("string")).select(
+        sized = each_id_once(texts(docs, F.col("source").cast("string")), "source").select(
             "doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
         )
-        self.rows = stage(sized.distinct(), "document-sizes")
+        self.rows = stage(sized, "document-sizes")
         totals = F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
         self.sources = stage(self.rows.groupBy("source").agg(*totals), "source-sizes")
 
@@ -127,8 +127,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     copies = plan.where(F.col("n_copies") > 0).select(
         "doc_id", F.explode(F.sequence(F.lit(1), F.col("n_copies").cast("int"))).alias("copy")
     )
-    once = identified(docs).drop("copy").repartition("doc_id").dropDuplicates(["doc_id"])
-    return once.join(copies, "doc_id")
+    # Dealing by id puts all sources into every output file, however the input was ordered.
+    return each_id_once(docs.drop("copy"), "source").repartition("doc_id").join(copies, "doc_id")
 
 
 def _round_chances(rows: DataFrame, n_nodes: int, seed: int, fan_in: int) -> DataFrame:

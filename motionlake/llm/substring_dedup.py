@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from motionlake.common.workspace import freeing_scratch
 from motionlake.llm.arrays import covered, offsets, ranges, repeated_rows, run_heads, run_starts
-from motionlake.llm.corpus import map_chunks, stage, texts, utf8
+from motionlake.llm.corpus import agreed_texts, map_chunks, stage, utf8
 from motionlake.llm.exchange import Exchange, chunk_salt
 from motionlake.llm.hashing import window_hashes, word_hashes
 
@@ -55,7 +55,7 @@ def remove_repeated_spans(
             yield doc_id, len(words), len(words) - len(kept), b" ".join(kept)
 
     paths = repeated_paths(docs, window_words, chunk_bytes)
-    rows = texts(docs).join(_by_document(paths, ["start", "n_edges"]), "doc_id", "left")
+    rows = agreed_texts(docs).join(_by_document(paths, ["start", "n_edges"]), "doc_id", "left")
     schema = "doc_id long, n_words long, n_removed long, text string"
     return map_chunks(rows, lambda chunk: zip(*rewrite(chunk)), schema)
 
@@ -69,7 +69,7 @@ def repeated_paths(
     The ``n_edges`` windows from word ``start`` of ``doc_id`` equal those from word ``source_start``
     of ``source_id``. Of the windows that recur within a document, only the first is listed.
     """
-    rows = texts(docs)
+    rows = agreed_texts(docs)
     exchange = Exchange(rows, chunk_bytes)
     edges = exchange.scatter(rows, partial(_edges, exchange, window_words))
     steps = exchange.gather(edges, partial(_name_edges, exchange))

@@ -23,7 +23,7 @@ from motionlake.common.joins import Summary
 from motionlake.common.workspace import freeing_scratch
 from motionlake.functions.columns import any_of, bind
 from motionlake.llm.arrays import covered, run_starts
-from motionlake.llm.corpus import arrow_schema, as_batch, map_chunks, stage, texts, utf8
+from motionlake.llm.corpus import agreed_texts, arrow_schema, as_batch, map_chunks, stage, utf8
 from motionlake.llm.suffix_array import find_anchors, maximal_repeats, seed_bytes
 
 MIN_BYTES = 400
@@ -66,7 +66,7 @@ def remove_repeats(
 
     spans = repeated_ranges(docs, min_bytes, bucket_size).groupBy("doc_id")
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = texts(docs).join(spans, "doc_id", "left")
+    rows = agreed_texts(docs).join(spans, "doc_id", "left")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return map_chunks(rows, lambda chunk: zip(*rewrite(chunk)), schema)
 
@@ -125,10 +125,11 @@ def repeat_groups(
 
 def _contexts(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFrame:
     """The text around each anchor that shares its bucket, in buckets of a bounded size."""
-    anchors = stage(_anchors(texts(docs), min_bytes), "anchors")
+    rows = agreed_texts(docs)
+    anchors = stage(_anchors(rows, min_bytes), "anchors")
     shared = anchors.groupBy("bucket").agg(F.sum("n_copies").alias("n")).where("n > 1")
     wanted = anchors.join(stage(shared.select("bucket"), "shared-buckets"), "bucket", "semi")
-    contexts, settled = _cut_out(texts(docs), wanted, min_bytes), []
+    contexts, settled = _cut_out(rows, wanted, min_bytes), []
     n_windows = min_bytes - seed_bytes(min_bytes) + 1
     while True:
         name = F.sha1(F.concat(F.col("offset").cast("string").cast("binary"), F.lit(b":"), "text"))
