@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from motionlake.common.joins import split_by_size
 from motionlake.common.workspace import materialize
 from motionlake.functions.clock import SECOND
 from motionlake.functions.columns import floor_div
 
 # A session id that a whole fleet shares by mistake still gives 120 blocks to every busy hour.
 TIME_BLOCK = 30 * SECOND
+# An overfull block of values is cut into 2 ** SPLIT_BITS parts at a time.
+SPLIT_BITS = 8
 
 
 def time_block(nanos: str = "sensor_time") -> Column:
@@ -133,6 +136,21 @@ def accumulate(
     )
 
 
+def in_bounded_blocks(rows: DataFrame, keys: Sequence[str], value: str, bits: int) -> DataFrame:
+    """Add a ``block`` that holds few enough of a key's distinct values to gather them.
+
+    A block is a range of ``2 ** bits`` whole numbers, named after its first. The blocks are
+    measured, and the overfull ones alone are cut finer until none is left.
+    """
+    rows = rows.withColumn("block", F.shiftleft(F.shiftright(value, bits), bits))
+    size = F.approx_count_distinct(value, rsd=0.2)
+    small, overfull = split_by_size(rows, [*keys, "block"], F.col(value), size)
+    if overfull is None:
+        return small
+    overfull = materialize(overfull, "overfull-blocks")
+    return small.unionByName(in_bounded_blocks(overfull, keys, value, max(bits - SPLIT_BITS, 0)))
+
+
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
     """Each two neighbours among a key's distinct whole-number values: ``earlier`` and ``later``."""
     pairs = F.inline(F.arrays_zip("earlier", "later"))
@@ -143,8 +161,10 @@ def consecutive_arrays(rows: DataFrame, keys: Sequence[str], value: str, width:
     """The ``consecutive_pairs`` of a block, or the pair that leads into it, as two arrays.
 
     A block's values are shuffled and stored as one sorted array, so the result is cheap to re-read.
+    Blocks are about ``width`` long, and shorter where the values are dense.
     """
-    blocks = rows.groupBy(*keys, floor_div(value, width).alias("block")).agg(
+    rows = in_bounded_blocks(rows.select(*keys, value), keys, value, (width - 1).bit_length())
+    blocks = rows.groupBy(*keys, "block").agg(
         F.sort_array(F.collect_set(value)).alias("values"),
         F.min(value).alias("least"),
         F.max(value).alias("greatest"),

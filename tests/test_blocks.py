@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from motionlake.common import joins
 from motionlake.functions.clock import MILLISECOND
 from motionlake.operators import blocks, ranks, steps
 from motionlake.operators.runs import Runs, as_spans
@@ -58,6 +59,18 @@ def test_running_sums_and_neighbours(rows, sequences, width):
     assert sorted(map(tuple, pairs.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_only_overfull_blocks_are_cut_and_no_neighbours_are_lost(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SMALL_GROUP", 100)
+    times = {"dense": [-(2**63), *range(-1_500, 1_500), 2**63 - 1], None: [5, 900, 70_000]}
+    flat = [(key, time) for key, own in times.items() for time in own] + [(None, 5)] * 500
+    rows = spark.createDataFrame(flat, "key string, time long")
+    found = blocks.consecutive_arrays(rows, ["key"], "time", 2**20).collect()
+    assert max(len(row.earlier) for row in found) <= 100
+    assert [row.earlier for row in found if row.key is None] == [[5, 900]]
+    pairs = [pair for row in found if row.key for pair in zip(row.earlier, row.later)]
+    assert sorted(pairs) == list(pairwise(times["dense"]))
+
+
 def test_margins_hold_exactly_the_rows_within_reach(spark):
     spread = blocks.with_margins(spark.range(-20, 20), before=3, after=2, position="id", width=10)
     in_block = spread.where("block = -1").orderBy("id").collect()
