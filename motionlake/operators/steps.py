@@ -1,52 +1,45 @@
 """Count steps from the peaks of acceleration.
 
-Whether a peak is a step depends on the step before, and so on the whole session. To spread that
-over tasks, a stretch of time is summarised as its *walks*: for each peak at which counting could
-enter the stretch, the steps that follow and the last of them. Only the peaks at the very start can
-be entries, so a summary is small, and those of neighbouring stretches combine into one.
+Whether a peak is a step depends on the step before, and so on the whole session. Sessions are
+therefore measured. The peaks of a small one are gathered and gone through in order. In a large one
+every peak starts a *walk*: a row with the steps that follow if counting enters there. Joining each
+walk with the next doubles its length, so no task ever holds a session's peaks, however dense.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.common.joins import split_by_size
+from motionlake.common.workspace import freeing_scratch, materialize
 from motionlake.functions.clock import MILLISECOND
-from motionlake.functions.columns import bind, floor_div
-from motionlake.operators.blocks import TIME_BLOCK, within_block
+from motionlake.operators.blocks import accumulate, time_block, within_block
 
-# How many blocks are combined at a time on the way from blocks to the whole session.
-BLOCKS_PER_STRETCH = 4_096
+_COLUMNS = ["session_id", "n_samples", "n_peaks", "n_steps", "first_step_time", "last_step_time"]
+_ENTRY = ["session_id", "first_step_time"]
 
 
 def step_counts(
     samples: DataFrame, min_magnitude: float = 1.5, min_interval: int = 350 * MILLISECOND
 ) -> DataFrame:
     """Per session, its peaks and its steps: peaks ``min_interval`` or more after the last step."""
-    stretches = _walk_blocks(_mark_peaks(samples, min_magnitude), min_interval)
-    for n_blocks in (BLOCKS_PER_STRETCH, None):
-        stretch = floor_div("block", n_blocks) if n_blocks else F.lit(None).cast("long")
-        stretches = stretches.groupBy("session_id", stretch.alias("block")).agg(
-            F.sum("n_samples").alias("n_samples"),
-            F.sum("n_peaks").alias("n_peaks"),
-            F.sort_array(F.collect_list("walks")).alias("parts"),
-        )
-        starts = F.flatten("parts")
-        # A whole session is only ever entered at its first peak.
-        n_entries = _n_entries(starts["entry"], n_blocks, min_interval) if n_blocks else 1
-        entries = F.slice(starts, 1, n_entries)
-        stretches = stretches.withColumn("walks", _walk_on(entries, F.col("parts"), min_interval))
-    walk = F.get("walks", 0)
-    return stretches.select(
-        "session_id",
-        "n_samples",
-        "n_peaks",
-        F.coalesce(walk["n"], F.lit(0)).alias("n_steps"),
-        walk["entry"].alias("first_step_time"),
-        walk["last"].alias("last_step_time"),
-    )
+    marked = materialize(_mark_peaks(samples, min_magnitude), "peaks")
+    small, large = split_by_size(marked, ["session_id"], F.col("block"), F.count("peak"))
+    totals = [
+        F.sum("n_samples").alias("n_samples"),
+        F.count("peak").alias("n_peaks"),
+        F.min("peak").alias("first_step_time"),
+    ]
+    walk = _walk_through(F.sort_array(F.collect_list("peak")), min_interval).alias("walk")
+    counts = small.groupBy("session_id").agg(*totals, walk).select("*", "walk.*").select(_COLUMNS)
+    if large is None:
+        return counts
+    sessions = materialize(large.groupBy("session_id").agg(*totals), "large-sessions")
+    walks = _whole_walks(_single_steps(large, min_interval), sessions.select(_ENTRY))
+    return counts.unionByName(sessions.join(walks, _ENTRY))
 
 
 def _mark_peaks(samples: DataFrame, min_magnitude: float) -> DataFrame:
-    """The peaks and the samples at the ends of blocks. A block's last holds its ``n_samples``."""
+    """The time of each ``peak``, and the ends of blocks. A block's last holds its ``n_samples``."""
     value, before, after = F.col("magnitude"), F.col("before"), F.col("after")
     is_peak = ((value > min_magnitude) & (value > before) & (value >= after)).eqNullSafe(True)
     at_edge = before.isNull() | after.isNull()
@@ -55,7 +48,7 @@ def _mark_peaks(samples: DataFrame, min_magnitude: float) -> DataFrame:
     across = Window.partitionBy("session_id", F.when(~at_edge, F.col("block")))
     across = across.orderBy("sensor_time")
     return (
-        samples.withColumn("block", floor_div("sensor_time", TIME_BLOCK))
+        samples.withColumn("block", time_block())
         .withColumns(
             {
                 "before": F.lag(value).over(inside),
@@ -71,65 +64,56 @@ def _mark_peaks(samples: DataFrame, min_magnitude: float) -> DataFrame:
                 "after": F.coalesce(after, F.lead(value).over(across)),
             }
         )
-        .withColumn("is_peak", is_peak)
-    )
-
-
-def _walk_blocks(marked: DataFrame, min_interval: int) -> DataFrame:
-    """Each block's ``walks``, which jump from every step straight to the next peak that counts."""
-    until_clear = within_block(["session_id"], F.pmod("sensor_time", F.lit(TIME_BLOCK)))
-    until_clear = until_clear.rangeBetween(Window.unboundedPreceding, min_interval - 1)
-    peak = F.when(F.col("is_peak"), F.struct(F.col("sensor_time").alias("time"), "next"))
-    blocks = (
-        marked.withColumn("next", F.count_if("is_peak").over(until_clear).cast("int"))
-        .groupBy("session_id", "block")
-        .agg(
-            F.sum("n_samples").alias("n_samples"),
-            F.count_if("is_peak").alias("n_peaks"),
-            F.sort_array(F.collect_list(peak)).alias("peaks"),
-        )
+        .withColumn("peak", F.when(is_peak, F.col("sensor_time")))
+        .select("session_id", "block", "n_samples", "peak")
     )
-    peaks, n_peaks = F.col("peaks"), F.col("n_peaks")
-    jumps = F.sequence(F.lit(0), F.least(n_peaks, F.lit(TIME_BLOCK // min_interval)))
-
-    def jump(walk: Column, _: Column) -> Column:
-        onward = peaks[walk["at"]]["next"]
-        moved = F.struct(onward.alias("at"), (walk["n"] + 1).alias("n"))
-        return F.when(onward < n_peaks, moved).otherwise(walk)
-
-    def walk_from(entry: Column, index: Column) -> Column:
-        start = F.struct(index.alias("at"), F.lit(1).cast("long").alias("n"))
-        return F.aggregate(
-            jumps, start, jump, lambda end: _walk(entry["time"], end["n"], peaks[end["at"]]["time"])
-        )
-
-    entries = F.slice(peaks, 1, _n_entries(peaks["time"], 1, min_interval))
-    return blocks.withColumn("walks", F.when(n_peaks > 0, F.transform(entries, walk_from)))
 
 
-def _walk_on(walks: Column, parts: Column, min_interval: int) -> Column:
-    """Continue walks through the parts of a stretch, in time order; null if there is none."""
+def _walk_through(peaks: Column, min_interval: int) -> Column:
+    """The struct of ``n_steps`` and ``last_step_time`` for a sorted array of peaks."""
 
-    def is_clear_of(walk: Column, time: Column) -> Column:
-        return F.coalesce(F.try_subtract(walk["entry"], time) >= min_interval, walk["entry"] > time)
+    def walk(n_steps: Column, last: Column) -> Column:
+        return F.struct(n_steps.alias("n_steps"), last.alias("last_step_time"))
 
-    def cross(walk: Column, part: Column) -> Column:
-        def extend(onward: Column) -> Column:
-            n = walk["n"] + F.coalesce(onward["n"], F.lit(0))
-            return _walk(walk["entry"], n, F.coalesce(onward["last"], walk["last"]))
+    def meet(so_far: Column, peak: Column) -> Column:
+        is_too_soon = F.try_subtract(peak, so_far["last_step_time"]) < min_interval
+        return F.when(is_too_soon, so_far).otherwise(walk(so_far["n_steps"] + 1, peak))
 
-        possible = F.filter(part, lambda onward: is_clear_of(onward, walk["last"]))
-        return bind(F.get(possible, 0), extend)
+    return F.aggregate(peaks, walk(F.lit(0).cast("long"), F.lit(None).cast("long")), meet)
 
-    continued = F.transform(walks, lambda walk: F.aggregate(parts, walk, cross))
-    return F.when(F.size(walks) > 0, continued)
 
+def _single_steps(marked: DataFrame, min_interval: int) -> DataFrame:
+    """Each peak as a walk of one step, with the ``next`` peak that would count after it."""
+    peak, is_wait_over = F.col("peak"), F.col("kind") == 1
+    # Going back in time, that is the least of the peaks passed before the end of the wait.
+    instants = F.array(peak, F.try_add(peak, F.lit(max(min_interval, 1))))
+    rows = marked.where(peak.isNotNull())
+    rows = rows.select("session_id", peak, F.posexplode(instants).alias("kind", "time"))
+    rows = rows.withColumn("back", F.bitwise_not("time"))
+    passed = F.when(~is_wait_over, peak)
+    rows = accumulate(rows, ["session_id"], ["back", "kind"], time_block("back"), F.min, at=passed)
+    return rows.where(is_wait_over).select(
+        "session_id",
+        peak.alias("first_step_time"),
+        F.lit(1).cast("long").alias("n_steps"),
+        peak.alias("last_step_time"),
+        F.col("at_before").alias("next"),
+    )
 
-def _n_entries(times: Column, n_blocks: int, min_interval: int) -> Column:
-    """An earlier step rules out only peaks at a stretch's start; counting enters there or after."""
-    width = F.lit(n_blocks * TIME_BLOCK)
-    return F.size(F.filter(times, lambda time: F.pmod(time, width) < min_interval)) + 1
 
+@freeing_scratch()
+def _whole_walks(walks: DataFrame, entries: DataFrame) -> DataFrame:
+    """The walks from ``entries`` to the ends of their sessions.
 
-def _walk(entry: Column, n: Column, last: Column) -> Column:
-    return F.struct(entry.alias("entry"), n.alias("n"), last.alias("last"))
+    A pass drops the walks that nothing leads to. Among dense peaks, that is soon nearly all.
+    """
+    goes_on = F.col("next").isNotNull()
+    while not (walks := materialize(walks, "walks")).where(goes_on).isEmpty():
+        led_to = entries.union(walks.where(goes_on).select("session_id", "next")).distinct()
+        needed = walks.join(led_to, _ENTRY, "semi")
+        onward = walks.toDF("session_id", "next", "n_more", "later_step_time", "beyond")
+        doubled = needed.join(onward, ["session_id", "next"]).select(
+            *_ENTRY, F.col("n_steps") + F.col("n_more"), "later_step_time", "beyond"
+        )
+        walks = needed.where(~goes_on).union(doubled)
+    return materialize(walks.join(entries, _ENTRY, "semi").drop("next"), "walks", lasting=True)

@@ -102,9 +102,10 @@ def test_histogram_ranks_of_floats_of_every_size_and_one_hot_value(spark):
     assert [found[name] for name in wanted] == [values[int(name[1:]) * 10 - 1] for name in wanted]
 
 
-def test_steps_in_an_unbroken_train_of_peaks_over_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(steps, "TIME_BLOCK", 300 * MILLISECOND)
-    monkeypatch.setattr(steps, "BLOCKS_PER_STRETCH", 5)
+@pytest.mark.parametrize("max_gathered", [999, 1_000])
+def test_steps_in_an_unbroken_train_of_peaks_over_many_blocks(spark, monkeypatch, max_gathered):
+    monkeypatch.setattr(blocks, "TIME_BLOCK", 300 * MILLISECOND)
+    monkeypatch.setattr(joins, "MAX_SMALL_GROUP", max_gathered)
     rng = random.Random(8)
     times = list(accumulate(rng.choice([25, 50, 75]) * MILLISECOND for _ in range(2_001)))
     samples = [("s", time, 2.0 * (n % 2)) for n, time in enumerate(times)]

@@ -21,9 +21,11 @@ SIZE_DEPENDENT = (
     "erase_device_data",
     "fuse_orientation",
     "gyroscope_bias",
+    "metrics_coverage_gaps",
     "sampling_rate_profile",
     "service_latency_percentiles",
     "similar_motion_windows",
+    "step_counts",
     "stream_activity_scoring",
     "stream_impact_rotation_pairs",
     "stream_range_alerts",
