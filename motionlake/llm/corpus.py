@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from motionlake.common.files import publishing
 from motionlake.common.joins import broadcast_if_small
 from motionlake.common.workspace import materialize
 
@@ -126,6 +127,13 @@ def stage(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
         return materialize(rows, purpose, lasting)
 
 
+def publish(rows: DataFrame, folder: str, name: str) -> None:
+    """Like ``stage``, but to ``folder/name``, which appears whole or not at all."""
+    spark = rows.sparkSession
+    with switched_on(spark, _FREE_SHUFFLE_FILES), publishing(spark, folder, name) as attempt:
+        rows.write.parquet(attempt.uri)
+
+
 @contextmanager
 def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     """Turn a setting on for the length of a block, then leave the session as it was."""
