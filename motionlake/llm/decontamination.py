@@ -11,8 +11,11 @@ has is compared with that item in three steps:
 3. The exact weighted Jaccard similarity of the shingles decides.
 
 Stretches of text are skipped where too few shingles occur in any item of that size for a window to
-pass the last step. That loses nothing, and is why clean text costs one lookup per word. Everything
-runs in the JVM.
+pass the last step. That loses nothing, and is why clean text costs one lookup per word.
+
+A part of an item can be at any distance from the fingerprint of the whole. So every shared shingle
+also lays its item over the text, and the two are compared word by word. Such an *aligned* window
+matches if it has a long run of the item's words. Everything runs in the JVM.
 """
 
 from collections.abc import Callable
@@ -32,11 +35,15 @@ BLOCK_BITS = 9
 # At the least similarity, fingerprints differ in about 15 of their 63 bits, give or take 3.
 MIN_SIMILARITY = 0.6
 RADIUS = 20
+# So many words of an item in a row are a leak, however long the item is.
+RUN_WORDS = 13
 # Up to so many of the benchmark's shingle hashes are broadcast. More are joined with a shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
 _TEXT = ["doc_id", "wording"]
+_ITEM = ["item_id", "item_wording"]
 _STRETCH = [*_TEXT, "size", "first"]
 _ROUNDING = 1e-9
+_Hint = Callable[[DataFrame], DataFrame]
 
 
 @freeing_scratch()
@@ -48,7 +55,11 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``start`` and ``similarity``.
 
-    ``start`` is the first word of the most similar window within the radius, the earliest of
+    A window matches if it is within the radius and reaches ``min_similarity``, or if it holds
+    ``RUN_WORDS`` words of the item in a row.
+
+    ``similarity`` is always that to the whole item, so it can be below ``min_similarity``.
+    ``start`` is the first word of the most similar window that matches, the earliest of
     several. Windows may overhang the ends of a text, which finds items that were cut short. Of the
     benchmark, ``item_id`` and ``text`` are read. An item without an id or with fewer words than a
     shingle matches nothing, and copies of an item or document count once. A ``doc_id`` with several
@@ -58,9 +69,18 @@ def find_contamination(
         raise ValueError("min_similarity must be above 0 and at most 1")
     items = stage(_items(benchmark), "benchmark-items")
     rows = texts(docs).withColumn("wording", F.xxhash64("text"))
-    stretches = stage(_promising_stretches(rows, items, min_similarity), "stretches")
-    candidates = within_radius(_window_fingerprints(stretches), items.drop("shingles"), radius)
+    is_small = (items.agg(F.sum("size")).first()[0] or 0) <= MAX_BROADCAST_SHINGLES
+    as_lookup = F.broadcast if is_small else lambda table: table
+    hits = stage(_shared_shingles(rows, items, as_lookup), "shared-shingles")
+
+    stretches = _promising_stretches(rows, hits, items, min_similarity, as_lookup)
+    stretches = stage(stretches, "stretches")
+    fingerprints = items.select("item_id", "size", "item_fingerprint")
+    candidates = within_radius(_window_fingerprints(stretches), fingerprints, radius)
     matches = _verify(candidates, stretches, items).where(F.col("similarity") >= min_similarity)
+
+    aligned = _aligned_windows(rows, hits, items, as_lookup)
+    matches = matches.unionByName(_verify_aligned(aligned))
     best = matches.groupBy("doc_id", "item_id").agg(
         F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"),
         F.max("similarity").alias("similarity"),
@@ -99,24 +119,35 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each item's ``size`` in shingles, its fingerprint and its distinct ``shingles``."""
+    """Each item's ``size`` in shingles, fingerprint, ``item_words`` and distinct ``shingles``."""
     rows = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words().alias("words"))
-    rows = rows.distinct().select(
-        "item_id",
-        F.xxhash64("words").alias("wording"),
-        F.explode(_shingles(F.col("words"))).alias("parts"),
-    )
+    worded = rows.distinct().withColumn("item_wording", F.xxhash64("words"))
+    rows = worded.select(*_ITEM, F.explode(_shingles(F.col("words"))).alias("parts"))
     rows = rows.withColumn("shingle", _spelled(F.col("parts")))
     rows = rows.withColumns({"hash": F.xxhash64("shingle"), "weight": _weight(F.col("shingle"))})
-    items = rows.groupBy("item_id", "wording").agg(
+    items = rows.groupBy(*_ITEM).agg(
         F.count("*").cast("int").alias("size"),
         _fingerprint(lambda bit: F.sum(_vote("hash", "weight", bit))).alias("item_fingerprint"),
         F.collect_set("shingle").alias("shingles"),
     )
-    return items.drop("wording")
+    return items.join(worded.withColumnRenamed("words", "item_words"), _ITEM)
+
+
+def _shared_shingles(rows: DataFrame, items: DataFrame, as_lookup: _Hint) -> DataFrame:
+    """The ``position`` and ``hash`` of each shingle of a text that some item has too."""
+    known = _shingle_hashes(items, _ITEM, "item_words").select("hash").distinct()
+    own = _shingle_hashes(rows.select(*_TEXT, _words().alias("words")), _TEXT, "words")
+    return own.join(as_lookup(known), "hash", "semi")
 
 
-def _promising_stretches(rows: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+def _shingle_hashes(rows: DataFrame, keys: list[str], words: str) -> DataFrame:
+    rows = rows.select(*keys, F.posexplode(_shingles(F.col(words))).alias("position", "parts"))
+    return rows.select(*keys, "position", F.xxhash64("parts").alias("hash"))
+
+
+def _promising_stretches(
+    rows: DataFrame, hits: DataFrame, items: DataFrame, min_similarity: float, as_lookup: _Hint
+) -> DataFrame:
     """The ``shingles`` of ``size`` windows from word ``first`` on, where one of them could match.
 
     A window is at most as similar to an item as the share of the item's weight that it holds.
@@ -125,15 +156,10 @@ def _promising_stretches(rows: DataFrame, items: DataFrame, min_similarity: floa
     known = known.withColumn("shingle", F.explode("shingles"))
     known = known.groupBy("size", F.xxhash64(F.split("shingle", " ")).alias("hash"))
     known = known.agg(F.max(_weight(F.col("shingle")) / F.col("total")).alias("share"))
-    if (items.agg(F.sum("size")).first()[0] or 0) <= MAX_BROADCAST_SHINGLES:
-        known = F.broadcast(known)
 
     own_first = F.col("position") - F.col("position") % F.col("size")
     promising = (
-        rows.select(*_TEXT, _words().alias("words"))
-        .select(*_TEXT, F.posexplode(_shingles(F.col("words"))).alias("position", "parts"))
-        .select(*_TEXT, "position", F.xxhash64("parts").alias("hash"))
-        .join(known, "hash")
+        hits.join(as_lookup(known), "hash")
         .withColumn("first", F.explode(F.array(own_first, own_first - F.col("size"))))
         .groupBy(*_STRETCH)
         .agg(F.sum("share").alias("share"))
@@ -150,14 +176,18 @@ def _promising_stretches(rows: DataFrame, items: DataFrame, min_similarity: floa
         positions = F.sequence(stretch["first"], stretch["first"] + 2 * stretch["size"] - 2)
         return stretch.withField("shingles", F.transform(positions, shingle_at))
 
-    # While the holders' ids are few enough to broadcast, all other texts stay where they are.
-    promising = stage(promising, "promising-stretches")
-    holders = rows.join(broadcast_if_small(promising.select("doc_id")), "doc_id", "semi")
-    holders = holders.join(promising, _TEXT).dropDuplicates(_TEXT)
-    holders = compute_once(holders, words=_words())
+    holders = _with_words(stage(promising, "promising-stretches"), rows)
     return holders.select(*_TEXT, F.inline(F.transform("stretches", with_shingles)))
 
 
+def _with_words(suspects: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``words`` of its text to the one row of each suspect."""
+    # While the holders' ids are few enough to broadcast, all other texts stay where they are.
+    holders = rows.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "semi")
+    holders = holders.join(suspects, _TEXT).dropDuplicates(_TEXT)
+    return compute_once(holders, words=_words())
+
+
 def _window_fingerprints(stretches: DataFrame) -> DataFrame:
     """The ``fingerprint`` of each window of a stretch, which starts ``skip`` shingles into it."""
 
@@ -204,6 +234,47 @@ def _verify(candidates: DataFrame, stretches: DataFrame, items: DataFrame) -> Da
     )
 
 
+def _aligned_windows(
+    rows: DataFrame, hits: DataFrame, items: DataFrame, as_lookup: _Hint
+) -> DataFrame:
+    """The ``window`` of words under each item that a shared shingle lays from word ``first`` on.
+
+    Where the item begins before the text does, the window begins with nulls.
+    """
+    sized = items.withColumn("n_words", F.size("item_words"))
+    known = _shingle_hashes(sized, [*_ITEM, "n_words"], "item_words")
+    known = known.withColumnRenamed("position", "offset")
+    place = F.struct(*_ITEM, "n_words", (F.col("position") - F.col("offset")).alias("first"))
+    places = hits.join(as_lookup(known), "hash").groupBy(*_TEXT)
+    places = stage(places.agg(F.collect_set(place).alias("places")), "alignments")
+
+    overhang = F.greatest(-F.col("first"), F.lit(0))
+    inside = F.slice("words", F.col("first") + overhang + 1, F.col("n_words") - overhang)
+    window = F.concat(F.array_repeat(F.lit(None).cast("string"), overhang), inside)
+    return (
+        _with_words(places, rows)
+        .select("doc_id", "words", F.inline("places"))
+        .select("doc_id", *_ITEM, "first", window.alias("window"))
+        .join(items, _ITEM)
+    )
+
+
+def _verify_aligned(aligned: DataFrame) -> DataFrame:
+    """The aligned windows that match, with their weighted Jaccard similarity to the item."""
+    agreement = F.zip_with("window", "item_words", lambda a, b: F.when(a == b, "=").otherwise("x"))
+    has_run = F.array_join(agreement, "").contains("=" * RUN_WORDS)
+    matches = aligned.where(has_run)
+
+    own = F.transform(_shingles(F.array_compact("window")), _spelled)
+    both, either = F.array_intersect(own, "shingles"), F.array_union(own, "shingles")
+    return matches.select(
+        "doc_id",
+        "item_id",
+        F.greatest("first", F.lit(0)).cast("long").alias("start"),
+        (_total_weight(both) / _total_weight(either)).alias("similarity"),
+    )
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 

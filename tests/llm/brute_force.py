@@ -104,10 +104,18 @@ def near_duplicate_groups(texts: Texts, percent: int = 80, width: int = 5) -> di
 
 
 def contamination(texts: Texts, items: Texts, least: float) -> dict[tuple[int, int], float]:
-    """The best similarity of any item-sized window, where it is at least ``least``."""
+    """The best similarity of the item-sized windows that reach ``least`` or copy the item."""
+
+    def plain_words(text: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
     def shingles(text: str | None) -> list[str]:
-        return [" ".join(x) for x in windows(re.findall(r"[^\W_]+", (text or "").lower()), 5)]
+        return [" ".join(x) for x in windows(plain_words(text), 5)]
+
+    def copies(text: list[str], first: int, item: list[str]) -> bool:
+        window = [text[x] if 0 <= x < len(text) else None for x in range(first, first + len(item))]
+        agreement = "".join("=" if a == b else " " for a, b in zip(window, item))
+        return "=" * 13 in agreement
 
     def similarity(one: set[str], other: set[str]) -> float:
         return sum(map(len, one & other)) / sum(map(len, one | other))
@@ -119,7 +127,10 @@ def contamination(texts: Texts, items: Texts, least: float) -> dict[tuple[int, i
         for item_id, item in wanted.items():
             if not held.isdisjoint(item):
                 ends = range(1, len(own) + len(item))
-                best = max(similarity(set(own[max(x - len(item), 0) : x]), set(item)) for x in ends)
-                if best >= least:
-                    found[doc_id, item_id] = best
+                text_words, item_words = plain_words(text), plain_words(items[item_id])
+                for end in ends:
+                    first = end - len(item)
+                    score = similarity(set(own[max(first, 0) : end]), set(item))
+                    if score >= least or (score and copies(text_words, first, item_words)):
+                        found[doc_id, item_id] = max(score, found.get((doc_id, item_id), 0))
     return found

@@ -48,10 +48,22 @@ def test_copies_are_found_wherever_and_however_they_are_written(spark):
         (3, 200, 13, True),
         (4, 14, 1, True),
         (5, 60, 0, False),
+        (6, 60, 0, False),
         (9, 4, 0, True),
     ]
 
 
+def test_any_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
+    item, starts = ITEMS[60].split(), range(48)
+    texts = {
+        100 * n + at: f"{prose(at, at % 9)} {' '.join(item[at : at + n])} {prose(1, at % 2)}"
+        for n in (12, 13)
+        for at in starts
+    }
+    found = similarities(find_contamination(documents(spark, texts), benchmark(spark, ITEMS)))
+    assert found.keys() == {(1300 + at, 60) for at in starts}
+
+
 def test_edited_copies_against_brute_force(spark, monkeypatch):
     rng = random.Random(0)
     copies = [edited(ITEMS[rng.choice([30, 31, 60])], rng.randint(0, 5), rng) for _ in range(120)]
