@@ -13,9 +13,10 @@ has is compared with that item in three steps:
 Stretches of text are skipped where too few shingles occur in any item of that size for a window to
 pass the last step. That loses nothing, and is why clean text costs one lookup per word.
 
-A part of an item can be at any distance from the fingerprint of the whole. So every shared shingle
-also lays its item over the text, and the two are compared word by word. Such an *aligned* window
-matches if it has a long run of the item's words. Everything runs in the JVM.
+A part of an item can be at any distance from the fingerprint of the whole, and so can a short item
+with an edit, which breaks five shingles. So every shared shingle also lays its item over the text,
+and the two are compared word by word. Such an *aligned* window matches if it has a long run of the
+item's words, or most of them in their order. Everything runs in the JVM.
 """
 
 from collections.abc import Callable
@@ -37,6 +38,9 @@ MIN_SIMILARITY = 0.6
 RADIUS = 20
 # So many words of an item in a row are a leak, however long the item is.
 RUN_WORDS = 13
+# So is this share of its words in their order, unless they are few enough to be a stock phrase.
+MIN_CONTAINMENT = 0.6
+MIN_CONTAINED_WORDS = 2 * SHINGLE_WORDS - 1
 # Up to so many of the benchmark's shingle hashes are broadcast. More are joined with a shuffle.
 MAX_BROADCAST_SHINGLES = 4_000_000
 _TEXT = ["doc_id", "wording"]
@@ -52,11 +56,14 @@ def find_contamination(
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     radius: int = RADIUS,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``start`` and ``similarity``.
 
     A window matches if it is within the radius and reaches ``min_similarity``, or if it holds
-    ``RUN_WORDS`` words of the item in a row.
+    ``RUN_WORDS`` words of the item in a row, or if it is aligned and holds ``min_containment`` of
+    the item's words in their order, ``MIN_CONTAINED_WORDS`` at least. By default, no changed, added
+    or dropped word thus hides an item of 10 words or more, and no two hide one of 15 or more.
 
     ``similarity`` is always that to the whole item, so it can be below ``min_similarity``.
     ``start`` is the first word of the most similar window that matches, the earliest of
@@ -67,6 +74,8 @@ def find_contamination(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
     items = stage(_items(benchmark), "benchmark-items")
     rows = texts(docs).withColumn("wording", F.xxhash64("text"))
     is_small = (items.agg(F.sum("size")).first()[0] or 0) <= MAX_BROADCAST_SHINGLES
@@ -80,7 +89,7 @@ def find_contamination(
     matches = _verify(candidates, stretches, items).where(F.col("similarity") >= min_similarity)
 
     aligned = _aligned_windows(rows, hits, items, as_lookup)
-    matches = matches.unionByName(_verify_aligned(aligned))
+    matches = matches.unionByName(_verify_aligned(aligned, min_containment))
     best = matches.groupBy("doc_id", "item_id").agg(
         F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"),
         F.max("similarity").alias("similarity"),
@@ -259,11 +268,15 @@ def _aligned_windows(
     )
 
 
-def _verify_aligned(aligned: DataFrame) -> DataFrame:
+def _verify_aligned(aligned: DataFrame, min_containment: float) -> DataFrame:
     """The aligned windows that match, with their weighted Jaccard similarity to the item."""
     agreement = F.zip_with("window", "item_words", lambda a, b: F.when(a == b, "=").otherwise("x"))
     has_run = F.array_join(agreement, "").contains("=" * RUN_WORDS)
-    matches = aligned.where(has_run)
+    n_words = F.size("item_words")
+    needed = F.greatest(n_words * min_containment - _ROUNDING, F.lit(MIN_CONTAINED_WORDS))
+    at_most = n_words - F.size(F.array_except("item_words", "window"))
+    in_order = F.when(at_most >= needed, _n_words_in_order(F.col("window"), F.col("item_words")))
+    matches = aligned.where(has_run | (in_order >= needed))
 
     own = F.transform(_shingles(F.array_compact("window")), _spelled)
     both, either = F.array_intersect(own, "shingles"), F.array_union(own, "shingles")
@@ -275,6 +288,25 @@ def _verify_aligned(aligned: DataFrame) -> DataFrame:
     )
 
 
+def _n_words_in_order(window: Column, wanted: Column) -> Column:
+    """The length of the longest common subsequence (Hunt and Szymanski, 1977).
+
+    ``ends[n]`` is the least number of the window's first words that hold ``n`` wanted ones.
+    """
+
+    def places_of(word: Column) -> Column:
+        return F.array_compact(F.transform(window, lambda own, at: F.when(own == word, at + 1)))
+
+    def advance(ends: Column, places: Column) -> Column:
+        def next_end(end: Column, n: Column) -> Column:
+            return F.least(F.get(ends, n + 1), F.array_min(F.filter(places, lambda at: at > end)))
+
+        return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(ends, next_end)))
+
+    none = F.array(F.lit(0)).cast("array<int>")
+    return F.size(F.aggregate(F.transform(wanted, places_of), none, advance)) - 1
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 

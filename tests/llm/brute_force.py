@@ -115,7 +115,14 @@ def contamination(texts: Texts, items: Texts, least: float) -> dict[tuple[int, i
     def copies(text: list[str], first: int, item: list[str]) -> bool:
         window = [text[x] if 0 <= x < len(text) else None for x in range(first, first + len(item))]
         agreement = "".join("=" if a == b else " " for a, b in zip(window, item))
-        return "=" * 13 in agreement
+        if "=" * 5 not in agreement:
+            return False
+        in_order = [0] * (len(item) + 1)
+        for word in window:
+            before = in_order.copy()
+            for at, other in enumerate(item):
+                in_order[at + 1] = max(before[at] + (word == other), before[at + 1], in_order[at])
+        return "=" * 13 in agreement or 5 * in_order[-1] >= max(3 * len(item), 5 * 9)
 
     def similarity(one: set[str], other: set[str]) -> float:
         return sum(map(len, one & other)) / sum(map(len, one | other))

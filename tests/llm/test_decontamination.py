@@ -1,6 +1,7 @@
 """Benchmark items are found in documents. The items and their edits are made up for the test."""
 
 import random
+from itertools import combinations, product
 
 import pytest
 
@@ -64,6 +65,30 @@ def test_any_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
     assert found.keys() == {(1300 + at, 60) for at in starts}
 
 
+def test_no_edit_or_two_hide_a_short_item(spark):
+    items, texts = {size: prose(f"short {size}", size) for size in (10, 15, 22)}, {}
+    wanted = set()
+    for size, n_edits in ((10, 1), (15, 1), (15, 2), (22, 2)):
+        changes = product(["", "other", "other {}"], repeat=n_edits)
+        for places, kinds in product(combinations(range(size), n_edits), changes):
+            copy = items[size].split()
+            for at, kind in zip(places, kinds):
+                copy[at] = kind.format(copy[at])
+            number = len(texts)
+            texts[number] = f"{prose(1, number % 4)} {' '.join(copy)} {prose(2, number % 5)}"
+            wanted.add((number, size))
+    found = similarities(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    assert found.keys() == wanted
+
+
+def test_most_of_an_item_is_a_leak_but_a_phrase_or_its_words_in_disorder_are_not(spark):
+    item, brief = prose("item", 15).split(), prose("brief", 8).split()
+    parts = {1: item[:10], 2: item[:8], 3: item[:5] + item[:4:-1], 4: brief[:5]}
+    texts = {x: f"{prose(x, 20)} {' '.join(part)} {prose(9, 20)}" for x, part in parts.items()}
+    items = benchmark(spark, {15: " ".join(item), 8: " ".join(brief)})
+    assert similarities(find_contamination(documents(spark, texts), items)).keys() == {(1, 15)}
+
+
 def test_edited_copies_against_brute_force(spark, monkeypatch):
     rng = random.Random(0)
     copies = [edited(ITEMS[rng.choice([30, 31, 60])], rng.randint(0, 5), rng) for _ in range(120)]
