@@ -7,7 +7,7 @@ positives explain are taken off, and the highest count wins.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -26,6 +26,10 @@ MAX_LANGUAGES = 512
 # An n-gram is typical of a language that uses it at least this much, relative to its keenest user.
 # That keeps quotations and mislabelled documents out of a language's filter.
 MIN_RELATIVE_USE = 0.25
+# All but this share of a language's held-out texts count as what that language can look like.
+OUTLIER_SHARE = 0.001
+# A text may fall short of a cutoff by so many standard errors, which are larger for short texts.
+STANDARD_ERRORS = 2
 _SLAB = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -84,15 +88,9 @@ def fit_languages(
     hash, and its ``ngrams_per_language`` most frequent typical n-grams are kept. With at most
     ``MAX_LANGUAGES`` labels, that bounds the filter whatever the size of the corpus.
     """
-    rows = texts(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    rows = rows.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(2**52)).alias("draw"))
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not sizes:
+    sample = _sample(labelled, sample_per_language)
+    if sample is None:
         return LanguageFilter.build({})
-    rates = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, sample_per_language / n)])
-    sample = rows.where(F.col("draw") / 2**52 < rates[F.col("lang")]).drop("draw").distinct()
 
     counts = map_chunks(sample, _count_ngrams, "lang string, ngram long, n long")
     counts = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
@@ -110,6 +108,32 @@ def fit_languages(
     )
 
 
+def fit_cutoffs(labelled: DataFrame, sample_per_language: int = 1_000) -> dict[str, float]:
+    """The score below which a long text is not in a language, from held-out labelled texts.
+
+    A trial filter is learned without a quarter of the texts. It scores a sample of those, and their
+    shuffled characters, which show what chance gives. The cutoff lies halfway from chance to the
+    lowest real scores, but at most a quarter of the way to the median, so that texts in two
+    languages stay. A language without held-out texts gets no cutoff.
+    """
+    is_held_out = F.pmod(F.hash("text"), F.lit(4)) == 0
+    trial = astuple(fit_languages(labelled.where(~is_held_out)))
+    held_out = labelled.where(is_held_out & F.col("text").rlike(r"\p{L}"))
+    sample = _sample(held_out, sample_per_language)
+    if sample is None:
+        return {}
+
+    def score(chunk: pa.RecordBatch) -> list:
+        model, documents = LanguageFilter(*trial), chunk["text"].to_pylist()
+        shuffled = [_shuffled(text) for text in documents]
+        return [chunk["lang"], model.predict(documents)[1], model.predict(shuffled)[1]]
+
+    scores = map_chunks(sample, score, "lang string, score double, chance double")
+    chance, lowest = F.median("chance"), F.percentile("score", OUTLIER_SHARE)
+    cutoff = chance + F.least((lowest - chance) / 2, (F.median("score") - chance) / 4)
+    return dict(scores.groupBy("lang").agg(cutoff).collect())
+
+
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1 for each document.
 
@@ -121,15 +145,52 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return texts(docs).select("doc_id", prediction).select("doc_id", "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0.2) -> DataFrame:
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageFilter,
+    min_score: float = 0.2,
+    cutoffs: Mapping[str, float] | None = None,
+) -> DataFrame:
     """The documents, with all their columns, whose language scores at least ``min_score``.
 
+    That alone rejects little but other scripts. With the ``cutoffs`` of ``fit_cutoffs``, a text
+    must also reach that of its language, less an allowance that shrinks with its length. A text in
+    several languages fits none as a whole, so it is enough if its quarters reach it on average.
     A model without languages can judge nothing, and rejects only the texts without a letter.
     """
     rows = identified(docs).where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
         return rows
-    return rows.where(_predictor(docs.sparkSession, model)("text")["score"] >= min_score)
+    predict = _predictor(docs.sparkSession, model)
+    prediction = predict("text")
+    is_kept = prediction["score"] >= min_score
+    if cutoffs:
+        by_language = F.create_map(*[F.lit(x) for pair in cutoffs.items() for x in pair])
+        cutoff = F.try_element_at(by_language, prediction["lang_pred"])
+        error = F.sqrt(F.try_divide(cutoff * (1 - cutoff), F.length("text")))
+        is_low = F.coalesce(prediction["score"] < cutoff - STANDARD_ERRORS * error, F.lit(False))
+        doubtful, size = F.when(is_low, F.col("text")), F.ceil(F.length("text") / 4).cast("int")
+        quarters = [predict(F.substring(doubtful, n * size + 1, size))["score"] for n in range(4)]
+        is_kept &= ~is_low | (sum(quarters) / 4 >= cutoff)
+    return rows.where(is_kept)
+
+
+def _sample(labelled: DataFrame, sample_per_language: int) -> DataFrame | None:
+    """About so many distinct texts of each ``lang``, or None if no row has a label."""
+    rows = texts(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    rows = rows.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(2**52)).alias("draw"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not sizes:
+        return None
+    rates = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, sample_per_language / n)])
+    return rows.where(F.col("draw") / 2**52 < rates[F.col("lang")]).drop("draw").distinct()
+
+
+def _shuffled(text: str) -> str:
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.random.default_rng(0).permutation(codes).tobytes().decode("utf-32-le")
 
 
 def _predictor(spark: SparkSession, model: LanguageFilter) -> Callable[[str], Column]:
