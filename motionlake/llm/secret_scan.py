@@ -1,7 +1,8 @@
 """Find credentials: by their known shapes, and by being incompressible in a sensitive context.
 
-A candidate is a long token shortly after a word such as "key" or "bearer", or the password of a
-URL. Its novelty is what it adds to the zstandard-compressed size of the text around it, with the
+A candidate is a long token shortly after a word such as "key" or "bearer", the rest of a token that
+begins with such a word, the body of a private key, or a URL's password of any length.
+Its novelty is what it adds to the zstandard-compressed size of the text around it, with the
 compressor primed by a dictionary of identifiers. Names, paths and placeholders are made of parts
 that the dictionary or the surrounding code already holds, and cost little. Random strings don't.
 """
@@ -29,8 +30,9 @@ SHAPES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+_SENSITIVE_WORD = r"(?i:pass|pwd|secret|token|key|auth|bearer|credential|signature|cookie)"
 # What makes the text after it sensitive.
-SENSITIVE = r"(?i:pass|pwd|secret|token|key|auth|bearer|credential|signature|cookie)|://[^\s:/@]+:"
+SENSITIVE = rf"{_SENSITIVE_WORD}|://[^\s:/@]*:"
 # Words of configuration code and its placeholders, which prime the compressor in any corpus.
 CODE_WORDS = """
     access account address admin algorithm application authentication authorization bucket cache
@@ -47,6 +49,17 @@ REACH = 40
 SURROUNDINGS = 256
 MIN_CANDIDATE_CHARS = 16
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_CANDIDATE_CHARS},}}={{0,2}}")
+_PREFIX = re.compile(rf"(?:{_SENSITIVE_WORD}(?:[A-Za-z]{{0,10}}[_-]+)?)+", re.ASCII)
+_URL_PASSWORD = re.compile(r"""://[^\s:/@]*:([^\s/?#"']+)@""")
+_VARIABLE = re.compile(r"\$?\{.*\}|\$\(.*\)|\$[A-Z_]+|<.*>|%s|\*+")
+# The body runs up to the closing line, or in a key that was cut off, as far as its long tokens do.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:\s|\\[rn])*+"
+    r"(?:((?:(?!-----).)*+)-----END|((?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)+))",
+    re.DOTALL,
+)
+# A line leaves its value to the next if it is a lone label, or ends as an assignment begins.
+_OPEN_LINE = re.compile(r"""^\s*\S+$|(?:[:=(\[{,\\"'`]|[|>][+-]?)$""")
 _IDENTIFIER_PART = re.compile(r"[A-Za-z][a-z]{3,23}")
 # The compressor looks for no match in the last bytes of its input, so those are padding.
 _TAIL = bytes(32)
@@ -62,7 +75,8 @@ def learn_identifiers(docs: DataFrame, size: int = 2_000, min_contexts: int = 3)
     def parts(chunk: pa.RecordBatch) -> Iterator[tuple]:
         for text in _matching(chunk["text"], SENSITIVE):
             for start, end in _candidates(text):
-                around = _CANDIDATE.sub(" ", _surroundings(text, start, end))
+                around = _URL_PASSWORD.sub(" ", _surroundings(text, start, end))
+                around = _CANDIDATE.sub(" ", around)
                 candidate = xxhash.xxh3_64_digest(text[start:end].encode())
                 yield from {(part.lower(), candidate) for part in _IDENTIFIER_PART.findall(around)}
 
@@ -133,15 +147,41 @@ def _spans(text: str, compressor: zstandard.ZstdCompressor, min_novelty: float)
             novelty = _novelty(text, start, end, compressor)
             if novelty >= min_novelty:
                 spans.append((NOVEL, start, end, novelty))
+                is_known[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: span[1])
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The long tokens that follow a sensitive word within reach, on the same line."""
+    """The start and end of each candidate. A whole comes before its parts."""
+    for match in _PRIVATE_KEY.finditer(text):
+        start, end = match.span(match.lastindex)
+        if lines := [line.span() for line in _CANDIDATE.finditer(text, start, end)]:
+            yield start, start + len(text[start:end].rstrip().removesuffix(r"\n"))
+            yield from lines
+    for match in _URL_PASSWORD.finditer(text):
+        if not _VARIABLE.fullmatch(match[1]):
+            yield match.span(1)
     for match in _CANDIDATE.finditer(text):
-        before = text[max(match.start() - REACH, 0) : match.start()].rpartition("\n")[2]
-        if re.search(SENSITIVE, before, re.ASCII):
-            yield match.span()
+        start, end = match.span()
+        if start and text.startswith(r"\n", start - 1):
+            start += 1
+        if re.search(SENSITIVE, _context(text, start), re.ASCII):
+            yield start, end
+        for prefix in _PREFIX.finditer(text, start, min(start + REACH, end)):
+            if end - prefix.end() >= MIN_CANDIDATE_CHARS:
+                yield prefix.end(), end
+
+
+def _context(text: str, start: int) -> str:
+    """What is within reach before a token, on its own line or on the one that it continues."""
+    end = start
+    while end and text[end - 1] in " \t\r\n\"'`-":
+        end -= 1
+    ending, is_broken, indent = text[end:start].partition("\n")
+    end = end + len(ending.rstrip()) if is_broken else start
+    line = text[max(end - REACH, 0) : end].rpartition("\n")[2]
+    is_indented = indent.rpartition("\n")[2].startswith((" ", "\t"))
+    return line if not is_broken or is_indented or _OPEN_LINE.search(line) else ""
 
 
 def _surroundings(text: str, start: int, end: int) -> str:

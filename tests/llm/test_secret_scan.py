@@ -71,6 +71,36 @@ def test_random_strings_are_reported_only_in_a_sensitive_context(spark):
         assert reported == ({secrets[doc_id]} if doc_id in leaks else set())
 
 
+def test_key_bodies_continued_lines_prefixed_tokens_and_short_url_passwords(spark):
+    # These keys and passwords are made up for the test.
+    token, body = random_token(3, 32), "\n".join(random_token(x, 64) for x in range(9))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    leaks = [
+        (f"{begin}\n{{}}\n{end}", f"{body}\nQz8="),
+        (f'"{begin}\\n{{}}\\n{end}"', body.replace("\n", "\\n")),
+        (f"{begin}\n{{}}\nand here it was cut off", body),
+        ("api_key:\n{}", token),
+        ("signing_key: >-\r\n\r\n" + " " * 60 + "{}", token),
+        ('secret = (\n    "{}"\n)', token),
+        ("Authorization: Bearer\n {}", token),
+        ("use auth_token_{} here", token),
+        ("postgres://admin:{}@db.example.org/main", "x7!Qp2$z"),
+        ("redis://:{}@cache.example.org", "Zq81k"),
+    ]
+    harmless = [
+        f"{begin}\ninsert_your_private_key_here\n{end}",
+        f"-----BEGIN CERTIFICATE-----\n{body}\n-----END CERTIFICATE-----",
+        f"-----BEGIN PUBLIC KEY-----\n{body}\n-----END PUBLIC KEY-----",
+        "use auth_token_expiration_timeout_value here",
+        "postgres://admin:password@db.example.org:5432/main",
+        "postgres://admin:${DB_PW}@db.example.org/main",
+    ]
+    texts = dict(enumerate([form.format(secret) for form, secret in leaks] + harmless))
+    found = by_id(scan_secrets(documents(spark, texts)), "spans")
+    reported = [[text[x["start"] : x["end"]] for x in found[n][0]] for n, text in texts.items()]
+    assert reported == [[secret] for _, secret in leaks] + [[]] * len(harmless)
+
+
 def test_the_corpus_teaches_its_identifiers_but_not_its_secrets(spark):
     secret = "qzvkxwjmbfhygplnrtdc"
     texts = {x: f"kumquat.zephyrus(wombat, key={random_token(x, 24)})" for x in range(5)}
