@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from motionlake.llm import queries
+from motionlake.llm import language_id, queries
 from motionlake.llm.language_id import (
     LanguageFilter,
+    fit_cutoffs,
     fit_languages,
     identify_languages,
     keep_identified,
@@ -68,6 +69,28 @@ def test_more_languages_than_one_byte_has_bits_and_odd_texts(spark, model):
             assert found[doc_id] == ("und", 0.0)
 
 
+def test_every_labelled_text_counts_for_the_filter_and_the_cutoffs(spark, monkeypatch):
+    rows = [(number, speak(0, number, 8), "made-up") for number in range(9_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    n_read, map_chunks = [], language_id.map_chunks
+
+    def counting(examples, *arguments):
+        n_read.append(examples.count())
+        return map_chunks(examples, *arguments)
+
+    monkeypatch.setattr(language_id, "map_chunks", counting)
+    assert fit_languages(docs).languages == tuple(fit_cutoffs(docs)) == ("made-up",)
+    n_learned, n_trial, n_scored = n_read
+    assert n_learned == n_trial + n_scored == len(rows)
+
+
+def test_the_count_floor_keeps_the_most_frequent_ngrams_and_their_ties(spark):
+    rows = [("tied", n) for n in (9, 5, 5, 5, 1)] + [("few", 4), ("few", 2)]
+    rows += [("exact", n) for n in (8, 7, 7, 6)]
+    floors = language_id._count_floors(spark.createDataFrame(rows, "lang string, n long"), 3)
+    assert dict(floors.collect()) == {"tied": 5, "few": 2, "exact": 7}
+
+
 def test_a_score_does_not_depend_on_neighbouring_texts(model):
     texts = [speak(3, 5, 4), "", speak(4, 5, 20_000), "x"]
     _, together = model.predict(texts)
