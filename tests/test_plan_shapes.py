@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlake.functions.clock import SECOND
+from motionlake.jobs.curation import judge_readings
 from motionlake.operators import fusion, motifs, signals
 from motionlake.operators.readings import acceleration_samples
 from motionlake.plans.catalogue import all_queries
 from motionlake.schemas import CHANNELS
+from motionlake.sources.tables import read_readings, read_table
 from tests.builders import T0
 
 
@@ -75,6 +77,16 @@ def test_smoothing_scans_and_deals_out_its_samples_once(spark, data_dir, capsys)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan and "Python" not in plan
 
 
+def test_copies_and_duplicates_are_found_in_one_shuffle_of_the_archive(spark, data_dir, capsys):
+    channels = read_table(spark, data_dir, "sensor_channels")
+    judge_readings(read_readings(spark, data_dir), channels).explain()
+    plan = capsys.readouterr().out
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    of_readings = [line for line in shuffles if "session_id" in line]
+    assert len(of_readings) == 1 and "block" in of_readings[0]
+    assert "SortMergeJoin" not in plan
+
+
 def test_the_session_summary_scans_the_archive_twice(plan_of):
     assert plan_of("session_summary").count("FileScan") == 2
 
