@@ -4,6 +4,10 @@ Their only state is the table that they serve: each micro-batch is reduced on it
 Reading combines the parts, in a way that no order of arrival can change.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +23,8 @@ from motionlake.sources.compacted_log import CompactedLog
 from motionlake.sources.versioned_table import Increment, VersionedTable
 from motionlake.streaming.runner import start_batches
 
+# A task holds about so many readings at a time while it looks for the newest.
+HELD_READINGS = 100_000
 # A device's bursts of recording, in epoch microseconds.
 BURSTS = Runs(
     keys=["device_id"],
@@ -43,7 +49,8 @@ def start_latest_state(
     copied = ("reading_id", "session_id", "sensor_time", *CHANNELS.values(), "sensor_accuracy")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(latest_state(batch), batch_id, combine=latest_state)
+        candidates = batch.mapInArrow(_newest_of_task, batch.schema)
+        table.append(latest_state(candidates), batch_id, combine=latest_state)
 
     usable = readings.where(has(*DEVICE_SENSOR, "sensor_time")).select(*DEVICE_SENSOR, *copied)
     return start_batches(usable, write, [table], checkpoint, every)
@@ -111,6 +118,28 @@ def start_heavy_devices(
     return start_batches(readings.select("device_id"), write, [table], checkpoint, every)
 
 
+def _newest_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop superseded readings as they pass, so that Spark need not sort a task's whole input."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= HELD_READINGS:
+            held = _newest_of(held)
+            if sum(map(len, held)) >= HELD_READINGS // 2:
+                yield from held
+                held = []
+    if held:
+        yield from _newest_of(held)
+
+
+def _newest_of(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows, keys = pa.Table.from_batches(batches), list(DEVICE_SENSOR)
+    order = pc.sort_indices(rows, [("sensor_time", "descending"), ("reading_id", "descending")])
+    ranked = rows.select(keys).take(order).append_column("row", order)
+    firsts = ranked.group_by(keys, use_threads=False).aggregate([("row", "first")])
+    return rows.take(firsts["row_first"]).to_batches()
+
+
 def _start_runs(
     readings: DataFrame, runs: Runs, time: Column, path: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
